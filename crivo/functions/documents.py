@@ -1,16 +1,18 @@
-"""Brazilian tax IDs: the personal CPF and the company CNPJ, each ending in two check digits.
+"""Brazilian tax IDs: the personal CPF and the company CNPJ, each a base followed by two check digits.
 
-The expressions read the cleaned ID once per character. Give them a column that an earlier ``select`` has
-cleaned, as ``crivo.operators.conformity.judge`` does, so that the cleaning runs only once.
+Checking takes three steps, each reading the previous one's result many times: ``clean``, ``pack`` and
+``check_digits``. Give each its own column, as ``crivo.operators.conformity.judge`` does, so that it runs once.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import add
+from string import ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A character is worth its distance from 0 in ASCII. Only its remainder by 11 matters, and that fits a hex digit.
+_LETTERS_AS_HEX = "".join(f"{(ord(letter) - ord('0')) % 11:X}" for letter in ascii_uppercase)
+
 
 @dataclass(frozen=True)
 class Document:
@@ -21,8 +23,8 @@ class Document:
     """
 
     kind: str
-    alphabet: str
     weights: tuple[int, ...]
+    allows_letters: bool = False
 
     @property
     def base_length(self) -> int:
@@ -33,42 +35,37 @@ class Document:
         return self.base_length + 2
 
     def clean(self, text: Column | str) -> Column:
-        """The ID without its mask or anything else that is not in the alphabet."""
-        return F.upper(F.regexp_replace(text, f"[^{self.alphabet}]+", ""))
-
-    def check_digits(self, cleaned: Column) -> Column:
-        """The two check digits of a base or of a whole ID. Null for any other length."""
-        first = _check_digit(_weighted_sum(cleaned, self.weights[1:]))
-        second = _check_digit(_weighted_sum(cleaned, self.weights[:-1]) + first * self.weights[-1])
-        digits = F.concat(first.cast("string"), second.cast("string"))
-        return F.when(F.length(cleaned).isin(self.base_length, self.length), digits)
-
-    def is_valid(self, cleaned: Column) -> Column:
-        """Whether a cleaned ID has the right length and check digits, and is not one repeated digit."""
-        first = _check_digit(_weighted_sum(cleaned, self.weights[1:]))
-        second = _check_digit(_weighted_sum(cleaned, self.weights))
-        return (
-            (F.octet_length(cleaned) == self.length)
-            & (first == _code(cleaned, self.length - 1) - ord("0"))
-            & (second == _code(cleaned, self.length) - ord("0"))
-            & ~cleaned.rlike(r"\A(\d)\1*\z")
-        )
+        """The ID without its mask or anything else that cannot be part of it."""
+        if self.allows_letters:
+            return F.upper(F.regexp_replace(text, r"\P{Alnum}+", ""))
+        return F.regexp_replace(text, r"\D+", "")
 
+    def pack(self, cleaned: str) -> Column:
+        """The base as one number with four bits per character, which is far cheaper to take apart than a string."""
+        base = F.substring(cleaned, 1, self.base_length)
+        as_hex = F.translate(base, ascii_uppercase, _LETTERS_AS_HEX) if self.allows_letters else base
+        return F.coalesce(F.conv(as_hex, 16, 10).cast("bigint"), F.lit(0))
 
-# The modulo-11 weights that the federal revenue service publishes for each ID.
-CPF = Document("CPF", "0-9", (11, 10, 9, 8, 7, 6, 5, 4, 3, 2))
-CNPJ = Document("CNPJ", "0-9A-Za-z", (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2))
-NUMERIC_CNPJ = Document("CNPJ", "0-9", CNPJ.weights)
+    def check_digits(self, packed: str) -> Column:
+        """The two check digits of a packed base, as a number below 100."""
 
+        def weighted_sum(weights: tuple[int, ...]) -> Column:
+            terms = (f"(shiftright({packed}, {4 * place}) & 15) * {weight}" for place, weight in enumerate(weights[::-1]))
+            return F.expr(" + ".join(terms))
 
-def _code(cleaned: Column, position: int) -> Column:
-    return F.ascii(F.substring(cleaned, position, 1))
+        first = _check_digit(weighted_sum(self.weights[1:]))
+        return first * 10 + _check_digit(weighted_sum(self.weights[:-1]) + first * self.weights[-1])
 
+    def is_valid(self, cleaned: str, packed: str) -> Column:
+        """Whether an ID has the right length and check digits, and is not one repeated digit."""
+        well_formed = F.col(cleaned).rlike(rf"\A(?!(\d)\1*\z).{{{self.base_length}}}\d\d\z")
+        return F.when(well_formed, F.substring(cleaned, -2, 2).cast("int") == self.check_digits(packed)).otherwise(False)
 
-def _weighted_sum(cleaned: Column, weights: tuple[int, ...]) -> Column:
-    """A character is worth its distance from ``0`` in ASCII, which serves letters as well as digits."""
-    terms = (_code(cleaned, position) * weight for position, weight in enumerate(weights, start=1))
-    return reduce(add, terms) - ord("0") * sum(weights)
+
+# The modulo-11 weights that the federal revenue service publishes for each ID.
+CPF = Document("CPF", (11, 10, 9, 8, 7, 6, 5, 4, 3, 2))
+CNPJ = Document("CNPJ", (6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2), allows_letters=True)
+NUMERIC_CNPJ = Document("CNPJ", CNPJ.weights)
 
 
 def _check_digit(weighted_sum: Column) -> Column:

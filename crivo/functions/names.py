@@ -5,12 +5,17 @@ A name's *tokens* are its runs of ASCII letters and digits, in upper case. Anyth
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crivo.functions.text import any_of, strip
 
+# Up to this many substring searches are faster than one regular expression.
+_FEW_TOKENS = 3
+
 
 def name_key(name: Column | str) -> Column:
     """The form in which names from different sources are compared: stripped and in upper case."""
@@ -19,21 +24,24 @@ def name_key(name: Column | str) -> Column:
 
 def sanitize(name: Column | str) -> Column:
     """``name`` as a plain identifier: other characters become underscores, and outer underscores go."""
-    return F.btrim(F.regexp_replace(name, "[^0-9A-Za-z_]+", "_"), F.lit("_"))
+    return F.btrim(F.regexp_replace(name, r"\W+", "_"), F.lit("_"))
 
 
 def tokens(name: Column | str) -> Column:
-    return F.regexp_extract_all(F.upper(name), F.lit("[A-Z0-9]+"), 0)
+    return F.regexp_extract_all(F.upper(name), F.lit(r"\p{Alnum}+"), 0)
 
 
 def token_string(name: Column | str) -> Column:
     """The tokens of ``name`` with one underscore around each, as in ``_DAT_NASCIMENTO_``."""
-    return F.regexp_replace(F.concat(F.lit("_"), F.upper(name), F.lit("_")), "[^A-Z0-9]+", "_")
+    return F.regexp_replace(F.concat(F.lit("_"), F.upper(name), F.lit("_")), r"\P{Alnum}+", "_")
 
 
 def has_token(words: Column, wanted: Iterable[str]) -> Column:
     """Whether a ``token_string`` holds one of the wanted tokens. ``E_MAIL`` asks for two adjacent ones."""
-    return words.rlike(f"_{any_of(map(_as_tokens, wanted))}_")
+    spelled = [_as_tokens(token) for token in wanted]
+    if 0 < len(spelled) <= _FEW_TOKENS:
+        return reduce(or_, (words.contains(f"_{token}_") for token in spelled))
+    return words.rlike(f"_{any_of(spelled)}_")
 
 
 def has_token_prefix(words: Column, prefixes: Iterable[str]) -> Column:

@@ -3,16 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crivo.functions.text import WHITESPACE, any_of
+from crivo.functions.text import PADDING, any_of
 
 # Words for "yes" in dictionary exports, in English and Portuguese.
 TRUE_WORDS = ("Y", "YES", "SIM", "S", "TRUE", "VERDADE", "VERDADEIRO", "T", "ON")
 
-_PADDING = f"[{WHITESPACE}]*"
 _DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 # Captures a number with an exponent whole, and of any other only the part before the point, so that no
 # fraction of nines is rounded up on its way through the decimal type.
-_TRUNCATABLE = rf"\A{_PADDING}({_DECIMAL}[eE][+-]?\d++(?!\.)|[+-]?\d+)(?:\.\d*)?{_PADDING}\z"
+_TRUNCATABLE = rf"\A{PADDING}({_DECIMAL}[eE][+-]?\d++(?!\.)|[+-]?\d+)(?:\.\d*)?{PADDING}\z"
 
 
 def whole_number(text: Column) -> Column:
@@ -25,7 +24,7 @@ def whole_number(text: Column) -> Column:
 def truthy(text: Column) -> Column:
     """Whether text means "yes": one of ``TRUE_WORDS`` in any case, or a number that truncates to non-zero."""
     return (
-        F.when(text.rlike(rf"(?i)\A{_PADDING}{any_of(TRUE_WORDS)}{_PADDING}\z"), True)
+        F.when(text.rlike(rf"(?i)\A{PADDING}{any_of(TRUE_WORDS)}{PADDING}\z"), True)
         .when(text.rlike(_TRUNCATABLE), F.abs(F.regexp_extract(text, _TRUNCATABLE, 1).cast("double")) >= 1)
         .otherwise(False)
     )

@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 # All Unicode white space. Spark's own ``trim`` only removes the plain space.
 WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
 
+# The same characters inside a regular expression's brackets. Java tests a class range by range, which is up to eight
+# times slower than one named class, so patterns throughout this package use named classes wherever they can.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c\x1d\x1e\x1f"
+PADDING = f"[{SPACE_CLASS}]*+"
+
 # Texts that stand for "nothing": in table data, in comments quoted as context, and in comments under audit.
 VALUE_FILLERS = ("", "nan", "null", "none")
 CONTEXT_FILLERS = (*VALUE_FILLERS, "<na>")
@@ -17,7 +22,11 @@ COMMENT_FILLERS = (*CONTEXT_FILLERS, "n/a", "na")
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    value = F.col(text) if isinstance(text, str) else text
+    # Most texts start and end with visible ASCII, and seeing that is ten times cheaper than trimming.
+    last_byte = F.substring(value.cast("binary"), -1, 1).cast("string")
+    unpadded = (F.least(value, last_byte) >= "!") & (F.greatest(value, last_byte) < "\x7f")
+    return F.when(unpadded, value).otherwise(F.btrim(value, F.lit(WHITESPACE)))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -34,8 +43,7 @@ def meaningful(text: Column | str, fillers: tuple[str, ...] = VALUE_FILLERS) ->
 
 def is_filler(text: Column | str, fillers: Iterable[str]) -> Column:
     """Whether ``text`` is null or, apart from padding and case, one of the ``fillers``."""
-    padding = f"[{WHITESPACE}]*+"
-    return F.coalesce(F.rlike(text, F.lit(rf"(?i)\A{padding}{any_of(fillers)}{padding}\z")), F.lit(True))
+    return F.coalesce(F.rlike(text, F.lit(rf"(?i)\A{PADDING}{any_of(fillers)}{PADDING}\z")), F.lit(True))
 
 
 def any_of(literals: Iterable[str]) -> str:
@@ -54,7 +62,7 @@ def starts_with_any(text: Column, prefixes: Iterable[str]) -> Column:
 
 def collapse_whitespace(text: Column | str) -> Column:
     """``text`` on one line, with single spaces between its words."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"[{SPACE_CLASS}]+", " "))
 
 
 def ellipsize(text: Column | str, limit: int) -> Column:

@@ -48,9 +48,10 @@ def annotate(catalog: DataFrame, formats: Sequence[ValueFormat] = STANDARD_FORMA
         & ~has_token(words, TECHNICAL_TOKENS)
     )
     has_statistics = F.expr("num_rows > 0 AND num_nulls IS NOT NULL AND num_distinct IS NOT NULL")
+    announced = F.when(declared_as(*data_types.TEXT, *data_types.DATE), announced_tag(words, formats))
     chosen = catalog.withColumn("words", token_string("column_name")).withColumns(
         {
-            "semantic_tag": F.when(declared_as(*data_types.TEXT, *data_types.DATE), announced_tag(words, formats)),
+            "semantic_tag": compiled_apart(announced),
             "redundancy_method": F.when(descriptive, F.when(has_statistics, FROM_STATISTICS).otherwise(FROM_SCAN)),
         }
     )

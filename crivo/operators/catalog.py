@@ -17,6 +17,7 @@ from crivo.functions.data_types import stored_column
 from crivo.functions.names import name_key, sanitize
 from crivo.functions.numbers import truthy, whole_number
 from crivo.functions.text import any_of, is_filler, or_empty, strip
+from crivo.runtime.frames import compiled_apart
 from crivo.runtime.scratch import materialize
 
 TABLE_KEY = ("schema_name", "table_name")
@@ -83,7 +84,8 @@ def type_lines(
         return (F.col(name) if name in present else F.lit(None)).cast("string")
 
     def number(name: str) -> Column:
-        return whole_number(text(name)) if keep_unknown else F.coalesce(whole_number(text(name)), F.lit(0))
+        parsed = compiled_apart(whole_number(text(name)))
+        return parsed if keep_unknown else F.coalesce(parsed, F.lit(0))
 
     num_rows = number("num_rows")
     if keep_unknown:

@@ -16,7 +16,8 @@ from crivo.functions.documents import Document
 from crivo.functions.formats import STANDARD_FORMATS, ValueFormat, announced_tag
 from crivo.functions.names import has_token, token_string
 from crivo.functions.numbers import score
-from crivo.functions.text import matches_whole, meaningful, or_empty
+from crivo.functions.text import matches_whole, meaningful
+from crivo.runtime.frames import compiled_apart
 
 
 class ColumnCheck(NamedTuple):
@@ -27,14 +28,15 @@ class ColumnCheck(NamedTuple):
 def judge(table: DataFrame, checks: Sequence[ColumnCheck]) -> DataFrame:
     """Add ``verdicts``: for each check in turn, whether the row's value is valid, or null if it is not evaluable."""
     values = {f"_value_{n}": meaningful(as_text(table.schema[check.column])) for n, check in enumerate(checks)}
-    cleaned = {
-        f"_cleaned_{n}": or_empty(check.format.document.clean(f"_value_{n}"))
+    documents = {n: check.format.document for n, check in enumerate(checks) if check.format.document}
+    cleaned = {f"_cleaned_{n}": document.clean(f"_value_{n}") for n, document in documents.items()}
+    packed = {f"_packed_{n}": document.pack(f"_cleaned_{n}") for n, document in documents.items()}
+    verdicts = [
+        compiled_apart(_verdict(check.format, f"_value_{n}", f"_cleaned_{n}", f"_packed_{n}"))
         for n, check in enumerate(checks)
-        if check.format.document
-    }
-    verdicts = [_verdict(check.format, f"_value_{n}", f"_cleaned_{n}") for n, check in enumerate(checks)]
-    judged = table.withColumns(values).withColumns(cleaned).withColumn("verdicts", F.array(*verdicts))
-    return judged.drop(*values, *cleaned)
+    ]
+    staged = table.withColumns(values).withColumns(cleaned).withColumns(packed)
+    return staged.withColumn("verdicts", F.array(*verdicts)).drop(*values, *cleaned, *packed)
 
 
 def judge_by_tag(
@@ -46,16 +48,18 @@ def judge_by_tag(
     """
     tag = F.col("semantic_tag")
     documents = [spec for spec in formats if spec.document]
-    cases = [(tag == spec.tag, _verdict(spec, "value", "_cleaned")) for spec in documents]
-    # Known patterns stand in the plan as literals, which are compiled once. Any other is compiled for each value.
-    for spec in formats:
-        if not spec.document:
-            applies = tag == spec.tag if own_pattern is None else own_pattern == spec.pattern
-            cases.append((applies, _verdict(spec, "value", "_cleaned")))
-    if own_pattern is not None:
-        cases.append((own_pattern.isNotNull(), F.rlike("value", F.concat(F.lit(r"\A(?:"), own_pattern, F.lit(r")\z")))))
     cleaned = first_match((tag == spec.tag, spec.document.clean("value")) for spec in documents)
-    return values.withColumn("_cleaned", or_empty(cleaned)).withColumn("valid", first_match(cases)).drop("_cleaned")
+    packed = first_match(((tag == spec.tag, spec.document.pack("_cleaned")) for spec in documents), otherwise=0)
+
+    def applies(spec: ValueFormat) -> Column:
+        return tag == spec.tag if spec.document or own_pattern is None else own_pattern == spec.pattern
+
+    # Known patterns stand in the plan as literals, which are compiled once. Any other is compiled for each value.
+    in_order = sorted(formats, key=lambda spec: spec.document is None)
+    cases = [(applies(spec), _verdict(spec, "value", "_cleaned", "_packed")) for spec in in_order]
+    other = None if own_pattern is None else F.rlike("value", F.concat(F.lit(r"\A(?:"), own_pattern, F.lit(r")\z")))
+    staged = values.withColumn("_cleaned", cleaned).withColumn("_packed", packed)
+    return staged.withColumn("valid", compiled_apart(first_match(cases, other))).drop("_cleaned", "_packed")
 
 
 def judge_by_name(cells: DataFrame, formats: Sequence[ValueFormat] = STANDARD_FORMATS) -> DataFrame:
@@ -113,16 +117,18 @@ def random_sample(table: DataFrame, size: int = 1000, seed: int = 0) -> DataFram
 
 def with_check_digits(table: DataFrame, column: str, document: Document) -> DataFrame:
     """Add the ``cleaned`` ID, the ``check_digits`` its base calls for and, for a whole ID, whether it has them."""
-    cleaned = F.col("cleaned")
-    own_digits = F.when(F.length(cleaned) == document.length, F.substring(cleaned, -2, 2))
+    length = F.length("cleaned")
+    digits = F.lpad(document.check_digits("_packed").cast("string"), 2, "0")
     return (
         table.withColumn("cleaned", document.clean(as_text(table.schema[column])))
-        .withColumn("check_digits", document.check_digits(cleaned))
-        .withColumn("digits_match", own_digits == F.col("check_digits"))
+        .withColumn("_packed", document.pack("cleaned"))
+        .withColumn("check_digits", F.when(length.isin(document.base_length, document.length), digits))
+        .withColumn("digits_match", F.when(length == document.length, F.endswith("cleaned", "check_digits")))
+        .drop("_packed")
     )
 
 
-def _verdict(spec: ValueFormat, value: str, cleaned: str) -> Column:
+def _verdict(spec: ValueFormat, value: str, cleaned: str, packed: str) -> Column:
     if spec.document:
-        return F.when(F.isnotnull(value), spec.document.is_valid(F.col(cleaned)))
+        return F.when(F.isnotnull(value), spec.document.is_valid(cleaned, packed))
     return matches_whole(F.col(value), spec.pattern)

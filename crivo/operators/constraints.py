@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions.choices import first_match
-from crivo.functions.text import WHITESPACE
+from crivo.functions.text import PADDING, SPACE_CLASS
 from crivo.operators.catalog import COLUMN_IDENTITY, KEY_FLAGS
 
 # One whole entry between semicolons: a name, then details in one pair of parentheses.
-_SPACE = f"[{WHITESPACE}]*+"
-_ENTRY = rf"(?:\A|;){_SPACE}([^{WHITESPACE}(;]++){_SPACE}\(([^);]*+)\){_SPACE}(?=;|\z)"
+_ENTRY = rf"(?:\A|;){PADDING}([^{SPACE_CLASS}(;]++){PADDING}\(([^);]*+)\){PADDING}(?=;|\z)"
 
 
 def parsed_constraints(text: Column | str = "constraints") -> Column:

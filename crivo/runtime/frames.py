@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,13 +40,21 @@ def union_of_batches(frames: Iterable[DataFrame]) -> DataFrame:
     return first.sparkSession.read.schema(first.schema).parquet(path)
 
 
-def computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """Let later filters read a costly ``column`` instead of computing it again.
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Have costly ``columns`` computed once per row, and only read by later steps.
 
-    Spark pushes a filter below a projection by pasting the projected expressions into it, once for each use. It
-    cannot push one below the generator that produces the column.
+    Spark otherwise pastes their expressions into each later filter, once for every use, and evaluates them anew for
+    each row of a later ``explode``. It does neither with the output of a generator.
     """
-    return rows.withColumn(column, F.explode(F.array(column)))
+    return rows.select(rows.drop(*columns)["*"], F.inline(F.array(F.struct(*columns))))
+
+
+def compiled_apart(value: Column) -> Column:
+    """The same value, compiled into a Java method of its own, as Spark does with any expression that occurs twice.
+
+    A stage is otherwise fused into one method, and the JVM only interprets methods of more than 8,000 bytes.
+    """
+    return F.greatest(value, value)
 
 
 def batches(items: Iterable[Item], size: int) -> Iterator[list[Item]]:

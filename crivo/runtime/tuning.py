@@ -1,6 +1,9 @@
 """Thresholds at which jobs change strategy. They affect speed only, never results."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +34,22 @@ LINES_PER_BLOCK = Threshold("spark.crivo.linesPerBlock", 1009)
 
 # The most tables that one query plan scans. Planning a union of thousands of scans is slow.
 TABLES_PER_PLAN = Threshold("spark.crivo.tablesPerPlan", 50)
+
+_changing_settings = Lock()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a short block, and then put them back."""
+    with _changing_settings:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, str(value))
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crivo.errors import AuditInputError
+from crivo.functions.data_types import stored_column
 from crivo.runtime import filesystem
 from crivo.runtime.frames import concurrently, local_frame
+from crivo.runtime.tuning import session_settings
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +37,7 @@ FORMAT_OPTIONS = {
     },
 }
 
+_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NAMELESS_SCHEMA = "schema_name=__HIVE_DEFAULT_PARTITION__"
 
 
@@ -74,11 +77,14 @@ class Report:
         """What this run has written for a section."""
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
         schema = self._schemas.get(section)
-        if schema is None:
-            # Left to itself Spark would take a schema named 007 for the number 7.
-            found = reader.load(self.path(section))
-            schema = found.withColumns({name: F.lit("") for name in found.columns if name == "schema_name"}).schema
-        rows = reader.schema(schema).load(self.path(section)).select(*schema.names)
+        # By default each schema's folder is listed by a task of its own, which costs far more than the listing.
+        listing_tasks = {_LISTING_PARALLELISM: self.spark.sparkContext.defaultParallelism}
+        with session_settings(self.spark, listing_tasks):
+            if schema is None:
+                # Left to itself Spark would take a schema named 007 for the number 7.
+                found = reader.load(self.path(section))
+                schema = found.withColumns({name: F.lit("") for name in found.columns if name == "schema_name"}).schema
+            rows = reader.schema(schema).load(self.path(section)).select(*map(stored_column, schema))
         return rows.fillna({"schema_name": ""}) if "schema_name" in schema.names else rows
 
     @contextmanager

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from crivo.functions.data_types import as_text, stored_column
 from crivo.functions.names import name_key
-from crivo.runtime.frames import batches, local_frame, union_all
+from crivo.functions.text import or_empty
+from crivo.runtime.frames import batches, computed_once, local_frame, union_all
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import top_rows
 from crivo.runtime.tuning import TABLES_PER_PLAN
@@ -75,15 +76,16 @@ class FetchedRows:
         yield Sample(checks, self.inventory(checks.sparkSession), self.cells())
 
     def keyed(self) -> DataFrame:
-        keys = {"scope": name_key("owner"), "table_key": name_key("table_name")}
+        keys = {"scope": or_empty(name_key("owner")), "table_key": or_empty(name_key("table_name"))}
         return self.rows.withColumns(keys).drop("owner", "table_name")
 
     def cells(self) -> DataFrame:
         """One row per named cell, with the ``fetched_at`` of its row. Works on streams too."""
-        exploded = self.keyed().select("*", F.posexplode("cells").alias("index", "cell"))
+        rows = computed_once(self.keyed(), *SAMPLE_KEY)
+        exploded = rows.select("*", F.posexplode("cells").alias("index", "cell"))
         return exploded.where(F.isnotnull("cell.column_name")).select(
             *SAMPLE_KEY,
-            name_key("cell.column_name").alias("column_key"),
+            or_empty(name_key("cell.column_name")).alias("column_key"),
             F.struct("row_seq", "index").alias("position"),
             "cell.cell_text",
             "fetched_at",

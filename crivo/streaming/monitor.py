@@ -2,14 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crivo.runtime.scratch import new_folder, scratch_scope
+from crivo.runtime.tuning import session_settings
 from crivo.sinks.versioned import VersionedTable
 
 # No row is ever dropped for being late, so state only grows. RocksDB keeps it on disk rather than on the heap.
@@ -58,8 +57,9 @@ class Monitor(ABC):
             writer = writer.trigger(**trigger)
         settings = {key: self.spark.conf.get(key, None) or value for key, value in STATE_DEFAULTS.items()}
         if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _session_settings(self.spark, settings):
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        # A stream copies the session's settings as it starts.
+        with session_settings(self.spark, settings):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def add_to_totals(totals: VersionedTable, counts: DataFrame, batch_id: int) -> None:
     """Add a batch's counts to a small table of running totals, unless that batch was added before."""
-    names: Sequence[str] = [name for name in counts.columns if name not in totals.key]
+    names = [name for name in counts.columns if name not in totals.key]
     fresh = counts.withColumns({"last_batch": F.lit(batch_id).cast("bigint"), "fresh": F.lit(True)})
     if totals.exists():
         fresh = fresh.unionByName(totals.read().withColumn("fresh", F.lit(False)))
@@ -103,19 +103,3 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
         table = spark.read.schema(schema).parquet(path)
     files_per_batch = math.ceil(len(table.inputFiles()) / batches)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
