@@ -50,8 +50,8 @@ class Document:
         """The two check digits of a packed base, as a number below 100."""
 
         def weighted_sum(weights: tuple[int, ...]) -> Column:
-            terms = (f"(shiftright({packed}, {4 * place}) & 15) * {weight}" for place, weight in enumerate(weights[::-1]))
-            return F.expr(" + ".join(terms))
+            places = enumerate(reversed(weights))
+            return F.expr(" + ".join(f"(shiftright({packed}, {4 * n}) & 15) * {weight}" for n, weight in places))
 
         first = _check_digit(weighted_sum(self.weights[1:]))
         return first * 10 + _check_digit(weighted_sum(self.weights[:-1]) + first * self.weights[-1])
@@ -59,7 +59,8 @@ class Document:
     def is_valid(self, cleaned: str, packed: str) -> Column:
         """Whether an ID has the right length and check digits, and is not one repeated digit."""
         well_formed = F.col(cleaned).rlike(rf"\A(?!(\d)\1*\z).{{{self.base_length}}}\d\d\z")
-        return F.when(well_formed, F.substring(cleaned, -2, 2).cast("int") == self.check_digits(packed)).otherwise(False)
+        own_digits = F.substring(cleaned, -2, 2).try_cast("int")
+        return F.when(well_formed, own_digits == self.check_digits(packed)).otherwise(False)
 
 
 # The modulo-11 weights that the federal revenue service publishes for each ID.

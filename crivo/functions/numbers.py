@@ -43,7 +43,7 @@ def score(bad: Column | str, total: Column | str) -> Column:
 def fixed_decimals(number: Column | str, places: int = 2) -> Column:
     """A double as text with ``places`` decimals, rounding its exact binary value with ties to even.
 
-    ``round``, ``bround`` and ``format_string`` start from the shortest decimal spelling of the double instead,
-    and so disagree with every other tool on values such as 2.675.
+    Spark's other rounding functions start from the shortest decimal spelling of the double instead, and so
+    disagree with C's and Python's formatting on values such as 2.675.
     """
     return F.call_function("format_number", number, F.lit("0." + "0" * places))

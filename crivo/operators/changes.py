@@ -36,6 +36,8 @@ def issue_changes(catalog: DataFrame, updates: DataFrame, settings: RuleSettings
     )
     issues = design_issues(versions, settings, table_key=(*TABLE_KEY, "exported_at", "updated"))
     identity = (*TABLE_KEY, "column_name", "rule", "expected")
-    sides = issues.groupBy(*identity, "exported_at").agg(F.expr("any(NOT updated) earlier"), F.expr("any(updated) later"))
+    sides = issues.groupBy(*identity, "exported_at").agg(
+        F.bool_or(~F.col("updated")).alias("earlier"), F.bool_or("updated").alias("later")
+    )
     change_type = F.when(F.col("earlier"), "FIXED").otherwise("NEW").alias("change_type")
     return sides.where("earlier != later").select(*identity, change_type, "exported_at")

@@ -117,35 +117,43 @@ def read_replies(replies: DataFrame) -> DataFrame:
     return parsed.withColumn("comment", or_empty(strip(comment))).drop("span", "is_json", "field")
 
 
-def suggest_comments(issues: DataFrame, replies: DataFrame | None) -> DataFrame:
+def suggest_comments(issues: DataFrame, replies: DataFrame | str | None) -> DataFrame:
     """Add a ``comment_fix`` struct to the issues about missing comments, from each object's latest reply.
 
     ``replies`` has ``owner`` (or ``schema_name``), ``table_name``, ``column_name`` (null for a table), ``replied_at``,
-    ``reply_id``, ``reply_text`` and ``error_text``. ``None`` means that comment generation is switched off.
+    ``reply_id``, ``reply_text`` and ``error_text``. Replies that do not come from a language model also state their
+    ``suggested_source`` and ``confidence``. If there are none, ``replies`` is the reason, by default LLM_DISABLED.
     """
     about_comment = F.col("rule").isin(*COMMENT_RULES)
-    if replies is None:
-        return issues.withColumn("comment_fix", F.when(about_comment, _comment_fix("", "LLM_DISABLED")))
-
-    scope = "schema_name" if "schema_name" in replies.columns else "owner"
-    keys = {"scope": name_key(scope), "table_key": name_key("table_name"), "column_key": name_key(or_empty("column_name"))}
+    if not isinstance(replies, DataFrame):
+        return issues.withColumn("comment_fix", F.when(about_comment, _comment_fix("", replies or "LLM_DISABLED")))
+    if "suggested_source" not in replies.columns:
+        replies = replies.withColumns({"suggested_source": F.lit("LLM"), "confidence": F.lit(COMMENT_CONFIDENCE)})
+
+    keys = {
+        "scope": name_key("schema_name" if "schema_name" in replies.columns else "owner"),
+        "table_key": name_key("table_name"),
+        "column_key": or_empty(name_key("column_name")),
+    }
     answers = F.when(F.isnull("column_name"), TABLE_COMMENT).otherwise(COLUMN_COMMENT)
+    reply = F.struct("reply_text", "error_text", "suggested_source", "confidence")
     latest = (
         replies.withColumns({**keys, "rule": answers})
         .groupBy(*keys, "rule")
-        .agg(F.max_by(F.struct("reply_text", "error_text"), F.struct("replied_at", "reply_id")).alias("reply"))
-    )
-    outcome = F.when(F.col("comment") != "", _comment_fix(F.col("comment"), "LLM", COMMENT_CONFIDENCE)).when(
-        F.col("error_text") != "",
-        _comment_fix("", "LLM_ERROR", detail=ellipsize(collapse_whitespace("error_text"), MAX_DETAIL_LENGTH)),
+        .agg(F.max_by(reply, F.struct("replied_at", "reply_id")).alias("reply"))
     )
+    success = _comment_fix(F.col("comment"), F.col("suggested_source"), F.col("confidence"))
+    failure = _comment_fix("", "LLM_ERROR", detail=ellipsize(collapse_whitespace("error_text"), MAX_DETAIL_LENGTH))
+    outcome = F.when(F.col("comment") != "", success).when(F.col("error_text") != "", failure)
     outcomes = read_replies(latest.select("*", "reply.*")).select(*keys, "rule", outcome.alias("comment_fix"))
     matched = lookup_join(issues.withColumns(keys), outcomes, [*keys, "rule"])
     fix = F.when(about_comment, F.coalesce("comment_fix", _comment_fix("", "LLM_NO_RESULT")))
     return matched.select(*issues.columns, fix.alias("comment_fix"))
 
 
-def _comment_fix(value: Column | str, source: str, confidence: float = 0.0, detail: Column | str = "") -> Column:
+def _comment_fix(
+    value: Column | str, source: Column | str, confidence: Column | float = 0.0, detail: Column | str = ""
+) -> Column:
     fields = {"suggested_value": value, "suggested_source": source, "confidence": confidence, "detail": detail}
     return F.struct(*[F.lit(content).alias(name) for name, content in fields.items()])
 

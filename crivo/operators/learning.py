@@ -1,7 +1,6 @@
 """Learning from well-named columns what badly named ones hold, and what they should be called."""
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel

@@ -56,7 +56,10 @@ def declared_key_check(catalog: DataFrame, tables: Mapping[str, DataFrame]) -> D
         .where(F.col("constraint_type").isin("PRIMARY KEY", "UNIQUE"))
         .join(stored.columns.withColumn("stored_name", F.col("column_name")), _COLUMN, "left")
         .groupBy("table_name", F.upper("constraint_name").alias("constraint_name"))
-        .agg(F.sort_array(F.collect_set("stored_name")).alias("key_columns"), F.expr("every(stored_name IS NOT NULL) whole"))
+        .agg(
+            F.sort_array(F.collect_set("stored_name")).alias("key_columns"),
+            F.every(F.isnotnull("stored_name")).alias("whole"),
+        )
         .where("whole")
         .drop("whole")
     )
@@ -119,7 +122,9 @@ class _Stored:
 
     def __init__(self, catalog: DataFrame, tables: Mapping[str, DataFrame]):
         self.tables = {name.upper(): table for name, table in tables.items()}
-        self.fields = {(name, field.name.upper()): field for name, table in self.tables.items() for field in table.schema}
+        self.fields = {
+            (name, field.name.upper()): field for name, table in self.tables.items() for field in table.schema
+        }
         names = local_frame(catalog.sparkSession, list(self.fields), "table_name string, column_name string")
         self.columns = F.broadcast(names)
         upper_cased = catalog.withColumns({name: F.upper(name) for name in _COLUMN})

@@ -36,6 +36,5 @@ def conformity_by(table: DataFrame, group: str, row_key: str, checks: Sequence[C
     )
     names = F.lit([check.column for check in checks])
     worst = F.element_at(names, F.array_position("failures", F.array_max("failures")).cast("int"))
-    return groups.withColumns(
-        {"score": score("invalid_values", "evaluated_values"), "worst_column": F.when(F.col("invalid_values") > 0, worst)}
-    ).drop("failures")
+    scored = groups.withColumn("score", score("invalid_values", "evaluated_values"))
+    return scored.withColumn("worst_column", F.when(F.col("invalid_values") > 0, worst)).drop("failures")

@@ -106,7 +106,7 @@ def with_suggestions(
     issues: DataFrame,
     settings: RuleSettings = DEFAULT_SETTINGS,
     irregular_plurals: Mapping[str, str] | None = None,
-    replies: DataFrame | None = None,
+    replies: DataFrame | str | None = None,
 ) -> DataFrame:
     """Add ``column_type``, ``suggested_value``, ``suggested_source``, ``confidence`` and ``detail`` to every issue.
 
@@ -182,4 +182,5 @@ def _constraint_fix(template: str) -> tuple[Column, Column]:
     before, _, after = template.partition("{}")
     subject = F.upper(F.concat_ws("_", "table_name", F.nullif("column_name", F.lit(""))))
     named = F.col("table_name") != ""
-    return F.when(named, F.concat(F.lit(before), subject, F.lit(after))).otherwise(""), F.when(named, 0.8).otherwise(0.0)
+    name = F.concat(F.lit(before), subject, F.lit(after))
+    return F.when(named, name).otherwise(""), F.when(named, 0.8).otherwise(0.0)

@@ -10,7 +10,7 @@ from crivo.plans.model_audit import CANDIDATES, note_rejected_files
 from crivo.plans.options import DEFAULT_OPTIONS, AuditOptions
 from crivo.runtime.scratch import materialize, scratch_scope
 from crivo.sinks.reports import Report
-from crivo.sources.dictionaries import DictionarySource
+from crivo.sources.dictionaries import Dictionary, DictionarySource
 from crivo.sources.sample_files import SampleFiles
 from crivo.sources.samples import SampleSource, StoredTables
 
@@ -38,9 +38,7 @@ def run_data_audit(
         require_sample_source(samples)
         loaded = dictionary.load(spark)
         report.write(data_sections(options.catalog(loaded), samples, options))
-        note_rejected_files(report, "rejected_files", loaded.files)
-        if isinstance(samples, SampleFiles):
-            note_rejected_files(report, "rejected_sample_files", samples.files)
+        note_rejected_inputs(report, loaded, samples)
     return report
 
 
@@ -55,6 +53,12 @@ def data_sections(
     return {CANDIDATES: candidates, METRICS: data_metrics(results), ISSUES: data_issues(results)}
 
 
+def note_rejected_inputs(report: Report, dictionary: Dictionary, samples: SampleSource) -> None:
+    note_rejected_files(report, "rejected_files", dictionary.files)
+    if isinstance(samples, SampleFiles):
+        note_rejected_files(report, "rejected_sample_files", samples.files)
+
+
 def require_sample_source(samples: object) -> None:
     if not isinstance(samples, SampleSource):
         raise AuditInputError(

@@ -35,9 +35,11 @@ class FullAudit:
         output_folder: str,
         run_stamp: str,
         options: AuditOptions = DEFAULT_OPTIONS,
+        replies: model_audit.Replies = None,
     ):
         data_audit.require_sample_source(samples)
-        self.spark, self.dictionary, self.samples, self.options = spark, dictionary, samples, options
+        self.spark, self.dictionary, self.samples = spark, dictionary, samples
+        self.options, self.replies = options, replies
         self.model_report, self.data_report = (
             Report(spark, f"{output_folder}/{audit.REPORT_FOLDER}", run_stamp, options.report_format)
             for audit in (model_audit, data_audit)
@@ -54,6 +56,8 @@ class FullAudit:
         with scratch_scope():
             loaded = self.dictionary.load(self.spark)
             if not self.ledger.exists():
+                model_audit.note_rejected_files(self.model_report, "rejected_files", loaded.files)
+                data_audit.note_rejected_inputs(self.data_report, loaded, self.samples)
                 self.ledger.replace(_opening_statuses(loaded))
             unfinished = self.ledger.read().where(f"status != '{SUCCESS}' AND stage IS DISTINCT FROM 'load'")
             planned = unfinished.select("schema_name", F.pmod(F.xxhash64("schema_name"), waves).alias("wave"))
@@ -71,7 +75,7 @@ class FullAudit:
     def _run_wave(self, schemas: DataFrame, catalog: DataFrame) -> None:
         stage = "model_audit"
         try:
-            design = model_audit.model_sections(catalog, self.options)
+            design = model_audit.model_sections(catalog, self.options, self.replies)
             self.model_report.write(design, resume=True)
             stage = "data_audit"
             contents = data_audit.data_sections(catalog, self.samples, self.options)

@@ -27,7 +27,7 @@ ISSUES = "metadata_issues"
 INDICATORS = "metadata_metrics"
 
 # A text generator's replies as ``suggest_comments`` takes them, or a function that gets them for a catalog.
-Replies = DataFrame | Callable[[DataFrame], DataFrame] | None
+Replies = DataFrame | Callable[[DataFrame], DataFrame] | str | None
 
 
 def run_model_audit(
@@ -82,6 +82,6 @@ def model_sections(
 
 
 def note_rejected_files(report: Report, name: str, files: DataFrame | None) -> None:
-    """Record the files of a tree that gave no rows, each with its status as the reason."""
-    if files is not None:
+    """Record the files of a tree that gave no rows, each with its status as the reason, unless the run already has."""
+    if files is not None and not report.has(name):
         report.write_notes(name, files.where(F.col("status") != ACCEPTED))

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crivo.operators import comments, renames, rules
 from crivo.operators.catalog import COLUMN_IDENTITY, TABLE_KEY
+from crivo.operators.drafts import draft_comments
 from crivo.operators.issues import design_issues, issues_of
 from crivo.operators.learning import learn_column_prefixes
 from crivo.operators.references import with_references
-from crivo.operators.suggestions import CONSTRAINT_RENAMES, statements, with_suggestions
+from crivo.operators.suggestions import CONSTRAINT_RENAMES, statements, with_ddl, with_suggestions
+from crivo.plans.comment_generation import CommentGeneration, Generator
+from crivo.runtime.scratch import new_folder
+from crivo.sources.chat_model import ChatModel
 from crivo.sources.warehouse import Warehouse
 
 _SUGGESTION = ("suggested_value", "confidence")
@@ -65,6 +69,19 @@ def suggest_comments(spark: SparkSession, folder: str) -> DataFrame:
     return suggested.select(*COLUMN_IDENTITY, "rule", "comment_fix.*")
 
 
+def generate_comments(spark: SparkSession, folder: str, generator: Generator | None = None) -> DataFrame:
+    """A one-sentence Portuguese comment for every undocumented table and column, with the statement that adds it.
+
+    A language model writes them if there is one: the given ``generator``, or the service that the session's
+    ``spark.crivo.chat.*`` settings name. Otherwise they are drafts from sentence patterns, with the source DRAFT.
+    """
+    catalog = Warehouse(spark, folder).catalog()
+    generator = generator or ChatModel.from_session(spark)
+    write = CommentGeneration(new_folder(spark, "replies"), generator) if generator else draft_comments
+    suggested = with_ddl(with_suggestions(issues_of(catalog, comments.COMMENT_RULES), replies=write(catalog)))
+    return suggested.select(*COLUMN_IDENTITY, "rule", *_SUGGESTION, "suggested_source", "detail", "ddl")
+
+
 def issues_with_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Every design issue with its proposed fix, the source of that fix and the confidence in it."""
     warehouse = Warehouse(spark, folder)

@@ -14,6 +14,10 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _REDIRECTION = re.compile(r"^-- Reads (\w+) from (\w+)\.$", re.MULTILINE)
 
 
+def is_restated(name: str) -> bool:
+    return (files(__name__) / f"{name}.sql").is_file()
+
+
 def restatement(name: str, given: Collection[str] = ()) -> str:
     """The self-contained SQL of a query. Names in ``given`` are left for the caller to provide as tables."""
     return with_dependencies(f"SELECT * FROM {name}", given)
@@ -28,9 +32,8 @@ def with_dependencies(select: str, given: Collection[str] = ()) -> str:
         for name, source in _REDIRECTION.findall(text):
             redirected.setdefault(name, f"SELECT * FROM {source}")
         for name in _TABLE_NAME.findall(text):
-            file = files(__name__) / f"{name}.sql"
-            if name not in steps and name not in given and (name in redirected or file.is_file()):
-                body = redirected.get(name) or file.read_text(encoding="utf-8")
+            if name not in steps and name not in given and (name in redirected or is_restated(name)):
+                body = redirected.get(name) or (files(__name__) / f"{name}.sql").read_text(encoding="utf-8")
                 include(body)
                 steps[name] = body
 

@@ -1,6 +1,6 @@
 """Checks on every row of the tables that the office holds in full."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.functions import documents, formats
@@ -38,7 +38,7 @@ def cnpj_conformity(spark: SparkSession, folder: str) -> DataFrame:
         if check.format == formats.CNPJ
     )
 
-    def under(spec: ValueFormat, count: str):
+    def under(spec: ValueFormat, count: str) -> Column:
         return F.max(F.when(F.col("semantic_tag") == spec.tag, F.col(count)))
 
     return readings.groupBy(*_COLUMN).agg(
@@ -64,7 +64,7 @@ def sampled_conformity(spark: SparkSession, folder: str) -> DataFrame:
         _named(name, conformity(random_sample(table), FORMAT_CHECKS[name]))
         for name, table in Warehouse(spark, folder).tables(TAXPAYERS, INVOICES).items()
     )
-    return estimates.select(*_COLUMN, F.col("table_rows").alias("sampled_rows"), "evaluated_rows", "invalid_rows", "score")
+    return estimates.selectExpr(*_COLUMN, "table_rows AS sampled_rows", "evaluated_rows", "invalid_rows", "score")
 
 
 def document_check_digits(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +104,8 @@ def conformity_by_issuer(spark: SparkSession, folder: str) -> DataFrame:
 def redundancy_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Exact duplication and uniqueness of the descriptive columns."""
     counts = redundancy.duplicate_counts(_descriptive_columns(spark, folder))
-    scored = score_counts(counts.withColumns({"metric": F.lit(REDUNDANCY_METRIC), "calculation_method": F.lit(FROM_SCAN)}))
-    return scored.select(*_COLUMN, "metric", *_COUNTS, "status")
+    labels = {"metric": F.lit(REDUNDANCY_METRIC), "calculation_method": F.lit(FROM_SCAN)}
+    return score_counts(counts.withColumns(labels)).select(*_COLUMN, "metric", *_COUNTS, "status")
 
 
 def top_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +157,9 @@ def _named(name: str, results: DataFrame) -> DataFrame:
 def _conformity_to(spark: SparkSession, folder: str, *wanted: ValueFormat) -> DataFrame:
     warehouse = Warehouse(spark, folder)
     chosen = {name: [check for check in checks if check.format in wanted] for name, checks in FORMAT_CHECKS.items()}
-    return union_all(_named(name, conformity(warehouse.table(name), checks)) for name, checks in chosen.items() if checks)
+    return union_all(
+        _named(name, conformity(warehouse.table(name), checks)) for name, checks in chosen.items() if checks
+    )
 
 
 def _descriptive_columns(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -61,6 +61,10 @@ class Report:
     def path(self, section: str) -> str:
         return f"{self.folder}/{section}/run_stamp={self.run_stamp}"
 
+    def has(self, section: str) -> bool:
+        """Whether this run has put any of a section in place."""
+        return any(name[0] not in "._" for name in filesystem.child_names(self.spark, self.path(section)))
+
     def write(self, sections: Mapping[str, DataFrame], resume: bool = False) -> None:
         """Write sections by schema. It is an error if this run has written one before, unless it is to ``resume``.
 
@@ -90,6 +94,9 @@ class Report:
     @contextmanager
     def recorded_run(self) -> Iterator[None]:
         """Note in ``runs`` whether the enclosed work ends in SUCCESS or has FAILED, and why. Errors pass on."""
+        sections = set(filesystem.child_names(self.spark, self.folder)) - {"runs"}
+        if any(filesystem.exists(self.spark, self.path(section)) for section in sections):
+            raise AuditInputError(f"{self.folder} already holds a run stamped {self.run_stamp}; choose another stamp")
         started = datetime.now(timezone.utc)
         try:
             yield

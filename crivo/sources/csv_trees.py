@@ -21,6 +21,10 @@ from crivo.sources import csv_syntax
 
 _PIECE_COLUMNS = ("file_path", "encoding", "delimiter", "header", "malformed", "piece_no", "first_record", "text")
 
+# A quote that never closes would pull the rest of its file into one piece. Such a file is malformed and gives no
+# records, so only these many blocks are kept, to read its header from.
+_HEADER_BLOCKS = 64
+
 
 def is_csv(path: Column | str = "file_path") -> Column:
     return F.lower(path).endswith(".csv")
@@ -144,7 +148,8 @@ def _decoded_blocks(lines: DataFrame) -> DataFrame:
     dialects = blocks.groupBy("file_path").agg(
         encoding.alias("encoding"), F.min_by(csv_syntax.delimiter_of(content), "block").alias("delimiter")
     )
-    return lookup_join(blocks, dialects, ["file_path"]).withColumn("text", csv_syntax.decode(content, F.col("encoding")))
+    text = csv_syntax.decode(content, F.col("encoding"))
+    return lookup_join(blocks, dialects, ["file_path"]).withColumn("text", text)
 
 
 def _whole_records(blocks: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
             F.row_number().over(so_far).alias("block_no"),
         )
     )
-    # A quote that never closes would pull the rest of its file into one piece. Of such a file only the header counts.
-    kept = lookup_join(blocks, cuts.where("NOT unclosed OR block_no = 1"), ["file_path", "block"], "inner")
+    needed = cuts.where(f"NOT unclosed OR block_no <= {_HEADER_BLOCKS}")
+    kept = lookup_join(blocks, needed, ["file_path", "block"], "inner")
     pieces = kept.groupBy("file_path", "piece_no", "encoding", "delimiter", "unclosed")
     return materialize(pieces.agg(F.array_join(ordered_list(F.col("text"), "block"), "").alias("text")), bulky=True)

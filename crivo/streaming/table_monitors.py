@@ -51,8 +51,8 @@ class RedundancyMonitor(Monitor):
         distinct values of its own column. A redelivered row brings neither."""
 
         def sighting(kind: str, identity: Column, counts_for: Sequence[Column | bool]) -> Column:
-            flags = F.array(*map(F.lit, counts_for))
-            return F.struct(F.lit(kind).alias("kind"), fingerprint(identity).alias("identity"), flags.alias("counts_for"))
+            flags = F.array(*map(F.lit, counts_for)).alias("counts_for")
+            return F.struct(F.lit(kind).alias("kind"), fingerprint(identity).alias("identity"), flags)
 
         values = stream.select(
             self.period.alias("period"),

@@ -13,38 +13,40 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-OWNERS = ["TRIBUTARIO", " tributario ", "A-B", "A_B", "$$$", "007", "O" * 70, "nan", " ", None]
+OWNERS = ["TRIBUTARIO", " tributario\u00a0", "A-B", "A_B", "$$$", "007", "O" * 70, "nan", " ", None]
 TABLES = [
     "GUIA", "guia", "GUIAS", "NOTA_ICMS", "ICMS", "TIPO_IMOVEIS", "ACCESS", "ITENS", "AÇÕES", "S", "_" * 33, "", None,
     "LOG_ID", "HISTORICO_DE_INFORMACOES_DO_PROCESSO_DE_LEILOES", "T" * 76 + " " + "X" * 9, "T" * 76 + " " + "Y" * 9,
 ]
 COLUMNS = [
-    "ID", "id", "DATA", "ABC_", "AB_CDE", "", None, "dat nascimento", "_DAT_X", "DAT_", "E-MAIL", "NUM_CPF_CNPJ", "SIG_UF",
+    "ID", "id", "DATA", "ABC_", "AB_CDE", "", None, "dat nascimento", "_DAT_X", "DAT_", "E-MAIL", "NUM_CPF_CNPJ",
     "NOM_😀", "😀😀😀_HORA", "FLG_OK", "QTD_DIA", "VLR_X", "COD_GUIA", "DSC_EMAIL", "NUM_CEP\t", "TXT_NOTA", "NUM_PLACA",
-    "DESCRIÇÃO_QUANTIDADE__DATA_DO_DOCUMENTO_X", "C" * 85, "C" * 86, "NUM_CNPJ", "NOM_FONE", "_" * 31,
+    "DESCRIÇÃO_QUANTIDADE__DATA_DO_DOCUMENTO_X", "C" * 85, "C" * 86, "NUM_CNPJ", "NOM_FONE", "SIG_UF", "_" * 31,
 ]
-TYPES = ["VARCHAR2", "varchar2 ", "VARCHAR2", "NUMBER", "DATE", "TIMESTAMP(6)", "RAW", "CLOB", "XMLTYPE", "T" * 50, None]
+TYPES = ["VARCHAR2", "varchar2 ", "NCHAR", "NUMBER", "DATE", "TIMESTAMP(6)", "RAW", "CLOB", "XMLTYPE", "T" * 50, None]
 NUMBERS = [
     None, "", "0", "0", "1", "14", "65", "200", "-1", "-0.5", "+7", "12.9", ".5", "3.", "1.2E+03", "1e-2", "1.234.567",
-    "?", " 1\n", "1e30", "99999999999999999999", "5000000000", "NaN", "0x10", "1d",
+    "?", "\u20031\n", "1e30", "99999999999999999999", "5000000000", "NaN", "0x10", "1d",
 ]
 FLAGS = [None, "Y", " sim ", "N", "NÃO", "0.9", "-1", "1e0", "talvez", "on"]
 CONSTRAINTS = [
     None, None, None, "", ";", "PK_A (PRIMARY KEY, ENABLED)", "x (primary key, enabled)", "X (PRIMARY KEY)",
     "X (PRIMARY KEY, DISABLED); CK_1 (CHECK, ENABLED)", "A_UK12 (UNIQUE, ENABLED);B(UNIQUE,ENABLED)",
-    "UK_A (UNIQUE, ENABLED)", "R (FOREIGN KEY, ENABLED)", "CK (CHECK (A > 0), ENABLED); fk_r (FOREIGN KEY, ENABLED) ",
+    "UK_A (UNIQUE, ENABLED)", "R (FOREIGN KEY, ENABLED)",
+    "CK (CHECK (A > 0), ENABLED); fk_r\u00a0(FOREIGN KEY, ENABLED) ",
     "UNIQUE_X (CHECK, ENABLED)", "two words (UNIQUE, ENABLED)", "A) (FOREIGN KEY,\nENABLED)",
 ]
-COMMENTS = [None, "", " N/A ", "<NA>", "none", "Texto", 'Com "aspas"; e\r\nlinha d\'água', "Longo " * 60, "​"]
+COMMENTS = [None, "", " N/A ", "<NA>", "none", "Texto", 'Com "aspas"; e\r\nlinha d\'água', "Longo " * 60, "\u200b"]
 VALUES = [
     None, "", " NULL ", "nan", "N/A", "52998224725", "cpf 529.982.247-25", "11111111111", "529982247", "11222333000181",
-    "12.abc.345/01de-35", "AAAAAAAAAAAA45", "cnpj 11222333000181", "ana@example.com", " ANA@example.com　",
-    "ana@example.com\nx", "01310-100", "٠١٣١٠١٠٠", "(85)3000-1234", "2024-99-99", "31/01/2024​", "ABC1D23", "CE",
-    "é", "é", "😀", "～", "longo " * 900, "longo " * 900 + "!",
+    "12.abc.345/01de-35", "AAAAAAAAAAAA45", "cnpj 11222333000181", "ana@example.com", " ANA@example.com\u3000",
+    "ana@example.com\nx", "01310-100", "٠١٣١٠١٠٠", "(85)3000-1234", "2024-99-99", "31/01/2024\u200b", "ABC1D23", "CE",
+    "é", "e\u0301", "😀", "～", "longo " * 900, "longo " * 900 + "!",
 ]
 REPLIES = [
-    None, "", '{"comment": " Bom. "}', '{"comment": 5}', '{"comment": {"a": 1}}', "{'comment': 'x'}", "12", '"texto"', "null",
-    '{"comment": "a"} {"comment": "b"}', "} sem {", '```json\n{"comment": "D\'água"}\n```', '{"comment": "a\nb"}', "1, 2",
+    None, "", '{"comment": " Bom. "}', '{"comment": 5}', '{"comment": {"a": 1}}', "{'comment': 'x'}",
+    '{"comment": "a"} {"comment": "b"}', "} sem {", '```json\n{"comment": "D\'água"}\n```', '{"comment": "a\nb"}',
+    "12", '"texto"', "null", "1, 2",
 ]
 ERRORS = [None, "", " ", "Tempo\n\tesgotado", "falha  " * 80]
 
@@ -110,7 +112,8 @@ def _update_lines(chance: Random, existing: list[dict]) -> list[dict]:
 
 def _sample_rows(chance: Random, existing: list[dict]) -> list[dict]:
     def cell() -> dict | None:
-        return chance.choice([None, *[{"column_name": chance.choice(COLUMNS), "cell_text": chance.choice(VALUES)}] * 20])
+        named = {"column_name": chance.choice(COLUMNS), "cell_text": chance.choice(VALUES)}
+        return named if chance.random() < 0.95 else None
 
     return [
         {
@@ -178,7 +181,9 @@ def _files(contents: dict[str, bytes]) -> list[dict]:
 def _dictionary_files(chance: Random, existing: list[dict]) -> list[dict]:
     def dictionary(lines: int = 80) -> bytes:
         header = [*_line(chance), " is_pk", "Owner"]
-        return _csv_bytes(chance, [header] + [[*_line(chance).values(), "Y", "OUTRO"] for _ in range(lines)])
+        scanned = dict(table_name="Guia", column_name="TXT_NOTA", data_type="CLOB", num_rows="", constraints="")
+        records = [{**_line(chance), **(scanned if number == 0 else {})} for number in range(lines)]
+        return _csv_bytes(chance, [header] + [[*record.values(), "Y", "OUTRO"] for record in records])
 
     return _files(
         {
