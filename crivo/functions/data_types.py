@@ -22,6 +22,21 @@ def declared_as(*type_names: str) -> Column:
     return matches_whole(F.upper("data_type"), any_of(type_names))
 
 
+def full_type() -> Column:
+    """A catalog row's type in upper case, with the sizes that belong to it, as in ``NUMBER(15,2)``."""
+    name = F.upper("data_type")
+
+    def sized(*sizes: str) -> Column:
+        return F.concat(name, F.lit("("), F.concat_ws(",", *sizes), F.lit(")"))
+
+    return (
+        F.when(F.isnull("data_length"), name)
+        .when(declared_as("NUMBER"), sized("data_length", "data_scale"))
+        .when(declared_as(*SIZED_TEXT), sized("data_length"))
+        .otherwise(name)
+    )
+
+
 def stored_column(field: T.StructField) -> Column:
     """The column of a stored table's field, even if its name holds dots or backticks."""
     return F.col("`" + field.name.replace("`", "``") + "`")

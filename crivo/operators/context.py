@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crivo.functions.choices import first_match, or_empty_list
-from crivo.functions.data_types import SIZED_TEXT, declared_as
+from crivo.functions.data_types import full_type
 from crivo.functions.names import has_token, token_string, tokens
 from crivo.functions.numbers import fixed_decimals
 from crivo.functions.text import CONTEXT_FILLERS, is_filler, or_empty, starts_with_any, strip
@@ -129,23 +129,13 @@ def table_context(referenced: DataFrame, list_limit: int | None = None) -> DataF
 
 def column_context(referenced: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Describe every row of ``with_references``: its full type, keys, reference, neighbours and profile."""
-
-    def sized(*sizes: str) -> Column:
-        return F.concat(F.upper("data_type"), F.lit("("), F.concat_ws(",", *sizes), F.lit(")"))
-
-    full_type = (
-        F.when(F.isnull("data_length"), F.upper("data_type"))
-        .when(declared_as("NUMBER"), sized("data_length", "data_scale"))
-        .when(declared_as(*SIZED_TEXT), sized("data_length"))
-        .otherwise(F.upper("data_type"))
-    )
     null_ratio = fixed_decimals(F.try_divide("num_nulls", "num_rows"), 6).cast("double")
     surround = _surround_in_blocks if has_hot_key(referenced, TABLE_KEY) else _surround
     return surround(referenced).select(
         *COLUMN_IDENTITY,
         "owner",
         "table_comment",
-        full_type.alias("data_type"),
+        full_type().alias("data_type"),
         F.when(F.col("nullable"), "Y").otherwise("N").alias("nullable"),
         "is_pk",
         "is_fk",

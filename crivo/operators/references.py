@@ -7,8 +7,9 @@ taken to refer to a table of its schema in which a column of the same name is a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crivo.functions.data_types import full_type
 from crivo.functions.names import tokens
-from crivo.operators.catalog import TABLE_KEY
+from crivo.operators.catalog import COLUMN_IDENTITY, TABLE_KEY
 from crivo.runtime.skew import lookup_join, number_rows, ordered_list, top_rows
 
 _KEY_NAME = ("schema_name", "key_name")
@@ -16,7 +17,8 @@ _KEY_NAME = ("schema_name", "key_name")
 
 def key_index(catalog: DataFrame) -> DataFrame:
     """For each key column name, the tables in which it is a key, numbered in order of appearance."""
-    return number_rows(_key_tables(catalog), _KEY_NAME, "first_line", position="pos", total="table_count")
+    keys = _key_tables(catalog).drop("key_type")
+    return number_rows(keys, _KEY_NAME, "first_line", position="pos", total="table_count")
 
 
 def with_references(catalog: DataFrame) -> DataFrame:
@@ -64,7 +66,21 @@ def foreign_key_links(referenced: DataFrame) -> DataFrame:
     return resolved.groupBy(*TABLE_KEY, "referenced_table").agg(F.min("line_no").alias("line_no"))
 
 
+def type_mismatches(catalog: DataFrame) -> DataFrame:
+    """The foreign key columns declared with another type or size than the key they refer to.
+
+    Such pairs make joins convert values and skip indexes, and the narrower side cannot hold every key.
+    """
+    target = ["schema_name", "referenced_column", "referenced_table"]
+    keys = _key_tables(catalog).select(*_KEY_NAME, "key_table", "key_type").toDF(*target, "referenced_type")
+    referring = with_references(catalog).where("is_fk").withColumn("declared_type", full_type())
+    differing = lookup_join(referring, keys, target, "inner").where("declared_type != referenced_type")
+    return differing.select(*COLUMN_IDENTITY, "declared_type", "referenced_table", "referenced_type")
+
+
 def _key_tables(catalog: DataFrame) -> DataFrame:
     keys = catalog.where("(is_pk OR is_unique) AND table_name != '' AND column_name != ''")
     names = F.upper("column_name").alias("key_name"), F.upper("table_name").alias("key_table")
-    return keys.groupBy("schema_name", *names).agg(F.min("line_no").alias("first_line"))
+    return keys.groupBy("schema_name", *names).agg(
+        F.min("line_no").alias("first_line"), F.min_by(full_type(), "line_no").alias("key_type")
+    )

@@ -5,85 +5,75 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crivo.functions.choices import translate
+from crivo.functions.text import matches_whole
 from crivo.operators import rules
 from crivo.operators.catalog import TABLE_KEY
+from crivo.operators.comments import COMMENT_RULES
 from crivo.operators.constraints import parsed_constraints
-from crivo.operators.issues import column_issues, table_issues
+from crivo.operators.issues import issues_of
 from crivo.operators.measures import indicators, schema_totals
 from crivo.operators.suggestions import (
     COLUMN_RENAMES,
+    CONSTRAINT_RENAMES,
     TABLE_RENAMES,
     prefixed_column_name,
     shorter_name,
     singular_table_name,
+    statements,
     with_suggestions,
 )
+from crivo.runtime.frames import computed_once
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import fits_broadcast, lookup_join
 from crivo.settings import DEFAULT_SETTINGS, RuleSettings
 
 # Names must differ within one of these: a table for columns, the whole schema for tables and for constraints.
 _NAMESPACE = ("schema_name", "kind", "scope_table")
+_RENAME = (*_NAMESPACE, "old_name", "new_name")
 
-
-def proposed_renames(
-    catalog: DataFrame, irregular_plurals: Mapping[str, str], settings: RuleSettings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """Each distinct suggestion that would really change the name of a table, a column or a constraint."""
-    on_columns = [*rules.column_name_rules(settings), *rules.constraint_name_rules(settings)]
-    issues = column_issues(catalog, on_columns).unionByName(table_issues(catalog, rules.table_name_rules(settings)))
-    rule = F.col("rule")
-    subject = (
-        F.when(rule.isin(*TABLE_RENAMES), _named_object("table", F.col("table_name")))
-        .when(rule.isin(*COLUMN_RENAMES), _named_object("column", F.col("column_name")))
-        .otherwise(_named_object("constraint", F.col("constraint_name")))
-    )
-    suggested = with_suggestions(issues.where(~rule.isin(list(settings.disabled_rules))), settings, irregular_plurals)
-    renames = suggested.select("schema_name", F.inline(F.array(subject)), F.col("suggested_value").alias("new_name"))
-    changing = renames.where(~F.col("new_name").isin(F.lit(""), F.col("name")))
-    return changing.withColumnRenamed("name", "old_name").distinct()
+_PLAIN_NAME = "[A-Z][A-Z0-9_$#]*"
 
 
 def rename_conflicts(
     catalog: DataFrame, irregular_plurals: Mapping[str, str], settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The proposed renames that would fail or contradict each other.
+    """The distinct suggested renames that would fail or contradict each other.
 
     ``name_taken``: the new name is in use. ``shared_target``: another object is to get it too. ``rival_target``: the
     object is also to get another name. ``too_long``: the new name exceeds the limit.
     """
-    renames = materialize(proposed_renames(catalog, irregular_plurals, settings))
-    objects = F.concat(
-        F.array(_named_object("table", F.col("table_name")), _named_object("column", F.col("column_name"))),
-        F.transform(
-            parsed_constraints(F.coalesce("constraints", F.lit(""))),
-            lambda entry: _named_object("constraint", entry["constraint_name"]),
-        ),
-    )
-    existing = catalog.select("schema_name", F.inline(objects), F.lit("existing").alias("use"))
-    uses = renames.unpivot(list(_NAMESPACE), ["old_name", "new_name"], "use", "name").unionByName(existing)
-    existing_uses, old_uses, new_uses = (
-        F.count_if(F.col("use") == use) for use in ("existing", "old_name", "new_name")
+    issues = issues_of(catalog, (*TABLE_RENAMES, *COLUMN_RENAMES, *CONSTRAINT_RENAMES), settings)
+    return _conflicts(catalog, _with_subject(with_suggestions(issues, settings, irregular_plurals)), settings)
+
+
+def safe_script(catalog: DataFrame, suggested: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Of the statements for ``suggested`` issues, a set that can run as it stands in the order of ``step``.
+
+    Each object gets at most one comment and one new name, the most confident one that collides with nothing. Comments
+    come first and tables are renamed last, so every statement finds its object. Names that would need quoting, or
+    could smuggle SQL into the script, are left for a person to deal with.
+    """
+    written = materialize(_with_subject(statements(suggested)))
+    doomed = _conflicts(catalog, written, settings).where("name_taken OR shared_target OR too_long")
+    is_comment = F.col("rule").isin(*COMMENT_RULES)
+    inner_name = (
+        F.when(F.col("kind") == "column", F.col("column_name"))
+        .when(F.col("kind") == "constraint", F.col("constraint_name"))
+        .otherwise(F.col("table_name"))
     )
-    contested = materialize(
-        uses.groupBy(*_NAMESPACE, "name")
-        .agg(
-            ((existing_uses > 0) & (new_uses > 0)).alias("name_taken"),
-            (new_uses > 1).alias("shared_target"),
-            (old_uses > 1).alias("rival_target"),
-        )
-        .where("name_taken OR shared_target OR rival_target")
+    names = F.array("owner", "table_name", inner_name, F.coalesce("new_name", "owner"))
+    runnable = F.forall(names, lambda name: matches_whole(name, _PLAIN_NAME)) & ~F.equal_null("old_name", "new_name")
+
+    step = F.when(is_comment, 1).otherwise(translate("kind", {"constraint": 2, "column": 3, "table": 4}))
+    statement = F.struct("line_no", "table_name", "rule", "ddl")
+    return (
+        lookup_join(written.where(runnable), doomed, _RENAME, "left_anti")
+        .groupBy(*_NAMESPACE, "old_name", step.alias("step"))
+        .agg(F.min_by(statement, F.struct(-F.col("confidence"), "line_no", "rule")).alias("statement"))
+        .select("schema_name", "step", "statement.*")
     )
 
-    small = fits_broadcast(contested)
-    for side, flags in (("new_name", ["name_taken", "shared_target"]), ("old_name", ["rival_target"])):
-        entries = contested.select(*_NAMESPACE, F.col("name").alias(side), *flags)
-        renames = lookup_join(renames, entries, [*_NAMESPACE, side], small=small).fillna(False, flags)
-    limit = F.when(F.col("kind") == "column", settings.max_column_name_length).otherwise(settings.max_table_name_length)
-    flags = ("name_taken", "shared_target", "rival_target", "too_long")
-    flagged = renames.withColumn("too_long", F.length("new_name") > limit).where(" OR ".join(flags))
-    return flagged.select(*_NAMESPACE, "old_name", "new_name", *flags)
-
 
 def apply_renames(
     catalog: DataFrame, irregular_plurals: Mapping[str, str], settings: RuleSettings = DEFAULT_SETTINGS
@@ -124,6 +114,53 @@ def indicators_after_renames(
     return before.select(*key, F.col("score").alias("score_before")).join(after.select(*key, *figures), key)
 
 
+def _with_subject(suggested: DataFrame) -> DataFrame:
+    """Add what each suggestion is about: its namespace, its ``old_name`` and, unless a comment, its ``new_name``."""
+    rule = F.col("rule")
+    subject = (
+        F.when(rule.isin(*TABLE_RENAMES, rules.TABLE_COMMENT), _named_object("table", F.col("table_name")))
+        .when(rule.isin(*CONSTRAINT_RENAMES), _named_object("constraint", F.col("constraint_name")))
+        .otherwise(_named_object("column", F.col("column_name")))
+    )
+    new_name = F.when(~rule.isin(*COMMENT_RULES), F.col("suggested_value"))
+    about = computed_once(suggested.withColumns({"subject": subject, "new_name": new_name}), "subject", "new_name")
+    return about.select("*", "subject.*").drop("subject").withColumnRenamed("name", "old_name")
+
+
+def _conflicts(catalog: DataFrame, subjects: DataFrame, settings: RuleSettings) -> DataFrame:
+    renames = materialize(subjects.where("new_name NOT IN ('', old_name)").select(*_RENAME).distinct())
+    objects = F.concat(
+        F.array(_named_object("table", F.col("table_name")), _named_object("column", F.col("column_name"))),
+        F.transform(
+            parsed_constraints(F.coalesce("constraints", F.lit(""))),
+            lambda entry: _named_object("constraint", entry["constraint_name"]),
+        ),
+    )
+    existing = catalog.select("schema_name", F.inline(objects), F.lit("existing").alias("use"))
+    uses = renames.unpivot(list(_NAMESPACE), ["old_name", "new_name"], "use", "name").unionByName(existing)
+    existing_uses, old_uses, new_uses = (
+        F.count_if(F.col("use") == use) for use in ("existing", "old_name", "new_name")
+    )
+    contested = materialize(
+        uses.groupBy(*_NAMESPACE, "name")
+        .agg(
+            ((existing_uses > 0) & (new_uses > 0)).alias("name_taken"),
+            (new_uses > 1).alias("shared_target"),
+            (old_uses > 1).alias("rival_target"),
+        )
+        .where("name_taken OR shared_target OR rival_target")
+    )
+
+    small = fits_broadcast(contested)
+    for side, flags in (("new_name", ["name_taken", "shared_target"]), ("old_name", ["rival_target"])):
+        entries = contested.select(*_NAMESPACE, F.col("name").alias(side), *flags)
+        renames = lookup_join(renames, entries, [*_NAMESPACE, side], small=small).fillna(False, flags)
+    limit = F.when(F.col("kind") == "column", settings.max_column_name_length).otherwise(settings.max_table_name_length)
+    flags = ("name_taken", "shared_target", "rival_target", "too_long")
+    flagged = renames.withColumn("too_long", F.length("new_name") > limit).where(" OR ".join(flags))
+    return flagged.select(*_RENAME, *flags)
+
+
 def _named_object(kind: str, name: Column) -> Column:
     scope = F.upper("table_name") if kind == "column" else F.lit("")
     return F.struct(F.lit(kind).alias("kind"), scope.alias("scope_table"), F.upper(name).alias("name"))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crivo.functions.numbers import score
+from crivo.functions.numbers import percent, score
 from crivo.operators.catalog import TABLE_KEY
-from crivo.operators.checks import NOT_AVAILABLE, UNIQUENESS_METRIC
+from crivo.operators.checks import AVAILABLE, NOT_AVAILABLE, UNIQUENESS_METRIC
 from crivo.operators.context import table_roles
 from crivo.operators.issues import design_issues, rule_codes
 from crivo.operators.references import foreign_key_links, with_references
@@ -70,6 +70,24 @@ def schema_scorecard(indicators: DataFrame, metrics: DataFrame) -> DataFrame:
     return design.join(content, key, "left").fillna(0).withColumn("content_score", content_score)
 
 
+def sample_coverage(availability: DataFrame) -> DataFrame:
+    """Per schema, how much of the planned content audit its samples allow, which says how far its scores carry."""
+    state, table = F.col("availability"), F.upper("table_name")
+    tables = availability.groupBy("schema_name", table).agg(
+        F.every(state == "MISSING_SAMPLE").alias("missing"),
+        F.count("*").alias("checks"),
+        F.count_if(state == "MISSING_COLUMN").alias("checks_without_column"),
+        F.count_if(state == "NO_VALUES").alias("checks_without_values"),
+        F.count_if(state == AVAILABLE).alias("available_checks"),
+    )
+    schemas = tables.groupBy("schema_name").agg(
+        F.count("*").alias("target_tables"),
+        F.count_if("missing").alias("missing_tables"),
+        *[F.sum(name).alias(name) for name in tables.columns if "checks" in name],
+    )
+    return schemas.withColumn("coverage", percent("available_checks", "checks"))
+
+
 def worst_tables(catalog: DataFrame, settings: RuleSettings = DEFAULT_SETTINGS, limit: int = 10) -> DataFrame:
     """The tables of each schema with most design issues, larger ones first, and how many tables refer to each."""
     issues = design_issues(catalog, settings)

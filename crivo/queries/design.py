@@ -109,6 +109,13 @@ def metadata_measures(spark: SparkSession, folder: str) -> DataFrame:
     return measures.measures(measures.schema_totals(Warehouse(spark, folder).catalog())).drop("description")
 
 
+def table_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures section of a design report: each schema's measures, then each table's rows and null percentage."""
+    catalog = Warehouse(spark, folder).catalog()
+    section = measures.measures_with_tables(measures.schema_totals(catalog), measures.table_volumes(catalog))
+    return section.select(*TABLE_KEY, "measure", "category", "value")
+
+
 def metadata_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Every schema's score on the 14 indicators of naming, documentation, keys, types and nulls."""
     return measures.indicators(measures.schema_totals(Warehouse(spark, folder).catalog())).drop("description", "value")

@@ -95,6 +95,11 @@ def remediation_ddl(spark: SparkSession, folder: str) -> DataFrame:
     return statements(issues_with_suggestions(spark, folder)).select("line_no", "schema_name", "rule", "ddl")
 
 
+def remediation_script(spark: SparkSession, folder: str) -> DataFrame:
+    """Those of the statements that can run together as they stand, with the order in which to run them."""
+    return renames.safe_script(Warehouse(spark, folder).catalog(), issues_with_suggestions(spark, folder))
+
+
 def rename_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The suggested renames that would collide, contradict each other or be too long."""
     warehouse = Warehouse(spark, folder)

@@ -6,9 +6,11 @@ from crivo.operators import candidates, checks, scorecards
 from crivo.operators.candidates import FORMAT_METRIC, REDUNDANCY_METRIC, annotate
 from crivo.operators.catalog import COLUMN_IDENTITY, exclude_tables
 from crivo.operators.conformity import conformity_by_name
+from crivo.operators.issues import design_issues
 from crivo.operators.learning import learn_semantic_tags
 from crivo.operators.measures import indicators, schema_totals
 from crivo.queries.tax_office import SITE_FORMATS
+from crivo.runtime.scratch import materialize
 from crivo.sources.samples import FetchedRows
 from crivo.sources.warehouse import Warehouse
 
@@ -52,6 +54,11 @@ def candidate_availability(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(*COLUMN_IDENTITY, "metric", "fetched_rows", "evaluated_rows", "availability")
 
 
+def sample_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, the share of the planned checks that the fetched rows allow, and what stops the others."""
+    return scorecards.sample_coverage(candidate_availability(spark, folder))
+
+
 def invalid_examples(spark: SparkSession, folder: str) -> DataFrame:
     """For each fetched column that breaks its format, the number of bad values and the first five."""
     proposed = candidates.rule_candidates(annotated_catalog(spark, folder), [FORMAT_METRIC])
@@ -84,5 +91,14 @@ def schema_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scorecards.schema_scorecard(indicators(schema_totals(catalog)), checks.data_metrics(results))
 
 
+def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, the tables, columns, candidates and samples that go into both audits, and the rows that come out."""
+    warehouse, fetched = Warehouse(spark, folder), _fetched_rows(spark, folder)
+    annotated = materialize(annotate(exclude_tables(warehouse.catalog(), warehouse.exclusions())))
+    metrics = checks.data_metrics(checks.run_checks(candidates.rule_candidates(annotated), fetched))
+    schemas = annotated.select("schema_name").distinct()
+    return scorecards.audit_summary(schemas, annotated, design_issues(annotated), metrics, fetched)
+
+
 def _fetched_rows(spark: SparkSession, folder: str) -> FetchedRows:
     return FetchedRows(Warehouse(spark, folder).table("sample_rows"))

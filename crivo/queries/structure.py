@@ -19,6 +19,11 @@ def inferred_references(spark: SparkSession, folder: str) -> DataFrame:
     return referring.select(*COLUMN_IDENTITY, "is_fk", "referenced_table", "referenced_column", "shared_tokens")
 
 
+def reference_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Foreign key columns whose declared type or size differs from that of the key they refer to."""
+    return references.type_mismatches(Warehouse(spark, folder).catalog())
+
+
 def related_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The tables that each table's foreign keys point to."""
     return references.related_tables(with_references(Warehouse(spark, folder).catalog()))

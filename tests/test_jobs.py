@@ -106,13 +106,15 @@ def test_every_way_in_which_a_check_cannot_run(spark, customers):
 def test_samples_from_a_database_stop_at_the_limit(spark, customers, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:shop"
-    customers.coalesce(1).write.jdbc(f"{url};create=true", 'LOJA."Cliente"')
+    at_midnight = customers.withColumn("dat_cadastro", F.expr("TIMESTAMP_NTZ'2024-01-31 00:00:00'"))
+    at_midnight.coalesce(1).write.jdbc(f"{url};create=true", 'LOJA."Cliente"')
     hostile = {"table_name": 'X"; DROP TABLE LOJA."Cliente', "column_name": "NUM_CEP"}
-    dictionary = UnifiedExport(export_of(spark, [*shop_lines(), hostile]))
+    dictionary = UnifiedExport(export_of(spark, [*shop_lines(), {"column_name": "DAT_CADASTRO"}, hostile]))
 
     report = data_audit.run_data_audit(spark, dictionary, DatabaseTables(url, SampleQuery(limit=3)), str(tmp_path))
     formats = report.read(data_audit.METRICS).where("metric = 'Format Conformity'")
     assert tuples_of(formats, "column_name", "evaluated_rows", "value", "issue", "examples") == [
+        ("DAT_CADASTRO", 3, "100.00", "", ""),
         ("DAT_PEDIDO", 0, "N/A", "MISSING_SAMPLE", ""),
         ("DSC_EMAIL", 0, "N/A", "NO_VALUES", ""),
         ("NUM_CEP", 0, "N/A", "MISSING_SAMPLE", ""),
