@@ -3,6 +3,7 @@
 import json
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from crivo.operators.context import column_context, table_context
 from crivo.operators.references import with_references
 from crivo.plans import context_export, data_audit, model_audit
 from crivo.plans.full_audit import FullAudit
+from crivo.plans.job_file import JobFile
 from crivo.plans.options import AuditOptions
 from crivo.plans.quarantine import quarantine_rows
 from crivo.queries.tax_office import INVOICE_CHECKS, INVOICE_KEY, INVOICES
@@ -222,3 +224,12 @@ def test_the_command_line_audits_real_folders(spark, tmp_path):
     assert tuples_of(contents.read(data_audit.METRICS), "semantic_tag", "value") == [("PLACA", "50.00")]
     assert tuples_of(design.read("rejected_files"), "schema_name", "status") == [("rota", "MISSING_COLUMNS")]
     assert tuples_of(contents.read("rejected_sample_files"), "table_name", "status") == [("CORTADO", "MALFORMED")]
+
+
+def test_the_readme_and_the_example_job_files_work(spark, data_dir):
+    root = Path(__file__).parent.parent
+    (example,) = re.findall(r"```python\n(.*?)```", (root / "README.md").read_text(encoding="utf-8"), re.DOTALL)
+    exec(example, {"spark": spark, "folder": data_dir / "sf0.001"})
+    for path in root.glob("examples/*.json"):
+        job = JobFile(spark, json.loads(path.read_text(encoding="utf-8")))
+        assert job.options() and job.replies() and job.output()
