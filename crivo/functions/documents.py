@@ -44,7 +44,8 @@ class Document:
         """The base as one number with four bits per character, which is far cheaper to take apart than a string."""
         base = F.substring(cleaned, 1, self.base_length)
         as_hex = F.translate(base, ascii_uppercase, _LETTERS_AS_HEX) if self.allows_letters else base
-        return F.coalesce(F.conv(as_hex, 16, 10).cast("bigint"), F.lit(0))
+        has_base = F.octet_length(cleaned).isin(self.base_length, self.length)
+        return F.coalesce(F.when(has_base, F.conv(as_hex, 16, 10).cast("bigint")), F.lit(0))
 
     def check_digits(self, packed: str) -> Column:
         """The two check digits of a packed base, as a number below 100."""

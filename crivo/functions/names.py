@@ -27,8 +27,8 @@ def sanitize(name: Column | str) -> Column:
     return F.btrim(F.regexp_replace(name, r"\W+", "_"), F.lit("_"))
 
 
-def tokens(name: Column | str) -> Column:
-    return F.regexp_extract_all(F.upper(name), F.lit(r"\p{Alnum}+"), 0)
+def tokens(name: Column | str, min_length: int = 1) -> Column:
+    return F.regexp_extract_all(F.upper(name), F.lit(rf"\p{{Alnum}}{{{min_length},}}"), 0)
 
 
 def token_string(name: Column | str) -> Column:

@@ -10,7 +10,8 @@ from crivo.operators.catalog import TABLE_KEY
 from crivo.operators.context import column_context, table_context
 from crivo.operators.facts import comment_missing, table_facts
 from crivo.operators.rules import COLUMN_COMMENT, TABLE_COMMENT
-from crivo.runtime.skew import lookup_join
+from crivo.runtime.scratch import materialize
+from crivo.runtime.skew import fits_broadcast, lookup_join
 
 COMMENT_RULES = (COLUMN_COMMENT, TABLE_COMMENT)
 COMMENT_CONFIDENCE = 0.9
@@ -68,9 +69,10 @@ def undocumented_columns(referenced: DataFrame) -> DataFrame:
 
 def undocumented_tables(referenced: DataFrame) -> DataFrame:
     """One row per table of ``with_references`` that lacks a comment, with its compact ``context``."""
-    contexts = table_context(referenced, list_limit=max(LIST_LIMITS.values()))
+    tables = materialize(table_facts(referenced).where("undocumented").select(*TABLE_KEY, "line_no"))
+    their_rows = materialize(lookup_join(referenced, tables, TABLE_KEY, "left_semi", fits_broadcast(tables)))
+    contexts = table_context(their_rows, list_limit=max(LIST_LIMITS.values()))
     compact = F.struct(*[_compact(F.col(name), name) for name in contexts.columns if name != "schema_name"])
-    tables = table_facts(referenced).where("undocumented").select(*TABLE_KEY, "line_no")
     return tables.join(contexts, list(TABLE_KEY)).select(
         *TABLE_KEY,
         F.lit(None).cast("string").alias("column_name"),

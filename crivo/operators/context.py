@@ -76,14 +76,13 @@ def main_columns(catalog: DataFrame) -> DataFrame:
 
 def table_keywords(catalog: DataFrame) -> DataFrame:
     """Per table, the first fifteen distinct business words in its column names."""
-    token = F.col("token")
-    keyword = F.when((F.length(token) > 2) & ~token.isin(*STOP_TOKENS), token).alias("keyword")
+    keywords = F.array_except(tokens("column_name", min_length=3), F.lit(list(STOP_TOKENS)))
     first_uses = (
-        catalog.select(*TABLE_KEY, "line_no", F.posexplode_outer(tokens("column_name")).alias("index", "token"))
-        .groupBy(*TABLE_KEY, keyword)
-        .agg(F.min(F.struct("line_no", "index")).alias("first_use"))
+        catalog.select(*TABLE_KEY, "line_no", F.posexplode_outer(keywords).alias("place", "keyword"))
+        .groupBy(*TABLE_KEY, "keyword")
+        .agg(F.min("line_no").alias("line_no"), F.min_by("place", "line_no").alias("place"))
     )
-    return _leading(first_uses, F.col("keyword"), [F.isnull("keyword"), "first_use"], KEYWORDS, "keywords")
+    return _leading(first_uses, F.col("keyword"), [F.isnull("keyword"), "line_no", "place"], KEYWORDS, "keywords")
 
 
 def table_context(referenced: DataFrame, list_limit: int | None = None) -> DataFrame:

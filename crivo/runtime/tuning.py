@@ -35,21 +35,29 @@ LINES_PER_BLOCK = Threshold("spark.crivo.linesPerBlock", 1009)
 # The most tables that one query plan scans. Planning a union of thousands of scans is slow.
 TABLES_PER_PLAN = Threshold("spark.crivo.tablesPerPlan", 50)
 
-_changing_settings = Lock()
+_overrides_lock = Lock()
+# For each session and setting, its own value followed by those of the blocks that are overriding it.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change settings of the session for the length of a short block, and then put them back."""
-    with _changing_settings:
-        before = {key: spark.conf.get(key, None) for key in settings}
+    """Override settings of the session for the length of a block. Blocks in different threads may overlap."""
+    with _overrides_lock:
         for key, value in settings.items():
+            _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).append(str(value))
             spark.conf.set(key, str(value))
-        try:
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for key, value in settings.items():
+                original, *overriding = _overrides.pop((spark, key))
+                overriding.remove(str(value))
+                if overriding:
+                    _overrides[spark, key] = [original, *overriding]
+                restored = [original, *overriding][-1]
+                if restored is None:
                     spark.conf.unset(key)
                 else:
-                    spark.conf.set(key, value)
+                    spark.conf.set(key, restored)

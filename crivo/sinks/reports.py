@@ -37,6 +37,8 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Writing costs by the file, not by the byte: a megabyte of indicators is thousands of files, too many for one task.
+_SPREAD_SMALL_SECTIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NAMELESS_SCHEMA = "schema_name=__HIVE_DEFAULT_PARTITION__"
 
@@ -70,7 +72,8 @@ class Report:
 
         A resumed run replaces what it had itself begun to write for the given schemas, and keeps all its others.
         """
-        concurrently(self.spark, [partial(self._write_section, *section, resume) for section in sections.items()])
+        with session_settings(self.spark, _SPREAD_SMALL_SECTIONS):
+            concurrently(self.spark, [partial(self._write_section, *section, resume) for section in sections.items()])
 
     def write_notes(self, name: str, rows: DataFrame) -> None:
         """Add rows that are about the run itself, and so are not split by schema."""

@@ -72,7 +72,13 @@ def field_text(raw: Column) -> Column:
     """What a raw field says. An empty one is null, even in quotes."""
     inside, after = (F.regexp_extract(raw, f'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), unquoted).otherwise(raw)
+    within_quotes = F.substring_index(F.substring_index(raw, '"', 2), '"', -1)
+    return (
+        F.when(raw.isin("", '""'), None)
+        .when(~raw.startswith('"'), raw)
+        .when(raw.endswith('"') & (F.octet_length(within_quotes) == F.octet_length(raw) - 2), within_quotes)
+        .otherwise(unquoted)
+    )
 
 
 def header_of(text: Column | str) -> Column:
