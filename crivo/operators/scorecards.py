@@ -30,8 +30,9 @@ def audit_summary(
     schemas: DataFrame, annotated: DataFrame, issues: DataFrame, metrics: DataFrame, samples: SampleSource
 ) -> DataFrame:
     """For each of the ``schemas``, how much went into both audits and how much came out, as ``SUMMARY_COUNTS``."""
-    unowned = schemas.select("schema_name", F.lit("").alias("owner"))
-    owners = annotated.select("schema_name", "owner").unionByName(unowned)
+    # A schema whose tables are all excluded has no row to name its owner, but may still have samples.
+    namesakes = schemas.select("schema_name", F.upper("schema_name").alias("owner"))
+    owners = annotated.select("schema_name", "owner").unionByName(namesakes)
     offered = samples.inventory(schemas.sparkSession).groupBy("scope").count()
     counters = [
         (

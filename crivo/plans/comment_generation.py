@@ -29,14 +29,15 @@ class CommentGeneration:
     """A generator with its cache. Without a generator only cached outcomes are returned.
 
     ``parallelism`` is the most requests under way at once, by default one per core; set it to what the model's
-    service allows. Failures are cached like replies, unless ``retry_failures`` asks for them again. If an executor is
-    lost, the requests of its running tasks are asked a second time.
+    service allows. Failures are cached like replies, unless ``retry_failures`` asks for them again. Outcomes reach the
+    cache in ``instalments``: a crash costs at most one of those, and a lost executor the requests of its running tasks.
     """
 
     cache_folder: str
     generator: Generator | None = None
     parallelism: int | None = None
     retry_failures: bool = False
+    instalments: int = 1
 
     def __call__(self, catalog: DataFrame) -> DataFrame:
         """The replies for all undocumented tables and columns of a catalog, as ``suggest_comments`` takes them."""
@@ -49,22 +50,27 @@ class CommentGeneration:
         """Add ``reply_text``, ``error_text`` and ``from_cache`` to rows of ``with_prompts``."""
         spark, run_id = requests.sparkSession, time.time_ns()
         if self.generator is not None:
-            settled = self._cache(spark).where(F.isnull("error_text") | F.lit(not self.retry_failures))
-            pending = (
-                requests.select("request_key", "kind", "prompt", "context_json")
-                .dropDuplicates(["request_key"])
-                .join(settled, "request_key", "left_anti")
-                .repartition(self.parallelism or spark.sparkContext.defaultParallelism, F.xxhash64("request_key"))
-            )
-            outcomes = pending.mapInPandas(_asking(self.generator), _OUTCOME)
-            stamped = outcomes.withColumns({"reply_id": F.lit(run_id), "replied_at": F.current_timestamp()})
-            stamped.write.mode("append").parquet(self.cache_folder)
+            for instalment in range(self.instalments):
+                self._generate(requests.where(F.crc32("request_key") % self.instalments == instalment), run_id)
 
         outcome = F.max_by(F.struct("reply_text", "error_text", "reply_id", "replied_at"), "reply_id")
         latest = self._cache(spark).groupBy("request_key").agg(outcome.alias("outcome"))
         answered = requests.join(latest.select("request_key", "outcome.*"), "request_key", "left")
         return answered.withColumn("from_cache", F.coalesce(F.col("reply_id") != run_id, F.lit(False)))
 
+    def _generate(self, requests: DataFrame, run_id: int) -> None:
+        spark = requests.sparkSession
+        settled = self._cache(spark).where(F.isnull("error_text") | F.lit(not self.retry_failures))
+        pending = (
+            requests.select("request_key", "kind", "prompt", "context_json")
+            .dropDuplicates(["request_key"])
+            .join(settled, "request_key", "left_anti")
+            .repartition(self.parallelism or spark.sparkContext.defaultParallelism, F.xxhash64("request_key"))
+        )
+        outcomes = pending.mapInPandas(_asking(self.generator), _OUTCOME)
+        stamped = outcomes.withColumns({"reply_id": F.lit(run_id), "replied_at": F.current_timestamp()})
+        stamped.write.mode("append").parquet(self.cache_folder)
+
     def _cache(self, spark: SparkSession) -> DataFrame:
         if filesystem.exists(spark, self.cache_folder):
             return spark.read.schema(_CACHE_SCHEMA).parquet(self.cache_folder)

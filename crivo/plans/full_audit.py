@@ -4,7 +4,13 @@ The schemas are audited in waves, each wave as a whole in the same Spark jobs. A
 outcome once both its reports are written, and a restart under the same run stamp skips those that succeeded.
 """
 
+from __future__ import annotations
+
 import logging
+from collections.abc import Callable
+from functools import partial, reduce
+from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +18,7 @@ from pyspark.sql import functions as F
 from crivo.operators.scorecards import SUMMARY_COUNTS, audit_summary
 from crivo.plans import data_audit, model_audit
 from crivo.plans.options import DEFAULT_OPTIONS, AuditOptions
+from crivo.runtime.frames import concurrently
 from crivo.runtime.scratch import materialize, scratch_scope
 from crivo.runtime.skew import lookup_join
 from crivo.sinks.reports import FAILED, SUCCESS, Report
@@ -23,6 +30,27 @@ logger = logging.getLogger(__name__)
 
 PENDING = "PENDING"
 
+# How often one sitting may halve a failed wave. It ends the search when no schema is to blame, as with a full disk.
+MAX_WAVE_SPLITS = 32
+
+
+class _Wave(NamedTuple):
+    """The schemas whose names hash to ``number`` when there are ``of`` waves."""
+
+    number: int
+    of: int
+
+    @property
+    def holds(self) -> Column:
+        return _wave_number(self.of) == self.number
+
+    def halves(self) -> tuple[_Wave, _Wave]:
+        return _Wave(self.number, 2 * self.of), _Wave(self.number + self.of, 2 * self.of)
+
+
+class _StageFailed(Exception):
+    """Its arguments are the stage and the reason."""
+
 
 class FullAudit:
     """A run of the design audit and the content audit, identified by its output folder and run stamp."""
@@ -50,46 +78,70 @@ class FullAudit:
     def run(self, waves: int = 1, stop_after: int | None = None) -> DataFrame:
         """Start or resume the run, and return its written summary: each schema's status and counts.
 
-        More ``waves`` lose less work to a crash and confine a failure to fewer schemas. ``stop_after`` ends this
-        sitting after so many waves, as at the end of a maintenance window, and leaves the other schemas PENDING.
+        More ``waves`` lose less work to a crash. ``stop_after`` ends this sitting after so many waves, as at the end
+        of a maintenance window, and leaves the other schemas PENDING.
         """
         with scratch_scope():
             loaded = self.dictionary.load(self.spark)
             if not self.ledger.exists():
-                model_audit.note_rejected_files(self.model_report, "rejected_files", loaded.files)
-                data_audit.note_rejected_inputs(self.data_report, loaded, self.samples)
-                self.ledger.replace(_opening_statuses(loaded))
+                self._open(loaded)
             unfinished = self.ledger.read().where(f"status != '{SUCCESS}' AND stage IS DISTINCT FROM 'load'")
-            planned = unfinished.select("schema_name", F.pmod(F.xxhash64("schema_name"), waves).alias("wave"))
-            due = sorted(wave for (wave,) in planned.select("wave").distinct().collect())[:stop_after]
+            occupied = unfinished.select(_wave_number(waves)).distinct().collect()
+            due = [_Wave(number, waves) for (number,) in sorted(occupied)][:stop_after]
             if due:
-                planned = planned.where(F.col("wave").isin(due))
-                catalog = materialize(lookup_join(self.options.catalog(loaded), planned, ["schema_name"], "inner"))
-                for wave in due:
-                    with scratch_scope():
-                        schemas, rows = (part.where(F.col("wave") == wave).drop("wave") for part in (planned, catalog))
-                        self._run_wave(schemas, rows)
+                schemas = unfinished.select("schema_name").where(reduce(or_, (wave.holds for wave in due)))
+                catalog = materialize(lookup_join(self.options.catalog(loaded), schemas, ["schema_name"], "left_semi"))
+                self._work_through(due, schemas, catalog)
             self.summary.replace(self.ledger.read())
         return self.summary.read()
 
-    def _run_wave(self, schemas: DataFrame, catalog: DataFrame) -> None:
-        stage = "model_audit"
-        try:
-            design = model_audit.model_sections(catalog, self.options, self.replies)
-            self.model_report.write(design, resume=True)
-            stage = "data_audit"
-            contents = data_audit.data_sections(catalog, self.samples, self.options)
-            self.data_report.write(contents, resume=True)
-        except Exception as error:
-            logger.exception("A wave of schemas failed in %s; the run goes on with the next", stage)
-            self.ledger.upsert(_statuses(schemas, FAILED, stage, f"{type(error).__name__}: {error}".splitlines()[0]))
-            return
+    def _open(self, loaded: Dictionary) -> None:
+        if loaded.files is not None:
+            loaded = loaded._replace(files=materialize(loaded.files))
+        model_audit.note_rejected_files(self.model_report, "rejected_files", loaded.files)
+        data_audit.note_rejected_inputs(self.data_report, loaded, self.samples)
+        self.ledger.replace(_opening_statuses(loaded))
+
+    def _work_through(self, due: list[_Wave], schemas: DataFrame, catalog: DataFrame) -> None:
+        """Audit the waves. One that fails is tried again in halves, until the schemas to blame stand alone."""
+        splits_left = MAX_WAVE_SPLITS
+        while due:
+            wave = due.pop(0)
+            members = schemas.where(wave.holds)
+            try:
+                with scratch_scope():
+                    self._audit(members, catalog.where(wave.holds))
+            except _StageFailed as failure:
+                logger.warning("A wave of schemas failed in %s: %s", *failure.args)
+                if splits_left and members.count() > 1:
+                    splits_left -= 1
+                    due[:0] = [half for half in wave.halves() if not schemas.where(half.holds).isEmpty()]
+                else:
+                    self.ledger.upsert(_statuses(members, FAILED, *failure.args))
+
+    def _audit(self, schemas: DataFrame, catalog: DataFrame) -> None:
+        def stage(name: str, report: Report, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+            try:
+                sections = build()
+                report.write(sections, resume=True)
+            except Exception as error:
+                raise _StageFailed(name, f"{type(error).__name__}: {error}".splitlines()[0]) from error
+            return sections
+
+        on_design = partial(model_audit.model_sections, catalog, self.options, self.replies)
+        on_contents = partial(data_audit.data_sections, catalog, self.samples, self.options)
+        stages = [("model_audit", self.model_report, on_design), ("data_audit", self.data_report, on_contents)]
+        design, contents = concurrently(self.spark, [partial(stage, *work) for work in stages])
         counts = audit_summary(
             schemas, design[model_audit.CATALOG], design[model_audit.ISSUES], contents[data_audit.METRICS], self.samples
         )
         self.ledger.upsert(_statuses(counts, SUCCESS))
 
 
+def _wave_number(waves: int) -> Column:
+    return F.pmod(F.xxhash64("schema_name"), waves)
+
+
 def _opening_statuses(loaded: Dictionary) -> DataFrame:
     """Every schema as PENDING, or as FAILED at once if its dictionary file cannot be used."""
     if loaded.files is None:

@@ -104,6 +104,7 @@ class JobFile:
         return DatabaseTables(url, SampleQuery(**query), expanded)
 
     @staticmethod
-    def _generation(cache: str, parallelism: int | None = None, retry_failures: bool = False, **service) -> Replies:
-        model = ChatModel(**service)
-        return model.unavailable_reason or CommentGeneration(cache, model, parallelism, retry_failures)
+    def _generation(cache: str, **entry) -> Replies:
+        pacing = {name: entry.pop(name) for name in ("parallelism", "retry_failures", "instalments") if name in entry}
+        model = ChatModel(**entry)
+        return model.unavailable_reason or CommentGeneration(cache, model, **pacing)

@@ -25,7 +25,7 @@ BROADCAST_BYTES = Threshold("spark.crivo.broadcastBytes", 32 * 1024 * 1024)
 # The most rows of one key that a single task handles before the key is cut into slices.
 ROWS_PER_SLICE = Threshold("spark.crivo.rowsPerSlice", 50_000)
 
-# The largest CSV file that one task reads whole.
+# The largest CSV file that one task parses whole.
 WHOLE_FILE_BYTES = Threshold("spark.crivo.wholeFileBytes", 4 * 1024 * 1024)
 
 # The lines of a larger CSV file that travel together. A prime, so that cuts do not keep falling at the same place

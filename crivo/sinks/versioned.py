@@ -11,9 +11,11 @@ from crivo.runtime.skew import lookup_join
 # After this many upserts in a row the next one writes the whole table, so that reading stays cheap.
 MAX_STACKED_UPSERTS = 16
 
+_VERSION = "table_version"
+
 
 class VersionedTable:
-    """A table whose every change is a new ``version=<n>`` folder, which counts once its marker in ``_commits`` exists.
+    """A table whose every change is a new numbered folder, which counts once its marker in ``_commits`` exists.
 
     Readers thus never see half a change, and a job that was stopped can simply run again. An upsert writes only the
     keys that it touches. There must be one writer at a time.
@@ -32,14 +34,14 @@ class VersionedTable:
         if not live:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         base, *upserts = live
-        rows = self._load([base]).drop("version")
+        rows = self._load([base]).drop(_VERSION)
         if not upserts:
             return rows
         changes = self._load(upserts)
         if len(upserts) > 1:
-            newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
-            changes = lookup_join(changes, newest, [*self.key, "version"], "left_semi")
-        return self._overlay(rows, changes.drop("version"))
+            newest = changes.groupBy(*self.key).agg(F.max(_VERSION).alias(_VERSION))
+            changes = lookup_join(changes, newest, [*self.key, _VERSION], "left_semi")
+        return self._overlay(rows, changes.drop(_VERSION))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -78,10 +80,10 @@ class VersionedTable:
 
     def _written_versions(self) -> list[int]:
         names = filesystem.child_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{_VERSION}="))
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+        return f"{self.path}/{_VERSION}={version}"
 
     def _load(self, versions: Sequence[int]) -> DataFrame:
         return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, versions))

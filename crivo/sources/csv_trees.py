@@ -32,21 +32,14 @@ def is_csv(path: Column | str = "file_path") -> Column:
 
 def tree_of_files(files: DataFrame) -> DataFrame:
     """The tree of a table with ``file_path`` and ``file_bytes``. Files that are not CSV count as empty."""
-    content, decoded = F.col("content"), F.col("decoded")
-    return (
-        files.select("file_path", F.when(is_csv(), F.col("file_bytes")).otherwise(F.lit(b"")).alias("content"))
-        .withColumns(
-            {
-                "encoding": csv_syntax.encoding_name(csv_syntax.is_utf8(content), csv_syntax.is_cp1252(content)),
-                "delimiter": csv_syntax.delimiter_of(content),
-            }
-        )
-        .withColumn("decoded", csv_syntax.decode(content, F.col("encoding")))
-        .withColumn("text", F.when(decoded.startswith("\ufeff"), F.substr(decoded, F.lit(2))).otherwise(decoded))
-        .withColumns({"header": csv_syntax.header_of("text"), "piece_no": F.lit(0), "first_record": F.lit(0)})
-        .withColumn("malformed", ~csv_syntax.is_well_formed("text", F.size("header")))
-        .select(*_PIECE_COLUMNS)
-    )
+    large = is_csv() & (F.octet_length("file_bytes") > WHOLE_FILE_BYTES.of(files.sparkSession))
+    if files.where(large).count() == 0:
+        return _tree_of_whole_files(files)
+    # Read as latin1 any bytes are text, which can be split and then turned back into the same bytes.
+    text = F.regexp_replace(F.decode("file_bytes", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
+    lines = files.where(large).select("file_path", F.lit(0).alias("file_block_start"), F.explode(F.split(text, "\n")))
+    raw_lines = lines.withColumn("value", F.encode("col", "ISO-8859-1").cast("string"))
+    return _tree_of_whole_files(files.where(~large)).unionByName(_tree_of_lines(raw_lines))
 
 
 def tree_of_folder(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
@@ -75,7 +68,7 @@ def tree_of_folder(spark: SparkSession, folder: str, only: str | None = None) ->
     listed = local_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
     unread = listed.select(relative("uri").alias("file_path")).subtract(files.where(readable).select(file_path))
     small_files = files.where(readable & ~large).select(file_path, F.col("content").alias("file_bytes"))
-    tree = tree_of_files(small_files.unionByName(unread.withColumn("file_bytes", F.lit(b""))))
+    tree = _tree_of_whole_files(small_files.unionByName(unread.withColumn("file_bytes", F.lit(b""))))
     if files.where(readable & large).isEmpty():
         return tree
     lines = scan("text").where(readable & large).select(file_path, "_metadata.file_block_start", "value")
@@ -111,6 +104,24 @@ def with_superseded(tree: DataFrame, subject: Sequence[str]) -> DataFrame:
     return marked.withColumn("superseded", F.expr("coalesce(winner != file_path, false)")).drop("winner")
 
 
+def _tree_of_whole_files(files: DataFrame) -> DataFrame:
+    content, decoded = F.col("content"), F.col("decoded")
+    return (
+        files.select("file_path", F.when(is_csv(), F.col("file_bytes")).otherwise(F.lit(b"")).alias("content"))
+        .withColumns(
+            {
+                "encoding": csv_syntax.encoding_name(csv_syntax.is_utf8(content), csv_syntax.is_cp1252(content)),
+                "delimiter": csv_syntax.delimiter_of(content),
+            }
+        )
+        .withColumn("decoded", csv_syntax.decode(content, F.col("encoding")))
+        .withColumn("text", F.when(decoded.startswith("\ufeff"), F.substr(decoded, F.lit(2))).otherwise(decoded))
+        .withColumns({"header": csv_syntax.header_of("text"), "piece_no": F.lit(0), "first_record": F.lit(0)})
+        .withColumn("malformed", ~csv_syntax.is_well_formed("text", F.size("header")))
+        .select(*_PIECE_COLUMNS)
+    )
+
+
 def _tree_of_lines(lines: DataFrame) -> DataFrame:
     """The pieces of large files, from their lines as Spark's splittable text reader gives them."""
     pieces = _whole_records(_decoded_blocks(lines))

@@ -46,7 +46,7 @@ def test_the_cache_spares_the_generator(spark, tmp_path):
         return tuples_of(outcomes.distinct()), calls.value
 
     assert answer(1, generator=None) == ([("key1", None, False, False)], 0)
-    assert answer(0, 1, 1) == ([("key0", None, True, False), ("key1", "Descreva 1", False, False)], 2)
+    assert answer(0, 1, 1, instalments=3) == ([("key0", None, True, False), ("key1", "Descreva 1", False, False)], 2)
     assert answer(0, 2) == ([("key0", None, True, True), ("key2", "Descreva 0", False, False)], 3)
     assert answer(0, 1, retry_failures=True) == ([("key0", None, True, False), ("key1", "Descreva 1", False, True)], 4)
 

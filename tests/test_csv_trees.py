@@ -100,9 +100,13 @@ def test_a_real_folder_of_dictionaries_reads_like_the_table(spark, odd_folder, p
     assert_same_rows(type_lines(loaded.lines), plain_catalog.to_pylist())
 
 
-def test_random_bytes_read_as_python_reads_them(spark, tmp_path, either_route):
-    files = random_files(300)
-    tree = tree_of_folder(spark, write_tree(tmp_path, files))
+@pytest.mark.parametrize("origin", ["folder", "table"])
+def test_random_bytes_read_as_python_reads_them(spark, tmp_path, either_route, origin):
+    files = {**random_files(300), "s/marked.csv": "A;B\n1;é\n2;ã".encode("utf-8-sig")}
+    if origin == "folder":
+        tree = tree_of_folder(spark, write_tree(tmp_path, files))
+    else:
+        tree = tree_of_files(local_frame(spark, list(files.items()), "file_path string, file_bytes binary"))
     assert_same_rows(describe_files(tree), plain_csv.dialects(files))
     assert_same_rows(SampleFiles(tree).cells().toDF(*CELL_COLUMNS), plain_csv.sample_cells(files))
 

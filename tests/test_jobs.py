@@ -124,38 +124,40 @@ def test_samples_from_a_database_stop_at_the_limit(spark, customers, tmp_path):
     ]
 
 
-class FailingOnce(StoredTables):
-    """Tables whose second reading raises the given error."""
+class FailingOn(StoredTables):
+    """Tables that raise the given error whenever a certain schema is to be read."""
 
-    def __init__(self, tables, error):
+    def __init__(self, tables, schema, error):
         super().__init__(tables)
-        self.outcomes = iter([None, error])
+        self.schema, self.error = schema, error
 
     def read(self, checks):
-        if error := next(self.outcomes, None):
-            raise error
+        if not checks.where(F.col("scope") == self.schema).isEmpty():
+            raise self.error
         return super().read(checks)
 
 
 @pytest.mark.parametrize("error", [OSError("disk gone"), KeyboardInterrupt()], ids=["failure", "interruption"])
 def test_a_resumed_full_audit_doubles_nothing_and_skips_finished_schemas(spark, customers, tmp_path, error):
-    schemas = ["a", "b", "c", "d", "e"]
+    names = spark.range(9).selectExpr("concat('s', id) AS name").groupBy(F.pmod(F.xxhash64("name"), 2).alias("wave"))
+    schemas = finished, troubled = [name for _, name in sorted(names.agg(F.min("name")).collect())]
     dictionary = UnifiedExport(export_of(spark, [line for schema in schemas for line in shop_lines(schema)]))
-    samples = FailingOnce({(schema, "cliente"): customers for schema in schemas}, error)
-    audit = FullAudit(spark, dictionary, samples, str(tmp_path), "stamp")
+    samples = StoredTables({(schema, "cliente"): customers for schema in schemas})
+    audit = FullAudit(spark, dictionary, FailingOn(samples.tables, troubled, error), str(tmp_path), "stamp")
     if isinstance(error, OSError):
-        unfinished = ("FAILED", "data_audit", "OSError: disk gone")
-        audit.run(waves=2)
+        outcome = ("FAILED", "data_audit", "OSError: disk gone")
+        audit.run(waves=1)
     else:
-        unfinished = ("PENDING", None, None)
+        outcome = ("PENDING", None, None)
         with pytest.raises(KeyboardInterrupt):
             audit.run(waves=2)
-    assert set(tuples_of(audit.ledger.read(), "status", "stage", "reason")) == {("SUCCESS", None, None), unfinished}
-    finished = audit.ledger.read().where("status = 'SUCCESS'").first().schema_name
+    statuses = tuples_of(audit.ledger.read(), "schema_name", "status", "stage", "reason")
+    assert set(statuses) == {(finished, "SUCCESS", None, None), (troubled, *outcome)}
     its_files = set(tmp_path.glob(f"**/schema_name={finished}/*"))
 
     summary = FullAudit(spark, dictionary, samples, str(tmp_path), "stamp").run()
-    assert tuples_of(summary) == [(schema, "SUCCESS", None, None, 3, 13, 22, 3, 3, 5, 1, 6, 2) for schema in schemas]
+    counts = (3, 13, 22, 3, 3, 5, 1, 6, 2)
+    assert tuples_of(summary) == [(schema, "SUCCESS", None, None, *counts) for schema in sorted(schemas)]
     assert audit.model_report.read(model_audit.ISSUES).count() == 22 * len(schemas)
     assert audit.data_report.read(data_audit.METRICS).count() == 6 * len(schemas)
     assert its_files and its_files == set(tmp_path.glob(f"**/schema_name={finished}/*"))

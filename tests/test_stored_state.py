@@ -31,7 +31,7 @@ def test_upserts_replace_whole_keys_and_unfinished_versions_do_not_count(spark,
 
     table.upsert(rows(("a", 1), ("a", 2), ("b", 1)))
     table.upsert(rows(("a", 3), ("c", 1)))
-    rows(("b", 9)).write.parquet(f"{tmp_path}/version=3")
+    rows(("b", 9)).write.parquet(f"{tmp_path}/table_version=3")
     table.upsert(rows(("c", 2), ("c", 3)))
     assert tuples_of(table.read()) == [("a", 3), ("b", 1), ("c", 2), ("c", 3)]
     assert table.obsolete_folders() == []
