@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from crivo.errors import AuditInputError
 from crivo.functions.data_types import stored_column
@@ -77,7 +77,7 @@ class Report:
 
     def write_notes(self, name: str, rows: DataFrame) -> None:
         """Add rows that are about the run itself, and so are not split by schema."""
-        self._schemas[name] = rows.schema
+        rows = self._storable(name, rows)
         self._writer(rows).mode("append").save(self.path(name))
 
     def read(self, section: str) -> DataFrame:
@@ -115,7 +115,7 @@ class Report:
         self.write_notes("runs", local_frame(self.spark, run, schema))
 
     def _write_section(self, name: str, rows: DataFrame, resume: bool) -> None:
-        self._schemas[name] = rows.schema
+        rows = self._storable(name, rows)
         # Rebalancing gives a small schema one file, and spreads a large one over as many tasks as it needs.
         writer = self._writer(rows.hint("rebalance", "schema_name")).partitionBy("schema_name")
         if resume:
@@ -124,5 +124,13 @@ class Report:
         if not filesystem.has_subfolders(self.spark, self.path(name)):
             self._writer(rows.drop("schema_name").limit(0)).save(f"{self.path(name)}/{_NAMELESS_SCHEMA}")
 
+    def _storable(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows as the format can hold them: CSV gets lists and structs as JSON text."""
+        if self.file_format == "csv":
+            nested = [field for field in rows.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+            rows = rows.withColumns({field.name: F.to_json(stored_column(field)) for field in nested})
+        self._schemas[name] = rows.schema
+        return rows
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])

@@ -86,6 +86,12 @@ def test_sections_read_back_unchanged_in_every_format(spark, tmp_path, file_form
     assert report.read("none").count() == 0
 
 
+def test_a_csv_report_holds_lists_as_json(spark, tmp_path):
+    report = Report(spark, str(tmp_path), file_format="csv")
+    report.write_notes("rejected_files", local_frame(spark, [(["OWNER", "NULLABLE"],)], "missing array<string>"))
+    assert tuples_of(report.read("rejected_files")) == [('["OWNER","NULLABLE"]',)]
+
+
 def test_every_way_in_which_a_check_cannot_run(spark, customers):
     candidates = rule_candidates(annotate(catalog_of(spark, shop_lines())))
     unknown = candidates.where("column_name = 'NUM_CPF'").withColumn("metric", F.lit("Timeliness"))
