@@ -83,8 +83,7 @@ class FullAudit:
         """
         with scratch_scope():
             loaded = self.dictionary.load(self.spark)
-            if not self.ledger.exists():
-                self._open(loaded)
+            self._open(loaded)
             unfinished = self.ledger.read().where(f"status != '{SUCCESS}' AND stage IS DISTINCT FROM 'load'")
             occupied = unfinished.select(_wave_number(waves)).distinct().collect()
             due = [_Wave(number, waves) for (number,) in sorted(occupied)][:stop_after]
@@ -96,11 +95,15 @@ class FullAudit:
         return self.summary.read()
 
     def _open(self, loaded: Dictionary) -> None:
-        if loaded.files is not None:
-            loaded = loaded._replace(files=materialize(loaded.files))
+        """Write the opening ledger and the lists of rejected files, as far as no earlier sitting has."""
+        if not self.ledger.exists():
+            self.model_report.require_unused_stamp()
+            self.data_report.require_unused_stamp()
+            if loaded.files is not None:
+                loaded = loaded._replace(files=materialize(loaded.files))
+            self.ledger.replace(_opening_statuses(loaded))
         model_audit.note_rejected_files(self.model_report, "rejected_files", loaded.files)
         data_audit.note_rejected_inputs(self.data_report, loaded, self.samples)
-        self.ledger.replace(_opening_statuses(loaded))
 
     def _work_through(self, due: list[_Wave], schemas: DataFrame, catalog: DataFrame) -> None:
         """Audit the waves. One that fails is tried again in halves, until the schemas to blame stand alone."""

@@ -94,12 +94,16 @@ class Report:
             rows = reader.schema(schema).load(self.path(section)).select(*map(stored_column, schema))
         return rows.fillna({"schema_name": ""}) if "schema_name" in schema.names else rows
 
-    @contextmanager
-    def recorded_run(self) -> Iterator[None]:
-        """Note in ``runs`` whether the enclosed work ends in SUCCESS or has FAILED, and why. Errors pass on."""
+    def require_unused_stamp(self) -> None:
+        """Fail if another run has written anything under this stamp, beyond the note that it failed."""
         sections = set(filesystem.child_names(self.spark, self.folder)) - {"runs"}
         if any(filesystem.exists(self.spark, self.path(section)) for section in sections):
             raise AuditInputError(f"{self.folder} already holds a run stamped {self.run_stamp}; choose another stamp")
+
+    @contextmanager
+    def recorded_run(self) -> Iterator[None]:
+        """Note in ``runs`` whether the enclosed work ends in SUCCESS or has FAILED, and why. Errors pass on."""
+        self.require_unused_stamp()
         started = datetime.now(timezone.utc)
         try:
             yield

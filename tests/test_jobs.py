@@ -57,6 +57,8 @@ def test_a_design_report_keeps_earlier_runs_and_the_columns_of_empty_sections(sp
     assert tuples_of(reopened.read("runs"), "status") == [("SUCCESS",)]
     with pytest.raises(AuditInputError, match="already holds"):
         model_audit.run_model_audit(spark, tidy, str(tmp_path), run_stamp="20250101_0000")
+    with pytest.raises(AuditInputError, match="already holds"):
+        FullAudit(spark, tidy, StoredTables({}), str(tmp_path), "20250101_0000").run()
 
 
 def test_a_failed_run_is_recorded_with_its_reason(spark, tmp_path):
