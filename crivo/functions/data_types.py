@@ -10,7 +10,7 @@ from crivo.functions.text import any_of, matches_whole
 TEXT = ("CHAR", "NCHAR", "VARCHAR", "VARCHAR2", "NVARCHAR", "NVARCHAR2", "CLOB", "TEXT", "LONG")
 SIZED_TEXT = ("CHAR", "NCHAR", "VARCHAR2", "NVARCHAR2")
 LARGE_TEXT = ("CLOB", "TEXT", "LONG")
-LENGTH_REQUIRED = (*SIZED_TEXT, "RAW")
+LENGTH_REQUIRED = ("CHAR", "NCHAR", "VARCHAR2", "NVARCHAR2", "RAW")
 DATE = ("DATE", "DATETIME", "TIMESTAMP", "TIMESTAMP WITH TIME ZONE", "TIMESTAMP WITH LOCAL TIME ZONE")
 NUMERIC = (
     "NUMBER", "INTEGER", "INT", "SMALLINT", "BIGINT", "FLOAT", "DECIMAL", "NUMERIC", "BINARY_FLOAT", "BINARY_DOUBLE",

@@ -16,14 +16,14 @@ PADDING = f"[{SPACE_CLASS}]*+"
 
 # Texts that stand for "nothing": in table data, in comments quoted as context, and in comments under audit.
 VALUE_FILLERS = ("", "nan", "null", "none")
-CONTEXT_FILLERS = (*VALUE_FILLERS, "<na>")
-COMMENT_FILLERS = (*CONTEXT_FILLERS, "n/a", "na")
+CONTEXT_FILLERS = ("", "nan", "<na>", "none", "null")
+COMMENT_FILLERS = ("", "nan", "<na>", "none", "null", "n/a", "na")
 
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
     value = F.col(text) if isinstance(text, str) else text
-    # Most texts start and end with visible ASCII, and seeing that is ten times cheaper than trimming.
+    # Most texts start and end with visible ASCII, and seeing that is far cheaper than trimming.
     last_byte = F.substring(value.cast("binary"), -1, 1).cast("string")
     unpadded = (F.least(value, last_byte) >= "!") & (F.greatest(value, last_byte) < "\x7f")
     return F.when(unpadded, value).otherwise(F.btrim(value, F.lit(WHITESPACE)))

@@ -183,17 +183,23 @@ def _measure(candidates: DataFrame, source: SampleSource, measure: Callable[[Dat
 
 def _measure_sample(sample: Sample, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row for each check whose table has rows in the sample."""
-    small = fits_broadcast(sample.checks)
     tables = sample.tables.where(F.col("fetched_rows") > 0)
-    if small:
+    if fits_broadcast(sample.checks):
         present = tables.join(F.broadcast(sample.checks), list(SAMPLE_KEY))
+        cells = sample.cells.join(F.broadcast(sample.checks), list(CELL_KEY))
     else:
         present = salted_join(sample.checks, tables, SAMPLE_KEY, "inner")
-    cells = lookup_join(sample.cells, sample.checks, CELL_KEY, "inner", small)
+        cells = salted_join(_cells_with_checked_names(sample), sample.checks, CELL_KEY, "inner")
     measured = measure(cells.withColumn("value", meaningful("cell_text")))
     return present.join(measured, "check_id", "left").drop("check_id")
 
 
+def _cells_with_checked_names(sample: Sample) -> DataFrame:
+    """Column names recur, so their list may be small where the work list is not. It spares most cells the shuffle."""
+    names = materialize(sample.checks.select("column_key").distinct())
+    return sample.cells.join(F.broadcast(names), "column_key", "left_semi") if fits_broadcast(names) else sample.cells
+
+
 def _offences(values: DataFrame, formats: Sequence[ValueFormat], limit: int) -> DataFrame:
     """Per check: its evaluable values, those that break the format or repeat another, and examples of the latter."""
     is_format, occurrences = F.col("metric") == FORMAT_METRIC, F.col("count")

@@ -42,19 +42,19 @@ PREFIX_HINTS = {
 SINGULAR_ENDINGS = {"OES": "AO", "AES": "AO", "AIS": "AL", "NS": "M", "ORES": "OR", "IES": "Y", "SS": "SS", "S": ""}
 # The customary abbreviations of long words in names.
 ABBREVIATIONS = {
-    "CATEGORIA": "CAT",
-    "CODIGO": "COD",
     "DATA": "DAT",
-    "DESCRICAO": "DSC",
-    "DOCUMENTO": "DOC",
-    "HISTORICO": "HIS",
     "INFORMACAO": "INF",
     "INFORMACOES": "INF",
-    "NUMERO": "NUM",
-    "PERCENTUAL": "PER",
-    "PROCESSO": "PRO",
     "QUANTIDADE": "QTD",
+    "NUMERO": "NUM",
+    "DESCRICAO": "DSC",
+    "CATEGORIA": "CAT",
     "REFERENCIA": "REF",
+    "DOCUMENTO": "DOC",
+    "PROCESSO": "PRO",
+    "CODIGO": "COD",
+    "HISTORICO": "HIS",
+    "PERCENTUAL": "PER",
     "SITUACAO": "SIT",
     "STATUS": "STA",
 }

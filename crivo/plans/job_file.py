@@ -18,7 +18,13 @@ from crivo.plans.options import AuditOptions
 from crivo.settings import RuleSettings
 from crivo.sources.chat_model import ChatModel
 from crivo.sources.database import DatabaseTables
-from crivo.sources.dictionaries import DictionaryFiles, DictionaryFolder, DictionarySource, UnifiedExport
+from crivo.sources.dictionaries import (
+    DictionaryFiles,
+    DictionaryFolder,
+    DictionarySource,
+    ProfiledTables,
+    UnifiedExport,
+)
 from crivo.sources.sample_files import SampleFiles
 from crivo.sources.samples import FetchedRows, SampleSource, StoredTables
 
@@ -55,6 +61,7 @@ class JobFile:
             folder=DictionaryFolder,
             export=lambda table: UnifiedExport(self._read(table)),
             files=lambda table: DictionaryFiles(self._read(table)),
+            profile=lambda entry: self._profiled_tables(**entry),
         )
 
     def samples(self) -> SampleSource:
@@ -93,6 +100,16 @@ class JobFile:
         """A path to Parquet, or the name of a table in the session's catalog."""
         return self.spark.read.parquet(table) if "/" in table else self.spark.table(table)
 
+    def _profiled_tables(
+        self,
+        owner: str,
+        tables: Mapping[str, str],
+        constraints: Mapping[str, Mapping[str, str]] | None = None,
+        approximate: bool = False,
+    ) -> ProfiledTables:
+        keys = {(table, name): text for table, texts in (constraints or {}).items() for name, text in texts.items()}
+        return ProfiledTables(owner, {name: self._read(table) for name, table in tables.items()}, keys, approximate)
+
     def _stored_tables(self, schemas: Mapping[str, Mapping[str, str]]) -> StoredTables:
         return StoredTables(
             {(schema, name): self._read(table) for schema, tables in schemas.items() for name, table in tables.items()}

@@ -1,4 +1,4 @@
-"""Where a data dictionary comes from: one export of all schemas, or a tree of CSV files with one per schema."""
+"""Where a data dictionary comes from: one export of all schemas, a CSV file per schema, or the tables themselves."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from crivo.errors import AuditInputError
 from crivo.functions.names import sanitize
 from crivo.operators.catalog import DICTIONARY_COLUMNS, REQUIRED_COLUMNS, export_lines
+from crivo.operators.profiling import as_dictionary, profile
 from crivo.runtime import filesystem
 from crivo.runtime.frames import computed_once
+from crivo.runtime.scratch import materialize
 from crivo.sources import csv_syntax
 from crivo.sources.csv_trees import read_records, tree_of_files, tree_of_folder, with_superseded
 
@@ -70,6 +72,20 @@ class DictionaryFolder:
         return _load_per_schema(tree_of_folder(spark, self.path), self.extra_columns)
 
 
+@dataclass(frozen=True)
+class ProfiledTables:
+    """Stored tables by name that no export describes. Their dictionary is measured; see ``as_dictionary``."""
+
+    owner: str
+    tables: Mapping[str, DataFrame]
+    constraints: Mapping[tuple[str, str], str] | None = None
+    approximate: bool = False
+
+    def load(self, spark: SparkSession) -> Dictionary:
+        measured = as_dictionary(profile(self.tables, self.approximate), self.owner, self.constraints)
+        return Dictionary(export_lines(materialize(measured)))
+
+
 def _load_per_schema(tree: DataFrame, extra_columns: Sequence[str]) -> Dictionary:
     suffix = F.nullif(F.regexp_extract("file_path", _PER_SCHEMA_FILE, 1), F.lit(""))
     missing = F.array_except(F.lit([name.upper() for name in REQUIRED_COLUMNS]), "header")

@@ -19,6 +19,7 @@ from crivo.plans.full_audit import FullAudit
 from crivo.plans.job_file import JobFile
 from crivo.plans.options import AuditOptions
 from crivo.plans.quarantine import quarantine_rows
+from crivo.queries import sql
 from crivo.queries.tax_office import INVOICE_CHECKS, INVOICE_KEY, INVOICES
 from crivo.runtime.frames import local_frame
 from crivo.sinks.reports import Report
@@ -26,7 +27,7 @@ from crivo.sources.database import DatabaseTables
 from crivo.sources.dictionaries import UnifiedExport
 from crivo.sources.samples import StoredTables
 from crivo.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, catalog_of, export_of, rows_of, tuples_of
+from tests.helpers import assert_same_rows, catalog_of, duck, export_of, rows_of, sql_rows, tuples_of
 from tests.shop import shop_lines
 
 CUSTOMER_ROWS = [(3, "123", None), (1, "52998224725", "NULL"), (2, " 11111111111", " "), (4, "456", None)]
@@ -242,4 +243,18 @@ def test_the_readme_and_the_example_job_files_work(spark, data_dir):
     exec(example, {"spark": spark, "folder": data_dir / "sf0.001"})
     for path in root.glob("examples/*.json"):
         job = JobFile(spark, json.loads(path.read_text(encoding="utf-8")))
-        assert job.options() and job.replies() and job.output()
+        assert job.options() and job.output()
+        assert bool(job.replies()) == ("comments" in job.entries)
+
+
+def test_tables_without_a_dictionary_are_audited_by_their_profile(spark, data_dir, tmp_path):
+    folder = data_dir / "sf0.001"
+    example = (Path(__file__).parent.parent / "examples" / "stored_tables.json").read_text(encoding="utf-8")
+    job_file = tmp_path / "job.json"
+    job_file.write_text(json.dumps({**json.loads(example.replace("/data/", f"{folder}/")), "output": str(tmp_path)}))
+    assert cli.main(["data-audit", str(job_file), "--run-stamp", "s"], spark) == cli.EXIT_OK
+
+    metrics = Report(spark, f"{tmp_path}/{data_audit.REPORT_FOLDER}", "s").read(data_audit.METRICS)
+    expected = "SELECT upper(column_name) AS column_name, score FROM stored_conformity WHERE table_name = 'municipio'"
+    formats = metrics.where("metric = 'Format Conformity'").select("column_name", "score")
+    assert_same_rows(formats, sql_rows(duck(folder), sql.with_dependencies(expected)))
