@@ -19,8 +19,19 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     """Each linked ``node`` with its ``component``, which is its smallest member, and the ``component_size``.
 
     ``edges`` has ``source`` and ``target``, whose direction does not matter, and the ``within`` columns that keep
-    separate graphs apart. This is the alternating large-star, small-star algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014): it never adds to the number of edges and halves chains in each pass.
+    separate graphs apart.
+    """
+    links, small = component_stars(edges, within)
+    sizes = links.groupBy(*within, "component").agg((F.count("*") + 1).alias("component_size"))
+    members = lookup_join(links, sizes, [*within, "component"], "inner", small)
+    return members.unionByName(sizes.withColumn("node", F.col("component")))
+
+
+def component_stars(edges: DataFrame, within: Sequence[str] = ()) -> tuple[DataFrame, bool]:
+    """Each ``node`` that is not the smallest of its ``component``, and whether these rows can be broadcast.
+
+    This is the alternating large-star, small-star algorithm of Kiveris et al., "Connected Components in MapReduce
+    and Beyond" (2014): it never adds to the number of edges and halves chains in each pass.
     """
     links = materialize(
         edges.where("source != target")
@@ -30,13 +41,9 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     while True:
         unsettled, small = _progress(links, within)
         if not unsettled:
-            break
+            return links, small
         links = materialize(_small_star(_large_star(links, within, small), within, small).distinct())
 
-    sizes = links.groupBy(*within, "component").agg((F.count("*") + 1).alias("component_size"))
-    members = lookup_join(links, sizes, [*within, "component"], "inner", small)
-    return members.unionByName(sizes.withColumn("node", F.col("component")))
-
 
 def _progress(links: DataFrame, within: Sequence[str]) -> tuple[bool, bool]:
     """Whether some node is not yet a plain leaf or centre of a star, and whether a row per node can be broadcast."""

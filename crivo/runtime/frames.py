@@ -24,6 +24,11 @@ MAX_SETTING_ROWS = 10_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crivo.runtime.frames import named
 from crivo.runtime.scratch import materialize
 from crivo.runtime.tuning import BROADCAST_BYTES, ROWS_PER_SLICE
 
@@ -46,8 +47,8 @@ def lookup_join(
 def salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that spreads each hot key of ``rows`` over many tasks.
 
-    Only the entries of hot keys are replicated. A row's slice follows from its input partition, so exact copies
-    spread too, and a task that runs again sends each row where it went before.
+    Only the entries of hot keys are replicated. A row's slice follows from its values and its input partition, so a
+    key that arrives in one partition spreads, exact copies spread, and a task that runs again repeats its choices.
     """
     key_hash = F.xxhash64(*keys)
     hot_keys = F.broadcast(
@@ -63,11 +64,18 @@ def salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: s
         counted = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
         return counted.withColumn("_slice", number).drop("_key_hash", "_slices")
 
-    spread = with_slice(rows, F.spark_partition_id() % slices)
+    spread = with_slice(rows, F.pmod(F.hash(F.spark_partition_id(), *_telling_columns(rows, keys)), slices))
     replicated = with_slice(entries, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(replicated, [*keys, "_slice"], how).drop("_slice")
 
 
+def _telling_columns(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Cheap columns that tell the rows of one key apart: the whole numbers, or failing those the texts."""
+    others = [(name, kind) for name, kind in rows.dtypes if name not in keys]
+    numbers = [name for name, kind in others if kind in ("int", "bigint")]
+    return [named(name) for name in numbers or [name for name, kind in others if kind == "string"]]
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key has more rows than one task should handle."""
     return not rows.groupBy(*keys).count().where(F.col("count") > ROWS_PER_SLICE.of(rows.sparkSession)).isEmpty()
