@@ -26,15 +26,16 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou",
 }
 # What is put between letters to break a word up: blanks, punctuation, the soft hyphen and zero-width characters.
-SEPARATORS = " .-_*,/~ ­​‌‍"
+SEPARATORS = " .-_*,/~\xa0\xad​‌‍"
 PUNCTUATION = ".,;:?!"
 
 LOOK_ALIKE_COST = 5.0
 SEPARATOR_COST = 7.0
-REPEAT_COST = 5.0
-# Once a writer spaces a word out or holds a key down, going on with it is cheap.
-SPACED_OUT_COST = 0.5
-FURTHER_REPEAT_COST = 0.2
+DOUBLING_COST = 10.0
+# Where a word is plainly spaced out, a separator is cheap to drop, and it is keeping one that is unlikely.
+SPACED_OUT_COST, WORD_BREAK_COST = 0.5, 3.0
+# Each surplus character in a run of three or more.
+STRETCHING_COST = 0.3
 
 # A character that costs the language model more than this makes the word around it doubtful.
 SURPRISE_COST = 8.0
@@ -131,7 +132,8 @@ class Decoder:
         single = wordlike & ~follows & ~precedes
         between_singles = separator & np.roll(single, 1) & np.roll(single, -1)
         spaced_out = between_singles & (np.roll(between_singles, 2) | np.roll(between_singles, -2))
-        splitting = spaced_out | (separator & follows & precedes & (near_surprise | ~blank))
+        odd_gap = near_surprise & np.roll(letter, 1) & np.roll(letter, -1)
+        splitting = spaced_out | (separator & np.where(blank, odd_gap, follows & precedes))
         repeat = letter & (points == np.roll(points, 1))
         stretched = repeat & (near_surprise | np.roll(repeat, 1))
         ends_word = np.roll(letter, 1) & (symbols != _PUNCTUATION) & (points != ord("*"))
@@ -143,6 +145,8 @@ class Decoder:
 
     def _viterbi(self, span: str) -> str:
         """The cheapest reading of a span. A state is the last three symbols; a path is a linked list of readings."""
+        if not any(map(str.isalpha, span)):
+            return span
         costs = self._costs.data
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
         for readings in self._lattice(span):
@@ -171,16 +175,21 @@ class Decoder:
         for at, character in enumerate(span, start=2):
             entry = table[ord(character)]
             symbol = entry % _SYMBOLS
-            readings = [(character, symbol, _CLASS_COSTS.get(symbol, 0.0))]
+            literal_cost, dropping_cost = _CLASS_COSTS.get(symbol, 0.0), None
+            if entry & _IS_SEPARATOR and 2 < at <= len(span):
+                around = padded[at - 2], padded[at + 2]
+                if character in around and not any(map(str.isalpha, around)):
+                    literal_cost, dropping_cost = literal_cost + WORD_BREAK_COST, SPACED_OUT_COST
+                else:
+                    dropping_cost = SEPARATOR_COST
+            elif character == padded[at - 1] and character.isalnum():
+                dropping_cost = STRETCHING_COST if character in (padded[at - 2], padded[at + 1]) else DOUBLING_COST
+
+            readings = [(character, symbol, literal_cost)]
             if entry & _IS_LOOK_ALIKE:
                 readings += [(plain, table[ord(plain)] % _SYMBOLS, LOOK_ALIKE_COST) for plain in LOOK_ALIKES[character]]
-            if entry & _IS_SEPARATOR:
-                if 2 < at <= len(span):
-                    spaced_out = character in (padded[at - 2], padded[at + 2])
-                    among_singles = not (padded[at - 2].isalpha() or padded[at + 2].isalpha())
-                    readings.append(("", 0, SPACED_OUT_COST if spaced_out and among_singles else SEPARATOR_COST))
-            elif character == padded[at - 1] and (entry & _IS_LETTER or symbol == _DIGIT):
-                readings.append(("", 0, FURTHER_REPEAT_COST if character == padded[at - 2] else REPEAT_COST))
+            if dropping_cost is not None:
+                readings.append(("", 0, dropping_cost))
             yield readings
 
 

@@ -1,14 +1,16 @@
 """Toxicity scores of texts whose disguises have been undone.
 
-The classifier is a noisy-OR over learned terms, each a word or the stem of a word: any one term that is present makes
-the text toxic with its own probability. Unlike a sum over all words, this neither dilutes one insult in a long text
-nor lets a long harmless text pile up weak evidence.
+The classifier first learns a lexicon of terms, each a word or the stem of a word, as a noisy-OR: any one term makes a
+text toxic with its own *strength*. Unlike a sum over all words, this does not let a long harmless text pile up weak
+evidence. A logistic regression then judges how dense a text's terms are, which tells abuse from a chance use of an
+ambiguous word. A term that is all but unknown in clean texts counts in full, however long the text around it.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +31,29 @@ _TELLING_LETTERS = 16
 
 # The probabilities from which a term's own is chosen.
 _STRENGTHS = np.array([0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.95, 0.99, 0.999])
+_UNAMBIGUOUS, _SUPPORTING = 0.99, 0.8
 _FITS = 3
+_FEATURES, _RIDGE, _NEWTON_STEPS = 3, 0.2, 25
 _COUNTING_BLOCK_BYTES = 4 * 1024 * 1024
 _SIEVE_CELLS = 1 << 18
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of ``terms`` with their ``strengths``; ``leak`` is the score of a text that has none of them."""
+    """Sorted hashes of ``terms`` with their ``strengths``, and the ``weights`` of the logistic regression.
+
+    ``leak`` is the score of a text that has none of the terms.
+    """
 
     characters: CharacterModel
     terms: np.ndarray
     strengths: np.ndarray
+    weights: np.ndarray
     leak: float
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 4_096, min_gain: float = 5.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 4_096, min_gain: float = 6.0
 ) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier to the restored texts that have ``labels``.
 
@@ -70,17 +78,16 @@ def train_toxicity_model(
     examples = materialize(deobfuscate(distinct_texts, characters).select("restored_text", "toxic"))
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     if not n_toxic:
-        return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), 0.0)
+        return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), np.zeros(_FEATURES), 0.0)
 
     terms, clean_counts, uses = _leaning_terms(examples, n_toxic / (n_toxic + n_clean + 1), max_terms)
-    found = with_computed(
-        examples.where("toxic"), ["restored_text"], "found array<int>", lambda: _TermFinder(terms).as_lists
-    )
-    term_numbers, offsets = flat_lists(found.select("found").toArrow()["found"].combine_chunks())
-    order = np.argsort(term_numbers, kind="stable")
-    holders = np.split(owners_of(offsets)[order], np.searchsorted(term_numbers[order], np.arange(1, len(terms))))
-    strengths, leak = _fit_noisy_or(holders, clean_counts, uses, n_toxic, n_clean, min_gain)
-    return ToxicityModel(characters, terms[strengths > 0], strengths[strengths > 0], leak)
+    in_toxic = _collect_hits(examples.where("toxic"), terms)[0]
+    strengths, leak = _fit_noisy_or(in_toxic, clean_counts, uses, n_clean, min_gain)
+    terms, strengths = terms[strengths > 0], strengths[strengths > 0]
+
+    hits, toxic = _collect_hits(examples, terms)
+    holders, features = hits.features(strengths)
+    return ToxicityModel(characters, terms, strengths, _fit_logistic(features, toxic[holders]), leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -91,12 +98,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     they have the name of a result.
     """
     costs = docs.sparkSession.sparkContext.broadcast(model.characters.costs)
-    terms, log_misses, leak = model.terms, np.log1p(-model.strengths), model.leak
+    terms, strengths, weights, leak = model.terms, model.strengths, model.weights, model.leak
 
     def judge(decoder: Decoder, finder: _TermFinder, texts: pa.Array) -> Columns:
         restored, n_restored = decoder.restore(texts)
-        owners, found = finder.find(restored)
-        scores = 1 - (1 - leak) * np.exp(np.bincount(owners, log_misses[found], len(texts)))
+        hits, scores = finder.find(restored), np.full(len(texts), leak)
+        holders, features = hits.features(strengths)
+        scores[holders] = np.maximum(_sigmoid(features @ weights), leak)
+        np.maximum.at(scores, hits.owners, np.where(strengths >= _UNAMBIGUOUS, strengths, 0)[hits.terms])
         return scores, (scores >= threshold).astype(np.int32), n_restored
 
     schema = "score double, predicted int, n_restored bigint"
@@ -111,15 +120,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return judged.where("predicted = 0").select("row.*")
 
 
-def _terms(texts: list[str], is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every use of a word or stem, the number of its text and its hash. A word is a run of letters, in any case."""
+def _terms(texts: list[str], is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every use of a word or stem, its text's number and its hash; and how many words each text has.
+
+    A word is a run of letters, in any case.
+    """
     points, offsets = code_points([text.lower() for text in texts], " ")
     edges = np.flatnonzero(np.diff(is_letter.take(points))) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     # With the longest words first, those that have a further letter are always a leading slice.
     order = np.argsort(-np.minimum(lengths, _TELLING_LETTERS).astype(np.int8), kind="stable")
-    owners = owners_of(np.searchsorted(starts, offsets))[order]
-    starts, lengths = starts[order], lengths[order]
+    word_offsets = np.searchsorted(starts, offsets)
+    owners, starts, lengths = owners_of(word_offsets)[order], starts[order], lengths[order]
 
     hashes = np.zeros(len(starts), np.uint64)
     stems = []
@@ -129,11 +141,28 @@ def _terms(texts: list[str], is_letter: np.ndarray) -> tuple[np.ndarray, np.ndar
         if length in STEM_LENGTHS:
             stems.append(hashes[:count].copy())
     kinds = [hashes + lengths.astype(np.uint64), *stems]
-    return np.concatenate([owners[: len(kind)] for kind in kinds]), scrambled(np.concatenate(kinds)).view(np.int64)
+    owners = np.concatenate([owners[: len(kind)] for kind in kinds])
+    return owners, scrambled(np.concatenate(kinds)).view(np.int64), np.diff(word_offsets)
+
+
+class _Hits(NamedTuple):
+    """For each text and each term in it, by their numbers, the term's ``uses``; and the ``n_words`` of every text."""
+
+    owners: np.ndarray
+    terms: np.ndarray
+    uses: np.ndarray
+    n_words: np.ndarray
+
+    def features(self, strengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The texts that hold a term, and for each a constant, its terms' density and their noisy-OR evidence."""
+        holders, rows = np.unique(self.owners, return_inverse=True)
+        per_hundred_words = 100 * np.bincount(rows, self.uses * strengths[self.terms]) / self.n_words[holders]
+        evidence = np.bincount(rows, -np.log1p(-strengths[self.terms]))
+        return holders, np.column_stack([np.ones(len(holders)), np.log(per_hundred_words), np.log(evidence)])
 
 
 class _TermFinder:
-    """Finds which of some sorted ``terms`` the texts of a block hold."""
+    """Finds some sorted ``terms`` in the texts of a block."""
 
     def __init__(self, terms: np.ndarray):
         self._terms = terms
@@ -141,25 +170,35 @@ class _TermFinder:
         self._sieve = np.zeros(_SIEVE_CELLS, bool)
         self._sieve[terms & (_SIEVE_CELLS - 1)] = True
 
-    def find(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text's number and a term's number, in order."""
-        owners, hashes = _terms(texts, self._is_letter)
+    def find(self, texts: list[str]) -> _Hits:
+        owners, hashes, n_words = _terms(texts, self._is_letter)
         likely = self._sieve.take(hashes & (_SIEVE_CELLS - 1))
         owners, hashes = owners[likely], hashes[likely]
         found = np.searchsorted(self._terms, hashes)
         hit = self._terms.take(found, mode="clip") == hashes
-        return np.divmod(np.unique(owners[hit] * len(self._terms) + found[hit]), max(len(self._terms), 1))
+        pairs, uses = np.unique(owners[hit] * len(self._terms) + found[hit], return_counts=True)
+        return _Hits(*np.divmod(pairs, max(len(self._terms), 1)), uses, n_words)
 
     def as_lists(self, texts: pa.Array) -> Columns:
-        owners, found = self.find(strings(texts))
-        return [as_lists(found, np.searchsorted(owners, np.arange(len(texts) + 1)))]
+        hits = self.find(strings(texts))
+        offsets = np.searchsorted(hits.owners, np.arange(len(texts) + 1))
+        return as_lists(hits.terms, offsets), as_lists(hits.uses, offsets), hits.n_words
+
+
+def _collect_hits(examples: DataFrame, terms: np.ndarray) -> tuple[_Hits, np.ndarray]:
+    """The terms' hits in the examples, and the examples' labels. Both examples and terms are bounded in number."""
+    schema = "terms array<int>, uses array<int>, n_words bigint"
+    found = with_computed(examples, ["restored_text"], schema, lambda: _TermFinder(terms).as_lists)
+    toxic, numbers_of_terms, uses, n_words = (column.combine_chunks() for column in found.drop("restored_text").toArrow())
+    flat_terms, offsets = flat_lists(numbers_of_terms)
+    return _Hits(owners_of(offsets), flat_terms, flat_lists(uses)[0], np.array(n_words)), np.array(toxic)
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """For each block and term: the toxic texts that hold it, all texts that hold it, and how often it is used."""
     is_letter = np.char.isalpha(all_characters())
     for block in blocks(batches, _COUNTING_BLOCK_BYTES):
-        owners, hashes = _terms(strings(block["restored_text"]), is_letter)
+        owners, hashes, _ = _terms(strings(block["restored_text"]), is_letter)
         encoded = pa.array(hashes).dictionary_encode()
         slots = encoded.indices.to_numpy().astype(np.int64)
         pairs = np.sort(slots * len(block) + owners)
@@ -182,14 +221,17 @@ def _leaning_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[
 
 
 def _fit_noisy_or(
-    holders: list[np.ndarray], clean_counts: np.ndarray, uses: np.ndarray, n_toxic: int, n_clean: int, min_gain: float
+    in_toxic: _Hits, clean_counts: np.ndarray, uses: np.ndarray, n_clean: int, min_gain: float
 ) -> tuple[np.ndarray, float]:
-    """Each term's strength, 0 if it is left out, and the leak. ``holders`` lists each term's toxic examples.
+    """Each term's strength, 0 if it is left out, and the leak.
 
     Terms are taken greedily by their gain in likelihood. An example that one term explains is no evidence for
     another, which keeps out the harmless words that toxic texts happen to share. Gains only fall as terms are taken,
-    so a stale one is an upper bound.
+    so a stale one is an upper bound. Terms that are telling but were not needed come last, as supporting evidence:
+    a few examples are covered by a few insults, but other texts will use the rest.
     """
+    n_toxic, order = len(in_toxic.n_words), np.argsort(in_toxic.terms, kind="stable")
+    holders = np.split(in_toxic.owners[order], np.searchsorted(in_toxic.terms[order], np.arange(1, len(uses))))
 
     def best_gain(term: int) -> tuple[float, float]:
         before = unexplained[holders[term], None]
@@ -198,7 +240,7 @@ def _fit_noisy_or(
         gains = toxic_part + (clean_counts[term] + 0.5) * np.log1p(-_STRENGTHS)
         return gains.max(), _STRENGTHS[gains.argmax()]
 
-    leak = n_toxic / (n_toxic + n_clean + 1)
+    leak = base_rate = n_toxic / (n_toxic + n_clean + 1)
     for _ in range(_FITS):
         strengths, unexplained = np.zeros(len(clean_counts)), np.full(n_toxic, 1 - leak)
         queue = [(-np.inf, -used, term) for term, used in enumerate(uses.tolist())]
@@ -215,4 +257,24 @@ def _fit_noisy_or(
                 unexplained[holders[term]] *= 1 - strength
         leaked = np.sum(leak / (1 - unexplained))
         leak = float((leaked + 0.5) / (n_toxic + n_clean + 1))
+
+    unexplained = np.full(n_toxic, 1 - base_rate)
+    for term in np.flatnonzero(strengths == 0):
+        gain, strength = best_gain(term)
+        if gain >= min_gain and strength >= _SUPPORTING:
+            strengths[term] = _SUPPORTING
     return strengths, leak
+
+
+def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The weights of a ridge-penalized logistic regression, by Newton's method."""
+    weights = np.zeros(_FEATURES)
+    for _ in range(_NEWTON_STEPS):
+        chances = _sigmoid(features @ weights)
+        curvature = features.T * (chances * (1 - chances)) @ features + _RIDGE * np.eye(_FEATURES)
+        weights -= np.linalg.solve(curvature, features.T @ (chances - labels) + _RIDGE * weights)
+    return weights
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
