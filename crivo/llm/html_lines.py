@@ -36,6 +36,7 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A generated class name, such as "x4ad9", holds words only by chance.
 _GENERATED_CLASS = re.compile(r"(?<![^\W_])[^\W_]*\d[a-zA-Z][^\W_]*")
+_UNFINISHED_MARKUP = re.compile(r"<[a-zA-Z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -74,7 +75,9 @@ def parse_page(html: str) -> Page:
     reader = _LineReader()
     # Browsers read a marked section as a comment, whereas Python's parser may refuse it.
     reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # What is left over may be a tag or comment that the page was cut off in, which is not text.
+    if not _UNFINISHED_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_line()
     return reader.page
 
