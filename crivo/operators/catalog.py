@@ -4,21 +4,21 @@ All schemas share one catalog. A table is a ``(schema_name, table_name)`` pair,
 "a table's first column", it is that of ``line_no``.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from crivo.errors import MissingColumnsError, NoValidOwnerError
 from crivo.functions.data_types import stored_column
 from crivo.functions.names import name_key, sanitize
 from crivo.functions.numbers import truthy, whole_number
-from crivo.functions.text import any_of, is_filler, or_empty, strip
-from crivo.runtime.frames import compiled_apart
+from crivo.functions.text import is_filler, or_empty, strip
+from crivo.runtime.frames import compiled_apart, local_frame, named
 from crivo.runtime.scratch import materialize
+from crivo.runtime.skew import lookup_join, row_bytes
+from crivo.runtime.tuning import BROADCAST_BYTES
 
 TABLE_KEY = ("schema_name", "table_name")
 COLUMN_IDENTITY = ("line_no", "schema_name", "table_name", "column_name")
@@ -37,6 +37,13 @@ DEFAULT_DROPPED_COLUMNS = ("column_id", "num_buckets", "density")
 # The words in a constraint list that set each key flag.
 KEY_FLAGS = {"is_pk": "PRIMARY KEY", "is_fk": "FOREIGN KEY", "is_unique": "UNIQUE"}
 
+# Dictionary files differ in their extra columns, so their lines list those here, as header_name and field_text.
+EXTRAS = "extras"
+
+# A list of patterns, or a table that has them in its column ``exclusion``.
+Exclusions = Sequence[str | None] | DataFrame
+_EXCLUSION = r"(?s)\A(?:([^.]*)\.)?(.*)"
+
 
 def normalize_export(
     export: DataFrame, drop_columns: Iterable[str] = DEFAULT_DROPPED_COLUMNS, keep_unknown: bool = False
@@ -105,10 +112,12 @@ def type_lines(
         **{name: text(name) for name in ("constraints", *OPTIONAL_TEXTS)},
         **{flag: constraint_text.contains(words) for flag, words in KEY_FLAGS.items()},
     }
+    dropped = {name.strip().lower() for name in drop_columns}
     for field in lines.schema:
-        if field.name not in typed:
+        if field.name == EXTRAS and isinstance(field.dataType, ArrayType):
+            typed[EXTRAS] = _typed_extras(dropped)
+        elif field.name not in typed:
             typed[field.name] = number(field.name) if field.name in EXTRA_NUMBERS else stored_column(field)
-    dropped = {name.strip().lower() for name in drop_columns}
     return lines.select(*[value.alias(name) for name, value in typed.items() if name not in dropped])
 
 
@@ -122,24 +131,48 @@ def restore_dropped_columns(catalog: DataFrame) -> DataFrame:
     return catalog.withColumns({name: value for name, value in empty.items() if name not in catalog.columns})
 
 
-def exclude_tables(catalog: DataFrame, patterns: Iterable[str | None]) -> DataFrame:
+def exclude_tables(catalog: DataFrame, patterns: Exclusions) -> DataFrame:
     """The catalog without the tables that a pattern matches.
 
     A pattern is ``FRAGMENT``, ``*.FRAGMENT`` or ``OWNER.FRAGMENT``, in any case. The fragment has no wildcards and
     may stand anywhere in the table's name. Patterns without a fragment are ignored.
+
+    Each name is cut into all its pieces of the lengths that fragments have, and the pieces are joined to the
+    fragments. So the work does not grow with tables times patterns, and there may be any number of either.
     """
-    fragments_by_owner = defaultdict(set)
-    for pattern in filter(None, patterns):
-        qualified = pattern if "." in pattern else f"*.{pattern}"
-        owner, fragment = (part.strip().upper() for part in qualified.split(".", 1))
-        if fragment:
-            fragments_by_owner[owner or "*"].add(fragment)
-
-    def matches(owner: str, fragments: set[str]) -> Column:
-        in_name = F.upper("table_name").rlike(any_of(sorted(fragments)))
-        return in_name if owner == "*" else (F.col("owner") == owner) & in_name
-
-    return catalog.where(~reduce(or_, (matches(*entry) for entry in fragments_by_owner.items()), F.lit(False)))
+    if not isinstance(patterns, DataFrame):
+        if not patterns:
+            return catalog
+        patterns = local_frame(catalog.sparkSession, [(pattern,) for pattern in patterns], "exclusion string")
+    owner, fragment = (name_key(F.regexp_extract("exclusion", _EXCLUSION, group)) for group in (1, 2))
+    scope = F.when(owner == "", "*").otherwise(owner)
+    fragments = patterns.select(scope.alias("scope"), fragment.alias("fragment")).where("fragment != ''")
+    lengths, size = fragments.agg(F.collect_set(F.length("fragment")), F.sum(row_bytes(fragments))).first()
+    if not lengths:
+        return catalog
+
+    keyed = catalog.withColumn("_table_key", F.upper("table_name"))
+    pieces = (
+        keyed.select("owner", "_table_key")
+        .distinct()
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .where("length <= length(_table_key)")
+        .withColumn("start", F.expr("explode(sequence(1, length(_table_key) - length + 1))"))
+        .selectExpr("*", "substr(_table_key, start, length) fragment", "explode(array('*', owner)) scope")
+    )
+    few_patterns = size <= BROADCAST_BYTES.of(catalog.sparkSession)
+    matched = lookup_join(pieces, fragments, ["scope", "fragment"], "left_semi", few_patterns)
+    excluded = matched.select("owner", "_table_key").distinct()
+    return lookup_join(keyed, excluded, excluded.columns, "left_anti").select(*map(named, catalog.columns))
+
+
+def _typed_extras(dropped: set[str]) -> Column:
+    def typed(entry: Column) -> Column:
+        number = F.coalesce(whole_number(entry["field_text"]), F.lit(0)).cast("string")
+        is_number = F.lower(entry["header_name"]).isin(*EXTRA_NUMBERS)
+        return F.when(is_number, entry.withField("field_text", number)).otherwise(entry)
+
+    return F.transform(F.filter(EXTRAS, lambda entry: ~F.lower(entry["header_name"]).isin(*dropped)), typed)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -17,10 +17,12 @@ from crivo.operators.suggestions import (
     COLUMN_RENAMES,
     CONSTRAINT_RENAMES,
     TABLE_RENAMES,
+    IrregularPlurals,
     prefixed_column_name,
     shorter_name,
     singular_table_name,
     statements,
+    with_singular_word,
     with_suggestions,
 )
 from crivo.runtime.frames import computed_once
@@ -36,7 +38,7 @@ _PLAIN_NAME = "[A-Z][A-Z0-9_$#]*"
 
 
 def rename_conflicts(
-    catalog: DataFrame, irregular_plurals: Mapping[str, str], settings: RuleSettings = DEFAULT_SETTINGS
+    catalog: DataFrame, irregular_plurals: IrregularPlurals, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The distinct suggested renames that would fail or contradict each other.
 
@@ -76,7 +78,7 @@ def safe_script(catalog: DataFrame, suggested: DataFrame, settings: RuleSettings
 
 
 def apply_renames(
-    catalog: DataFrame, irregular_plurals: Mapping[str, str], settings: RuleSettings = DEFAULT_SETTINGS
+    catalog: DataFrame, irregular_plurals: IrregularPlurals, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The catalog after each table and column took its first suggested name. ``former_name`` tells tables apart."""
 
@@ -86,24 +88,23 @@ def apply_renames(
         return F.coalesce(*offers, name)
 
     for_tables = {
-        rules.PLURAL_TABLE: singular_table_name(irregular_plurals),
+        rules.PLURAL_TABLE: singular_table_name(),
         rules.LONG_TABLE_NAME: shorter_name("table_name", settings.max_table_name_length),
     }
     for_columns = {
         rules.COLUMN_PREFIX: prefixed_column_name(),
         rules.LONG_COLUMN_NAME: shorter_name("column_name", settings.max_column_name_length),
     }
-    return catalog.withColumns(
-        {
-            "former_name": F.col("table_name"),
-            "table_name": renamed("table_name", rules.table_name_rules(settings), for_tables),
-            "column_name": renamed("column_name", rules.column_name_rules(settings), for_columns),
-        }
-    )
+    names = {
+        "former_name": F.col("table_name"),
+        "table_name": renamed("table_name", rules.table_name_rules(settings), for_tables),
+        "column_name": renamed("column_name", rules.column_name_rules(settings), for_columns),
+    }
+    return with_singular_word(catalog, irregular_plurals).withColumns(names).drop("singular_word")
 
 
 def indicators_after_renames(
-    catalog: DataFrame, irregular_plurals: Mapping[str, str], settings: RuleSettings = DEFAULT_SETTINGS
+    catalog: DataFrame, irregular_plurals: IrregularPlurals, settings: RuleSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each schema's indicators now, and as they would be after ``apply_renames``."""
     before = indicators(schema_totals(catalog, settings))

@@ -11,9 +11,13 @@ from crivo.functions.names import without_prefix
 from crivo.functions.text import any_of, or_empty
 from crivo.operators import rules
 from crivo.operators.comments import suggest_comments
-from crivo.runtime.frames import computed_once
+from crivo.runtime.frames import computed_once, local_frame
+from crivo.runtime.skew import fits_broadcast, lookup_join
 from crivo.settings import DEFAULT_SETTINGS, RuleSettings
 
+# The singular of each irregular word: a mapping, or a table of ``plural_word`` and ``singular_word``.
+IrregularPlurals = Mapping[str, str] | DataFrame | None
+
 # The prefix that each declared type calls for.
 PREFIX_TYPES = {
     "NUM": ("NUMBER",),
@@ -83,11 +87,23 @@ def prefixed_column_name() -> Column:
     )
 
 
-def singular_table_name(irregular_plurals: Mapping[str, str]) -> Column:
-    """The table's name with its last word in the singular."""
+def with_singular_word(rows: DataFrame, irregular_plurals: IrregularPlurals) -> DataFrame:
+    """Add ``singular_word``: the singular of the last word of ``table_name``, or null if that is not irregular."""
+    if not isinstance(irregular_plurals, DataFrame):
+        if not irregular_plurals:
+            return rows.withColumn("singular_word", F.lit(None).cast("string"))
+        listed = list(irregular_plurals.items())
+        irregular_plurals = local_frame(rows.sparkSession, listed, "plural_word string, singular_word string")
+    words = irregular_plurals.select("plural_word", "singular_word")
+    singulars = words.groupBy("plural_word").agg(F.max("singular_word").alias("singular_word"))
+    keyed = rows.withColumn("plural_word", _last_word())
+    return lookup_join(keyed, singulars, ["plural_word"], small=fits_broadcast(words)).drop("plural_word")
+
+
+def singular_table_name() -> Column:
+    """For rows of ``with_singular_word``, the table's name with its last word in the singular."""
     name = F.upper("table_name")
-    last_word = F.substring_index(name, "_", -1)
-    irregular = F.concat(F.left(name, F.length(name) - F.length(last_word)), translate(last_word, irregular_plurals))
+    irregular = F.concat(F.left(name, F.length(name) - F.length(_last_word())), "singular_word")
     regular = first_match(
         ((name.endswith(old), F.regexp_replace(name, rf"{old}\z", new)) for old, new in SINGULAR_ENDINGS.items()),
         otherwise=name,
@@ -105,7 +121,7 @@ def shorter_name(name: str, limit: int) -> Column:
 def with_suggestions(
     issues: DataFrame,
     settings: RuleSettings = DEFAULT_SETTINGS,
-    irregular_plurals: Mapping[str, str] | None = None,
+    irregular_plurals: IrregularPlurals = None,
     replies: DataFrame | str | None = None,
 ) -> DataFrame:
     """Add ``column_type``, ``suggested_value``, ``suggested_source``, ``confidence`` and ``detail`` to every issue.
@@ -115,7 +131,7 @@ def with_suggestions(
     """
     fixes = {
         rules.COLUMN_PREFIX: (prefixed_column_name(), _prefix_confidence()),
-        rules.PLURAL_TABLE: (singular_table_name(irregular_plurals or {}), 0.9),
+        rules.PLURAL_TABLE: (singular_table_name(), 0.9),
         rules.LONG_TABLE_NAME: (shorter_name("table_name", settings.max_table_name_length), 0.6),
         rules.LONG_COLUMN_NAME: (shorter_name("column_name", settings.max_column_name_length), 0.6),
         rules.PRIMARY_KEY_NAME: _constraint_fix(settings.primary_key_prefix + "{}"),
@@ -132,7 +148,7 @@ def with_suggestions(
         "confidence": confidence,
         "detail": F.lit(""),
     }
-    return suggest_comments(issues, replies).select(
+    return suggest_comments(with_singular_word(issues, irregular_plurals), replies).select(
         *issues.columns,
         F.upper("data_type").alias("column_type"),
         *[F.coalesce(f"comment_fix.{name}", value).alias(name) for name, value in by_rule.items()],
@@ -169,6 +185,10 @@ def statements(suggested: DataFrame, dialect: str = "oracle") -> DataFrame:
     return computed_once(with_ddl(suggested, dialect), "ddl").where(F.col("ddl") != "")
 
 
+def _last_word() -> Column:
+    return F.substring_index(F.upper("table_name"), "_", -1)
+
+
 def _is_bare_date() -> Column:
     return F.expr("upper(column_name) = 'DATA' AND table_name != ''")
 

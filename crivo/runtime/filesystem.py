@@ -1,6 +1,8 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in system.listStatus(location)] if system.exists(location) else []
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The URI and size of each file that Spark's readers skip, as its path has a name starting with "." or "_".
+
+    The file system matches the patterns, so the other files' names never reach Python.
+    """
+    system, _ = _resolve(spark, folder)
+
+    def matches(pattern: str) -> list:
+        return system.globStatus(_resolve(spark, pattern)[1]) or []
+
+    level = literal_pattern(folder.rstrip("/"))
+    while len(matches(level)):
+        pending = list(matches(f"{level}/[._]*"))
+        while pending:
+            status = pending.pop()
+            if status.isDirectory():
+                pending += system.listStatus(status.getPath())
+            else:
+                yield status.getPath().toUri().toString(), status.getLen()
+        level += "/[!._]*"
+
+
 def has_subfolders(spark: SparkSession, folder: str) -> bool:
     system, location = _resolve(spark, folder)
     return system.exists(location) and any(child.isDirectory() for child in system.listStatus(location))
@@ -54,3 +83,16 @@ class NewFolder:
     def remove(self) -> None:
         system, location = _resolve(self._spark, self.path)
         system.delete(location, True)
+
+    def publish(self, path: str, archive: str) -> None:
+        """Move this folder to ``path``. Whatever was there is kept, in a new folder inside ``archive``."""
+        if exists(self._spark, path):
+            _move(self._spark, path, NewFolder(self._spark, archive, path.rpartition("/")[2]).path)
+        _move(self._spark, self.path, path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _resolve(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")

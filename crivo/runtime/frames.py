@@ -9,18 +9,15 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crivo.errors import AuditInputError
 from crivo.runtime.scratch import new_folder
 
 Item = TypeVar("Item")
 
-# Hand-kept lists, such as exclusion patterns, become literals of the plan. No real one comes near this size.
-MAX_SETTING_ROWS = 10_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -29,6 +26,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, for which nothing is read. For a plain scan it is that of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
@@ -77,14 +79,6 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(table, fields)
 
 
-def setting_rows(table: DataFrame, what: str) -> list[Row]:
-    """The distinct rows of a table that holds settings rather than data."""
-    rows = table.distinct().limit(MAX_SETTING_ROWS + 1).collect()
-    if len(rows) > MAX_SETTING_ROWS:
-        raise AuditInputError(f"More than {MAX_SETTING_ROWS} {what}: this does not look like a hand-kept list")
-    return rows
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Item]]) -> list[Item]:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crivo.runtime.frames import named
+from crivo.runtime.frames import named, stored_bytes
 from crivo.runtime.scratch import materialize
 from crivo.runtime.tuning import BROADCAST_BYTES, ROWS_PER_SLICE
 
@@ -17,6 +17,7 @@ MAX_SLICES = 10_000
 MERGE_LANES = 512
 
 _BYTES_PER_FIELD = 16
+_SIEVE_WORDS = 1 << 19
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -40,20 +41,26 @@ def lookup_join(
     """
     if small is None:
         entries = materialize(entries)
-        small = fits_broadcast(entries)
+        # Files that are too large even as they are stored need not be read to be measured.
+        small = stored_bytes(entries) <= BROADCAST_BYTES.of(rows.sparkSession) and fits_broadcast(entries)
     return rows.join(F.broadcast(entries), list(keys), how) if small else salted_join(rows, entries, keys, how)
 
 
-def salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left", sizes: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join (inner, left, semi or anti) that spreads each hot key of ``rows`` over many tasks.
 
     Only the entries of hot keys are replicated. A row's slice follows from its values and its input partition, so a
     key that arrives in one partition spreads, exact copies spread, and a task that runs again repeats its choices.
+    Finding the hot keys takes a pass over the rows, unless ``sizes`` has each key's approximate ``count`` already.
     """
     key_hash = F.xxhash64(*keys)
+    limit = ROWS_PER_SLICE.of(rows.sparkSession)
+    counted, count = (rows, F.count("*")) if sizes is None else (sizes.where(F.col("count") > limit), F.max("count"))
     hot_keys = F.broadcast(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE.of(rows.sparkSession)).alias("_slices"))
+        counted.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(count / limit).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"), "_key_hash")
         .limit(MAX_HOT_KEYS)
@@ -61,14 +68,25 @@ def salted_join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: s
     slices = F.least(F.coalesce("_slices", F.lit(1)), F.lit(MAX_SLICES)).cast("int")
 
     def with_slice(side: DataFrame, number: Column) -> DataFrame:
-        counted = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return counted.withColumn("_slice", number).drop("_key_hash", "_slices")
+        sized = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return sized.withColumn("_slice", number).drop("_key_hash", "_slices")
 
     spread = with_slice(rows, F.pmod(F.hash(F.spark_partition_id(), *_telling_columns(rows, keys)), slices))
     replicated = with_slice(entries, F.explode(F.sequence(F.lit(0), slices - 1)))
     return spread.join(replicated, [*keys, "_slice"], how).drop("_slice")
 
 
+def sieved(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose keys, which must have the same types, are not among the ``entries``.
+
+    This Bloom filter has a fixed size, so it can be broadcast where the entries cannot, and spares bulky rows a shuffle.
+    """
+    word, bit = F.pmod(F.xxhash64(*keys), _SIEVE_WORDS).alias("_word"), F.pmod(F.hash(*keys), 64)
+    sieve = entries.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_bits"))
+    passed = rows.select("*", word).join(F.broadcast(sieve), "_word").where(F.getbit("_bits", bit) == 1)
+    return passed.drop("_word", "_bits")
+
+
 def _telling_columns(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
     """Cheap columns that tell the rows of one key apart: the whole numbers, or failing those the texts."""
     others = [(name, kind) for name, kind in rows.dtypes if name not in keys]

@@ -35,6 +35,9 @@ LINES_PER_BLOCK = Threshold("spark.crivo.linesPerBlock", 1009)
 # The most tables that one query plan scans. Planning a union of thousands of scans is slow.
 TABLES_PER_PLAN = Threshold("spark.crivo.tablesPerPlan", 50)
 
+# The most targets of one graph that a search for reachable nodes follows at once. Each costs a node one bit of state.
+TARGETS_PER_SEARCH = Threshold("spark.crivo.targetsPerSearch", 16_384)
+
 _overrides_lock = Lock()
 # For each session and setting, its own value followed by those of the blocks that are overriding it.
 _overrides: dict[tuple[SparkSession, str], list[str | None]] = {}

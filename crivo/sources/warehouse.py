@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from crivo.operators.catalog import normalize_export
-from crivo.runtime.frames import setting_rows
 
 
 @dataclass(frozen=True)
@@ -26,12 +25,10 @@ class Warehouse:
         """The typed catalog of the table ``dictionary_export``."""
         return normalize_export(self.table("dictionary_export"))
 
-    def exclusions(self) -> tuple[str, ...]:
-        """The patterns in the hand-kept table ``table_exclusions``."""
-        patterns = self.table("table_exclusions").select("exclusion").dropna()
-        return tuple(sorted(pattern for (pattern,) in setting_rows(patterns, "exclusion patterns")))
+    def exclusions(self) -> DataFrame:
+        """The hand-kept patterns of the tables that audits skip."""
+        return self.table("table_exclusions")
 
-    def irregular_plurals(self) -> dict[str, str]:
-        """The singular of each word in the hand-kept table ``irregular_plurals``."""
-        words = self.table("irregular_plurals").select("plural_word", "singular_word").dropna()
-        return dict(sorted(setting_rows(words, "irregular plurals")))
+    def irregular_plurals(self) -> DataFrame:
+        """The hand-kept singulars of words that no rule covers."""
+        return self.table("irregular_plurals")

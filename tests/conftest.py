@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +53,7 @@ def cramped(spark):
         tuning.WHOLE_FILE_BYTES.key: 0,
         tuning.LINES_PER_BLOCK.key: 2,
         tuning.TABLES_PER_PLAN.key: 2,
+        tuning.TARGETS_PER_SEARCH.key: 64,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
     for key, value in settings.items():

@@ -3,6 +3,9 @@ from pyspark.sql import functions as F
 
 from crivo.errors import MissingColumnsError, NoValidOwnerError
 from crivo.operators.catalog import exclude_tables, normalize_export
+from crivo.operators.issues import issues_of
+from crivo.operators.rules import PLURAL_TABLE
+from crivo.operators.suggestions import with_suggestions
 from tests.helpers import catalog_of, export_of, tuples_of
 
 
@@ -53,3 +56,15 @@ def test_exclusion_fragments_are_literal(spark, patterns, dropped):
     names = {"CONTEMPLADO", "RUPD$_A", "guia_v1.2", "GUIA_V1X2"}
     kept = exclude_tables(catalog_of(spark, [{"table_name": name} for name in names]), patterns)
     assert {name for (name,) in tuples_of(kept, "table_name")} == names - dropped
+
+
+def test_fifty_thousand_patterns_and_plurals(spark, either_route):
+    numbers = spark.range(50_000)
+    catalog = catalog_of(spark, [{"table_name": name} for name in ("A_T49999_B", "A_T50000_B", "U7_", "U8_", "X_W49999S")])
+    patterns = numbers.selectExpr("explode(array('t' || id || '_', if(id = 7, 'loja', 'O' || id) || '.U' || id)) exclusion")
+    kept = exclude_tables(catalog, patterns)
+    assert tuples_of(kept, "table_name") == [("A_T50000_B",), ("U8_",), ("X_W49999S",)]
+
+    plurals = numbers.selectExpr("'W' || id || 'S' plural_word", "'V' || id singular_word")
+    suggested = with_suggestions(issues_of(kept, [PLURAL_TABLE]), irregular_plurals=plurals)
+    assert tuples_of(suggested, "suggested_value") == [("X_V49999",)]

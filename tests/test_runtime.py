@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crivo.errors import AuditInputError
-from crivo.runtime.frames import MAX_SETTING_ROWS, setting_rows
 from crivo.runtime.scratch import materialize, scratch_scope, shared_folder
-from crivo.runtime.skew import lookup_join, number_rows, salted_join, top_rows
+from crivo.runtime.skew import lookup_join, number_rows, salted_join, sieved, top_rows
 from crivo.runtime.tuning import session_settings
 from tests.helpers import assert_same_rows, tuples_of
 
@@ -60,6 +59,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_huge_table_is_not_taken_for_a_list_of_settings(spark):
-    with pytest.raises(AuditInputError, match="patterns"):
-        setting_rows(spark.range(MAX_SETTING_ROWS + 1), "patterns")
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(spark, cramped):
+    rows = spark.range(0, 300, numPartitions=1).withColumn("key", F.lit(7))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(rows, spark.range(9).selectExpr("int(id) key"), ["key"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and max(sizes) < 100
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
+    passed = {number for (number,) in sieved(spark.range(20_000), spark.range(0, 20_000, 10), ["id"]).collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2020
