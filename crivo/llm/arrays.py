@@ -9,7 +9,9 @@ import pyarrow as pa
 
 def offsets_of(sizes) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
-    return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    offsets[1:] = sizes
+    return np.cumsum(offsets, out=offsets)
 
 
 def owners_of(offsets: np.ndarray) -> np.ndarray:
@@ -53,15 +55,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and their offsets. A null counts as empty."""
-    filled = texts.cast(pa.large_binary()).fill_null(b"")
+    filled = _filled_binaries(texts)
     _, offsets, data = filled.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
+    width = np.dtype(np.int64 if filled.type == pa.large_binary() else np.int32)
+    offsets = np.frombuffer(offsets, width, len(filled) + 1, width.itemsize * filled.offset).astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
 def byte_strings(texts: pa.Array) -> list[bytes]:
     """Each text in UTF-8. A null counts as empty."""
-    return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return _filled_binaries(texts).to_numpy(zero_copy_only=False).tolist()
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -69,6 +72,11 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in byte_strings(texts)]
 
 
+def strings_in_parts(texts: pa.Array, size: int = 4096) -> Iterator[list[str]]:
+    """The ``strings`` a few at a time. As Python objects, short texts take ten times their size."""
+    return (strings(texts.slice(at, size)) for at in range(0, len(texts), size))
+
+
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of non-null lists end to end, and their offsets."""
     offsets = lists.offsets.to_numpy()
@@ -81,6 +89,12 @@ def as_lists(values, offsets: np.ndarray) -> pa.ListArray:
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The memory of each run of ``values`` as one binary value, without a copy."""
-    byte_offsets = pa.array(offsets.astype(np.int64) * values.itemsize, pa.int32()).buffers()[1]
-    buffers = [None, byte_offsets, pa.py_buffer(np.ascontiguousarray(values))]
+    byte_offsets = offsets if values.itemsize == 1 else offsets * np.int64(values.itemsize)
+    buffers = [None, pa.array(byte_offsets, pa.int32()).buffers()[1], pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _filled_binaries(texts: pa.Array) -> pa.Array:
+    is_large = texts.type in (pa.large_string(), pa.large_binary())
+    binaries = texts.cast(pa.large_binary() if is_large else pa.binary())
+    return binaries.fill_null(b"") if binaries.null_count else binaries

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crivo.llm.arrays import equal_runs, even_cuts
+from crivo.runtime.frames import stored_bytes
 
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 512 * 1024
@@ -31,6 +32,8 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) ->
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
         for start, stop in even_cuts(sizes, block_bytes):
             yield batch.slice(start, stop - start)
+        # Arrow would keep what it has freed, and a worker outlives its task.
+        pa.default_memory_pool().release_unused()
 
 
 def map_partitions(
@@ -87,7 +90,7 @@ def with_computed(
 def spread(docs: DataFrame) -> DataFrame:
     """Deal out a table that is too small for Spark to split among the cores. A larger one stays where it is."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = stored_bytes(docs)
     if not 2 * BLOCK_BYTES <= size < cores * _SMALLEST_SPLIT_BYTES:
         return docs
     return docs.repartition(min(cores, size // BLOCK_BYTES))

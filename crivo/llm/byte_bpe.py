@@ -116,19 +116,25 @@ def _explode_blocks(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator
     for serial, block in enumerate(blocks(batches, WORD_BLOCK_BYTES)):
         # The name covers the content, so parcels from two attempts that saw different rows can never be mixed up.
         name = xxh3_64_intdigest(flat_bytes(block["text"])[0], TaskContext.get().partitionId() << 32 | serial) >> 1
-        distinct, slots, offsets = explode_pretokens(block["text"])
-        # Common words get small slots, which compress best.
-        by_use = np.argsort(-np.bincount(slots, minlength=len(distinct)), kind="stable")
-        layout = _squeeze(np.argsort(by_use).astype(TOKEN_ID)[slots])
-        yield [name], [name], [block["doc_id"].to_pylist()], [layout], [_squeeze(np.diff(offsets))], [None]
+        yield from _parcels(name, block, buckets)
 
-        words = np.array(byte_strings(distinct.take(by_use)), object)
-        routes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(buckets)
-        by_route = np.argsort(routes, kind="stable")
-        for start, stop in pairwise(equal_runs(routes[by_route])):
-            own = by_route[start:stop]
-            content = zstandard.compress(_BETWEEN_WORDS.join(words[own]))
-            yield [name], [int(routes[own[0]])], [None], [_squeeze(np.diff(own, prepend=0))], [None], [content]
+
+def _parcels(name: int, block: pa.RecordBatch, buckets: int) -> Iterator[Columns]:
+    distinct, slots, offsets = explode_pretokens(block["text"])
+    # Common words get small slots, which compress best.
+    uses = np.zeros(len(distinct), np.int64)
+    np.add.at(uses, slots, 1)
+    by_use = np.argsort(-uses, kind="stable")
+    layout = _squeeze(np.argsort(by_use).astype(TOKEN_ID)[slots])
+    yield [name], [name], [block["doc_id"].to_pylist()], [layout], [_squeeze(np.diff(offsets))], [None]
+
+    words = np.array(byte_strings(distinct.take(by_use)), object)
+    routes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)) % np.uint64(buckets)
+    by_route = np.argsort(routes, kind="stable")
+    for start, stop in pairwise(equal_runs(routes[by_route])):
+        own = by_route[start:stop]
+        content = zstandard.compress(_BETWEEN_WORDS.join(words[own]))
+        yield [name], [int(routes[own[0]])], [None], [_squeeze(np.diff(own, prepend=0))], [None], [content]
 
 
 def _encode_words(ranks: Mapping[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -172,7 +178,7 @@ def _ids_by_slot(answers: list[dict]) -> pa.BinaryArray:
 
 def _squeeze(values: np.ndarray) -> bytes:
     """Compress 32-bit numbers, with all their lowest bytes first, then all their second bytes, and so on."""
-    return zstandard.compress(values.astype(TOKEN_ID).view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+    return zstandard.compress(values.astype(TOKEN_ID, copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
 
 
 def _unsqueeze(data: bytes) -> np.ndarray:

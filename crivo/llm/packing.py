@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crivo.llm.arrays import as_binaries, even_cuts, flat_bytes, offsets_of, strings
+from crivo.llm.arrays import as_binaries, even_cuts, flat_bytes, offsets_of, strings, strings_in_parts
 from crivo.llm.batches import Columns, blocks, map_partitions, spread
 from crivo.llm.pretokens import TOKEN_ID, WORD_BLOCK_BYTES, sure_cuts
 from crivo.llm.words import explode
@@ -213,8 +213,7 @@ class _BlockTokenizer:
             yield from as_binaries(ids, word_offsets[offsets[first : last + 1] - offsets[first]]).to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
-        calls = (strings(words.slice(at, _WORDS_PER_CALL)) for at in range(0, len(words), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
+        calls, encode = strings_in_parts(words, _WORDS_PER_CALL), self._tokenizer.encode_batch_fast
         answers = (encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids for some in calls)
         ids = np.fromiter(chain.from_iterable(answers), TOKEN_ID)
         return as_binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))

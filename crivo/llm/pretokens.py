@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from crivo.llm.arrays import as_lists, strings
+from crivo.llm.arrays import strings_in_parts
 from crivo.llm.words import Exploded, explode, substitute
 
 # The split pattern of the GPT-2 family of tokenizers.
@@ -13,7 +13,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids are stored end to end in this form, as trainers read them.
 TOKEN_ID = np.dtype("<u4")
 
-# Work per distinct word is repeated in each block, so larger blocks are cheaper. One takes ten times this in memory.
+# Work per distinct word is repeated in each block, so larger blocks are cheaper. One takes six times this in memory.
 WORD_BLOCK_BYTES = 20 * 1024 * 1024
 
 _LAST_WHITE_SPACE = 0x3000
@@ -33,10 +33,10 @@ def sure_cuts() -> np.ndarray:
 def explode_pretokens(texts: pa.Array) -> Exploded:
     """The matches of the split pattern in each text. The slow pattern sees each distinct stretch only once."""
     stretches = explode(texts, sure_cuts())
-    matches, offsets = [], [0]
-    for found in map(regex.compile(SPLIT_PATTERN).findall, strings(stretches.distinct)):
-        matches += found
-        offsets.append(len(matches))
-    encoded = pa.array(matches, pa.string()).dictionary_encode()
-    lists = as_lists(encoded.indices, np.array(offsets))
+    find_all, word_lists = regex.compile(SPLIT_PATTERN).findall, pa.list_(pa.string())
+    parts = [pa.array(map(find_all, part), word_lists) for part in strings_in_parts(stretches.distinct, 512)]
+    matches = pa.chunked_array(parts, word_lists).combine_chunks()
+    encoded = matches.flatten().dictionary_encode()
+    pa.default_memory_pool().release_unused()
+    lists = pa.ListArray.from_arrays(matches.offsets, encoded.indices)
     return Exploded(encoded.dictionary, *substitute(lists, stretches.slots, stretches.offsets))

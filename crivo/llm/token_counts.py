@@ -7,6 +7,7 @@ is scored once. Single-precision scores add up exactly in double precision, so t
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 from math import inf
 from pathlib import Path
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from crivo.llm.arrays import run_sums, strings
+from crivo.llm.arrays import run_sums, strings_in_parts
 from crivo.llm.batches import Columns, spread, with_computed
 from crivo.llm.pretokens import WORD_BLOCK_BYTES
 from crivo.llm.words import explode
@@ -85,11 +86,13 @@ class _Counter:
         self._cuts[joined[:-1], joined[1:]] = False
 
     def count_texts(self, texts: pa.Array) -> Columns:
-        prepared = pa.array((self._normalize(text).replace(SPACE_MARK, " ") for text in strings(texts)), pa.string())
-        distinct, slots, offsets = explode(prepared, self._cuts)
-        all_known = self._characters.issuperset
-        counts = [self._count(own) if all_known(own) else self._count_with_unknowns(own) for own in strings(distinct)]
-        return [run_sums(np.array(counts, np.int32)[slots], offsets)]
+        distinct, slots, offsets = explode(pa.concat_arrays(map(self._prepare, strings_in_parts(texts, 64))), self._cuts)
+        all_known, stretches = self._characters.issuperset, chain.from_iterable(strings_in_parts(distinct))
+        counts = (self._count(own) if all_known(own) else self._count_with_unknowns(own) for own in stretches)
+        return [run_sums(np.fromiter(counts, np.int32)[slots], offsets)]
+
+    def _prepare(self, texts: list[str]) -> pa.Array:
+        return pa.array([self._normalize(text).replace(SPACE_MARK, " ") for text in texts], pa.string())
 
     def _count(self, text: str) -> int:
         """Entry ``i`` describes the best way to cover the text through character ``i``, and entry -1 the empty start.

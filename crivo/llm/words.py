@@ -58,14 +58,19 @@ class Exploded(NamedTuple):
 def explode(texts: pa.Array, cuts: np.ndarray) -> Exploded:
     """Cut texts, losing nothing, between any two bytes ``a`` and ``b`` for which ``cuts[a, b]`` holds."""
     data, offsets = flat_bytes(texts)
-    is_start = np.zeros(len(data) + 1, bool)
-    for at in range(0, len(data), _BYTES_PER_STEP):
-        part = data[at : at + _BYTES_PER_STEP + 1].astype(np.uint16)
-        is_start[at + 1 : at + len(part)] = cuts.take(part[:-1] << 8 | part[1:])
-    is_start[offsets] = True
-    starts = np.flatnonzero(is_start)
+    if not len(data):
+        return Exploded(pa.array([], pa.binary()), np.zeros(0, np.int32), offsets)
+    parts = []
+    for at in range(1, len(data), _BYTES_PER_STEP):
+        stretch = data[at - 1 : at + _BYTES_PER_STEP].astype(np.uint16)
+        is_start = cuts.take(stretch[:-1] << 8 | stretch[1:])
+        is_start[offsets[(offsets >= at) & (offsets < at + len(is_start))] - at] = True
+        parts.append((at + np.flatnonzero(is_start)).astype(np.int32))
+    starts = np.concatenate([[0], *parts, [len(data)]], dtype=np.int32)
+    parts.clear()
     encoded = as_binaries(data, starts).dictionary_encode()
-    return Exploded(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
+    pa.default_memory_pool().release_unused()
+    return Exploded(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, offsets.astype(np.int32)))
 
 
 def substitute(lists: pa.ListArray, slots: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
