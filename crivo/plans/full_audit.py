@@ -30,9 +30,6 @@ logger = logging.getLogger(__name__)
 
 PENDING = "PENDING"
 
-# How often one sitting may halve a failed wave. It ends the search when no schema is to blame, as with a full disk.
-MAX_WAVE_SPLITS = 32
-
 
 class _Wave(NamedTuple):
     """The schemas whose names hash to ``number`` when there are ``of`` waves."""
@@ -44,16 +41,16 @@ class _Wave(NamedTuple):
     def holds(self) -> Column:
         return _wave_number(self.of) == self.number
 
-    def halves(self) -> tuple[_Wave, _Wave]:
-        return _Wave(self.number, 2 * self.of), _Wave(self.number + self.of, 2 * self.of)
-
 
 class _StageFailed(Exception):
     """Its arguments are the stage and the reason."""
 
 
 class FullAudit:
-    """A run of the design audit and the content audit, identified by its output folder and run stamp."""
+    """A run of the design audit and the content audit, identified by its output folder and run stamp.
+
+    Its reports always have a folder per schema, since that is what lets one schema be written again by itself.
+    """
 
     def __init__(
         self,
@@ -106,21 +103,31 @@ class FullAudit:
         data_audit.note_rejected_inputs(self.data_report, loaded, self.samples)
 
     def _work_through(self, due: list[_Wave], schemas: DataFrame, catalog: DataFrame) -> None:
-        """Audit the waves. One that fails is tried again in halves, until the schemas to blame stand alone."""
-        splits_left = MAX_WAVE_SPLITS
+        """Audit the waves. One that fails is tried again in halves, until the schemas to blame stand alone.
+
+        A schema is blamed only if an audit of no schema at all still works. Otherwise, as with a full disk, the error
+        is raised and the remaining schemas stay PENDING.
+        """
         while due:
             wave = due.pop(0)
             members = schemas.where(wave.holds)
-            try:
-                with scratch_scope():
-                    self._audit(members, catalog.where(wave.holds))
-            except _StageFailed as failure:
-                logger.warning("A wave of schemas failed in %s: %s", *failure.args)
-                if splits_left and members.count() > 1:
-                    splits_left -= 1
-                    due[:0] = [half for half in wave.halves() if not schemas.where(half.holds).isEmpty()]
-                else:
-                    self.ledger.upsert(_statuses(members, FAILED, *failure.args))
+            if not (failure := self._attempt(members, catalog.where(wave.holds))):
+                continue
+            logger.warning("A wave of schemas failed in %s: %s", *failure.args)
+            if members.select(F.xxhash64("schema_name")).distinct().count() > 1:
+                due[:0] = _occupied_halves(wave, members)
+            elif outage := self._attempt(schemas.limit(0), catalog.limit(0)):
+                raise outage.__cause__
+            else:
+                self.ledger.upsert(_statuses(members, FAILED, *failure.args))
+
+    def _attempt(self, schemas: DataFrame, catalog: DataFrame) -> _StageFailed | None:
+        try:
+            with scratch_scope():
+                self._audit(schemas, catalog)
+        except _StageFailed as failure:
+            return failure
+        return None
 
     def _audit(self, schemas: DataFrame, catalog: DataFrame) -> None:
         def stage(name: str, report: Report, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
@@ -145,6 +152,16 @@ def _wave_number(waves: int) -> Column:
     return F.pmod(F.xxhash64("schema_name"), waves)
 
 
+def _occupied_halves(wave: _Wave, members: DataFrame) -> list[_Wave]:
+    """Halve a wave, again and again if need be, until some of its members are on either side."""
+    while True:
+        numbers = sorted(members.select(_wave_number(2 * wave.of)).distinct().collect())
+        halves = [_Wave(number, 2 * wave.of) for (number,) in numbers]
+        if len(halves) > 1:
+            return halves
+        (wave,) = halves
+
+
 def _opening_statuses(loaded: Dictionary) -> DataFrame:
     """Every schema as PENDING, or as FAILED at once if its dictionary file cannot be used."""
     if loaded.files is None:
