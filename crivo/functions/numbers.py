@@ -12,12 +12,21 @@ _DECIMAL = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 # Captures a number with an exponent whole, and of any other only the part before the point, so that no
 # fraction of nines is rounded up on its way through the decimal type.
 _TRUNCATABLE = rf"\A{PADDING}({_DECIMAL}[eE][+-]?\d++(?!\.)|[+-]?\d+)(?:\.\d*)?{PADDING}\z"
+# Matches each digit of a mantissa after its nineteenth significant one. Those never reach a 64-bit whole part.
+_SURPLUS_DIGIT = r"(\A[+-]?[0.]*+[1-9](?:\.?\d){18}\.?|\G(?!\A)\.?)\d"
 
 
 def whole_number(text: Column) -> Column:
     """Decimal text truncated toward zero. Null for any other text and beyond 64 bits."""
-    return F.when(text.rlike(r"\A\d{1,18}\z"), text.cast("bigint")).when(
-        text.rlike(_TRUNCATABLE), F.regexp_extract(text, _TRUNCATABLE, 1).try_cast("decimal(38,19)").try_cast("bigint")
+    number = F.regexp_extract(text, _TRUNCATABLE, 1)
+    # A double gives the size of any exponent at once, whereas the decimal type would work out all its digits.
+    size = F.abs(number.try_cast("double"))
+    unrounded = F.regexp_replace(number, _SURPLUS_DIGIT, r"$1\0").try_cast("decimal(38,19)")
+    return (
+        F.when(text.rlike(r"\A\d{1,18}\z"), text.cast("bigint"))
+        .when(~text.rlike(_TRUNCATABLE), None)
+        .when(size < 0.5, 0)
+        .when(size < 1e19, unrounded.try_cast("bigint"))
     )
 
 
@@ -25,19 +34,29 @@ def truthy(text: Column) -> Column:
     """Whether text means "yes": one of ``TRUE_WORDS`` in any case, or a number that truncates to non-zero."""
     return (
         F.when(text.rlike(rf"(?i)\A{PADDING}{any_of(TRUE_WORDS)}{PADDING}\z"), True)
-        .when(text.rlike(_TRUNCATABLE), F.abs(F.regexp_extract(text, _TRUNCATABLE, 1).cast("double")) >= 1)
+        .when(text.rlike(_TRUNCATABLE), ~whole_number(text).eqNullSafe(0))
         .otherwise(False)
     )
 
 
+def wide(count: Column | str) -> Column:
+    """A whole number in a type in which sums and products of a dictionary's statistics do not overflow."""
+    return (F.col(count) if isinstance(count, str) else count).cast("decimal(38,0)")
+
+
+def narrow(name: str) -> Column:
+    """A ``wide`` column as the 64-bit number that reports show; null if it does not fit."""
+    return F.col(name).try_cast("bigint")
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``; 0 when ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part, whole) * 100, F.lit(0.0))
+    return F.coalesce(_ratio(part, whole) * 100, F.lit(0.0))
 
 
 def score(bad: Column | str, total: Column | str) -> Column:
     """The percentage of ``total`` that is not ``bad``; 0 when ``total`` is 0."""
-    return F.coalesce((1 - F.try_divide(bad, total)) * 100, F.lit(0.0))
+    return F.coalesce((1 - _ratio(bad, total)) * 100, F.lit(0.0))
 
 
 def fixed_decimals(number: Column | str, places: int = 2) -> Column:
@@ -47,3 +66,7 @@ def fixed_decimals(number: Column | str, places: int = 2) -> Column:
     disagree with C's and Python's formatting on values such as 2.675.
     """
     return F.call_function("format_number", number, F.lit("0." + "0" * places))
+
+
+def _ratio(*terms: Column | str) -> Column:
+    return F.try_divide(*((F.col(term) if isinstance(term, str) else term).cast("double") for term in terms))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions.names import token_string
+from crivo.functions.numbers import wide
 from crivo.functions.text import COMMENT_FILLERS, is_filler
 from crivo.operators.catalog import TABLE_KEY
 from crivo.operators.constraints import parsed_constraints
@@ -35,7 +36,7 @@ def may_hold_nulls() -> Column:
 
 
 def table_facts(catalog: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> DataFrame:
-    """One row per table. Sizes that absurd statistics push beyond 64 bits are null."""
+    """One row per table. ``cells`` and ``null_cells`` are ``wide``, and so exact even for absurd statistics."""
     tables = catalog.groupBy(*table_key).agg(
         F.min("line_no").alias("line_no"),
         F.min_by("owner", "line_no").alias("owner"),
@@ -46,6 +47,6 @@ def table_facts(catalog: DataFrame, table_key: Sequence[str] = TABLE_KEY) -> Dat
         F.count_if("is_pk").alias("pk_columns"),
         F.count_if("is_unique").alias("unique_columns"),
         F.coalesce(F.max("num_rows"), F.lit(0)).alias("table_rows"),
-        F.try_sum(F.coalesce(F.when(may_hold_nulls(), F.col("num_nulls")), F.lit(0))).alias("null_cells"),
+        F.sum(wide(F.coalesce(F.when(may_hold_nulls(), F.col("num_nulls")), F.lit(0)))).alias("null_cells"),
     )
-    return tables.withColumn("cells", F.try_multiply("table_rows", "column_count"))
+    return tables.withColumn("cells", wide("table_rows") * wide("column_count"))

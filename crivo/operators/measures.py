@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions.data_types import LENGTH_REQUIRED, declared_as
-from crivo.functions.numbers import fixed_decimals, percent, score
+from crivo.functions.numbers import fixed_decimals, narrow, percent, score, wide
 from crivo.operators.catalog import TABLE_KEY
 from crivo.operators.facts import column_facts, may_hold_nulls, table_facts
 from crivo.operators.rules import NO_KEY, TYPE_CONVENTION, UNPROTECTED_IDENTIFIER, Rule, column_rules, table_rules
@@ -55,20 +55,20 @@ MEASURES = (
     Measure("MQME027", "DERIVED", "Tables without a comment"),
 )
 INDICATORS = (
-    Indicator("MQID001", "Table names in singular", CONSISTENCY, "MQME012", "MQME001"),
-    Indicator("MQID002", "Table with recommended name length", CONSISTENCY, "MQME013", "MQME001"),
-    Indicator("MQID003", "Columns with correct prefixes", CONSISTENCY, "MQME014", "MQME002"),
-    Indicator("MQID004", "Columns with recommended name size", CONSISTENCY, "MQME015", "MQME002"),
-    Indicator("MQID005", "Columns with comments", COMPLETENESS, "MQME008", "MQME002"),
-    Indicator("MQID006", "Table with standard PK prefixes", CONSISTENCY, "MQME009", "MQME003"),
-    Indicator("MQID007", "Table with standard FK prefixes", CONSISTENCY, "MQME010", "MQME004"),
-    Indicator("MQID008", "Table with standard UK prefixes", CONSISTENCY, "MQME011", "MQME005"),
-    Indicator("MQID009", "Columns with valid num_distinct", UNIQUENESS, "MQME021", "MQME002"),
-    Indicator("MQID010", "Columns with num_nulls", COMPLETENESS, "MQME019", "MQME018"),
-    Indicator("MQID011", "Tables with at least one integrity constraint", CONSISTENCY, "MQME022", "MQME001"),
-    Indicator("MQID012", "Identifier-like columns protected by PK or UK", CONSISTENCY, "MQME024", "MQME023"),
-    Indicator("MQID013", "Compliance between type and naming convention", CONSISTENCY, "MQME026", "MQME025"),
-    Indicator("MQID014", "Tables with comments", COMPLETENESS, "MQME027", "MQME001"),
+    Indicator("MQID001", "Tables whose name is singular", CONSISTENCY, "MQME012", "MQME001"),
+    Indicator("MQID002", "Tables whose name is within the length limit", CONSISTENCY, "MQME013", "MQME001"),
+    Indicator("MQID003", "Columns that start with a standard prefix", CONSISTENCY, "MQME014", "MQME002"),
+    Indicator("MQID004", "Columns whose name is within the length limit", CONSISTENCY, "MQME015", "MQME002"),
+    Indicator("MQID005", "Documented columns", COMPLETENESS, "MQME008", "MQME002"),
+    Indicator("MQID006", "Primary key columns with a well-named constraint", CONSISTENCY, "MQME009", "MQME003"),
+    Indicator("MQID007", "Foreign key columns with a well-named constraint", CONSISTENCY, "MQME010", "MQME004"),
+    Indicator("MQID008", "Unique key columns with a well-named constraint", CONSISTENCY, "MQME011", "MQME005"),
+    Indicator("MQID009", "Columns whose distinct count is not negative", UNIQUENESS, "MQME021", "MQME002"),
+    Indicator("MQID010", "Cells that hold a value", COMPLETENESS, "MQME019", "MQME018"),
+    Indicator("MQID011", "Tables that have a primary or unique key", CONSISTENCY, "MQME022", "MQME001"),
+    Indicator("MQID012", "Identifiers in a primary, foreign or unique key", CONSISTENCY, "MQME024", "MQME023"),
+    Indicator("MQID013", "Columns whose type and size suit their name", CONSISTENCY, "MQME026", "MQME025"),
+    Indicator("MQID014", "Documented tables", COMPLETENESS, "MQME027", "MQME001"),
 )
 
 
@@ -96,9 +96,9 @@ def schema_totals(
         **{code: F.lit(0).cast("bigint") for code in settings.disabled_rules},
         **_issue_counters(on_tables),
         "MQME001": F.count("*"),
-        "MQME017": _whole_sum("table_rows"),
-        "MQME018": _whole_sum("cells"),
-        "MQME019": _whole_sum("null_cells"),
+        "MQME017": F.sum(wide("table_rows")),
+        "MQME018": F.sum("cells"),
+        "MQME019": F.sum("null_cells"),
         "MQME022": _count_any([rule.broken for rule in on_tables if rule.code == NO_KEY]),
     }
     return _count_per_schema(catalog, column_counters, table_counters, table_key)
@@ -111,7 +111,7 @@ def measures(totals: DataFrame) -> DataFrame:
             F.lit(measure.code).alias("measure"),
             F.lit(measure.category).alias("category"),
             F.lit(measure.description).alias("description"),
-            F.col(measure.code).alias("value"),
+            narrow(measure.code).alias("value"),
         )
         for measure in MEASURES
     ]
@@ -121,35 +121,38 @@ def measures(totals: DataFrame) -> DataFrame:
 def indicators(totals: DataFrame) -> DataFrame:
     """The 14 indicators of ``schema_totals``, each as an exact ``score`` and as a ``value`` with two decimals.
 
-    An indicator with nothing to count scores 0; its ``denominator`` tells that apart from a real failure.
+    An indicator with nothing to count scores 0; its ``denominator`` tells that apart from a real failure. A count
+    beyond 64 bits is shown as null, but the score still comes from its exact value.
     """
     rows = [
         F.struct(
             F.lit(indicator.code).alias("indicator"),
             F.lit(indicator.dimension).alias("dimension"),
             F.lit(indicator.description).alias("description"),
-            F.col(indicator.numerator).alias("numerator"),
-            F.col(indicator.denominator).alias("denominator"),
+            wide(indicator.numerator).alias("numerator"),
+            wide(indicator.denominator).alias("denominator"),
         )
         for indicator in INDICATORS
     ]
     exact = score("numerator", "denominator")
     listed = totals.select("schema_name", F.inline(F.array(*rows)))
-    return listed.withColumns({"score": exact, "value": fixed_decimals(exact)})
+    scored = listed.withColumns({"score": exact, "value": fixed_decimals(exact)})
+    return scored.withColumns({name: narrow(name) for name in ("numerator", "denominator")})
 
 
 def table_volumes(catalog: DataFrame) -> DataFrame:
     """Each table's rows, cells and null cells by the dictionary's statistics.
 
     ``null_percent`` is null throughout a schema in which no column may hold nulls, since there is nothing to measure.
+    Cell counts beyond 64 bits are null too, while the percentage still comes from their exact values.
     """
     measurable = catalog.where(may_hold_nulls()).select("schema_name", F.lit(True).alias("measurable")).distinct()
     return lookup_join(table_facts(catalog), measurable, ["schema_name"]).select(
         *TABLE_KEY,
         "table_rows",
         "column_count",
-        "cells",
-        "null_cells",
+        narrow("cells").alias("cells"),
+        narrow("null_cells").alias("null_cells"),
         F.when(F.col("measurable"), percent("null_cells", "cells")).alias("null_percent"),
     )
 
@@ -170,10 +173,8 @@ def measures_with_tables(totals: DataFrame, volumes: DataFrame) -> DataFrame:
         )
 
     rows = F.array(
-        per_table("MQME007", "RAW", "Total rows for table ", F.col("table_rows").cast("string"), "table_rows"),
-        per_table(
-            "MQME019", "DERIVED", "Percent null values for table ", fixed_decimals("null_percent"), "null_percent"
-        ),
+        per_table("MQME007", "RAW", "Rows of ", F.col("table_rows").cast("string"), "table_rows"),
+        per_table("MQME019", "DERIVED", "Share of null cells in ", fixed_decimals("null_percent"), "null_percent"),
     )
     of_tables = volumes.select("*", F.inline(rows)).where(F.col("number").isNotNull())
     count = F.col("value")
@@ -186,7 +187,7 @@ def volume_rollup(catalog: DataFrame) -> DataFrame:
     totals = table_facts(catalog).rollup("schema_name").agg(
         F.count("*").alias("table_count"),
         F.sum("catalog_rows").alias("column_count"),
-        F.try_sum("table_rows").alias("row_count"),
+        F.sum(wide("table_rows")).try_cast("bigint").alias("row_count"),
     )
     return totals.fillna({"schema_name": "TOTAL"})
 
@@ -230,8 +231,3 @@ def _issue_counters(rules: Sequence[Rule]) -> dict[str, Column]:
 
 def _count_any(conditions: Sequence[Column]) -> Column:
     return F.count_if(reduce(or_, conditions, F.lit(False)))
-
-
-def _whole_sum(name: str) -> Column:
-    """A sum that is null, rather than too small, when one of its terms has overflowed."""
-    return F.when(F.count(name) == F.count("*"), F.try_sum(name))

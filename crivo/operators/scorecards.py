@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crivo.functions.numbers import percent, score
+from crivo.functions.numbers import narrow, percent, score, wide
 from crivo.operators.catalog import TABLE_KEY
 from crivo.operators.checks import AVAILABLE, NOT_AVAILABLE, UNIQUENESS_METRIC
 from crivo.operators.context import table_roles
@@ -57,18 +57,22 @@ def audit_summary(
 
 
 def schema_scorecard(indicators: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Per schema and quality dimension, the mean design indicator beside the pooled result of the content checks."""
+    """Per schema and quality dimension, the mean design indicator beside the pooled result of the content checks.
+
+    Row counts beyond 64 bits are null, while the score still comes from their exact values.
+    """
     key = ["schema_name", "dimension"]
     unavailable = F.col("status") == NOT_AVAILABLE
     design = indicators.groupBy(*key).agg(F.avg("score").alias("design_score"))
     content = metrics.where(F.col("metric") != UNIQUENESS_METRIC).groupBy(*key).agg(
         F.count_if(~unavailable).alias("checks"),
         F.count_if(unavailable).alias("unavailable_checks"),
-        F.sum("evaluated_rows").alias("evaluated_rows"),
-        F.sum("invalid_rows").alias("invalid_rows"),
+        F.sum(wide("evaluated_rows")).alias("evaluated_rows"),
+        F.sum(wide("invalid_rows")).alias("invalid_rows"),
     )
     content_score = F.when(F.col("evaluated_rows") != 0, score("invalid_rows", "evaluated_rows"))
-    return design.join(content, key, "left").fillna(0).withColumn("content_score", content_score)
+    scored = design.join(content, key, "left").fillna(0).withColumn("content_score", content_score)
+    return scored.withColumns({name: narrow(name) for name in ("evaluated_rows", "invalid_rows")})
 
 
 def sample_coverage(availability: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def test_numbers_are_truncated_exactly(spark):
     assert evaluate(spark, whole_number, junk) == [None] * len(junk)
 
 
+def test_extreme_exponents_and_long_mantissas_truncate_exactly(spark):
+    tiny = ["1e-999999999", "1e-100000000", "0.99999999999999999999e0", "0e2147483647", "-9" + "9" * 40 + "e-41"]
+    assert evaluate(spark, whole_number, tiny) == [0] * len(tiny) and not any(evaluate(spark, truthy, tiny))
+    exact = ["9" * 60 + "e-42", "0." + "0" * 50 + "129e52", "-9.2233720368547758089999999999999999999999e18"]
+    assert evaluate(spark, whole_number, exact) == [10**18 - 1, 12, -(2**63)]
+    huge = ["1e999999999", "1e2147483647", "1e" + "9" * 30, "9.223372036854775808e18"]
+    assert evaluate(spark, whole_number, huge) == [None] * len(huge) and all(evaluate(spark, truthy, huge))
+
+
 def test_flags(spark):
     assert all(evaluate(spark, truthy, ["y", " SIM\t", "Verdadeiro", "on", "1.0", "-2", "1e30"]))
     assert not any(evaluate(spark, truthy, [None, "", "N", "NÃO", "talvez", "0.9", "YES!", "1d", "Y\nN"]))
