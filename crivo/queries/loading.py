@@ -1,5 +1,7 @@
 """Getting dictionaries and samples into shape."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from crivo.operators import catalog, constraints
 from crivo.operators.candidates import annotate, rule_candidates, scan_targets
 from crivo.plans.catalog_refresh import StoredCatalog
 from crivo.plans.model_audit import note_rejected_files
+from crivo.queries.tax_office import UNUSED_COLUMNS
 from crivo.runtime.frames import union_all
 from crivo.runtime.scratch import new_folder
 from crivo.sinks.reports import Report
@@ -49,7 +52,14 @@ def catalog_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_files_load(spark: SparkSession, folder: str) -> DataFrame:
     """All accepted per-schema dictionaries, whatever their dialect and layout, as one typed catalog."""
-    return catalog.type_lines(DictionaryFiles(Warehouse(spark, folder).table("dictionary_files")).load(spark).lines)
+    lines = DictionaryFiles(Warehouse(spark, folder).table("dictionary_files")).load(spark).lines
+    return catalog.type_lines(lines.drop(catalog.EXTRAS))
+
+
+def catalog_extra_columns(spark: SparkSession, folder: str, drop_columns: Iterable[str] = UNUSED_COLUMNS) -> DataFrame:
+    """Each line of the per-schema dictionaries with whatever further fields its own file has."""
+    lines = DictionaryFiles(Warehouse(spark, folder).table("dictionary_files")).load(spark).lines
+    return catalog.type_lines(lines, drop_columns).select(*catalog.COLUMN_IDENTITY, catalog.EXTRAS)
 
 
 def sample_files_load(spark: SparkSession, folder: str) -> DataFrame:

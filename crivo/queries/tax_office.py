@@ -1,7 +1,10 @@
 """The stored tables of the tax office, what their columns should hold, and the office's own conventions."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from crivo.functions import formats
 from crivo.functions.formats import ValueFormat
 from crivo.operators.conformity import ColumnCheck
@@ -81,9 +84,17 @@ SITE_SETTINGS = RuleSettings(
     ),
 )
 
+# Extra columns of the branch offices' dictionaries that nobody reads.
+UNUSED_COLUMNS = ("NUM_BUCKETS", "OBSOLETO")
+
 # The tables that no dictionary describes. The first column of each is its primary key, except in those listed after.
 UNDESCRIBED_TABLES = (
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem",
     "events", "documents", "embeddings", "pages", "benchmark", "labels", "conversations",
 )
 KEYLESS_TABLES = ("lineitem", "events", "conversations")
+
+
+def primary_keys(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """The key column of each of the undescribed tables that has one."""
+    return {name: table.columns[0] for name, table in tables.items() if name not in KEYLESS_TABLES}

@@ -6,24 +6,23 @@ its ``first_record``, the header being record 0. Most files are one piece. Large
 a single huge export with line breaks inside its fields is read by the whole cluster.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crivo.runtime import filesystem
-from crivo.runtime.frames import local_frame
+from crivo.runtime.frames import local_frame, union_all
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import lookup_join, ordered_list
 from crivo.runtime.tuning import LINES_PER_BLOCK, WHOLE_FILE_BYTES
 from crivo.sources import csv_syntax
+from crivo.sources.hidden_files import read_ranges
 
 _PIECE_COLUMNS = ("file_path", "encoding", "delimiter", "header", "malformed", "piece_no", "first_record", "text")
 
-# A quote that never closes would pull the rest of its file into one piece. Such a file is malformed and gives no
-# records, so only these many blocks are kept, to read its header from.
-_HEADER_BLOCKS = 64
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+_SMALLEST_RANGE_BYTES = 64
 
 
 def is_csv(path: Column | str = "file_path") -> Column:
@@ -32,47 +31,55 @@ def is_csv(path: Column | str = "file_path") -> Column:
 
 def tree_of_files(files: DataFrame) -> DataFrame:
     """The tree of a table with ``file_path`` and ``file_bytes``. Files that are not CSV count as empty."""
-    large = is_csv() & (F.octet_length("file_bytes") > WHOLE_FILE_BYTES.of(files.sparkSession))
+    size = F.octet_length("file_bytes").cast("bigint")
+    large = is_csv() & (size > _whole_file_bytes(files.sparkSession))
     if files.where(large).count() == 0:
         return _tree_of_whole_files(files)
-    # Read as latin1 any bytes are text, which can be split and then turned back into the same bytes.
-    text = F.regexp_replace(F.decode("file_bytes", "ISO-8859-1"), r"\A\xEF\xBB\xBF", "")
-    lines = files.where(large).select("file_path", F.lit(0).alias("file_block_start"), F.explode(F.split(text, "\n")))
-    raw_lines = lines.withColumn("value", F.encode("col", "ISO-8859-1").cast("string"))
-    return _tree_of_whole_files(files.where(~large)).unionByName(_tree_of_lines(raw_lines))
+    ranges = files.where(large).select(
+        "file_path", size.alias("file_size"), F.lit(0).alias("file_block_start"), F.col("file_bytes").alias("content")
+    )
+    return _tree_of_whole_files(files.where(~large)).unionByName(_tree_of_lines(_lines_of(ranges)))
 
 
 def tree_of_folder(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
     """The tree below a folder, with paths relative to it; or ``only`` one file directly inside it.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    Unlike elsewhere in Spark, names that start with a dot or an underscore count like any other.
     """
     filesystem.require_folder(spark, folder)
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     root_length = len(filesystem.absolute(spark, folder).rstrip("/"))
-
-    def scan(file_format: str) -> DataFrame:
-        reader = spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
-        return reader.load(literal_folder if only is None else f"{literal_folder}/{only}")
+    limit = _whole_file_bytes(spark)
+    readable, large = is_csv() & (F.col("file_size") > 0), F.col("file_size") > limit
 
     def relative(uri: str) -> Column:
         path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
         return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(root_length + 2))
 
-    file_path = relative("_metadata.file_path").alias("file_path")
-    readable = is_csv("_metadata.file_name") & (F.col("_metadata.file_size") > 0)
-    large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
+    def visible(files: DataFrame, uri: str) -> DataFrame:
+        return files.withColumn("file_path", relative(uri)).where(~F.col("file_path").rlike(r"(\A|/)[._]"))
+
+    def scan(file_format: str) -> DataFrame:
+        reader = spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
+        found = reader.load(filesystem.literal_pattern(folder if only is None else f"{folder}/{only}"))
+        return visible(found.withColumn("file_size", F.col("_metadata.file_size")), "_metadata.file_path")
 
-    # A scan skips empty files, so those come from the listing.
     files = scan("binaryFile")
-    listed = local_frame(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    unread = listed.select(relative("uri").alias("file_path")).subtract(files.where(readable).select(file_path))
-    small_files = files.where(readable & ~large).select(file_path, F.col("content").alias("file_bytes"))
-    tree = _tree_of_whole_files(small_files.unionByName(unread.withColumn("file_bytes", F.lit(b""))))
-    if files.where(readable & large).isEmpty():
-        return tree
-    lines = scan("text").where(readable & large).select(file_path, "_metadata.file_block_start", "value")
-    return tree.unionByName(_tree_of_lines(lines))
+    # A scan skips empty files, so those come from the listing.
+    unread = visible(_listing(files), "uri").select("file_path").subtract(files.where(readable).select("file_path"))
+    whole = [files.where(readable & ~large), unread.withColumn("content", F.lit(b""))]
+    lines = [] if files.where(readable & large).isEmpty() else [_scanned_lines(scan("text").where(readable & large))]
+
+    if only is None and (found := list(filesystem.hidden_files(spark, folder))):
+        hidden = local_frame(spark, found, "uri string, file_size bigint").withColumn("file_path", relative("uri"))
+        range_bytes = max(limit, _SMALLEST_RANGE_BYTES)
+        whole.append(hidden.where(~readable).withColumn("content", F.lit(b"")))
+        if not hidden.where(readable & ~large).isEmpty():
+            whole.append(materialize(read_ranges(hidden.where(readable & ~large), range_bytes), bulky=True))
+        if not hidden.where(readable & large).isEmpty():
+            lines.append(_lines_of(read_ranges(hidden.where(readable & large), range_bytes)))
+
+    tree = _tree_of_whole_files(union_all(part.selectExpr("file_path", "content file_bytes") for part in whole))
+    return tree.unionByName(_tree_of_lines(union_all(lines))) if lines else tree
 
 
 def record_count() -> Column:
@@ -104,8 +111,33 @@ def with_superseded(tree: DataFrame, subject: Sequence[str]) -> DataFrame:
     return marked.withColumn("superseded", F.expr("coalesce(winner != file_path, false)")).drop("winner")
 
 
+def _whole_file_bytes(spark: SparkSession) -> int:
+    # A file that holds only a byte-order mark has no lines to be put together from.
+    return max(WHOLE_FILE_BYTES.of(spark), len(_BYTE_ORDER_MARK))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, taken from its index without a detour through Python."""
+    uris = Column(scan.sparkSession._jvm.functions.lit(scan._jdf.inputFiles()))
+    return scan.sparkSession.range(1, numPartitions=1).select(F.explode(uris).alias("uri"))
+
+
+def _scanned_lines(scan: DataFrame) -> DataFrame:
+    return scan.select("file_path", "file_size", "_metadata.file_block_start", "value")
+
+
+def _lines_of(ranges: DataFrame) -> DataFrame:
+    """The lines in each range's ``content``, as Spark's text reader would give them."""
+    # Read as latin1 any bytes are text, which can be split and then turned back into the same bytes.
+    text = F.decode("content", "ISO-8859-1")
+    unmarked = F.when(F.col("file_block_start") == 0, F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")).otherwise(text)
+    lines = F.explode(F.split(F.regexp_replace(unmarked, r"\n\z", ""), "\n")).alias("line")
+    split = ranges.select("file_path", "file_size", "file_block_start", lines)
+    return split.withColumn("value", F.encode("line", "ISO-8859-1").cast("string")).drop("line")
+
+
 def _tree_of_whole_files(files: DataFrame) -> DataFrame:
-    content, decoded = F.col("content"), F.col("decoded")
+    content = F.col("content")
     return (
         files.select("file_path", F.when(is_csv(), F.col("file_bytes")).otherwise(F.lit(b"")).alias("content"))
         .withColumns(
@@ -115,7 +147,7 @@ def _tree_of_whole_files(files: DataFrame) -> DataFrame:
             }
         )
         .withColumn("decoded", csv_syntax.decode(content, F.col("encoding")))
-        .withColumn("text", F.when(decoded.startswith("\ufeff"), F.substr(decoded, F.lit(2))).otherwise(decoded))
+        .withColumn("text", _without_mark(F.col("decoded")))
         .withColumns({"header": csv_syntax.header_of("text"), "piece_no": F.lit(0), "first_record": F.lit(0)})
         .withColumn("malformed", ~csv_syntax.is_well_formed("text", F.size("header")))
         .select(*_PIECE_COLUMNS)
@@ -144,23 +176,47 @@ def _tree_of_lines(lines: DataFrame) -> DataFrame:
     return lookup_join(pieces, placed, ["file_path", "piece_no"]).select(*_PIECE_COLUMNS)
 
 
-def _decoded_blocks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines as ``text``, ordered by ``block``, with the dialect that their whole file shows."""
+def _exact_blocks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines whose ``content``, in the order of ``block``, is their file byte for byte.
+
+    Lines show neither whether a file began with a byte-order mark nor whether it ended with a line feed. The file's
+    size tells both: against lines that all end with one, the mark is three bytes more and its absence one fewer.
+    """
     run = F.expr(f"line_id div {LINES_PER_BLOCK.of(lines.sparkSession)} run")
     joined = F.concat(F.array_join(ordered_list(F.col("value"), "line_id"), "\n"), F.lit("\n"))
     blocks = materialize(
         lines.withColumn("line_id", F.monotonically_increasing_id())
-        .groupBy("file_path", F.struct("file_block_start", run).alias("block"))
+        .groupBy("file_path", "file_size", F.struct("file_block_start", run).alias("block"))
         .agg(joined.cast("binary").alias("content")),
         bulky=True,
     )
+    surplus = F.max("file_size") - F.sum(F.octet_length("content"))
+    ends = blocks.groupBy("file_path").agg(
+        F.when(surplus > 0, F.min("block")).alias("marked_block"),
+        F.when(surplus.isin(-1, 2), F.max("block")).alias("unended_block"),
+    )
+    mark = F.when(F.col("block") == F.col("marked_block"), F.lit(_BYTE_ORDER_MARK)).otherwise(F.lit(b""))
+    rest = F.expr("substring(content, 1, octet_length(content) - int(block <=> unended_block))")
+    return lookup_join(blocks, ends, ["file_path"]).select("file_path", "block", F.concat(mark, rest).alias("content"))
+
+
+def _decoded_blocks(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive lines as ``text``, ordered by ``block``, with the dialect that their whole file shows."""
+    blocks = _exact_blocks(lines)
     content = F.col("content")
     encoding = csv_syntax.encoding_name(F.every(csv_syntax.is_utf8(content)), F.every(csv_syntax.is_cp1252(content)))
     dialects = blocks.groupBy("file_path").agg(
-        encoding.alias("encoding"), F.min_by(csv_syntax.delimiter_of(content), "block").alias("delimiter")
+        encoding.alias("encoding"),
+        F.min_by(csv_syntax.delimiter_of(content), "block").alias("delimiter"),
+        F.min("block").alias("first_block"),
     )
-    text = csv_syntax.decode(content, F.col("encoding"))
-    return lookup_join(blocks, dialects, ["file_path"]).withColumn("text", text)
+    known = lookup_join(blocks, dialects, ["file_path"])
+    text = F.when(F.col("block") == F.col("first_block"), _without_mark(F.col("text"))).otherwise(F.col("text"))
+    return known.withColumn("text", csv_syntax.decode(content, F.col("encoding"))).withColumn("text", text)
+
+
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _whole_records(blocks: DataFrame) -> DataFrame:
@@ -174,6 +230,7 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
         "block",
         (~csv_syntax.is_well_formed("text")).alias("opens"),
         (~csv_syntax.is_well_formed(F.concat(F.lit('"'), "text"))).alias("stays_open"),
+        F.col("text").rlike(r"\A(?:\r?\n)*+\z").alias("blank"),
     )
     so_far = Window.partitionBy("file_path").orderBy("block")
     last_decided = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(so_far)
@@ -185,10 +242,12 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
             "block",
             F.count_if(~F.col("ends_open")).over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("piece_no"),
             F.max_by("ends_open", "block").over(Window.partitionBy("file_path")).alias("unclosed"),
-            F.row_number().over(so_far).alias("block_no"),
+            "blank",
         )
+        .withColumn("header_piece", F.expr("min(if(blank, NULL, piece_no))").over(Window.partitionBy("file_path")))
     )
-    needed = cuts.where(f"NOT unclosed OR block_no <= {_HEADER_BLOCKS}")
+    # A quote that never closes pulls the rest of its file into one piece. Such a file gives no records, only a header.
+    needed = cuts.where("NOT unclosed OR piece_no <= header_piece")
     kept = lookup_join(blocks, needed, ["file_path", "block"], "inner")
     pieces = kept.groupBy("file_path", "piece_no", "encoding", "delimiter", "unclosed")
     return materialize(pieces.agg(F.array_join(ordered_list(F.col("text"), "block"), "").alias("text")), bulky=True)

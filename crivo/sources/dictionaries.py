@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from crivo.errors import AuditInputError
 from crivo.functions.names import sanitize
-from crivo.operators.catalog import DICTIONARY_COLUMNS, REQUIRED_COLUMNS, export_lines
+from crivo.operators.catalog import DICTIONARY_COLUMNS, EXTRAS, KEY_FLAGS, REQUIRED_COLUMNS, export_lines
 from crivo.operators.profiling import as_dictionary, profile
 from crivo.runtime import filesystem
-from crivo.runtime.frames import computed_once
+from crivo.runtime.frames import computed_once, named
 from crivo.runtime.scratch import materialize
 from crivo.sources import csv_syntax
 from crivo.sources.csv_trees import read_records, tree_of_files, tree_of_folder, with_superseded
@@ -21,6 +21,7 @@ UNIFIED_FILE = "metadados.csv"
 ACCEPTED = "ACCEPTED"
 
 _PER_SCHEMA_FILE = r"(?i)(?:\A|/)metadados_([^/]+)\.csv\z"
+_RAW_FIELDS = "_raw_fields"
 
 
 class Dictionary(NamedTuple):
@@ -49,7 +50,8 @@ class UnifiedExport:
 class DictionaryFiles:
     """``metadados_<schema>.csv`` files, in a table with ``file_path`` and ``file_bytes``.
 
-    Files differ in their extra columns, so only the ``extra_columns`` named here are carried along.
+    Files differ in their extra columns, so each line lists its own in ``extras``, in header order. Those named in
+    ``extra_columns`` also become columns of the catalog.
     """
 
     files: DataFrame
@@ -96,14 +98,34 @@ def _load_per_schema(tree: DataFrame, extra_columns: Sequence[str]) -> Dictionar
         .when(F.size(missing) > 0, "MISSING_COLUMNS")
         .otherwise(ACCEPTED)
     )
-    named = tree.withColumn("schema_name", F.lower(sanitize(suffix)))
-    judged = with_superseded(named, ["schema_name"]).withColumn("status", status)
+    attributed = tree.withColumn("schema_name", F.lower(sanitize(suffix)))
+    judged = with_superseded(attributed, ["schema_name"]).withColumn("status", status)
 
     lacking = F.when(F.col("status") == "MISSING_COLUMNS", missing).otherwise(F.array()).alias("missing_columns")
     files = judged.where("piece_no = 0").select("file_path", "schema_name", "status", lacking)
     wanted = {name.lower(): name.upper() for name in (*DICTIONARY_COLUMNS, *extra_columns)}
-    lines = _named_fields(judged, F.col("status") == ACCEPTED, wanted, carry=["schema_name"])
-    return Dictionary(lines.withColumnRenamed("record_no", "line_no"), files)
+    laid_out = judged.withColumn("extra_places", _extra_places())
+    records = _named_fields(laid_out, F.col("status") == ACCEPTED, wanted, carry=["schema_name", "extra_places"])
+    lines = records.select("schema_name", F.col("record_no").alias("line_no"), *map(named, wanted), _extras())
+    return Dictionary(lines, files)
+
+
+def _extra_places() -> Column:
+    """Each distinct heading that the catalog has no column for, with the place of its first field."""
+    others = F.array_except("header", F.lit([name.upper() for name in (*DICTIONARY_COLUMNS, *KEY_FLAGS)]))
+    return F.transform(others, lambda name: F.struct(name.alias("name"), _place_of(name).alias("place")))
+
+
+def _extras() -> Column:
+    def entry(extra: Column) -> Column:
+        text = csv_syntax.field_text(F.get(_RAW_FIELDS, extra["place"]))
+        return F.struct(extra["name"].alias("header_name"), text.alias("field_text"))
+
+    return F.transform("extra_places", entry).alias(EXTRAS)
+
+
+def _place_of(heading: Column) -> Column:
+    return (F.array_position("header", heading) - 1).cast("int")
 
 
 def _load_unified(tree: DataFrame) -> Dictionary:
@@ -112,13 +134,15 @@ def _load_unified(tree: DataFrame) -> Dictionary:
         raise AuditInputError(f"{UNIFIED_FILE} has an unclosed quote, or a record with more fields than its header")
     records = _named_fields(tree, F.lit(True), {name.lower(): name for name in header if name})
     line_no = F.col("line_no" if "LINE_NO" in header else "record_no")
-    return Dictionary(export_lines(records.withColumn("line_no", line_no).drop("record_no")))
+    return Dictionary(export_lines(records.withColumn("line_no", line_no).drop("record_no", _RAW_FIELDS)))
 
 
 def _named_fields(tree: DataFrame, wanted: Column, headings: Mapping[str, str], carry: Sequence[str] = ()) -> DataFrame:
     """The records of the wanted files, with a column for the first field under each heading; null if there is none."""
-    places = F.transform(F.lit(list(headings.values())), lambda heading: F.array_position("header", heading) - 1)
-    records = read_records(tree.withColumn("places", places.cast("array<int>")), wanted, [*carry, "places"])
+    places = F.transform(F.lit(list(headings.values())), _place_of)
+    records = read_records(tree.withColumn("places", places), wanted, [*carry, "places"])
     texts = F.transform("places", lambda place: csv_syntax.field_text(F.get("fields", place)))
-    named = [F.col("texts")[index].alias(name) for index, name in enumerate(headings)]
-    return computed_once(records.withColumn("texts", texts), "texts").select(*carry, "record_no", *named)
+    columns = [F.col("texts")[index].alias(name) for index, name in enumerate(headings)]
+    return computed_once(records.withColumn("texts", texts), "texts").select(
+        *carry, "record_no", F.col("fields").alias(_RAW_FIELDS), *columns
+    )

@@ -1,0 +1,37 @@
+"""Reading the files that Spark's own readers refuse to see, on the executors and through Arrow's file systems."""
+
+from collections.abc import Iterator
+from io import BufferedReader
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def read_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Non-empty ``files`` with a ``uri`` and a ``file_size``, in ranges that are spread over the cluster.
+
+    Each range gets its ``file_block_start`` and, as ``content``, the whole lines that start within it.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            system, path = FileSystem.from_uri(quote(row["uri"][0].as_py(), safe="%/:@"))
+            start = row["file_block_start"][0].as_py()
+            with BufferedReader(system.open_input_file(path)) as file:
+                if start:
+                    file.seek(start - 1)
+                    file.readline(range_bytes + 1)
+                content = file.read(max(start + range_bytes - file.tell(), 0))
+                if content and not content.endswith(b"\n"):
+                    content += file.readline()
+            if content:
+                yield row.append_column("content", pa.array([content], pa.binary()))
+
+    starts = F.sequence(F.lit(0).cast("bigint"), F.col("file_size") - 1, F.lit(range_bytes).cast("bigint"))
+    ranges = files.withColumn("file_block_start", F.explode(starts))
+    tasks = files.sparkSession.sparkContext.defaultParallelism
+    schema = ranges.withColumn("content", F.lit(b"")).schema
+    return ranges.repartition(tasks, "uri", "file_block_start").mapInArrow(read, schema)

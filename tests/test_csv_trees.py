@@ -1,5 +1,6 @@
 """Reading CSV trees, against a plain file-by-file reader. Damaged files here are made up for the tests."""
 
+from codecs import BOM_UTF8
 from random import Random
 
 import pyarrow as pa
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from crivo.errors import AuditInputError, MissingColumnsError, NoValidOwnerError
-from crivo.operators.catalog import DICTIONARY_COLUMNS, REQUIRED_COLUMNS, type_lines
+from crivo.operators.catalog import DICTIONARY_COLUMNS, EXTRAS, REQUIRED_COLUMNS, type_lines
 from crivo.queries import audits, loading, sql
 from crivo.runtime.frames import local_frame
 from crivo.sources.csv_trees import describe_files, tree_of_files, tree_of_folder
-from crivo.sources.dictionaries import DictionaryFolder
+from crivo.sources.dictionaries import DictionaryFiles, DictionaryFolder
 from crivo.sources.sample_files import SampleFiles
 from tests import plain_csv
 from tests.helpers import assert_same_rows, duck, sql_rows, tuples_of
@@ -35,11 +36,13 @@ def write_tree(root, files):
 def random_files(count):
     """Short files thick with quotes, delimiters and line ends, under headers wide enough for many to be sound."""
     chance = Random(3)
+    paths = ["s/t{}.csv", "s/t{}.csv", "s/_t{}.csv", ".s/_a é%/t{}.csv"]
     pieces = [b'"', b'""', b'"x\n\n\n\ny"', b",", b";", b"\n", b"\n", b"\r\n", b"\ra", b"a", b" ", "é".encode()]
     return {
-        f"s/t{n}.csv": chance.choice([b"", b"A,B,C,D,E,F\n", b'A;"B\nB";C;D;A\r\n'])
+        chance.choice(paths).format(n): chance.choice([b"", BOM_UTF8])
+        + chance.choice([b"", b"A,B,C,D,E,F\n", b'A;"B\nB";C;D;A\r\n'])
         + b"".join(chance.choices(pieces, k=chance.randrange(30)))
-        + chance.choice([b"", b"", b"\x93", b"\x81"])
+        + chance.choice([b"", b"", b"\x93", b"\x81", b"\r"])
         for n in range(count)
     }
 
@@ -97,12 +100,42 @@ def test_a_real_folder_of_dictionaries_reads_like_the_table(spark, odd_folder, p
     files = stored_files(odd_folder, "dictionary_files")
     loaded = DictionaryFolder(write_tree(tmp_path / "50% [a+b]", files)).load(spark)
     assert_same_rows(loaded.files, plain_csv.dictionary_statuses(files))
-    assert_same_rows(type_lines(loaded.lines), plain_catalog.to_pylist())
+    assert_same_rows(type_lines(loaded.lines).drop(EXTRAS), plain_catalog.to_pylist())
+
+
+def test_hidden_names_count_in_a_real_folder(spark, tmp_path):
+    files = {"_old/metadados_a.csv": f"{HEADER}\nA;T".encode(), "b/.metadados_b.csv": b"x", "_SUCCESS": b""}
+    loaded = DictionaryFolder(write_tree(tmp_path / "_root", files)).load(spark)
+    assert_same_rows(loaded.files, plain_csv.dictionary_statuses(files))
+
+
+def test_each_line_lists_the_extra_fields_of_its_own_file(spark):
+    files = {
+        "metadados_a.csv": f" nota ;{HEADER};Column_Id;NOTA;is_pk;Obsoleto;ROW_COUNT\n"
+        + '" x;";A;T;1;C;D;Y;N;;3.9;y;S;z\n;A',
+        "metadados_b.csv": f"{HEADER}\nB",
+    }
+    rows = [(path, text.encode()) for path, text in files.items()]
+    table = local_frame(spark, rows, "file_path string, file_bytes binary")
+    catalog = type_lines(DictionaryFiles(table).load(spark).lines, ["obsoleto", "unheard_of"])
+    assert tuples_of(catalog, "schema_name", "line_no", EXTRAS) == [
+        ("a", 1, [("NOTA", " x;"), ("COLUMN_ID", "3"), ("ROW_COUNT", "0")]),
+        ("a", 2, [("NOTA", None), ("COLUMN_ID", "0"), ("ROW_COUNT", "0")]),
+        ("b", 1, []),
+    ]
 
 
 @pytest.mark.parametrize("origin", ["folder", "table"])
 def test_random_bytes_read_as_python_reads_them(spark, tmp_path, either_route, origin):
-    files = {**random_files(300), "s/marked.csv": "A;B\n1;é\n2;ã".encode("utf-8-sig")}
+    files = {
+        **random_files(300),
+        "s/marked.csv": "A;B\n1;é\n2;ã".encode("utf-8-sig"),
+        "s/only_a_mark.csv": BOM_UTF8,
+        "s/open_header.csv": b'A,"B\n' + b"1,2\n" * 400,
+        "s/late_header.csv": b"\r\n" * 400 + b'A,B\n1,"2\n' + b"3,4\n" * 400,
+        "_old/long_lines.csv": b"A\n" + b"".join(b"x" * size + b"\n" for size in range(55, 140)),
+        "_old/.empty.csv": b"",
+    }
     if origin == "folder":
         tree = tree_of_folder(spark, write_tree(tmp_path, files))
     else:
