@@ -19,6 +19,9 @@ VALUE_FILLERS = ("", "nan", "null", "none")
 CONTEXT_FILLERS = ("", "nan", "<na>", "none", "null")
 COMMENT_FILLERS = ("", "nan", "<na>", "none", "null", "n/a", "na")
 
+# The size of a SHA-256 digest.
+DIGEST_BYTES = 32
+
 
 def strip(text: Column | str) -> Column:
     """``text`` without white space at either end."""
@@ -76,4 +79,4 @@ def fingerprint(text: Column) -> Column:
 
     Shorter texts stand for themselves, and cannot clash with the 32-byte SHA-256 digest of a longer one.
     """
-    return F.when(F.octet_length(text) < 32, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))
+    return F.when(F.octet_length(text) < DIGEST_BYTES, text.cast("binary")).otherwise(F.unhex(F.sha2(text, 256)))

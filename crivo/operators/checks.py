@@ -1,10 +1,12 @@
 """Running the work list of ``rule_candidates`` against table contents.
 
-The contents are read once, however many checks there are. Valid values shrink to counters before the shuffle;
-only invalid values and those of columns under a duplication check cross it, spread by value.
+One pass over the contents counts for all checks. Format checks shrink to two counters before the shuffle, and values
+under a duplication check cross it as fingerprints of at most 32 bytes. If a check finds fault, a second pass fetches
+its examples, of which each partition sends on no more than can be shown.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +14,14 @@ from pyspark.sql import functions as F
 from crivo.functions.choices import or_empty_list, translate
 from crivo.functions.formats import STANDARD_FORMATS, ValueFormat
 from crivo.functions.numbers import fixed_decimals, percent, score
-from crivo.functions.text import meaningful
+from crivo.functions.text import fingerprint, meaningful
 from crivo.operators.candidates import FORMAT_METRIC, FROM_STATISTICS, REDUNDANCY_METRIC
 from crivo.operators.catalog import COLUMN_IDENTITY
 from crivo.operators.conformity import judge_by_tag
-from crivo.operators.redundancy import distinct_sketch
+from crivo.operators.redundancy import contenders, distinct_sketch
 from crivo.runtime.frames import union_of_batches
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join, ordered_list, salted_join, top_rows
+from crivo.runtime.skew import fits_broadcast, lookup_join, ordered_list, salted_join, sieved, top_rows
 from crivo.sources.samples import CELL_KEY, SAMPLE_KEY, Sample, SampleSource
 
 UNIQUENESS_METRIC = "Uniqueness"
@@ -35,6 +37,11 @@ ISSUE_MESSAGES = {
     "UNSUPPORTED_METRIC": "No check computes this metric.",
 }
 
+# Gives the cells of some of the checks, each with its ``check_id`` and its evaluable ``value``.
+ValuesOf = Callable[[DataFrame], DataFrame]
+# Reduces the values of the checks to one row per check that includes ``evaluated_rows``.
+Measure = Callable[[DataFrame, ValuesOf], DataFrame]
+
 _CHECK_KEY = (*CELL_KEY, "metric", "semantic_tag", "expected_format")
 _LABELS = (*COLUMN_IDENTITY, "owner", "metric", "dimension", "semantic_tag", "priority", "calculation_method")
 
@@ -46,7 +53,7 @@ def run_checks(
 
     For a duplication check the invalid rows are the repeats, and the examples are the most repeated values.
     """
-    scanned = _measure(candidates, source, lambda values: _offences(values, formats, examples))
+    scanned = _measure(candidates, source, partial(_offences, formats=formats, limit=examples))
     issue = (
         F.when(~_is_supported(), "UNSUPPORTED_METRIC")
         .when(_uses_statistics(), "")
@@ -70,8 +77,8 @@ def redundancy_from_statistics(candidates: DataFrame) -> DataFrame:
 def availability(candidates: DataFrame, source: SampleSource) -> DataFrame:
     """The candidates that need a scan, with ``fetched_rows``, ``evaluated_rows`` and their ``availability``."""
 
-    def count(values: DataFrame) -> DataFrame:
-        return values.groupBy("check_id").agg(F.count("value").alias("evaluated_rows"))
+    def count(checks: DataFrame, values_of: ValuesOf) -> DataFrame:
+        return values_of(checks).groupBy("check_id").agg(F.count("value").alias("evaluated_rows"))
 
     return _measure(candidates.where(_needs_scan()), source, count)
 
@@ -79,8 +86,8 @@ def availability(candidates: DataFrame, source: SampleSource) -> DataFrame:
 def estimate_redundancy(candidates: DataFrame, source: SampleSource) -> DataFrame:
     """The available duplication checks with an ``approx_distinct`` count. Sketches are shuffled instead of values."""
 
-    def estimate(values: DataFrame) -> DataFrame:
-        evaluated = F.count("value")
+    def estimate(checks: DataFrame, values_of: ValuesOf) -> DataFrame:
+        values, evaluated = values_of(checks), F.count("value")
         distinct = F.least(F.hll_sketch_estimate(distinct_sketch(F.col("value"))), evaluated)
         return values.groupBy("check_id").agg(evaluated.alias("evaluated_rows"), distinct.alias("approx_distinct"))
 
@@ -157,11 +164,10 @@ def _declared_counts() -> dict[str, Column]:
     return {"evaluated_rows": values, "invalid_rows": F.try_subtract(values, F.least("num_distinct", values))}
 
 
-def _measure(candidates: DataFrame, source: SampleSource, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _measure(candidates: DataFrame, source: SampleSource, measure: Measure) -> DataFrame:
     """Attach to each candidate that needs a scan what ``measure`` finds in its column, and its ``availability``.
 
-    ``measure`` reduces the cells, each with its ``check_id`` and its evaluable ``value``, to one row per check that
-    includes ``evaluated_rows``. Repeated candidates share one check, so they never multiply the cells.
+    Repeated candidates share one check, so they never multiply the cells.
     """
     keyed = candidates.withColumns(
         {"scope": source.scope(), "table_key": F.upper("table_name"), "column_key": F.upper("column_name")}
@@ -181,17 +187,25 @@ def _measure(candidates: DataFrame, source: SampleSource, measure: Callable[[Dat
     return counted.drop(*CELL_KEY, "scanned")
 
 
-def _measure_sample(sample: Sample, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _measure_sample(sample: Sample, measure: Measure) -> DataFrame:
     """One row for each check whose table has rows in the sample."""
     tables = sample.tables.where(F.col("fetched_rows") > 0)
-    if fits_broadcast(sample.checks):
-        present = tables.join(F.broadcast(sample.checks), list(SAMPLE_KEY))
-        cells = sample.cells.join(F.broadcast(sample.checks), list(CELL_KEY))
+    few_checks = fits_broadcast(sample.checks)
+    if few_checks:
+        present, cells = tables.join(F.broadcast(sample.checks), list(SAMPLE_KEY)), sample.cells
     else:
-        present = salted_join(sample.checks, tables, SAMPLE_KEY, "inner")
-        cells = salted_join(_cells_with_checked_names(sample), sample.checks, CELL_KEY, "inner")
-    measured = measure(cells.withColumn("value", meaningful("cell_text")))
-    return present.join(measured, "check_id", "left").drop("check_id")
+        present = materialize(salted_join(sample.checks, tables, SAMPLE_KEY, "inner"))
+        cells = _cells_with_checked_names(sample)
+
+    def values_of(checks: DataFrame) -> DataFrame:
+        if few_checks:
+            matched = cells.join(F.broadcast(checks), list(CELL_KEY))
+        else:
+            # A column has about as many cells as its table has rows, so the cells need not be counted.
+            matched = salted_join(cells, checks, CELL_KEY, "inner", present.withColumnRenamed("fetched_rows", "count"))
+        return matched.withColumn("value", meaningful("cell_text"))
+
+    return present.join(measure(sample.checks, values_of), "check_id", "left").drop("check_id")
 
 
 def _cells_with_checked_names(sample: Sample) -> DataFrame:
@@ -200,29 +214,46 @@ def _cells_with_checked_names(sample: Sample) -> DataFrame:
     return sample.cells.join(F.broadcast(names), "column_key", "left_semi") if fits_broadcast(names) else sample.cells
 
 
-def _offences(values: DataFrame, formats: Sequence[ValueFormat], limit: int) -> DataFrame:
+def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFormat], limit: int) -> DataFrame:
     """Per check: its evaluable values, those that break the format or repeat another, and examples of the latter."""
-    is_format, occurrences = F.col("metric") == FORMAT_METRIC, F.col("count")
-    judged = judge_by_tag(values, formats, own_pattern=F.when(is_format, F.col("expected_format")))
-    miswritten = is_format & ~F.col("valid")
-    tally = judged.groupBy(
-        "check_id",
-        is_format.alias("is_format"),
-        F.isnotnull("value").alias("evaluable"),
-        F.when(~is_format | miswritten, F.col("value")).alias("suspect"),
-        F.when(miswritten, F.col("position")).alias("position"),
-    ).count()
-    offences = F.when(F.isnull("suspect"), 0).when(F.col("is_format"), occurrences).otherwise(occurrences - 1)
-
-    counts = tally.groupBy("check_id").agg(
-        F.sum(F.when(F.col("evaluable"), occurrences).otherwise(0)).alias("evaluated_rows"),
-        F.sum(offences).alias("invalid_rows"),
+    is_format = F.col("metric") == FORMAT_METRIC
+
+    def judged(some_checks: DataFrame) -> DataFrame:
+        values = judge_by_tag(values_of(some_checks), formats, own_pattern=F.when(is_format, F.col("expected_format")))
+        digest = F.when(~is_format, fingerprint(F.col("value")))
+        return values.withColumns({"miswritten": is_format & ~F.col("valid"), "digest": digest})
+
+    # A value that occurs once loses its digest after the first aggregation, and so joins its check's counters.
+    tally = materialize(
+        judged(checks)
+        .groupBy("check_id", "digest")
+        .agg(F.count("value").alias("occurrences"), F.count_if("miswritten").alias("miswritten"))
+        .withColumn("offences", F.expr("if(digest IS NULL, miswritten, occurrences - 1)"))
+        .groupBy("check_id", F.expr("if(occurrences > 1, digest, NULL) digest"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("offences").alias("offences"))
     )
-    order = ["position", F.when(~F.col("is_format"), occurrences).desc(), "suspect"]
-    copies = F.when(F.col("is_format"), F.least(occurrences, F.lit(limit))).otherwise(1).cast("int")
-    examples = (
-        top_rows(tally.where(offences > 0), ["check_id"], order, limit)
-        .groupBy("check_id")
-        .agg(F.slice(F.flatten(ordered_list(F.array_repeat("suspect", copies), "pos")), 1, limit).alias("examples"))
+    counts = tally.groupBy("check_id").agg(
+        F.sum("occurrences").alias("evaluated_rows"), F.sum("offences").alias("invalid_rows")
     )
-    return counts.join(examples, "check_id", "left")
+    if not limit or tally.where("offences > 0").isEmpty():
+        return counts.withColumn("examples", F.array().cast("array<string>"))
+
+    key = ["check_id", "digest"]
+    suspects = judged(checks.join(counts.where("invalid_rows > 0"), "check_id", "left_semi"))
+    leading = materialize(contenders(tally.where("digest IS NOT NULL").drop("offences"), "check_id", limit))
+    if fits_broadcast(leading):
+        offenders = suspects.join(F.broadcast(leading), key, "left").where("miswritten OR occurrences > 1")
+    else:
+        sizes = leading.withColumnRenamed("occurrences", "count")
+        repeats = salted_join(sieved(suspects, leading, key), leading, key, "inner", sizes)
+        offenders = repeats.unionByName(suspects.where("miswritten"), allowMissingColumns=True)
+    return counts.join(_examples(offenders, limit), "check_id", "left")
+
+
+def _examples(offenders: DataFrame, limit: int) -> DataFrame:
+    """Per check, its first miswritten values or its most repeated ones. The former have no digest."""
+    narrow = offenders.select("check_id", "digest", "position", "occurrences", "value")
+    firsts = top_rows(narrow, ["check_id", "digest"], ["position", "value"], limit).where("digest IS NULL OR pos = 1")
+    order = ["turn", F.desc("occurrences"), "value"]
+    ranked = top_rows(firsts.withColumnRenamed("pos", "turn"), ["check_id"], order, limit)
+    return ranked.groupBy("check_id").agg(ordered_list(F.col("value"), "pos").alias("examples"))

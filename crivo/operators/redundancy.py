@@ -4,15 +4,16 @@ The functions take tables by name, and look at all the columns that the caller h
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.functions.data_types import as_text
-from crivo.functions.text import fingerprint, meaningful
+from crivo.functions.text import DIGEST_BYTES, fingerprint, meaningful
 from crivo.runtime.frames import local_frame, union_all
-from crivo.runtime.skew import merge_lane, top_rows
+from crivo.runtime.scratch import materialize
+from crivo.runtime.skew import fits_broadcast, lookup_join, merge_lane, sieved, top_rows
 
 # Sketches of 2**14 registers estimate distinct counts with a standard error below one percent.
 SKETCH_PRECISION = 14
@@ -35,16 +36,38 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def top_duplicates(tables: Mapping[str, DataFrame], limit: int = 5) -> DataFrame:
-    """Each column's most repeated values, with the ``surplus_rows`` that all its repeats add up to."""
+    """Each column's most repeated values, with the ``surplus_rows`` that all its repeats add up to.
+
+    Values are counted by fingerprint. A short one is its own; only columns with a long contender are read again.
+    """
     columns, values = _stack(tables)
-    per_value = values.groupBy("column_no", "value").agg(F.count("value").alias("occurrences"))
-    repeated = per_value.where(F.col("occurrences") > 1)
+    digest = fingerprint(F.col("value")).alias("digest")
+    per_value = values.groupBy("column_no", digest).agg(F.count("value").alias("occurrences"))
+    repeated = materialize(per_value.where(F.col("occurrences") > 1))
     surplus = repeated.groupBy("column_no").agg(F.sum(F.col("occurrences") - 1).alias("surplus_rows"))
-    leaders = top_rows(repeated, ["column_no"], [F.desc("occurrences"), "value"], limit)
+
+    leading = materialize(contenders(repeated, "column_no", limit))
+    is_long = F.octet_length("digest") == DIGEST_BYTES
+    texts = leading.where(~is_long).select("column_no", F.col("digest").cast("string").alias("value"), "occurrences")
+    if to_read := {number for (number,) in leading.where(is_long).select("column_no").distinct().collect()}:
+        _, again = _stack(tables, only=to_read)
+        again, wanted, key = again.select("*", digest), leading.where(is_long), ["column_no", "digest"]
+        small = fits_broadcast(wanted)
+        fetched = lookup_join(again if small else sieved(again, wanted, key), wanted, key, "inner", small)
+        texts = texts.unionByName(fetched.drop("digest").distinct())
+
+    leaders = top_rows(texts, ["column_no"], [F.desc("occurrences"), "value"], limit)
     named = columns.join(leaders, "column_no").join(surplus, "column_no")
     return named.select("table_name", "column_name", "pos", "value", "occurrences", "surplus_rows")
 
 
+def contenders(repeated: DataFrame, key: str, limit: int) -> DataFrame:
+    """Per ``key``, the rows whose ``occurrences`` reach or tie the ``limit``-th highest. ``repeated`` is read twice."""
+    highest = top_rows(repeated.select(key, "occurrences"), [key], [F.desc("occurrences")], limit)
+    cutoffs = highest.groupBy(key).agg(F.min("occurrences").alias("cutoff"))
+    return lookup_join(repeated, cutoffs, [key], "inner").where("occurrences >= cutoff").drop("cutoff")
+
+
 def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:
     """The values that dominate each column, found with a sketch of fixed size instead of a shuffle of the values.
 
@@ -70,14 +93,16 @@ def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.01) -> Dat
     return columns.join(leaders.where(dominant), "column_no").drop("column_no")
 
 
-def _stack(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The numbered list of all columns, and their values as ``(column_no, value)`` from one scan per table."""
+def _stack(tables: Mapping[str, DataFrame], only: Collection[int] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The numbered list of all columns, and the ``(column_no, value)`` of all or ``only`` some, in a scan per table."""
     columns, values = [], []
     for name, table in tables.items():
         cells = []
         for field in table.schema:
-            cells.append(F.struct(F.lit(len(columns)).alias("column_no"), as_text(field).alias("text")))
+            if only is None or len(columns) in only:
+                cells.append(F.struct(F.lit(len(columns)).alias("column_no"), as_text(field).alias("text")))
             columns.append((len(columns), name, field.name))
-        values.append(table.select(F.inline(F.array(*cells))))
+        if cells:
+            values.append(table.select(F.inline(F.array(*cells))))
     stacked = union_all(values).select("column_no", meaningful("text").alias("value"))
     return local_frame(stacked.sparkSession, columns, "column_no int, table_name string, column_name string"), stacked
