@@ -27,6 +27,12 @@ TELLING_PREFIXES = ("NOM_", "DSC_", "DAT_", "VLR_", "NUM_", "COD_", "SIT_", "STA
 # Tokens that say nothing about the business.
 STOP_TOKENS = ("COD", "NUM", "SEQ", "DAT", "DSC", "NOM", "VLR", "QTD", "TIP", "SIT", "STA", "TXT")
 
+# All that ``table_context`` reads of the rows of ``with_references``.
+TABLE_CONTEXT_INPUTS = (
+    *COLUMN_IDENTITY, "owner", "nullable", "num_rows", "is_pk", "is_fk",
+    "referenced_table", "col_comments", "tab_comments",
+)
+
 MAX_LOOKUP_TABLE_ROWS = 200
 MAIN_COLUMNS = 5
 KEYWORDS = 15
@@ -34,8 +40,8 @@ KEYWORDS = 15
 _NEIGHBOR_OFFSETS = (-2, -1, 1, 2)
 
 
-def table_roles(catalog: DataFrame) -> DataFrame:
-    """One row per table, with its owner, comment, sizes and ``table_role``.
+def table_roles(catalog: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per table, with its owner, comment, sizes, ``table_role`` and any further ``aggregates``.
 
     The role is log, detail, lookup, summary, link, transaction or master data, under its Portuguese name.
     """
@@ -47,6 +53,7 @@ def table_roles(catalog: DataFrame) -> DataFrame:
         F.count_if("is_fk").alias("fk_columns"),
         F.max("num_rows").alias("row_count"),
         F.bool_or(starts_with_any(F.upper("column_name"), EVENT_PREFIXES)).alias("records_events"),
+        *aggregates,
     )
     words = token_string("table_name")
     role = first_match(
@@ -88,28 +95,36 @@ def table_keywords(catalog: DataFrame) -> DataFrame:
 def table_context(referenced: DataFrame, list_limit: int | None = None) -> DataFrame:
     """Describe every table of ``with_references``: its role, keys, main columns, relations, keywords and comments.
 
-    With a ``list_limit`` the lists of keys, relations and comments stop there, before they are ever gathered.
+    With a ``list_limit`` the lists of keys, relations and comments stop there, before they are ever gathered. The rows
+    are read several times, so they should be stored ones.
     """
-
-    def in_line_order(rows: DataFrame, value: Column, name: str) -> DataFrame:
-        if list_limit is not None:
-            return _leading(rows, value, ["line_no"], list_limit, name)
-        return rows.groupBy(*TABLE_KEY).agg(ordered_list(value, "line_no").alias(name))
-
     comments = (
         referenced.where(~is_filler("col_comments", CONTEXT_FILLERS))
         .groupBy(*TABLE_KEY, "column_name")
         .agg(F.min("line_no").alias("line_no"), strip(F.max_by("col_comments", "line_no")).alias("comment_text"))
     )
-    context = table_roles(referenced)
-    for entries in (
-        in_line_order(referenced.where("is_pk"), F.col("column_name"), "primary_keys"),
-        in_line_order(referenced.where("is_fk"), F.col("column_name"), "foreign_keys"),
-        in_line_order(foreign_key_links(referenced), F.col("referenced_table"), "related_tables"),
-        in_line_order(comments, F.struct("column_name", "comment_text"), "column_comments"),
-        main_columns(referenced),
-        table_keywords(referenced),
-    ):
+    name, comment = F.col("column_name"), F.struct("column_name", "comment_text")
+    if list_limit is None:
+        targets = ordered_list(F.when(F.col("is_fk"), F.col("referenced_table")), "line_no")
+        context = table_roles(
+            referenced,
+            ordered_list(F.when(F.col("is_pk"), name), "line_no").alias("primary_keys"),
+            ordered_list(F.when(F.col("is_fk"), name), "line_no").alias("foreign_keys"),
+            F.array_distinct(targets).alias("related_tables"),
+        )
+        lists = [comments.groupBy(*TABLE_KEY).agg(ordered_list(comment, "line_no").alias("column_comments"))]
+    else:
+        context = table_roles(referenced)
+        lists = [
+            _leading(rows, value, ["line_no"], list_limit, title)
+            for rows, value, title in (
+                (referenced.where("is_pk"), name, "primary_keys"),
+                (referenced.where("is_fk"), name, "foreign_keys"),
+                (foreign_key_links(referenced), F.col("referenced_table"), "related_tables"),
+                (comments, comment, "column_comments"),
+            )
+        ]
+    for entries in (*lists, main_columns(referenced), table_keywords(referenced)):
         context = context.join(entries, list(TABLE_KEY), "left")
 
     def listed(*names: str) -> list[Column]:

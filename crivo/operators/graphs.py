@@ -6,10 +6,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crivo.runtime.frames import union_all
+from crivo.runtime.frames import union_all, union_of_batches
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import fits_broadcast, lookup_join, row_bytes, salted_join
-from crivo.runtime.tuning import BROADCAST_BYTES
+from crivo.runtime.tuning import BROADCAST_BYTES, TARGETS_PER_SEARCH
 
 _WORD_BITS = 64
 _STEPS_PER_PASS = 4
@@ -76,8 +76,9 @@ def reachability(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     ``depth`` is the distance to the farthest node that it reaches, and ``in_cycle`` whether a route leads back to it.
 
-    Pairs of nodes are never listed. Each target is one bit of a 64-bit word, and a breadth-first search spreads all
+    Pairs of nodes are never listed. Each target is one bit of a 64-bit word, and a breadth-first search spreads many
     words against the edges at once (Then et al., "The More the Merrier", 2014). Words that have come to rest drop out.
+    The words are searched in batches, each reduced to counters before the next, so the state per node is bounded.
     """
     links = materialize(edges.select(*within, "source", "target").distinct())
     nodes = links.select(*within, F.explode(F.array("source", "target")).alias("node")).distinct()
@@ -94,6 +95,19 @@ def reachability(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     numbered = materialize(in_order.withColumn("number", F.monotonically_increasing_id()))
     targets = numbered.selectExpr(*within, "node", f"number div {_WORD_BITS} word", f"int(number % {_WORD_BITS}) bit")
 
+    (most_targets,) = targets.groupBy(*within).count().agg(F.max("count")).first()
+    batches = (most_targets or 0) // max(TARGETS_PER_SEARCH.of(edges.sparkSession), _WORD_BITS) + 1
+    counters = union_of_batches(
+        _search(targets.where(F.col("word") % batches == batch), steps, within, small) for batch in range(batches)
+    )
+    return counters.groupBy(*within, "node").agg(
+        *(F.sum(name).alias(name) for name in ("reaches", "reached_by")),
+        *(F.max(name).alias(name) for name in ("depth", "in_cycle")),
+    )
+
+
+def _search(targets: DataFrame, steps: DataFrame, within: Sequence[str], small: bool) -> DataFrame:
+    """Each node's counters with respect to these targets alone."""
     own_bit = "shiftleft(1L, bit)"
     state = targets.selectExpr(*within, "node", "word", f"{own_bit} own", f"{own_bit} frontier", "0L heard", "0 depth")
     settled = []
@@ -105,7 +119,7 @@ def reachability(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         moving_bytes = moving.count() * _WORD_BITS
         if not moving_bytes:
             return _count_reach(union_all([*settled, state]), targets, within)
-        few = moving_bytes <= BROADCAST_BYTES.of(edges.sparkSession)
+        few = moving_bytes <= BROADCAST_BYTES.of(targets.sparkSession)
         settled.append(lookup_join(state, moving, ["word"], "left_anti", few))
         state = lookup_join(state, moving, ["word"], "left_semi", few)
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crivo.operators import context, lineage, references
 from crivo.operators.catalog import COLUMN_IDENTITY
 from crivo.operators.references import with_references
+from crivo.runtime.scratch import materialize
 from crivo.sources.warehouse import Warehouse
 
 
@@ -51,7 +52,8 @@ def column_context(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_context(spark: SparkSession, folder: str) -> DataFrame:
     """Every table described for documentation: role, keys, main columns, relations, keywords and comments."""
-    return context.table_context(with_references(Warehouse(spark, folder).catalog()))
+    referenced = with_references(Warehouse(spark, folder).catalog())
+    return context.table_context(materialize(referenced.select(*context.TABLE_CONTEXT_INPUTS)))
 
 
 def table_clusters(spark: SparkSession, folder: str) -> DataFrame:

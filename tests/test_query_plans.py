@@ -3,11 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from crivo.operators import checks
+from crivo.operators.candidates import annotate, rule_candidates
+from crivo.operators.checks import run_checks
+from crivo.operators.redundancy import top_duplicates
 from crivo.queries import design, loading, samples, stored_tables, structure
-from crivo.runtime.skew import lookup_join
+from crivo.runtime.scratch import materialize
 from crivo.runtime.tuning import session_settings
+from crivo.sources.samples import StoredTables
+from tests.helpers import catalog_of, tuples_of
 
 
 @pytest.fixture
@@ -31,7 +36,7 @@ def shuffles(plan: str) -> int:
 
 @pytest.mark.parametrize(
     "query",
-    [loading.catalog_normalize, loading.exclude_tables, design.prefix_type_issues, samples.rule_candidates],
+    [loading.catalog_normalize, design.prefix_type_issues, samples.rule_candidates],
     ids=lambda query: query.__name__,
 )
 def test_row_by_row_steps_take_one_scan_and_no_shuffle_join_or_python(spark, folder, query):
@@ -65,17 +70,55 @@ def test_top_lists_are_cut_before_their_shuffle(spark, folder, query):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, folder)))
 
 
-def test_counts_and_examples_share_one_scan_of_the_cells(spark, folder, monkeypatch):
-    plans = []
+def test_exclusions_do_not_shuffle_the_catalog(spark, folder):
+    assert shuffles(final_plan(loading.exclude_tables(spark, folder))) == 0
 
-    def watched(rows, entries, *arguments):
-        plans.append(final_plan(entries))
-        return lookup_join(rows, entries, *arguments)
 
-    monkeypatch.setattr(checks, "lookup_join", watched)
-    samples.invalid_examples(spark, folder)
-    assert sum("cells" in columns for plan in plans for columns in scanned_columns(plan)) == 1
-    assert len(scanned_columns(final_plan(stored_tables.top_duplicates(spark, folder)))) == 2
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all the intermediate tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return plans
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+@pytest.fixture(scope="module")
+def long_texts(spark):
+    """Ten megabytes of text that does not compress, in which only one value repeats."""
+    text = "concat_ws('', transform(sequence(1, 32), part -> sha2(greatest(id, 2) || '/' || part, 256)))"
+    return materialize(spark.range(0, 5000, numPartitions=2).selectExpr("id", f"{text} num_cpf", f"{text} txt_nota"))
+
+
+def test_content_checks_shuffle_neither_invalid_nor_unique_texts(spark, long_texts, either_route):
+    candidates = rule_candidates(annotate(catalog_of(spark, [{"column_name": "NUM_CPF"}, {"column_name": "TXT_NOTA"}])))
+    before = shuffled_bytes(spark)
+    results = run_checks(candidates, StoredTables({("loja", "cliente"): long_texts}))
+    found = tuples_of(results.selectExpr("column_name", "invalid_rows", "size(examples)"))
+    assert found == [("NUM_CPF", 5000, 5), ("TXT_NOTA", 2, 1)]
+    leaders = top_duplicates({"t": long_texts.select("txt_nota")})
+    assert tuples_of(leaders.selectExpr("length(value)", "occurrences")) == [(2048, 3)]
+    assert 0 < shuffled_bytes(spark) - before < 1_000_000
+
+
+def test_cells_are_read_once_for_counts_and_once_for_examples(spark, folder, stored_plans, either_route):
+    plans = [final_plan(samples.invalid_examples(spark, folder)), *stored_plans]
+    assert sum("cells" in columns for plan in plans for columns in scanned_columns(plan)) == 2
+
+
+def test_table_context_reads_the_export_twice(spark, folder, stored_plans):
+    plans = [final_plan(structure.table_context(spark, folder)), *stored_plans]
+    assert sum("constraints" in columns for plan in plans for columns in scanned_columns(plan)) == 2
 
 
 def test_format_checks_compile_to_methods_that_the_jvm_will_optimize(spark, folder, capsys):
