@@ -1,12 +1,8 @@
 """Learning from well-named columns what badly named ones hold, and what they should be called."""
 
-import logging
+from math import log
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,29 +12,37 @@ from crivo.functions.text import meaningful
 from crivo.operators.catalog import COLUMN_IDENTITY
 from crivo.operators.conformity import ColumnCheck, judge
 from crivo.operators.rules import has_standard_prefix
+from crivo.runtime.frames import local_frame
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import lookup_join, top_rows
+from crivo.runtime.skew import lookup_join
 from crivo.settings import DEFAULT_SETTINGS, RuleSettings
 from crivo.sources.samples import CELL_KEY, SAMPLE_KEY, FetchedRows
 
-logger = logging.getLogger(__name__)
-
 NO_TAG = "NONE"
 
 # One in this many examples is kept from the model, to measure it on.
 HOLD_OUT_EVERY = 5
 
-# A column is described by its commonest shapes of value, repeated in proportion to fill about this many places.
-_SHAPES_PER_COLUMN = 8
+# All values of a column together weigh as much as this many observations, shared among their shapes.
+_COLUMN_WEIGHT = 8
+_SHAPE_LEVELS = 3
+# Terms are hashed to this many features, which bounds the model and the features of any one example.
 _FEATURE_SLOTS = 2**15
+_SMOOTHING = 0.01
 
 
 class Learned(NamedTuple):
-    """``accuracy`` is the share of held-out examples predicted right. It and the model are None without examples."""
+    """``accuracy`` is the share of the ``held_out`` examples that were predicted right, or None if there are none."""
 
     predictions: DataFrame
+    held_out: int
     accuracy: float | None
-    model: PipelineModel | None
+
+    @property
+    def evaluation(self) -> DataFrame:
+        """These figures as a table of one row."""
+        figures = [(self.held_out, self.accuracy)]
+        return local_frame(self.predictions.sparkSession, figures, "held_out bigint, accuracy double")
 
 
 def learn_semantic_tags(fetched: FetchedRows) -> Learned:
@@ -51,20 +55,21 @@ def learn_semantic_tags(fetched: FetchedRows) -> Learned:
     shapes = (
         judge(fetched.cells(), checks)
         .withColumn("value", meaningful("cell_text"))
-        .groupBy(*CELL_KEY, _shape_terms(F.col("value"), F.col("verdicts")).alias("terms"))
+        .groupBy(*CELL_KEY, _shape_slots(F.col("value"), F.col("verdicts")).alias("slots"))
         .agg(F.count("value").alias("values"))
         .where(F.col("values") > 0)
     )
-
-    def in_proportion(shape: Column) -> Column:
-        places = F.round(shape["values"] * _SHAPES_PER_COLUMN / F.col("values")).cast("int")
-        return F.flatten(F.array_repeat(shape["terms"], places))
-
     columns = (
-        top_rows(shapes, CELL_KEY, [F.desc("values"), "terms"], _SHAPES_PER_COLUMN)
+        shapes.withColumn("slot", F.explode("slots"))
+        .groupBy(*CELL_KEY, "slot")
+        .agg(F.sum("values").alias("uses"))
         .groupBy(*CELL_KEY)
-        .agg(F.collect_list(F.struct("terms", "values")).alias("shapes"), F.sum("values").alias("values"))
+        .agg(F.collect_list(F.struct("slot", "uses")).alias("terms"), F.sum("uses").alias("all_uses"))
     )
+
+    def in_proportion(term: Column) -> Column:
+        return _feature(term["slot"], term["uses"] * _SHAPE_LEVELS * _COLUMN_WEIGHT / F.col("all_uses"))
+
     tables = fetched.keyed().groupBy(*SAMPLE_KEY).agg((F.min("row_seq") % HOLD_OUT_EVERY == 0).alias("held_out"))
     examples = lookup_join(columns, tables, SAMPLE_KEY).select(
         F.col("scope").alias("owner"),
@@ -72,7 +77,7 @@ def learn_semantic_tags(fetched: FetchedRows) -> Learned:
         F.col("column_key").alias("column_name"),
         F.coalesce(formats.announced_tag(token_string("column_key")), F.lit(NO_TAG)).alias("name_tag"),
         "held_out",
-        F.flatten(F.transform("shapes", in_proportion)).alias("terms"),
+        F.transform("terms", in_proportion).alias("features"),
     )
     return _classify(examples, "name_tag", "predicted_tag", NO_TAG)
 
@@ -93,44 +98,63 @@ def learn_column_prefixes(catalog: DataFrame, settings: RuleSettings = DEFAULT_S
         "word and keys": [first_word, keys],
         "size and keys": [type_name, "data_length", "data_scale", keys],
     }
+    terms = [F.concat_ws("|", F.lit(trait), *parts) for trait, parts in traits.items()]
     examples = catalog.withColumn("words", tokens(without_prefix(name))).select(
         *COLUMN_IDENTITY,
         prefix.alias("actual_prefix"),
         (prefix.isNotNull() & (F.col("line_no") % HOLD_OUT_EVERY == 0)).alias("held_out"),
-        F.array(*[F.concat_ws("|", F.lit(trait), *parts) for trait, parts in traits.items()]).alias("terms"),
+        F.array(*[_feature(_slot(term), F.lit(1)) for term in terms]).alias("features"),
     )
     return _classify(examples, "actual_prefix", "predicted_prefix", "TXT")
 
 
-def _shape_terms(value: Column, verdicts: Column) -> Column:
+def _shape_slots(value: Column, verdicts: Column) -> Column:
     """A value's looks at three levels of detail: its outline, its outline with each digit, and its check digits."""
     digits = F.regexp_replace(F.regexp_replace(value, r"[\p{L}\p{M}]+", "a"), "[0-9]", "9")
     outline = F.regexp_replace(digits, "9+", "9")
     kinds = F.concat_ws(",", *[digits.contains(mark) for mark in "a9@"], verdicts.cast("string"))
     # Hashing the shapes keeps those of long texts out of the shuffle.
-    return F.array(*[F.xxhash64(F.lit(level), shape) for level, shape in enumerate((outline, digits, kinds))])
+    return F.array(*[_slot(F.lit(level), shape) for level, shape in enumerate((outline, digits, kinds))])
+
+
+def _slot(*term: Column) -> Column:
+    return F.pmod(F.xxhash64(*term), _FEATURE_SLOTS).cast("int")
+
+
+def _feature(slot: Column, weight: Column) -> Column:
+    return F.struct(slot.alias("slot"), weight.cast("double").alias("weight"))
 
 
 def _classify(examples: DataFrame, label: str, prediction: str, fallback: str) -> Learned:
-    """Fit naive Bayes, which takes one pass, on the ``terms`` of the labelled examples that are not ``held_out``."""
-    examples = materialize(examples)
-    training = examples.where(F.isnotnull(label) & ~F.col("held_out"))
-    classes = sorted(name for (name,) in training.select(label).distinct().collect())
-    model, guessed = None, examples.withColumns({prediction: F.lit(fallback), "confidence": F.lit(0.0)})
+    """Fit naive Bayes, which takes one pass, on the ``features`` of the labelled examples that are not ``held_out``."""
+    numbered = materialize(examples.withColumn("example_no", F.monotonically_increasing_id()))
+    training = numbered.where(F.isnotnull(label) & ~F.col("held_out"))
+    weight = F.aggregate("features.weight", F.lit(0.0), lambda total, own: total + own)
+    classes = sorted(training.groupBy(label).agg(F.count("*"), F.sum(weight)).collect())
+    guessed = numbered.withColumns({prediction: F.lit(fallback), "confidence": F.lit(0.0)})
     if classes:
-        stages = [
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS),
-            NaiveBayes(labelCol="class_no", smoothing=0.01),
-        ]
-        numbered = training.withColumn("class_no", F.array_position(F.lit(classes), F.col(label)) - 1)
-        model = Pipeline(stages=stages).fit(numbered)
-        best = F.array_max("chances")
-        likeliest = F.element_at(F.lit(classes), F.array_position("chances", best).cast("int"))
-        scored = model.transform(examples).withColumn("chances", vector_to_array("probability"))
-        guessed = scored.withColumns({prediction: likeliest, "confidence": best})
-
-    predictions = guessed.select(*examples.drop("terms").columns, prediction, "confidence")
+        best = F.array_max("evidence")
+        names = F.lit([name for name, _, _ in classes])
+        likeliest = F.element_at(names, F.array_position("evidence", best).cast("int"))
+        confidence = 1 / F.aggregate("evidence", F.lit(0.0), lambda total, own: total + F.exp(own - best))
+        scored = numbered.join(_evidence(numbered, training, label, classes), "example_no")
+        guessed = scored.withColumns({prediction: likeliest, "confidence": confidence})
+
+    predictions = materialize(guessed.select(*examples.drop("features").columns, prediction, "confidence"))
     hit = (F.col(prediction) == F.col(label)).cast("int")
-    tested, accuracy = predictions.where("held_out").agg(F.count("*"), F.avg(hit)).first()
-    logger.info("Accuracy of %s on %d held-out examples: %s", prediction, tested, accuracy)
-    return Learned(predictions, accuracy, model)
+    return Learned(predictions, *predictions.where("held_out").agg(F.count("*"), F.avg(hit)).first())
+
+
+def _evidence(examples: DataFrame, training: DataFrame, label: str, classes: list[tuple[str, int, float]]) -> DataFrame:
+    """Per example, its log-likelihood under each of the ``classes``, given as name, examples and total weight."""
+    per_class = [F.sum(F.when(F.col(label) == name, F.col("weight"))) for name, _, _ in classes]
+    model = training.select(label, F.inline("features")).groupBy("slot").agg(F.array(*per_class).alias("seen"))
+
+    def evidence(number: int, size: int, total: float) -> Column:
+        seen = F.coalesce(F.col("seen")[number], F.lit(0.0))
+        chance = (seen + _SMOOTHING) / (total + _SMOOTHING * _FEATURE_SLOTS)
+        return log(size) + F.sum(F.col("weight") * F.log(chance))
+
+    weighed = lookup_join(examples.select("example_no", F.inline("features")), model, ["slot"])
+    totals = [evidence(number, size, total) for number, (_, size, total) in enumerate(classes)]
+    return weighed.groupBy("example_no").agg(F.array(*totals).alias("evidence"))

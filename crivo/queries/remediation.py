@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crivo.operators import comments, renames, rules
+from crivo.operators import comments, drafts, renames, rules
 from crivo.operators.catalog import COLUMN_IDENTITY, TABLE_KEY
-from crivo.operators.drafts import draft_comments
 from crivo.operators.issues import design_issues, issues_of
 from crivo.operators.learning import learn_column_prefixes
 from crivo.operators.references import with_references
 from crivo.operators.suggestions import CONSTRAINT_RENAMES, statements, with_ddl, with_suggestions
 from crivo.plans.comment_generation import CommentGeneration, Generator
 from crivo.runtime.scratch import new_folder
+from crivo.sinks.reports import Report
 from crivo.sources.chat_model import ChatModel
 from crivo.sources.warehouse import Warehouse
 
@@ -23,9 +23,14 @@ def suggest_column_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return with_suggestions(issues).select(*COLUMN_IDENTITY, "rule", *_SUGGESTION)
 
 
-def learned_column_prefixes(spark: SparkSession, folder: str) -> DataFrame:
-    """The prefix that fits each column by what the well-named columns teach, rather than by its type alone."""
-    return learn_column_prefixes(Warehouse(spark, folder).catalog()).predictions
+def learned_column_prefixes(spark: SparkSession, folder: str, report_folder: str | None = None) -> DataFrame:
+    """The prefix that fits each column by what the well-named columns teach, rather than by its type alone.
+
+    The table ``held_out_accuracy`` goes to ``report_folder``, by default a new one in the shared folder.
+    """
+    learned = learn_column_prefixes(Warehouse(spark, folder).catalog())
+    Report(spark, report_folder or new_folder(spark, "prefixes")).write_notes("held_out_accuracy", learned.evaluation)
+    return learned.predictions
 
 
 def suggest_singular_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +77,19 @@ def suggest_comments(spark: SparkSession, folder: str) -> DataFrame:
 def generate_comments(spark: SparkSession, folder: str, generator: Generator | None = None) -> DataFrame:
     """A one-sentence Portuguese comment for every undocumented table and column, with the statement that adds it.
 
-    A language model writes them if there is one: the given ``generator``, or the service that the session's
-    ``spark.crivo.chat.*`` settings name. Otherwise they are drafts from sentence patterns, with the source DRAFT.
+    A language model writes them: the given ``generator``, or the service that the session's ``spark.crivo.chat.*``
+    settings name. Without either, no comment is written and every row has the source LLM_DISABLED.
     """
     catalog = Warehouse(spark, folder).catalog()
     generator = generator or ChatModel.from_session(spark)
-    write = CommentGeneration(new_folder(spark, "replies"), generator) if generator else draft_comments
-    suggested = with_ddl(with_suggestions(issues_of(catalog, comments.COMMENT_RULES), replies=write(catalog)))
-    return suggested.select(*COLUMN_IDENTITY, "rule", *_SUGGESTION, "suggested_source", "detail", "ddl")
+    replies = CommentGeneration(new_folder(spark, "replies"), generator)(catalog) if generator else None
+    return _comment_statements(catalog, replies)
+
+
+def draft_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """A draft from sentence patterns for every undocumented table and column, for sites without a language model."""
+    catalog = Warehouse(spark, folder).catalog()
+    return _comment_statements(catalog, drafts.draft_comments(catalog))
 
 
 def issues_with_suggestions(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +120,8 @@ def indicators_after_renames(spark: SparkSession, folder: str) -> DataFrame:
     """How each schema's indicators would move if the suggested renames were applied."""
     warehouse = Warehouse(spark, folder)
     return renames.indicators_after_renames(warehouse.catalog(), warehouse.irregular_plurals())
+
+
+def _comment_statements(catalog: DataFrame, replies: DataFrame | None) -> DataFrame:
+    suggested = with_ddl(with_suggestions(issues_of(catalog, comments.COMMENT_RULES), replies=replies))
+    return suggested.select(*COLUMN_IDENTITY, "rule", *_SUGGESTION, "suggested_source", "detail", "ddl")

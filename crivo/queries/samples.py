@@ -10,7 +10,8 @@ from crivo.operators.issues import design_issues
 from crivo.operators.learning import learn_semantic_tags
 from crivo.operators.measures import indicators, schema_totals
 from crivo.queries.tax_office import SITE_FORMATS
-from crivo.runtime.scratch import materialize
+from crivo.runtime.scratch import materialize, new_folder
+from crivo.sinks.reports import Report
 from crivo.sources.samples import FetchedRows
 from crivo.sources.warehouse import Warehouse
 
@@ -78,9 +79,14 @@ def custom_pattern_conformity(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnsRenamed({"scope": "owner", "table_key": "table_name", "column_key": "column_name"})
 
 
-def learned_semantic_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """What each fetched column holds by its values, beside what its name says, to find hidden tax IDs and the like."""
-    return learn_semantic_tags(_fetched_rows(spark, folder)).predictions
+def learned_semantic_tags(spark: SparkSession, folder: str, report_folder: str | None = None) -> DataFrame:
+    """What each fetched column holds by its values, beside what its name says, to find hidden tax IDs and the like.
+
+    The table ``held_out_accuracy`` goes to ``report_folder``, by default a new one in the shared folder.
+    """
+    learned = learn_semantic_tags(_fetched_rows(spark, folder))
+    Report(spark, report_folder or new_folder(spark, "tags")).write_notes("held_out_accuracy", learned.evaluation)
+    return learned.predictions
 
 
 def schema_scorecard(spark: SparkSession, folder: str) -> DataFrame:

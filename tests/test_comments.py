@@ -15,7 +15,7 @@ from crivo.queries import design, remediation
 from crivo.runtime.frames import local_frame
 from crivo.sources import chat_model
 from crivo.sources.chat_model import ChatModel
-from tests.helpers import assert_same_rows, catalog_of, rows_of, tuples_of
+from tests.helpers import assert_same_rows, catalog_of, export_of, rows_of, tuples_of
 from tests.shop import shop_lines
 
 SERVICE = "https://chat.example/v1"
@@ -70,8 +70,20 @@ def test_generated_replies_become_suggestions(spark, tmp_path):
     ]
 
 
-def test_without_a_model_every_undocumented_object_gets_a_one_sentence_draft(spark, odd_folder):
-    drafts = remediation.generate_comments(spark, odd_folder)
+def test_comments_are_generated_only_by_a_model(spark, tmp_path):
+    export_of(spark, shop_lines()).write.parquet(f"{tmp_path}/dictionary_export.parquet")
+    disabled = remediation.generate_comments(spark, str(tmp_path))
+    assert tuples_of(disabled, "suggested_value", "suggested_source", "ddl") == [("", "LLM_DISABLED", "")] * 3
+    written = remediation.generate_comments(spark, str(tmp_path), lambda request: '{"comment": "Um texto."}')
+    assert tuples_of(written, "suggested_source", "ddl") == [
+        ("LLM", "COMMENT ON COLUMN LOJA.CLIENTE.DSC_EMAIL IS 'Um texto.';"),
+        ("LLM", "COMMENT ON COLUMN LOJA.PEDIDOS.DAT_PEDIDO IS 'Um texto.';"),
+        ("LLM", "COMMENT ON TABLE LOJA.PEDIDOS IS 'Um texto.';"),
+    ]
+
+
+def test_every_undocumented_object_gets_a_one_sentence_draft(spark, odd_folder):
+    drafts = remediation.draft_comments(spark, odd_folder)
     sentences = drafts.where(r"suggested_source = 'DRAFT' AND suggested_value RLIKE '^\\p{Lu}[^.]+\\.$' AND ddl != ''")
     undocumented = design.missing_comment_issues(spark, odd_folder)
     assert_same_rows(sentences.select("line_no", "rule"), undocumented.select("line_no", "rule"))

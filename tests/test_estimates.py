@@ -10,7 +10,7 @@ from crivo.operators.learning import learn_column_prefixes, learn_semantic_tags
 from crivo.operators.redundancy import frequent_values
 from crivo.queries import samples, sql, stored_tables
 from crivo.runtime.frames import local_frame
-from crivo.sources.samples import FetchedRows
+from crivo.sources.samples import FETCHED_ROWS_SCHEMA, FetchedRows
 from crivo.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, catalog_of, duck, rows_of, sql_rows, tuples_of
 
@@ -93,12 +93,26 @@ def test_tags_are_learned_from_values(spark, data_dir):
     assert learned.accuracy >= 0.9 and hits > sum(row["name_tag"] == "NONE" for row in held_out)
 
 
-def test_every_column_with_a_value_gets_a_tag(spark, odd_folder):
+def test_rare_shapes_count_too(spark):
+    def column(owner, name, telling):
+        texts = [f"{'-' * size}x" for size in range(1, 11)] * 3 + [f"{'.' * size}{telling}" for size in range(20)]
+        return [(owner, "T", None, [{"column_name": name, "cell_text": text}]) for text in texts]
+
+    kinds = [("DSC_EMAIL", "@"), ("TXT_NOTA", "7")]
+    lines = [line for number in range(6) for line in column(f"O{number}", *kinds[number % 2])]
+    rows = [(number * 5 + (line[0] > "O1"), *line) for number, line in enumerate(lines)]
+    learned = learn_semantic_tags(FetchedRows(local_frame(spark, rows, FETCHED_ROWS_SCHEMA)))
+    assert (learned.held_out, learned.accuracy) == (2, 1.0)
+
+
+def test_every_column_with_a_value_gets_a_tag(spark, odd_folder, tmp_path):
     select = """SELECT DISTINCT scope AS owner, table_key AS table_name, column_key AS column_name, held_out
         FROM fetched_cells
         JOIN (SELECT scope, table_key, min(row_seq) % 5 = 0 AS held_out FROM fetched_rows GROUP BY ALL)
         USING (scope, table_key) WHERE value IS NOT NULL"""
-    predictions = samples.learned_semantic_tags(spark, odd_folder)
+    predictions = samples.learned_semantic_tags(spark, odd_folder, str(tmp_path))
+    measured = predictions.where("held_out").selectExpr("count(*)", "avg(int(name_tag = predicted_tag))")
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/held_out_accuracy"), "held_out", "accuracy") == tuples_of(measured)
     complete = predictions.where("predicted_tag IS NOT NULL AND confidence BETWEEN 0 AND 1")
     expected = sql_rows(duck(odd_folder), sql.with_dependencies(select))
     assert_same_rows(complete.select("owner", "table_name", "column_name", "held_out"), expected)
