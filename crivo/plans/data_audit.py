@@ -33,7 +33,7 @@ def run_data_audit(
     Tables that the source lacks are reported as missing. ``StoredTables`` are a deliberate selection, so with them
     the audit covers the given tables only.
     """
-    report = Report(spark, f"{output_folder}/{REPORT_FOLDER}", run_stamp, options.report_format)
+    report = Report(spark, f"{output_folder}/{REPORT_FOLDER}", run_stamp, options.report_format, options.schema_folders)
     with report.recorded_run(), scratch_scope():
         require_sample_source(samples)
         loaded = dictionary.load(spark)

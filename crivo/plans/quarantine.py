@@ -1,7 +1,6 @@
 """Splitting a table into the rows that pass their format checks and those that need attention."""
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,23 +8,31 @@ from pyspark.sql import functions as F
 
 from crivo.operators.conformity import ColumnCheck
 from crivo.operators.row_checks import with_failed_columns
-from crivo.runtime.frames import concurrently
-from crivo.sinks.versioned import VersionedTable
+from crivo.runtime.filesystem import NewFolder
+
+ARCHIVE_FOLDER = "_replaced"
 
 
 class Split(NamedTuple):
-    clean: VersionedTable
-    quarantine: VersionedTable
+    clean: DataFrame
+    quarantine: DataFrame
 
 
 def quarantine_rows(table: DataFrame, row_key: str, checks: Sequence[ColumnCheck], output_folder: str) -> Split:
     """Write each row, once per ``row_key``, to ``clean`` or, with its ``failed_columns``, to ``quarantine``.
 
-    A rerun replaces the content of both tables.
+    Each row is judged once: the clean table takes the keys that the written quarantine lacks. Both are plain Parquet
+    folders. A rerun replaces them once both new ones are complete, and keeps the earlier ones in ``ARCHIVE_FOLDER``.
     """
     spark = table.sparkSession
-    split = Split(*(VersionedTable(spark, f"{output_folder}/{name}") for name in Split._fields))
-    judged, passes = with_failed_columns(table, checks), F.size("failed_columns") == 0
-    parts = judged.where(passes).drop("failed_columns"), judged.where(~passes)
-    concurrently(spark, [partial(target.replace, rows.dropDuplicates([row_key])) for target, rows in zip(split, parts)])
-    return split
+    drafts = {name: NewFolder(spark, output_folder, f"unfinished-{name}") for name in Split._fields}
+    failing = with_failed_columns(table, checks).where(F.size("failed_columns") > 0)
+    failing.dropDuplicates([row_key]).write.parquet(drafts["quarantine"].path)
+
+    held = spark.read.parquet(drafts["quarantine"].path).select(F.col(row_key).alias("_held_key"))
+    passing = table.dropDuplicates([row_key]).join(held, F.col(row_key).eqNullSafe(F.col("_held_key")), "left_anti")
+    passing.write.parquet(drafts["clean"].path)
+
+    for name, draft in drafts.items():
+        draft.publish(f"{output_folder}/{name}", f"{output_folder}/{ARCHIVE_FOLDER}")
+    return Split(*(spark.read.parquet(f"{output_folder}/{name}") for name in Split._fields))

@@ -82,7 +82,7 @@ def invalid_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split the invoices into a clean table and a quarantine, and list the latter with the columns that fail."""
     invoices = Warehouse(spark, folder).table(INVOICES)
     split = quarantine_rows(invoices, INVOICE_KEY, INVOICE_CHECKS, new_folder(spark, "invoices"))
-    return split.quarantine.read().select(INVOICE_KEY, TAXPAYER_KEY, "failed_columns")
+    return split.quarantine.select(INVOICE_KEY, TAXPAYER_KEY, "failed_columns")
 
 
 def conformity_by_issuer(spark: SparkSession, folder: str) -> DataFrame:

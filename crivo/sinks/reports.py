@@ -1,14 +1,16 @@
 """Audit reports on storage.
 
 A report is a folder of sections, laid out as ``<section>/run_stamp=<stamp>/schema_name=<schema>/``. One schema's
-result of one run is a folder of its own, and a section's whole history is a table that any engine can query.
+result of one run is a folder of its own, and a section's whole history is a table that any engine can query. Sites
+with thousands of small schemas can do without the last level, and get a few files that are sorted by schema.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from crivo.errors import AuditInputError
 from crivo.functions.data_types import stored_column
+from crivo.functions.names import sanitize
 from crivo.runtime import filesystem
 from crivo.runtime.frames import concurrently, local_frame
 from crivo.runtime.tuning import session_settings
@@ -41,6 +44,9 @@ FORMAT_OPTIONS = {
 _SPREAD_SMALL_SECTIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 _LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NAMELESS_SCHEMA = "schema_name=__HIVE_DEFAULT_PARTITION__"
+_FULL_NAME = "full_schema_name"
+# Most file systems allow 255 bytes.
+_LONGEST_FOLDER_NAME = 200
 
 
 def current_run_stamp() -> str:
@@ -49,15 +55,27 @@ def current_run_stamp() -> str:
 
 
 class Report:
-    """One run's part of a report folder. Other runs are never touched."""
-
-    def __init__(self, spark: SparkSession, folder: str, run_stamp: str | None = None, file_format: str = "parquet"):
+    """One run's part of a report folder. Other runs are never touched.
+
+    With ``schema_folders``, a schema whose name is too long for a folder gets a shortened one, and its rows keep the
+    whole name in ``full_schema_name``. Reading undoes that, and understands either layout.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        run_stamp: str | None = None,
+        file_format: str = "parquet",
+        schema_folders: bool = True,
+    ):
         if file_format not in FORMAT_OPTIONS:
             raise AuditInputError(f"Unknown report format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
         self.spark = spark
         self.folder = folder
         self.run_stamp = run_stamp or current_run_stamp()
         self.file_format = file_format
+        self.schema_folders = schema_folders
         self._schemas: dict[str, StructType] = {}
 
     def path(self, section: str) -> str:
@@ -72,7 +90,7 @@ class Report:
 
         A resumed run replaces what it had itself begun to write for the given schemas, and keeps all its others.
         """
-        with session_settings(self.spark, _SPREAD_SMALL_SECTIONS):
+        with session_settings(self.spark, _SPREAD_SMALL_SECTIONS if self.schema_folders else {}):
             concurrently(self.spark, [partial(self._write_section, *section, resume) for section in sections.items()])
 
     def write_notes(self, name: str, rows: DataFrame) -> None:
@@ -82,17 +100,22 @@ class Report:
 
     def read(self, section: str) -> DataFrame:
         """What this run has written for a section."""
-        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
-        schema = self._schemas.get(section)
-        # By default each schema's folder is listed by a task of its own, which costs far more than the listing.
-        listing_tasks = {_LISTING_PARALLELISM: self.spark.sparkContext.defaultParallelism}
-        with session_settings(self.spark, listing_tasks):
-            if schema is None:
-                # Left to itself Spark would take a schema named 007 for the number 7.
-                found = reader.load(self.path(section))
-                schema = found.withColumns({name: F.lit("") for name in found.columns if name == "schema_name"}).schema
-            rows = reader.schema(schema).load(self.path(section)).select(*map(stored_column, schema))
-        return rows.fillna({"schema_name": ""}) if "schema_name" in schema.names else rows
+        return self._load([self.path(section)], self.path(section), self._schemas.get(section))
+
+    def read_all_runs(self, section: str) -> DataFrame:
+        """What every run in the report's folder has written for a section, with the ``run_stamp`` of each row."""
+        root = f"{self.folder}/{section}"
+        filesystem.require_folder(self.spark, root)
+        runs_by_layout = defaultdict(list)
+        for name in filesystem.child_names(self.spark, root):
+            if name.startswith("run_stamp="):
+                children = filesystem.child_names(self.spark, f"{root}/{name}")
+                for layout in {child.startswith("schema_name=") for child in children if child[0] not in "._"}:
+                    runs_by_layout[layout].append(f"{root}/{name}")
+        if not runs_by_layout:
+            raise FileNotFoundError(f"No run has written to {root}")
+        layouts = (self._load(runs, root) for runs in runs_by_layout.values())
+        return reduce(lambda some, others: some.unionByName(others, allowMissingColumns=True), layouts)
 
     def require_unused_stamp(self) -> None:
         """Fail if another run has written anything under this stamp, beyond the note that it failed."""
@@ -118,10 +141,29 @@ class Report:
         schema = "status string, reason string, started_at timestamp, finished_at timestamp"
         self.write_notes("runs", local_frame(self.spark, run, schema))
 
+    def _load(self, paths: list[str], root: str, schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format], basePath=root)
+        # By default each schema's folder is listed by a task of its own, which costs far more than the listing.
+        listing_tasks = {_LISTING_PARALLELISM: self.spark.sparkContext.defaultParallelism}
+        with session_settings(self.spark, listing_tasks):
+            if schema is None:
+                # Left to itself Spark would take a schema named 007 for the number 7.
+                found = reader.load(paths)
+                names = {"schema_name", "run_stamp"}.intersection(found.columns)
+                schema = found.withColumns(dict.fromkeys(names, F.lit(""))).schema
+            rows = reader.schema(schema).load(paths).select(*map(stored_column, schema))
+        if _FULL_NAME in schema.names:
+            rows = rows.withColumn("schema_name", F.coalesce(_FULL_NAME, "schema_name")).drop(_FULL_NAME)
+        return rows.fillna({"schema_name": ""}) if "schema_name" in schema.names else rows
+
     def _write_section(self, name: str, rows: DataFrame, resume: bool) -> None:
-        rows = self._storable(name, rows)
-        # Rebalancing gives a small schema one file, and spreads a large one over as many tasks as it needs.
-        writer = self._writer(rows.hint("rebalance", "schema_name")).partitionBy("schema_name")
+        # Rebalancing keeps a small schema in one file, and spreads a large one over as many tasks as it needs.
+        rows = rows.hint("rebalance", "schema_name")
+        if not self.schema_folders:
+            self._writer(self._storable(name, rows.sortWithinPartitions("schema_name"))).save(self.path(name))
+            return
+        rows = self._storable(name, _with_folder_names(rows))
+        writer = self._writer(rows).partitionBy("schema_name")
         if resume:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(name))
@@ -138,3 +180,11 @@ class Report:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format])
+
+
+def _with_folder_names(rows: DataFrame) -> DataFrame:
+    name = F.col("schema_name")
+    overlong = F.length(F.url_encode(name)) > _LONGEST_FOLDER_NAME
+    shortened = F.concat_ws("-", F.substring(sanitize(name), 1, _LONGEST_FOLDER_NAME // 2), F.sha2(name, 256))
+    folder_name = F.when(overlong, shortened).otherwise(name)
+    return rows.withColumns({_FULL_NAME: F.when(overlong, name), "schema_name": folder_name})

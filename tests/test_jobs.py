@@ -14,7 +14,7 @@ from crivo.operators.candidates import SampleQuery, annotate, rule_candidates
 from crivo.operators.checks import data_issues, data_metrics, run_checks
 from crivo.operators.context import column_context, table_context
 from crivo.operators.references import with_references
-from crivo.plans import context_export, data_audit, model_audit
+from crivo.plans import context_export, data_audit, full_audit, model_audit
 from crivo.plans.full_audit import FullAudit
 from crivo.plans.job_file import JobFile
 from crivo.plans.options import AuditOptions
@@ -79,14 +79,17 @@ def test_dropping_the_table_comments_switches_their_rule_off(spark):
     assert sections[model_audit.ISSUES].count() == 21
 
 
+@pytest.mark.parametrize("schema_folders", [True, False])
 @pytest.mark.parametrize("file_format", ["parquet", "json", "csv"])
-def test_sections_read_back_unchanged_in_every_format(spark, tmp_path, file_format):
+def test_sections_read_back_unchanged_in_every_format(spark, tmp_path, file_format, schema_folders):
     rows = [("007", ' "é",\n d\'água ', 1.5), ("", "", None), ("loja", None, -0.25)]
+    rows += [("x" * 300, "too long for a folder", 1.0), ("x" * 301, "longer still", 2.0)]
     section = local_frame(spark, rows, "schema_name string, text string, number double")
-    report = Report(spark, str(tmp_path), file_format=file_format)
+    report = Report(spark, str(tmp_path), file_format=file_format, schema_folders=schema_folders)
     report.write({"notes": section, "none": section.limit(0)})
     assert_same_rows(report.read("notes"), section)
     assert report.read("none").count() == 0
+    assert len(list(tmp_path.glob("notes/**/part-*"))) == (5 if schema_folders else 1)
 
 
 def test_a_csv_report_holds_lists_as_json(spark, tmp_path):
@@ -172,6 +175,30 @@ def test_a_resumed_full_audit_doubles_nothing_and_skips_finished_schemas(spark,
     assert its_files and its_files == set(tmp_path.glob(f"**/schema_name={finished}/*"))
 
 
+def test_a_few_failing_schemas_among_hundreds_fail_alone(spark, tmp_path, monkeypatch):
+    names = [f"s{number}" for number in range(300)]
+    broken, storage_down = set(names[7::60]), True
+
+    # Stands in for both audits, which would take minutes to run this many times.
+    def audit_unless_broken(audit, schemas, catalog):
+        if storage_down or broken.intersection(name for (name,) in schemas.collect()):
+            raise full_audit._StageFailed("data_audit", "unreadable") from OSError("unreadable")
+        audit.ledger.upsert(full_audit._statuses(schemas, "SUCCESS"))
+
+    monkeypatch.setattr(FullAudit, "_audit", audit_unless_broken)
+    dictionary = UnifiedExport(export_of(spark, [{"owner": name} for name in names]))
+    audit = FullAudit(spark, dictionary, StoredTables({}), str(tmp_path), "stamp")
+    with pytest.raises(OSError):
+        audit.run()
+    assert tuples_of(audit.ledger.read().groupBy("status").count()) == [("PENDING", 300)]
+
+    storage_down = False
+    statuses = dict(tuples_of(audit.run(), "schema_name", "status"))
+    assert len(broken) == 5 and statuses == {name: "FAILED" if name in broken else "SUCCESS" for name in names}
+    broken = set()
+    assert tuples_of(audit.run().groupBy("status").count()) == [("SUCCESS", 300)]
+
+
 def test_exported_context_reads_back_unchanged(spark, odd_folder, tmp_path):
     warehouse = Warehouse(spark, odd_folder)
     dictionary = UnifiedExport(warehouse.table("dictionary_export"))
@@ -189,8 +216,9 @@ def test_exported_context_reads_back_unchanged(spark, odd_folder, tmp_path):
 def test_each_invoice_lands_unchanged_in_one_table_and_a_rerun_replaces_both(spark, odd_folder, tmp_path):
     invoices = Warehouse(spark, odd_folder).table(INVOICES)
     for rows in (invoices, invoices.where("seq_nota < 50")):
-        split = quarantine_rows(rows, INVOICE_KEY, INVOICE_CHECKS, str(tmp_path))
-        together = split.clean.read().unionByName(split.quarantine.read().drop("failed_columns"))
+        quarantine_rows(rows, INVOICE_KEY, INVOICE_CHECKS, str(tmp_path))
+        clean, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("clean", "quarantine"))
+        together = clean.unionByName(quarantine.drop("failed_columns"))
         assert together.dtypes == invoices.dtypes
         assert_same_rows(together, rows.distinct())
 
