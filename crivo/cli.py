@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import os
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         entries = json.loads(request.job_file.read_text(encoding="utf-8"))
         with scratch_scope():
-            return _run(JobFile(spark or build_session(f"crivo {request.job}"), entries), request)
+            return _run(JobFile(spark or build_session(f"crivo {request.job}"), entries, os.environ), request)
     except (AuditInputError, FileNotFoundError, json.JSONDecodeError) as error:
         logger.error("%s", error)
         return EXIT_UNUSABLE_INPUT

@@ -6,6 +6,8 @@ rows, and ``crivo.operators.measures`` counts them.
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -83,21 +85,21 @@ def table_name_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
     name = F.upper("table_name")
     plural = name.endswith("S") & ~name.isin([word.upper() for word in settings.plural_exceptions])
     return [
-        Rule(PLURAL_TABLE, "Tables with plural names", plural),
-        _name_length_rule(LONG_TABLE_NAME, "Tables", "table_name", settings.max_table_name_length),
+        Rule(PLURAL_TABLE, "The table's name is a plural", plural),
+        _name_length_rule(LONG_TABLE_NAME, "table", "table_name", settings.max_table_name_length),
     ]
 
 
 def table_comment_rule() -> Rule:
     """A table is documented on its first line."""
-    return Rule(TABLE_COMMENT, "Tables without comments", "undocumented")
+    return Rule(TABLE_COMMENT, "The table has no comment", "undocumented")
 
 
 def key_coverage_rules() -> list[Rule]:
     """Every table has a primary key, or at the very least a unique one."""
     return [
-        Rule(NO_PRIMARY_KEY, "Table without primary key coverage", "pk_columns = 0"),
-        Rule(NO_KEY, "Table without PK or UK integrity constraint", "pk_columns = 0 AND unique_columns = 0"),
+        Rule(NO_PRIMARY_KEY, "The table has no primary key", "pk_columns = 0"),
+        Rule(NO_KEY, "The table has no primary or unique key", "pk_columns = 0 AND unique_columns = 0"),
     ]
 
 
@@ -108,13 +110,13 @@ def has_standard_prefix(settings: RuleSettings = DEFAULT_SETTINGS) -> Column:
 def column_name_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
     """Column names start with a standard prefix and are short."""
     return [
-        Rule(COLUMN_PREFIX, "Columns with non-standard prefixes", ~has_standard_prefix(settings)),
-        _name_length_rule(LONG_COLUMN_NAME, "Columns", "column_name", settings.max_column_name_length),
+        Rule(COLUMN_PREFIX, "The column's name lacks a standard prefix", ~has_standard_prefix(settings)),
+        _name_length_rule(LONG_COLUMN_NAME, "column", "column_name", settings.max_column_name_length),
     ]
 
 
 def column_comment_rule() -> Rule:
-    return Rule(COLUMN_COMMENT, "Columns without comments", comment_missing("col_comments"))
+    return Rule(COLUMN_COMMENT, "The column has no comment", comment_missing("col_comments"))
 
 
 def constraint_name_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
@@ -128,11 +130,17 @@ def constraint_name_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rul
 
 def identifier_rule(settings: RuleSettings = DEFAULT_SETTINGS) -> Rule:
     """A column named like an identifier takes part in some key."""
+    if settings.identifier_patterns is None:
+        is_identifier = has_token(F.col("words"), settings.identifier_tokens)
+    else:
+        name = F.btrim("words", F.lit("_"))
+        found = (name.rlike(f"(?i){pattern}") for pattern in settings.identifier_patterns)
+        is_identifier = reduce(or_, found, F.lit(False))
     return Rule(
         UNPROTECTED_IDENTIFIER,
-        "Identifier-like column is not protected by PK, FK, or UK",
+        "The column is named like an identifier but belongs to no key",
         "NOT (is_pk OR is_fk OR is_unique)",
-        scope=has_token(F.col("words"), settings.identifier_tokens),
+        scope=is_identifier,
     )
 
 
@@ -154,7 +162,7 @@ def prefix_type_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
     return [
         Rule(
             TYPE_CONVENTION,
-            f"{_choices(settings.date_prefixes)} column should use DATE or TIMESTAMP-compatible type",
+            f"The prefix {_choices(settings.date_prefixes)} promises a date or a timestamp",
             ~declared_as(*data_types.DATE),
             scope=has_token_prefix(words, settings.date_prefixes),
             observed=type_name,
@@ -162,7 +170,7 @@ def prefix_type_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
         ),
         Rule(
             TYPE_CONVENTION,
-            f"{_choices(settings.indicator_prefixes)} column uses a type incompatible with indicator semantics",
+            f"The prefix {_choices(settings.indicator_prefixes)} promises a short flag",
             ~(text_flag | numeric_flag),
             scope=has_token_prefix(words, settings.indicator_prefixes),
             observed=F.coalesce(F.concat(type_name, F.lit("("), length, F.lit(")")), type_name),
@@ -170,7 +178,7 @@ def prefix_type_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
         ),
         Rule(
             TYPE_CONVENTION,
-            f"{_choices(settings.value_prefixes)} column should use a numeric type",
+            f"The prefix {_choices(settings.value_prefixes)} promises a number",
             ~is_numeric,
             scope=has_token_prefix(words, settings.value_prefixes),
             observed=type_name,
@@ -178,7 +186,7 @@ def prefix_type_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
         ),
         Rule(
             TYPE_CONVENTION,
-            f"{_choices(settings.quantity_prefixes)} column should use numeric type with integer scale",
+            f"The prefix {_choices(settings.quantity_prefixes)} promises a whole number",
             ~(is_numeric & _among(scale, settings.quantity_scales, unknown=False)),
             scope=has_token_prefix(words, settings.quantity_prefixes),
             observed=scale,
@@ -186,7 +194,7 @@ def prefix_type_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
         ),
         Rule(
             TYPE_CONVENTION,
-            f"{_choices(settings.code_prefixes)} column should not use very long text type",
+            f"The prefix {_choices(settings.code_prefixes)} promises a short code",
             declared_as(*data_types.LARGE_TEXT) | (is_text & (length > settings.max_code_length)),
             scope=has_token_prefix(words, settings.code_prefixes),
             observed=length,
@@ -207,11 +215,11 @@ def named_length_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
     return [
         Rule(
             TYPE_CONVENTION,
-            f"{convention.token} column type/size does not match expected convention",
+            f"The column's type or size does not suit its token {convention.token}",
             ~is_text | ~fits(convention),
             scope=has_token(words, [convention.token]),
             observed=length,
-            expected=convention.expected,
+            expected=convention.requirement,
             token=convention.token,
         )
         for convention in settings.length_conventions
@@ -220,8 +228,8 @@ def named_length_rules(settings: RuleSettings = DEFAULT_SETTINGS) -> list[Rule]:
 
 def statistic_rules() -> list[Rule]:
     return [
-        Rule(NEGATIVE_SCALE, "Negative data scale", "data_scale < 0"),
-        Rule(NEGATIVE_DISTINCT, "Negative num_distinct", "num_distinct < 0"),
+        Rule(NEGATIVE_SCALE, "The declared scale is negative", "data_scale < 0"),
+        Rule(NEGATIVE_DISTINCT, "The distinct count is negative", "num_distinct < 0"),
     ]
 
 
@@ -229,9 +237,9 @@ def _switched_on(rules: list[Rule], settings: RuleSettings) -> list[Rule]:
     return [rule for rule in rules if rule.code not in settings.disabled_rules]
 
 
-def _name_length_rule(code: str, objects: str, name: str, limit: int) -> Rule:
+def _name_length_rule(code: str, subject: str, name: str, limit: int) -> Rule:
     length = F.length(name)
-    description = f"{objects} with names longer than recommended"
+    description = f"The {subject}'s name has more than {limit} characters"
     return Rule(code, description, length > limit, observed=length, expected=str(limit))
 
 
@@ -242,7 +250,7 @@ def _constraint_name_rule(code: str, kind: str, flag: str, good_name: str) -> Ru
     names = F.when(F.size(of_kind) > 0, of_kind).otherwise(enabled)["constraint_name"]
     return Rule(
         code,
-        f"Total number of tables with non-standard {kind} key prefixes",
+        f"The name of the {kind} key constraint breaks the convention",
         ~F.exists(names, lambda name: name.rlike(rf"(?iu)\A(?:{good_name})")),
         scope=F.col(flag) & (F.size(enabled) > 0),
         constraint_name=F.get(names, 0),

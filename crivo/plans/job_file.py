@@ -1,8 +1,9 @@
 """Job files: the inputs and options of an audit as JSON. The README describes the entries."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, fields
+from dataclasses import fields
 from os.path import expandvars
+from string import Template
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from crivo.operators.rules import Rule
 from crivo.plans.comment_generation import CommentGeneration
 from crivo.plans.model_audit import Replies
 from crivo.plans.options import AuditOptions
-from crivo.settings import RuleSettings
+from crivo.settings import RuleSettings, named_settings
 from crivo.sources.chat_model import ChatModel
 from crivo.sources.database import DatabaseTables
 from crivo.sources.dictionaries import (
@@ -31,25 +32,25 @@ from crivo.sources.samples import FetchedRows, SampleSource, StoredTables
 _INPUTS = ("dictionary", "samples", "comments", "output")
 
 
-@dataclass(frozen=True)
 class JobFile:
-    spark: SparkSession
-    entries: Mapping[str, Any]
+    """The parsed ``entries`` of a job file. In paths and table names, ``${NAME}`` stands for one of the ``places``."""
 
-    def __post_init__(self):
-        unknown = sorted(set(self.entries) - {*_INPUTS, *(field.name for field in fields(AuditOptions))})
-        if unknown:
-            raise AuditInputError(f"Unknown entries in the job file: {', '.join(unknown)}")
+    def __init__(self, spark: SparkSession, entries: Any, places: Mapping[str, str] | None = None):
+        known = [*_INPUTS, *(field.name for field in fields(AuditOptions))]
+        self.spark = spark
+        self.entries = named_settings(entries, known, "the job file")
+        self.places = places or {}
 
     def output(self) -> str:
-        return self._required("output")
+        return self._path(self._required("output"))
 
     def options(self) -> AuditOptions:
         parsers = {
             "rules": RuleSettings.from_mapping,
             "site_rules": lambda rules: tuple(Rule(**rule) for rule in rules),
             "formats": lambda formats: (*(ValueFormat(**spec) for spec in formats), *STANDARD_FORMATS),
-            "exclusions": tuple,
+            "exclusions": lambda entry: self._read(entry) if isinstance(entry, str) else tuple(entry),
+            "irregular_plurals": lambda entry: self._read(entry) if isinstance(entry, str) else entry,
             "drop_columns": tuple,
         }
         chosen = {name: value for name, value in self.entries.items() if name not in _INPUTS}
@@ -58,7 +59,7 @@ class JobFile:
     def dictionary(self) -> DictionarySource:
         return self._one_of(
             "dictionary",
-            folder=DictionaryFolder,
+            folder=lambda path: DictionaryFolder(self._path(path)),
             export=lambda table: UnifiedExport(self._read(table)),
             files=lambda table: DictionaryFiles(self._read(table)),
             profile=lambda entry: self._profiled_tables(**entry),
@@ -67,7 +68,7 @@ class JobFile:
     def samples(self) -> SampleSource:
         return self._one_of(
             "samples",
-            folder=lambda path: SampleFiles.from_folder(self.spark, path),
+            folder=lambda path: SampleFiles.from_folder(self.spark, self._path(path)),
             files=lambda table: SampleFiles.from_table(self._read(table)),
             rows=lambda table: FetchedRows(self._read(table)),
             tables=self._stored_tables,
@@ -90,14 +91,18 @@ class JobFile:
         return self.entries[name]
 
     def _one_of(self, name: str, **kinds: Callable[[Any], Any]) -> Any:
-        entry = self._required(name)
-        if not isinstance(entry, Mapping) or len(entry) != 1 or not set(entry) <= set(kinds):
+        entry = named_settings(self._required(name), kinds, f"the entry {name!r}")
+        if len(entry) != 1:
             raise AuditInputError(f"The entry {name!r} must hold exactly one of: {', '.join(kinds)}")
         ((kind, value),) = entry.items()
         return kinds[kind](value)
 
+    def _path(self, path: str) -> str:
+        return Template(path).safe_substitute(self.places)
+
     def _read(self, table: str) -> DataFrame:
         """A path to Parquet, or the name of a table in the session's catalog."""
+        table = self._path(table)
         return self.spark.read.parquet(table) if "/" in table else self.spark.table(table)
 
     def _profiled_tables(

@@ -12,6 +12,7 @@ from crivo.operators.issues import column_issues, design_issues
 from crivo.operators.measures import indicators, measures_with_tables, schema_totals, table_volumes
 from crivo.operators.rules import TABLE_COMMENT
 from crivo.operators.suggestions import with_ddl, with_suggestions
+from crivo.plans.context_export import context_report, context_sections
 from crivo.plans.options import DEFAULT_OPTIONS, AuditOptions
 from crivo.runtime.frames import concurrently
 from crivo.runtime.scratch import materialize, scratch_scope
@@ -41,13 +42,18 @@ def run_model_audit(
     """Audit the design of all schemas and write the five sections of the report.
 
     A dictionary file that cannot be used is noted in ``rejected_files`` and stops no other schema. Without ``replies``
-    no comments are suggested.
+    no comments are suggested. If the options say so, the context is saved too, from the same load of the dictionary.
     """
-    report = Report(spark, f"{output_folder}/{REPORT_FOLDER}", run_stamp, options.report_format)
+    report = Report(spark, f"{output_folder}/{REPORT_FOLDER}", run_stamp, options.report_format, options.schema_folders)
     with report.recorded_run(), scratch_scope():
         loaded = dictionary.load(spark)
-        report.write(model_sections(materialize(options.catalog(loaded)), options, replies))
+        catalog = materialize(options.catalog(loaded))
+        report.write(model_sections(catalog, options, replies))
         note_rejected_files(report, "rejected_files", loaded.files)
+        if options.save_context:
+            context = context_report(spark, output_folder, report.run_stamp)
+            with context.recorded_run():
+                context.write(context_sections(catalog))
     return report
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from collections.abc import Collection, Mapping
+from dataclasses import MISSING, dataclass, fields
 from typing import Any
 
 from crivo.errors import AuditInputError
@@ -11,14 +11,24 @@ from crivo.errors import AuditInputError
 
 @dataclass(frozen=True)
 class LengthConvention:
-    """The size of a text column whose name holds ``token``: one of ``lengths``, else at most ``max_length``."""
+    """The size of a text column whose name holds ``token``: one of ``lengths``, else at most ``max_length``.
+
+    With neither, any text type will do. ``expected`` is the site's own wording of the rule, for its issues.
+    """
 
     token: str
     lengths: tuple[int, ...] = ()
     max_length: int | None = None
+    expected: str | None = None
+
+    @property
+    def longest(self) -> int | None:
+        return max(self.lengths, default=self.max_length)
 
     @property
-    def expected(self) -> str:
+    def requirement(self) -> str:
+        if self.expected is not None:
+            return self.expected
         if self.lengths:
             return "CHAR/VARCHAR2 length " + " or ".join(map(str, self.lengths))
         return "text" if self.max_length is None else f"text up to {self.max_length} chars"
@@ -52,6 +62,8 @@ class RuleSettings:
     identifier_tokens: tuple[str, ...] = (
         "ID", "COD", "CPF", "CNPJ", "CEP", "EMAIL", "PLACA", "RENAVAM", "CHASSI", "MATRICULA", "PROTOCOLO",
     )
+    # Regular expressions to use instead of those words. They are sought, in any case, in a name's tokens joined by "_".
+    identifier_patterns: tuple[str, ...] | None = None
 
     # Prefixes that promise a kind of type, and the sizes that each kind may have.
     date_prefixes: tuple[str, ...] = ("DAT_",)
@@ -81,18 +93,31 @@ class RuleSettings:
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> RuleSettings:
         """Build settings from parsed JSON. Omitted settings keep their defaults; unknown ones are an error."""
-        unknown = sorted(set(values) - {field.name for field in fields(cls)})
-        if unknown:
-            raise AuditInputError(f"Unknown rule settings: {', '.join(unknown)}")
-        chosen = _with_tuples(values)
+        chosen = _arguments(cls, values, "the rule settings")
         if "length_conventions" in chosen:
-            conventions = chosen["length_conventions"]
-            chosen["length_conventions"] = tuple(LengthConvention(**_with_tuples(entry)) for entry in conventions)
+            entries = chosen["length_conventions"]
+            if not isinstance(entries, tuple):
+                raise AuditInputError("The setting length_conventions must be a list of JSON objects")
+            conventions = (_arguments(LengthConvention, entry, "a length rule") for entry in entries)
+            chosen["length_conventions"] = tuple(LengthConvention(**entry) for entry in conventions)
         return cls(**chosen)
 
 
-def _with_tuples(values: Mapping[str, Any]) -> dict[str, Any]:
-    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+def named_settings(values: Any, known: Collection[str], what: str) -> dict[str, Any]:
+    """A JSON object with its names in standard form: case, outer white space and "-" for "_" make no difference."""
+    if not isinstance(values, Mapping):
+        raise AuditInputError(f"Expected a JSON object for {what}, but found {values!r}")
+    settings = {name.strip().lower().replace("-", "_"): value for name, value in values.items()}
+    if unknown := sorted(set(settings) - set(known)):
+        raise AuditInputError(f"Unknown entries in {what}: {', '.join(unknown)}")
+    return settings
+
+
+def _arguments(kind: type, values: Any, what: str) -> dict[str, Any]:
+    settings = named_settings(values, [field.name for field in fields(kind)], what)
+    if missing := [field.name for field in fields(kind) if field.default is MISSING and field.name not in settings]:
+        raise AuditInputError(f"Missing entries in {what}: {', '.join(missing)}")
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
 
 
 DEFAULT_SETTINGS = RuleSettings()
