@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crivo.operators.catalog import DICTIONARY_COLUMNS, normalize_export
 from crivo.runtime.frames import local_frame
+from crivo.sources.samples import FETCHED_ROWS_SCHEMA, FetchedRows
 
 PLAIN_LINE = {"owner": "LOJA", "table_name": "CLIENTE", "column_name": "NOM_CLIENTE", "data_type": "VARCHAR2"}
 
@@ -27,6 +28,13 @@ def catalog_of(spark: SparkSession, lines: Iterable[Mapping], **options) -> Data
     return normalize_export(export_of(spark, lines), **options)
 
 
+def fetched_of(spark: SparkSession, rows: Iterable[Mapping]) -> FetchedRows:
+    """Rows of the table of ``PLAIN_LINE``, each given as its texts by column name."""
+    table = (PLAIN_LINE["owner"], PLAIN_LINE["table_name"])
+    fetched = [(number, *table, None, list(row.items())) for number, row in enumerate(rows)]
+    return FetchedRows(local_frame(spark, fetched, FETCHED_ROWS_SCHEMA))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

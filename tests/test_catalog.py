@@ -60,8 +60,10 @@ def test_exclusion_fragments_are_literal(spark, patterns, dropped):
 
 def test_fifty_thousand_patterns_and_plurals(spark, either_route):
     numbers = spark.range(50_000)
-    catalog = catalog_of(spark, [{"table_name": name} for name in ("A_T49999_B", "A_T50000_B", "U7_", "U8_", "X_W49999S")])
-    patterns = numbers.selectExpr("explode(array('t' || id || '_', if(id = 7, 'loja', 'O' || id) || '.U' || id)) exclusion")
+    names = ("A_T49999_B", "A_T50000_B", "U7_", "U8_", "X_W49999S")
+    catalog = catalog_of(spark, [{"table_name": name} for name in names])
+    for_all, for_one_owner = "'t' || id || '_'", "if(id = 7, 'loja', 'O' || id) || '.U' || id"
+    patterns = numbers.selectExpr(f"explode(array({for_all}, {for_one_owner})) exclusion")
     kept = exclude_tables(catalog, patterns)
     assert tuples_of(kept, "table_name") == [("A_T50000_B",), ("U8_",), ("X_W49999S",)]
 
