@@ -113,7 +113,8 @@ def _compare(old_texts: pa.Array, new_texts: pa.Array, width: int) -> Columns:
     n_removed, n_added = (np.bincount(owners[signs == sign], minlength=len(widths)) for sign in (1, -1))
     in_either = old.counts + n_added
     likeness = np.where(in_either > 0, (old.counts - n_removed) / np.maximum(in_either, 1), 1.0)
-    removed, added = as_lists(digests[signs > 0], offsets_of(n_removed)), as_lists(digests[signs < 0], offsets_of(n_added))
+    removed = as_lists(digests[signs > 0], offsets_of(n_removed))
+    added = as_lists(digests[signs < 0], offsets_of(n_added))
     return *fingerprints, removed, added, likeness, widths
 
 

@@ -133,7 +133,8 @@ class _LineReader(HTMLParser):
             self.page.elements.append(block)
         elif named_furniture or (tag == "a" and "href" in attributes):
             is_prose = False
-        unseen = unseen or tag in UNSEEN or (bool(attributes) and tag not in ("html", "body") and _is_hidden(attributes))
+        hidden = bool(attributes) and tag not in ("html", "body") and _is_hidden(attributes)
+        unseen = unseen or hidden or tag in UNSEEN
         self._open.append((tag, block, unseen, is_prose))
         self._open_counts[tag] += 1
 

@@ -117,7 +117,7 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: DescentSettin
         if step > 0 and improved <= settings.settled_share * linked and recall >= settings.min_recall:
             break
     else:
-        _log.warning("The neighbour graph had not settled after %d steps; its recall is %.3f", settings.max_steps, recall)
+        _log.warning("The neighbour graph has not settled in %d steps; its recall is %.3f", settings.max_steps, recall)
     return graph, recall
 
 
@@ -170,8 +170,8 @@ def _count_true_links(points: DataFrame, probes: pa.Table, threshold: float) ->
     shared = points.sparkSession.sparkContext.broadcast(_by_length(probes))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (batch.slice(at, _ROWS_PER_PRODUCT) for batch in batches for at in range(0, len(batch), _ROWS_PER_PRODUCT))
-        for part in parts:
+        size = _ROWS_PER_PRODUCT
+        for part in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
             for rows, units in _unit_vectors(part["vector"]):
                 if units.shape[1] in shared.value:
                     probe_ids, probe_units = shared.value[units.shape[1]]

@@ -174,7 +174,8 @@ def _piece_rows(windows: list[list[Piece]], sequence_ids: Iterator[int]) -> Colu
     for window, sequence_id in zip(windows, sequence_ids):
         offset = 0
         for piece in window:
-            rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.token_ids))
+            doc_id, start, doc_tokens, token_ids = piece
+            rows.append((doc_id, start, piece.length, doc_tokens, sequence_id, offset, token_ids))
             offset += piece.length
     return list(zip(*rows))
 

@@ -86,7 +86,8 @@ class _Counter:
         self._cuts[joined[:-1], joined[1:]] = False
 
     def count_texts(self, texts: pa.Array) -> Columns:
-        distinct, slots, offsets = explode(pa.concat_arrays(map(self._prepare, strings_in_parts(texts, 64))), self._cuts)
+        prepared = pa.concat_arrays(map(self._prepare, strings_in_parts(texts, 64)))
+        distinct, slots, offsets = explode(prepared, self._cuts)
         all_known, stretches = self._characters.issuperset, chain.from_iterable(strings_in_parts(distinct))
         counts = (self._count(own) if all_known(own) else self._count_with_unknowns(own) for own in stretches)
         return [run_sums(np.fromiter(counts, np.int32)[slots], offsets)]

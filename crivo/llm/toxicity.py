@@ -189,7 +189,8 @@ def _collect_hits(examples: DataFrame, terms: np.ndarray) -> tuple[_Hits, np.nda
     """The terms' hits in the examples, and the examples' labels. Both examples and terms are bounded in number."""
     schema = "terms array<int>, uses array<int>, n_words bigint"
     found = with_computed(examples, ["restored_text"], schema, lambda: _TermFinder(terms).as_lists)
-    toxic, numbers_of_terms, uses, n_words = (column.combine_chunks() for column in found.drop("restored_text").toArrow())
+    table = found.select("toxic", "terms", "uses", "n_words").toArrow()
+    toxic, numbers_of_terms, uses, n_words = (column.combine_chunks() for column in table.columns)
     flat_terms, offsets = flat_lists(numbers_of_terms)
     return _Hits(owners_of(offsets), flat_terms, flat_lists(uses)[0], np.array(n_words)), np.array(toxic)
 
