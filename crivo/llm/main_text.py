@@ -5,7 +5,7 @@ the shared ones are deleted. What a page has of its own also shows where its art
 that change from page to page survive any differencing, so those are recognised by their markup.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -25,8 +25,10 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:
 _KEY_CHARACTERS = 300
 
 # The least shares of a page's own prose that make an element the article: one marked as such, the surroundings of the
-# headline, and any other.
-_MARKED_SHARE, _HEADLINE_SHARE, _UNMARKED_SHARE = 0.1, 0.25, 0.8
+# headline, and the element with the most prose in its own paragraphs.
+_MARKED_SHARE, _HEADLINE_SHARE, _UNMARKED_SHARE = 0.1, 0.25, 0.3
+# So many characters of prose around the headline are an article, however much else the page holds.
+_ARTICLE_CHARACTERS = 600
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def _furniture(page: Page) -> set[Element]:
     """The elements in or below one that is marked as furniture.
 
     A mark is not believed on a wrapper of the whole content, such as a form around the page. Nor does the header of
-    an article take its headings with it.
+    an article take its headings with it. An article within a story, which is an article with a headline, is a comment.
     """
     prose = _totals(page, ((line.element, line.prose) for line in page.lines))
     mains = _totals(page, ((element, 1) for element in page.elements if element.is_main))
@@ -162,13 +164,16 @@ def _furniture(page: Page) -> set[Element]:
         share = prose[element] / max(all_prose, 1)
         return element in mains or (element in headlines and share > 0.5) or (element.tag == "form" and share > 0.9)
 
-    furniture, in_article, article_headers = set(), set(), set()
+    furniture, in_article, in_story, article_headers = set(), set(), set(), set()
     for element in page.elements:
         if element.is_article or element.is_main or element.parent in in_article:
             in_article.add(element)
         if element.parent in article_headers and element.tag in HEADINGS:
             continue
-        if element.parent in furniture:
+        is_comment = element.tag == "article" and element.parent in in_story and element not in headlines
+        if (element.tag == "article" and element in headlines) or element.parent in in_story:
+            in_story.add(element)
+        if element.parent in furniture or is_comment:
             furniture.add(element)
         elif element.is_furniture and not is_wrapper(element):
             furniture.add(element)
@@ -190,9 +195,25 @@ def _find_article(page: Page, own: list[Line]) -> tuple[Element, bool]:
         return max(mains, key=prose.get), False
     if headlines:
         element, heading = headlines[0].element, headlines[0].prose
-        while element.parent and prose[element] - heading <= _HEADLINE_SHARE * (prose[root] - heading):
+        enough = min(_HEADLINE_SHARE * (prose[root] - heading), _ARTICLE_CHARACTERS)
+        while element.parent and prose[element] - heading <= enough:
             element = element.parent
         return element, False
-    holders = {line.element.parent for line in own}
-    enough = _UNMARKED_SHARE * prose[root]
-    return next((one for one in reversed(page.elements) if one in holders and prose[one] >= enough), root), False
+    return _densest_element(page, own), False
+
+
+def _densest_element(page: Page, own: list[Line]) -> Element:
+    """The element with most prose in its own paragraphs, widened until it takes in all paragraphs set like those."""
+    lines_in = Counter(line.element for line in page.lines)
+    held: dict[Element, Counter[int]] = defaultdict(Counter)
+    for line in own:
+        holder = line.element if lines_in[line.element] > 1 else line.element.parent or line.element
+        held[holder][line.element.slot] += line.prose
+    element = max(held, key=lambda holder: held[holder].total(), default=None)
+    if element is None or held[element].total() < _UNMARKED_SHARE * sum(line.prose for line in own):
+        return page.elements[0]
+    ((slot, _),) = held[element].most_common(1)
+    alike = _totals(page, ((line.element, 1) for line in own if line.element.slot == slot))
+    while alike[element] < alike[page.elements[0]]:
+        element = element.parent
+    return element

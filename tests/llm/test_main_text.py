@@ -62,6 +62,11 @@ def test_alignments_are_longest_common_subsequences():
             "<div><h1>T</h1><p>the article itself</p></div><div><p>a reader's remark</p></div>",
             "T\n\nthe article itself",
         ),
+        ("<article><h1>T</h1><p>text</p><section><article><p>a remark</p></article></section>", "T\n\ntext"),
+        (
+            "<div class='k'><p>first paragraph<p>second paragraph</div><div class='q'><p>an unmarked sidebar</div>",
+            "first paragraph\n\nsecond paragraph",
+        ),
         ("<div>" * 20_000 + "deep<![if x]></i></p> <a <", "deep"),
     ],
     ids=lambda value: value[:30],
