@@ -79,7 +79,7 @@ def salted_join(
 def sieved(rows: DataFrame, entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` without most of those whose keys, which must have the same types, are not among the ``entries``.
 
-    This Bloom filter has a fixed size, so it can be broadcast where the entries cannot, and spares bulky rows a shuffle.
+    This Bloom filter has a fixed size, so it can be broadcast where the entries cannot. It spares bulky rows a shuffle.
     """
     word, bit = F.pmod(F.xxhash64(*keys), _SIEVE_WORDS).alias("_word"), F.pmod(F.hash(*keys), 64)
     sieve = entries.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.expr("1L"), bit)).alias("_bits"))
