@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from crivo.llm.arrays import as_lists, byte_strings, equal_runs, offsets_of, owners_of, ranges, scrambled
+from crivo.llm.arrays import as_lists, byte_strings, equal_runs, offsets_of, owners_of, ranges, run_sums, scrambled
 from crivo.llm.batches import Columns, blocks, map_groups, map_partitions, numbers, spread, with_computed
 from crivo.llm.grouping import attach
 from crivo.llm.words import gram_hashes, word_hashes
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import lookup_join
+from crivo.runtime.skew import lookup_join, salted_join
 
 _SKETCH_ROWS, _CELLS_PER_ROW = 4, 16
 _BATCHES_PER_SKETCH = 100
@@ -100,12 +100,15 @@ def _estimated_repeated(runs: DataFrame, anchors_per_plate: int) -> DataFrame:
     cells = " | ".join(f"shiftleft(1L, {row * _CELLS_PER_ROW} + int(anchor >> {4 * row} & 15))" for row in rows)
     located = runs.selectExpr("id", "text_hash", "start", "stop", f"(anchor >>> 16) % {plates} plate", f"{cells} cells")
 
-    schema = "plate bigint, once bigint, twice bigint"
-    partition_sketches = map_partitions(located.selectExpr("plate", "cells once", "0L twice"), schema, _sketch_partition)
+    schema = "plate bigint, once bigint, twice bigint, count bigint"
+    updates = located.selectExpr("plate", "cells once", "0L twice", "1L count")
+    partition_sketches = map_partitions(updates, schema, _sketch_partition)
     merged = map_groups(partition_sketches, ["plate"], schema, lambda batch: [_add_plates(batch)])
     every_row_has_a_two = " AND ".join(f"(twice >> {row * _CELLS_PER_ROW} & 65535) != 0" for row in rows)
-    telling = merged.where(every_row_has_a_two).select("plate", "twice")
-    return lookup_join(located, telling, ["plate"], "inner").where("(twice & cells) = cells")
+    telling = materialize(merged.where(every_row_has_a_two).drop("once"))
+    # The sketch grows with the corpus, so the runs go to their plates at every size.
+    looked_up = salted_join(located, telling.drop("count"), ["plate"], "inner", sizes=telling)
+    return looked_up.where("(twice & cells) = cells")
 
 
 def _sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -114,15 +117,19 @@ def _sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _add_plates(batch: pa.RecordBatch) -> Columns:
-    """Add up sorted plates of the same number. A counter's bit is set in ``once`` from 1 on, in ``twice`` at 2."""
-    plates, once, twice = (column.copy() for column in numbers(batch, "plate", "once", "twice"))
+    """Add up sorted plates of the same number, and the ``count`` of their updates.
+
+    A counter's bit is set in ``once`` from 1 on, and in ``twice`` at 2.
+    """
+    plates, once, twice, counts = (column.copy() for column in numbers(batch, "plate", "once", "twice", "count"))
+    counts = run_sums(counts, equal_runs(plates))
     while len(runs := equal_runs(plates)) <= len(plates):
         is_second = ranges(np.zeros(len(runs) - 1, int), np.diff(runs)) % 2 == 1
         second = np.flatnonzero(is_second)
         twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
         once[second - 1] |= once[second]
         plates, once, twice = plates[~is_second], once[~is_second], twice[~is_second]
-    return plates, once, twice
+    return plates, once, twice, counts
 
 
 def _digest_windows(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
