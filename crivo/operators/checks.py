@@ -19,7 +19,7 @@ from crivo.operators.candidates import FORMAT_METRIC, FROM_STATISTICS, REDUNDANC
 from crivo.operators.catalog import COLUMN_IDENTITY
 from crivo.operators.conformity import judge_by_tag
 from crivo.operators.redundancy import contenders, distinct_sketch
-from crivo.runtime.frames import union_of_batches
+from crivo.runtime.frames import computed_once, union_of_batches
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import fits_broadcast, lookup_join, ordered_list, salted_join, sieved, top_rows
 from crivo.sources.samples import CELL_KEY, SAMPLE_KEY, Sample, SampleSource
@@ -42,7 +42,8 @@ ValuesOf = Callable[[DataFrame], DataFrame]
 # Reduces the values of the checks to one row per check that includes ``evaluated_rows``.
 Measure = Callable[[DataFrame, ValuesOf], DataFrame]
 
-_CHECK_KEY = (*CELL_KEY, "metric", "semantic_tag", "expected_format")
+_CHECK_KIND = ("metric", "semantic_tag", "expected_format")
+_CHECK_KEY = (*CELL_KEY, *_CHECK_KIND)
 _LABELS = (*COLUMN_IDENTITY, "owner", "metric", "dimension", "semantic_tag", "priority", "calculation_method")
 
 
@@ -190,28 +191,39 @@ def _measure(candidates: DataFrame, source: SampleSource, measure: Measure) -> D
 def _measure_sample(sample: Sample, measure: Measure) -> DataFrame:
     """One row for each check whose table has rows in the sample."""
     tables = sample.tables.where(F.col("fetched_rows") > 0)
-    few_checks = fits_broadcast(sample.checks)
-    if few_checks:
-        present, cells = tables.join(F.broadcast(sample.checks), list(SAMPLE_KEY)), sample.cells
+    if fits_broadcast(sample.checks):
+        checks, cells_under = sample.checks, _joined_cells
+        present = tables.join(F.broadcast(checks), list(SAMPLE_KEY))
     else:
-        present = materialize(salted_join(sample.checks, tables, SAMPLE_KEY, "inner"))
-        cells = _cells_with_checked_names(sample)
+        checks, cells_under = sample.checks.withColumn("check_id", _computed_check_id()), _likely_cells
+        present = salted_join(checks, tables, SAMPLE_KEY, "inner")
 
-    def values_of(checks: DataFrame) -> DataFrame:
-        if few_checks:
-            matched = cells.join(F.broadcast(checks), list(CELL_KEY))
-        else:
-            # A column has about as many cells as its table has rows, so the cells need not be counted.
-            matched = salted_join(cells, checks, CELL_KEY, "inner", present.withColumnRenamed("fetched_rows", "count"))
-        return matched.withColumn("value", meaningful("cell_text"))
+    def values_of(some_checks: DataFrame) -> DataFrame:
+        return cells_under(sample.cells, some_checks).withColumn("value", meaningful("cell_text"))
 
-    return present.join(measure(sample.checks, values_of), "check_id", "left").drop("check_id")
+    return present.join(measure(checks, values_of), "check_id", "left").drop("check_id")
 
 
-def _cells_with_checked_names(sample: Sample) -> DataFrame:
-    """Column names recur, so their list may be small where the work list is not. It spares most cells the shuffle."""
-    names = materialize(sample.checks.select("column_key").distinct())
-    return sample.cells.join(F.broadcast(names), "column_key", "left_semi") if fits_broadcast(names) else sample.cells
+def _joined_cells(cells: DataFrame, checks: DataFrame) -> DataFrame:
+    return cells.join(F.broadcast(checks), list(CELL_KEY))
+
+
+def _likely_cells(cells: DataFrame, checks: DataFrame) -> DataFrame:
+    """The cells under a work list that is too large to broadcast, matched to it without moving them.
+
+    There are only as many kinds of check as formats. Each cell is offered every kind, and Bloom filters keep the pairs
+    that may be on the list. The few that are not get measured in vain, under ids that no check has.
+    """
+    kinds = checks.select(*_CHECK_KIND).distinct().collect()
+    offered = F.array(*(F.struct(*map(F.lit, kind)) for kind in kinds))
+    typed = offered.cast("array<struct<" + ", ".join(f"{name} string" for name in _CHECK_KIND) + ">>")
+    tried = sieved(cells, checks, CELL_KEY).select("*", F.inline(typed))
+    return sieved(tried, checks, _CHECK_KEY).withColumn("check_id", _computed_check_id())
+
+
+def _computed_check_id() -> Column:
+    """A 128-bit hash of what makes a check."""
+    return F.struct(*(F.xxhash64(F.lit(half), *_CHECK_KEY).alias(half) for half in ("high", "low")))
 
 
 def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFormat], limit: int) -> DataFrame:
@@ -221,7 +233,8 @@ def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFor
     def judged(some_checks: DataFrame) -> DataFrame:
         values = judge_by_tag(values_of(some_checks), formats, own_pattern=F.when(is_format, F.col("expected_format")))
         digest = F.when(~is_format, fingerprint(F.col("value")))
-        return values.withColumns({"miswritten": is_format & ~F.col("valid"), "digest": digest})
+        verdicts = values.withColumns({"miswritten": is_format & ~F.col("valid"), "digest": digest})
+        return computed_once(verdicts, "miswritten", "digest")
 
     # A value that occurs once loses its digest after the first aggregation, and so joins its check's counters.
     tally = materialize(
