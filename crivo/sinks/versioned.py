@@ -1,6 +1,7 @@
 """Parquet tables that jobs keep current, without ever changing or deleting a file."""
 
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._live: list[int] = []
+        self._last_written = 0
 
     def exists(self) -> bool:
         return bool(self._live_versions())
@@ -67,16 +70,33 @@ class VersionedTable:
         return untouched.select(*stored.columns).unionByName(changes)
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
-        version = max(self._written_versions(), default=0) + 1
+        self._catch_up()
+        version = self._last_written + 1
         rows.write.parquet(self._folder(version))
-        filesystem.create_marker(self.spark, f"{self.path}/_commits/{version}.{kind}")
+        filesystem.create_marker(self.spark, self._marker(version, kind))
 
     def _live_versions(self) -> list[int]:
         """The newest committed full version and the upserts after it, oldest first."""
-        markers = (name.partition(".") for name in filesystem.child_names(self.spark, f"{self.path}/_commits"))
-        kinds = {int(version): kind for version, _, kind in markers if version.isdigit()}
-        base = max((version for version, kind in kinds.items() if kind == "full"), default=0)
-        return sorted(version for version in kinds if version >= base)
+        self._catch_up()
+        return self._live
+
+    def _catch_up(self) -> None:
+        """Learn of new versions. The table's whole history is listed only if no known commit is left to go on from."""
+        if self._live and filesystem.exists(self.spark, self._folder(self._live[-1])):
+            later = count(self._live[-1] + 1)
+            written = list(takewhile(lambda version: filesystem.exists(self.spark, self._folder(version)), later))
+            possible = ((version, kind) for version in written for kind in ("full", "upsert"))
+            commits = [commit for commit in possible if filesystem.exists(self.spark, self._marker(*commit))]
+        else:
+            written = self._written_versions()
+            markers = (name.partition(".") for name in filesystem.child_names(self.spark, f"{self.path}/_commits"))
+            commits = sorted((int(version), kind) for version, _, kind in markers if version.isdigit())
+        self._last_written = max([*self._live, *written], default=0)
+        for version, kind in commits:
+            self._live = [version] if kind == "full" else [*self._live, version]
+
+    def _marker(self, version: int, kind: str) -> str:
+        return f"{self.path}/_commits/{version}.{kind}"
 
     def _written_versions(self) -> list[int]:
         names = filesystem.child_names(self.spark, self.path)

@@ -103,3 +103,13 @@ def test_a_monitor_that_crashes_after_writing_neither_loses_nor_recounts_rows(sp
     renamed = result.withColumnsRenamed({"period": period, "received_rows": "invoices"})
     assert_same_rows(renamed, sql_rows(duck(odd_folder), sql.restatement(name)))
     assert spark.conf.getAll == settings_before
+
+
+def test_a_reader_follows_later_commits_without_listing_the_history_again(spark, tmp_path, monkeypatch):
+    writer, reader = (VersionedTable(spark, str(tmp_path), key=["id"]) for _ in range(2))
+    writer.replace(spark.range(2))
+    assert writer.exists() and reader.exists()
+    monkeypatch.delattr(versioned.filesystem, "child_names")
+    writer.replace(spark.range(5, 6))
+    writer.upsert(spark.range(7, 8))
+    assert tuples_of(reader.read()) == [(5,), (7,)]
