@@ -117,7 +117,8 @@ class _LineReader(HTMLParser):
             return
 
         _, block, unseen, is_prose = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
+        # A heading's id repeats its words, as in "related-work", and says nothing about its role.
+        attributes = {name: value or "" for name, value in attrs if name != "id" or tag not in HEADINGS}
         named_furniture = bool(attributes) and tag != "a" and _names_furniture(attributes)
         if tag in BLOCKS:
             classes = attributes.get("class", "")

@@ -43,6 +43,7 @@ def test_alignments_are_longest_common_subsequences():
             "<article><h1>T</h1><p><b>one<br><p>two</p><ul><li>x<li>y</ul></article><p>after</p>",
             "T\n\none\n\ntwo\n\nx\n\ny",
         ),
+        ("<h2 id='related-work'>Related work</h2><p>text</p>", "Related work\n\ntext"),
         ("<div>one<br> <br>two</div>", "one\n\ntwo"),
         ("<nav>menu</nav><div class='cookie-notice'>We use cookies</div><p>text</p><footer>end</footer>", "text"),
         (

@@ -1,5 +1,7 @@
 """The stages in a row, on a made-up corpus in which each has something to catch."""
 
+import re
+from importlib.resources import files
 from random import Random
 
 from tokenizers import Tokenizer
@@ -50,3 +52,11 @@ def test_no_documents(spark, tmp_path):
     for name, schema in (("documents", SCHEMA), ("labels", LABELS)):
         local_frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_the_example_in_the_guide(spark, data_dir, tmp_path):
+    guide = (files("crivo.llm") / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    exec(example, {"spark": spark, "folder": str(data_dir / "sf0.001"), "output": str(tmp_path / "sequences")})
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert tuples_of(sequences.selectExpr("length(token_ids)").distinct()) == [(4 * 2048,)]
