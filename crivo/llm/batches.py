@@ -16,6 +16,10 @@ from crivo.runtime.frames import stored_bytes
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 512 * 1024
 
+# Just below a power of two, since Arrow's buffers grow by doubling.
+_BATCH_BYTES = 16_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Spark does not split files into smaller pieces than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -40,6 +44,7 @@ def map_partitions(
     rows: DataFrame, schema: str, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:
     """The rows that ``kernel`` makes from the batches of each partition."""
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     return rows.mapInArrow(lambda batches: (_as_batch(made, arrow_schema) for made in kernel(batches)), fields)
@@ -73,6 +78,7 @@ def with_computed(
     ``make_kernel`` runs once per task. The kernel takes an Arrow array per input and returns as many rows. Only the
     inputs travel to Python.
     """
+    _bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -105,6 +111,16 @@ def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Lower the size of Arrow batches, unless the session has chosen one.
+
+    An executor holds several copies of each batch outside its heap, which at Spark's default adds up to hundreds of
+    megabytes for long texts. Results are computed after the operator returns, so the setting has to stay.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)

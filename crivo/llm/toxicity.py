@@ -10,6 +10,7 @@ import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ _STRENGTHS = np.array([0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.95, 0.99, 0.999])
 _UNAMBIGUOUS, _SUPPORTING = 0.99, 0.8
 _FITS = 3
 _FEATURES, _RIDGE, _NEWTON_STEPS = 3, 0.2, 25
-_COUNTING_BLOCK_BYTES = 4 * 1024 * 1024
+_BLOCKS_PER_TOTAL = 8
 _SIEVE_CELLS = 1 << 18
 
 
@@ -196,17 +197,25 @@ def _collect_hits(examples: DataFrame, terms: np.ndarray) -> tuple[_Hits, np.nda
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """For each block and term: the toxic texts that hold it, all texts that hold it, and how often it is used."""
+    """Per term and run of blocks: the toxic texts that hold it, all texts that hold it, and how often it is used."""
     is_letter = np.char.isalpha(all_characters())
-    for block in blocks(batches, _COUNTING_BLOCK_BYTES):
+
+    def count_block(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         owners, hashes, _ = _terms(strings(block["restored_text"]), is_letter)
         encoded = pa.array(hashes).dictionary_encode()
         slots = encoded.indices.to_numpy().astype(np.int64)
         pairs = np.sort(slots * len(block) + owners)
         held, holders = np.divmod(pairs[equal_runs(pairs)[:-1]], len(block))
         (toxic,) = numbers(block, "toxic")
-        count = partial(np.bincount, minlength=len(encoded.dictionary))
-        yield encoded.dictionary, count(held[toxic[holders]]), count(held), count(slots)
+        counts = [np.bincount(own, minlength=len(encoded.dictionary)) for own in (held[toxic[holders]], held, slots)]
+        return np.array(encoded.dictionary), np.array(counts, np.int32)
+
+    counted = map(count_block, blocks(batches))
+    while some := list(islice(counted, _BLOCKS_PER_TOTAL)):
+        terms, counts = map(np.hstack, zip(*some))
+        order = np.argsort(terms)
+        firsts = equal_runs(terms[order])[:-1]
+        yield terms[order[firsts]], *np.add.reduceat(counts[:, order], firsts, axis=1, dtype=np.int32)
 
 
 def _leaning_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[np.ndarray]:
