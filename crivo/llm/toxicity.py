@@ -269,9 +269,11 @@ def _fit_noisy_or(
         leak = float((leaked + 0.5) / (n_toxic + n_clean + 1))
 
     unexplained = np.full(n_toxic, 1 - base_rate)
-    for term in np.flatnonzero(strengths == 0):
-        gain, strength = best_gain(term)
-        if gain >= min_gain and strength >= _SUPPORTING:
+    for term, taken in enumerate(strengths.tolist()):
+        gain, alone = best_gain(term)
+        if taken and alone >= _UNAMBIGUOUS:
+            strengths[term] = alone
+        elif not taken and gain >= min_gain and alone >= _SUPPORTING:
             strengths[term] = _SUPPORTING
     return strengths, leak
 
