@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from crivo.llm.batches import Columns, map_partitions, numbers, shuffle_partitions, with_computed
 from crivo.operators.graphs import component_stars
 from crivo.runtime.frames import named
-from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import lookup_join
+from crivo.runtime.skew import fits_broadcast, lookup_join
 
 # A row's side in its tile. Rows of BOTH are compared among themselves, and LEFT rows with RIGHT ones.
 BOTH, LEFT, RIGHT = 0, 1, 2
@@ -39,8 +38,19 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], entries: DataFrame, how:
 
 
 def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The distinct rows of ``table`` whose ``id`` is among ``ids``, stored so that joins need not move the others."""
-    return materialize(lookup_join(table, ids.select("id").distinct(), ["id"], "left_semi").distinct())
+    """The distinct rows of ``table`` whose ``id`` is among the stored ``ids``. If those are few, no other row moves."""
+    few = fits_broadcast(ids.select("id"))
+    wanted = ids.select("id") if few else ids.select("id").distinct()
+    return lookup_join(table, wanted, ["id"], "left_semi", few).distinct()
+
+
+def in_slices(members: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Deal the ``id`` of each member of a ``group`` to one ``tile``: the group, or a random slice of a large one.
+
+    ``members`` is read twice.
+    """
+    sliced = _with_slice_counts(members.withColumn("passive", F.lit(False)), rows_per_slice)
+    return sliced.selectExpr("xxhash64(group, pmod(xxhash64(group, id), actives)) tile", "id")
 
 
 def in_tiles(members: DataFrame, rows_per_side: int) -> DataFrame:
@@ -49,17 +59,11 @@ def in_tiles(members: DataFrame, rows_per_side: int) -> DataFrame:
     Members that are ``passive`` need not meet one another. A group of more than ``rows_per_side`` members is cut
     into slices of about that size, with a tile for each two slices. ``members`` is read twice.
     """
-    active, passive = F.count_if(~F.col("passive")), F.count_if("passive")
-    large = (
-        members.groupBy("group")
-        .agg(active.alias("actives"), passive.alias("passives"))
-        .where(F.col("actives") + F.col("passives") > rows_per_side)
-        .select("group", *(F.ceil(F.col(name) / rows_per_side).alias(name) for name in ("actives", "passives")))
-    )
-    sliced = lookup_join(members, large, ["group"]).fillna({"actives": 1, "passives": 0}).where("actives > 0")
+    sliced = _with_slice_counts(members, rows_per_side)
     dealt = sliced.selectExpr(
         "group",
         "id",
+        "passive",
         "if(passive AND passives > 0, actives + pmod(xxhash64(id), passives), pmod(xxhash64(id), actives)) own",
         "explode(sequence(0, if(passive, actives, actives + passives) - 1)) other",
     )
@@ -67,6 +71,7 @@ def in_tiles(members: DataFrame, rows_per_side: int) -> DataFrame:
         "xxhash64(group, least(own, other), greatest(own, other)) tile",
         f"CASE WHEN own < other THEN {LEFT} WHEN own > other THEN {RIGHT} ELSE {BOTH} END side",
         "id",
+        "passive",
     )
 
 
@@ -117,16 +122,32 @@ class Components:
         return labelled.withColumn("component", F.coalesce("component", id_column))
 
 
+def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the smallest that each is connected with. ``ends`` has two rows, a link per column."""
+    root = np.arange(nodes)
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return root
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Replace links by stars that connect the same nodes."""
     while some := list(islice(batches, _BATCHES_PER_CONTRACTION)):
         ends = np.concatenate(numbers(pa.concat_batches(some), "source", "target"))
         nodes, ends = np.unique(ends, return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield nodes[root], nodes
+        yield nodes[smallest_connected(ends.reshape(2, -1), len(nodes))], nodes
+
+
+def _with_slice_counts(members: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Add into how many slices a group's ``actives`` and ``passives`` are cut. A small group is one active slice."""
+    large = (
+        members.groupBy("group")
+        .agg(F.count_if(~F.col("passive")).alias("actives"), F.count_if("passive").alias("passives"))
+        .where(F.col("actives") + F.col("passives") > rows_per_slice)
+        .select("group", *(F.ceil(F.col(name) / rows_per_slice).alias(name) for name in ("actives", "passives")))
+    )
+    return lookup_join(members, large, ["group"]).fillna({"actives": 1, "passives": 0}).where("actives > 0")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crivo.llm.arrays import equal_runs, flat_bytes
+from crivo.llm.arrays import byte_strings, equal_runs, flat_bytes
 from crivo.llm.batches import Columns, blocks, map_groups, map_partitions, numbers, spread, with_computed
 from crivo.llm.grouping import BOTH, Components, attach, in_tiles, rows_with_ids
 from crivo.llm.minhash import SKETCH_SCHEMA, SYMBOL, MinHashScheme, least_unshared
@@ -27,8 +27,10 @@ from crivo.runtime.skew import lookup_join, salted_join
 
 # With fewer shared keys a link is unlikely, so the pair waits for the cheap tests of the tiles.
 _CONVINCING_KEYS = 16
-# A tile of at most so many rows proposes all its close pairs at once, rather than a spanning forest first.
-_SMALL_TILE = 12
+# A pair is all but sure to be a link if its parity bitmaps show no more than this share of the allowed difference.
+_SURE_SHARE = 0.7
+# Until a tile has proposed so many pairs per row, it relies only on those that are all but sure.
+_FREE_PAIRS_PER_ROW = 4
 
 
 def near_duplicate_groups(
@@ -41,8 +43,9 @@ def near_duplicate_groups(
     whole-number ``doc_id`` that links lead to, and that document is ``kept``.
 
     A null or blank text has an empty set and links with nothing. Nor does a row without an id, which is kept and has
-    no component. Rows with the same id are one document, linked through any of their texts. Other columns are
-    ignored, and an empty table gives an empty result. ``tile_rows`` affects only the size of tasks.
+    no component. Repeated rows each get their result. Different texts under one id share their links, except those
+    to texts with the very same set. Other columns are ignored, and an empty table gives an empty result. ``tile_rows``
+    affects only the size of tasks.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     sketches = materialize(with_computed(spread(texts), ["text"], SKETCH_SCHEMA, lambda: scheme.sketch).drop("text"))
@@ -133,7 +136,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> Dat
     pairs = materialize(pairs)
     if pairs.isEmpty():
         return pairs.withColumn("linked", F.lit(False))
-    needed = rows_with_ids(texts, pairs.select(F.explode(F.array("source", "target")).alias("id")))
+    needed = materialize(rows_with_ids(texts, pairs.select(F.explode(F.array("source", "target")).alias("id"))))
     with_source = salted_join(pairs, needed.selectExpr("id source", "text source_text"), ["source"], "inner")
     with_both = with_source.join(needed.selectExpr("id target", "text target_text"), "target")
     judged = with_computed(with_both, ["source_text", "target_text"], "linked boolean", lambda: scheme.confirm)
@@ -145,8 +148,8 @@ def _close_pairs(
 ) -> DataFrame:
     """Pairs of one group that are within the radius and not known to be connected.
 
-    If ``sparing``, a tile takes each pair that it proposes for a link, and so proposes no more than a spanning forest.
-    Such pairs are marked ``relied_on``.
+    If ``sparing``, a tile takes most pairs that it proposes for links, and skips the pairs that those would connect.
+    It thus proposes only a few per row. Pairs taken so are marked ``relied_on``.
     """
     everyone = members.select("group", "id").unionByName(members.selectExpr("group", "group id").distinct())
     labelled = materialize(known.label(everyone, "id"))
@@ -174,26 +177,33 @@ def _close_pairs(
 def _compare_tiles(scheme: MinHashScheme, sparing: bool, batch: pa.RecordBatch) -> Iterator[Columns]:
     """Compare each row with the later rows of its tile. Those are sorted by set size, which limits how far to look."""
     tiles, sides, ids, sizes, known = numbers(batch, "tile", "side", "id", "n_shingles", "component")
-    signatures, parities, components, radius = _signatures(batch), batch["parity"].to_pylist(), known.copy(), scheme.radius
-    plain_sizes = sizes.tolist()
+    signatures, parities = _signatures(batch), byte_strings(batch["parity"])
+    components, radius = known.copy(), scheme.radius
+
+    def within_radius(row: int, end: int) -> list[int]:
+        meets = components[row + 1 : end] != components[row]
+        if sides[row] != BOTH:
+            meets &= sides[row + 1 : end] != sides[row]
+        others = row + 1 + np.flatnonzero(meets)
+        distances = (signatures[others] != signatures[row]).sum(axis=1, dtype=np.uint16)
+        close = np.flatnonzero(distances <= radius)
+        return others[close[np.argsort(distances[close], kind="stable")]].tolist()
+
+    plain_sizes, pairs = sizes.tolist(), []
     for start, stop in pairwise(equal_runs(tiles).tolist()):
-        relying = sparing and stop - start > _SMALL_TILE
-        own_components = components[start:stop]
+        own_components, free_pairs = components[start:stop], len(pairs) + _FREE_PAIRS_PER_ROW * (stop - start)
         reach = start + np.searchsorted(sizes[start:stop], sizes[start:stop] * 100 // scheme.percent, "right")
-        pairs = []
         for row, end in enumerate(reach.tolist(), start):
-            meets = components[row + 1 : end] != components[row]
-            if sides[row] != BOTH:
-                meets &= sides[row + 1 : end] != sides[row]
-            others = row + 1 + np.flatnonzero(meets)
-            distances = (signatures[others] != signatures[row]).sum(axis=1, dtype=np.uint16)
-            close = np.flatnonzero(distances <= radius)
-            for other in others[close[np.argsort(distances[close], kind="stable")]].tolist():
+            for other in within_radius(row, end):
+                if components[other] == components[row]:
+                    continue
+                unshared = least_unshared(parities[row], parities[other])
                 allowed = scheme.most_unshared(plain_sizes[row], plain_sizes[other])
-                if components[other] != components[row] and least_unshared(parities[row], parities[other]) <= allowed:
-                    pairs.append((row, other))
-                    if relying:
+                if unshared <= allowed:
+                    relied_on = sparing and (unshared <= _SURE_SHARE * allowed or len(pairs) >= free_pairs)
+                    pairs.append((*sorted((ids[row], ids[other])), relied_on))
+                    if relied_on:
                         own_components[own_components == components[other]] = components[row]
-        if pairs:
-            ends = ids[np.array(pairs)]
-            yield ends.min(axis=1), ends.max(axis=1), np.full(len(pairs), relying)
+        if len(pairs) > len(batch) or (pairs and stop == len(batch)):
+            yield list(zip(*pairs))
+            pairs = []
