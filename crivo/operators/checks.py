@@ -21,7 +21,8 @@ from crivo.operators.conformity import judge_by_tag
 from crivo.operators.redundancy import contenders, distinct_sketch
 from crivo.runtime.frames import computed_once, union_of_batches
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join, ordered_list, salted_join, sieved, top_rows
+from crivo.runtime.skew import fits_broadcast, lookup_join, ordered_list, row_bytes, salted_join, sieved, top_rows
+from crivo.runtime.tuning import BROADCAST_BYTES
 from crivo.sources.samples import CELL_KEY, SAMPLE_KEY, Sample, SampleSource
 
 UNIQUENESS_METRIC = "Uniqueness"
@@ -248,12 +249,15 @@ def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFor
     counts = tally.groupBy("check_id").agg(
         F.sum("occurrences").alias("evaluated_rows"), F.sum("offences").alias("invalid_rows")
     )
-    if not limit or tally.where("offences > 0").isEmpty():
+    faulty = counts.where("invalid_rows > 0")
+    (faulty_bytes,) = faulty.agg(F.sum(row_bytes(faulty))).first()
+    if not (limit and faulty_bytes):
         return counts.withColumn("examples", F.array().cast("array<string>"))
 
     key = ["check_id", "digest"]
-    suspects = judged(checks.join(counts.where("invalid_rows > 0"), "check_id", "left_semi"))
-    leading = materialize(contenders(tally.where("digest IS NOT NULL").drop("offences"), "check_id", limit))
+    suspects = judged(checks.join(faulty, "check_id", "left_semi"))
+    few_faulty = faulty_bytes <= BROADCAST_BYTES.of(checks.sparkSession)
+    leading = materialize(contenders(tally.where("digest IS NOT NULL").drop("offences"), "check_id", limit, few_faulty))
     if fits_broadcast(leading):
         offenders = suspects.join(F.broadcast(leading), key, "left").where("miswritten OR occurrences > 1")
     else:

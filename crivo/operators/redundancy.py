@@ -13,7 +13,8 @@ from crivo.functions.data_types import as_text
 from crivo.functions.text import DIGEST_BYTES, fingerprint, meaningful
 from crivo.runtime.frames import local_frame, union_all
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join, merge_lane, sieved, top_rows
+from crivo.runtime.skew import lookup_join, merge_lane, row_bytes, sieved, top_rows
+from crivo.runtime.tuning import BROADCAST_BYTES
 
 # Sketches of 2**14 registers estimate distinct counts with a standard error below one percent.
 SKETCH_PRECISION = 14
@@ -46,13 +47,13 @@ def top_duplicates(tables: Mapping[str, DataFrame], limit: int = 5) -> DataFrame
     repeated = materialize(per_value.where(F.col("occurrences") > 1))
     surplus = repeated.groupBy("column_no").agg(F.sum(F.col("occurrences") - 1).alias("surplus_rows"))
 
-    leading = materialize(contenders(repeated, "column_no", limit))
+    leading = materialize(contenders(repeated, "column_no", limit, few_keys=True))
     is_long = F.octet_length("digest") == DIGEST_BYTES
     texts = leading.where(~is_long).select("column_no", F.col("digest").cast("string").alias("value"), "occurrences")
-    if to_read := {number for (number,) in leading.where(is_long).select("column_no").distinct().collect()}:
-        _, again = _stack(tables, only=to_read)
+    if bytes_per_column := dict(leading.where(is_long).groupBy("column_no").agg(F.sum(row_bytes(leading))).collect()):
+        _, again = _stack(tables, only=bytes_per_column)
         again, wanted, key = again.select("*", digest), leading.where(is_long), ["column_no", "digest"]
-        small = fits_broadcast(wanted)
+        small = sum(bytes_per_column.values()) <= BROADCAST_BYTES.of(wanted.sparkSession)
         fetched = lookup_join(again if small else sieved(again, wanted, key), wanted, key, "inner", small)
         texts = texts.unionByName(fetched.drop("digest").distinct())
 
@@ -61,11 +62,14 @@ def top_duplicates(tables: Mapping[str, DataFrame], limit: int = 5) -> DataFrame
     return named.select("table_name", "column_name", "pos", "value", "occurrences", "surplus_rows")
 
 
-def contenders(repeated: DataFrame, key: str, limit: int) -> DataFrame:
-    """Per ``key``, the rows whose ``occurrences`` reach or tie the ``limit``-th highest. ``repeated`` is read twice."""
+def contenders(repeated: DataFrame, key: str, limit: int, few_keys: bool) -> DataFrame:
+    """Per ``key``, the rows whose ``occurrences`` reach or tie the ``limit``-th highest. ``repeated`` is read twice.
+
+    ``few_keys`` says whether a row per key can be broadcast.
+    """
     highest = top_rows(repeated.select(key, "occurrences"), [key], [F.desc("occurrences")], limit)
     cutoffs = highest.groupBy(key).agg(F.min("occurrences").alias("cutoff"))
-    return lookup_join(repeated, cutoffs, [key], "inner").where("occurrences >= cutoff").drop("cutoff")
+    return lookup_join(repeated, cutoffs, [key], "inner", few_keys).where("occurrences >= cutoff").drop("cutoff")
 
 
 def frequent_values(tables: Mapping[str, DataFrame], share: float = 0.01) -> DataFrame:

@@ -61,15 +61,15 @@ def test_measures_of_each_table(shop):
     section = measures_with_tables(schema_totals(shop), table_volumes(shop))
     assert section.count() == 16 + 2 * 3
     assert tuples_of(section.where("table_name = 'CLIENTE'"), "measure", "description", "value") == [
-        ("MQME007", "Total rows for table CLIENTE", "100"),
-        ("MQME019", "Percent null values for table CLIENTE", "4.00"),
+        ("MQME007", "Rows of CLIENTE", "100"),
+        ("MQME019", "Share of null cells in CLIENTE", "4.00"),
     ]
 
 
 def test_absurd_statistics_void_only_their_own_schemas_totals(spark):
     huge = [{"owner": "X", "column_name": name, "num_rows": 2**63 - 1} for name in "AB"]
-    totals = schema_totals(catalog_of(spark, huge + shop_lines()))
-    assert tuples_of(totals, "schema_name", "MQME018") == [("loja", 5500), ("x", None)]
+    cells = measures(schema_totals(catalog_of(spark, huge + shop_lines()))).where("measure = 'MQME018'")
+    assert tuples_of(cells, "schema_name", "value") == [("loja", 5500), ("x", None)]
 
 
 def test_table_context(shop):
