@@ -3,8 +3,11 @@ Generic Similarity Measures", 2011).
 
 Every point keeps a list of its nearest known neighbours. In each step the neighbours and reverse neighbours of a point
 are introduced to one another, since a neighbour's neighbour is likely to be near too. Random-projection leaves start
-the graph off and add fresh introductions to each step, so that it does not get stuck in islands. A list that is full
-of links is saturated, and grows to take in every further link. Recall is audited against brute force after each step.
+the graph off and add fresh introductions to each step, so that it does not get stuck in islands. Recall is audited
+against brute force after each step.
+
+A list that is full of links is saturated, and is enlarged to take in further ones. A point that fills even the longest
+list is *crowded*. Its links are counted exactly, tile by tile against its component, but never written down as pairs.
 """
 
 import logging
@@ -21,11 +24,11 @@ from pyspark.sql import functions as F
 
 from crivo.llm.arrays import as_lists, equal_runs, flat_lists, offsets_of, owners_of, ranges, run_sums
 from crivo.llm.batches import Columns, map_groups, map_partitions, numbers
-from crivo.llm.grouping import BOTH, LEFT, RIGHT, Components, in_tiles
+from crivo.llm.grouping import LEFT, RIGHT, Components, in_slices, in_tiles, smallest_connected
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join
+from crivo.runtime.skew import lookup_join
 
-_LISTS = "id bigint, neighbours array<bigint>, cosines array<double>, n_links int"
+_LISTS = "id bigint, neighbours array<bigint>, cosines array<double>, n_links int, contacts array<bigint>"
 _USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 _ROWS_PER_PRODUCT = 1024
 
@@ -36,13 +39,18 @@ _log = logging.getLogger(__name__)
 class DescentSettings:
     """How hard the search tries.
 
-    A list holds ``neighbours`` points besides being enlarged for links. Each step draws leaves of about ``leaf_rows``
-    points, so many that a pair exactly at the threshold shares one with probability ``leaf_recall``. The audit
-    compares ``audit_rows`` points with all others. The search ends once a step finds new links for no more than the
-    ``settled_share`` of the linked points and the audit reaches ``min_recall``, or with a warning after ``max_steps``.
+    A list holds ``neighbours`` points, and is enlarged for links up to the ``longest_list``. In each step a point
+    meets the neighbourhoods of so many ``hubs``, and enough leaves of about ``leaf_rows`` points are drawn for a pair
+    at the threshold to share one with probability ``leaf_recall``. At most about ``tile_rows`` meet at a time.
+
+    The audit compares ``audit_rows`` points with all others. The search ends once a step finds new links for no more
+    than the ``settled_share`` of the linked points and the audit reaches ``min_recall``, or else with a warning after
+    ``max_steps``.
     """
 
     neighbours: int = 10
+    longest_list: int = 128
+    hubs: int = 3
     leaf_rows: int = 256
     leaf_recall: float = 0.9
     audit_rows: int = 1024
@@ -63,8 +71,8 @@ def embedding_duplicate_groups(
 
     An ``embedding`` that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors
     of different lengths are never linked. Of rows with the same id, the one with the least usable vector counts. Rows
-    without an id give one row, which is kept and has no links or component. Equally near neighbours rank by id. Other
-    columns are ignored, and an empty table gives an empty result.
+    without an id give one row, which is kept and has no links or component. A tie between neighbours loses no
+    link. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold < 1:
         raise ValueError("The cosine threshold must lie between 0 and 1")
@@ -73,18 +81,12 @@ def embedding_duplicate_groups(
     points = materialize(vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     graph, recall = neighbour_graph(points.select("id", "vector"), threshold, settings)
 
-    copied = points.where("copies > 1")
-    few_copied = fits_broadcast(copied)
-    links = graph.selectExpr("id point", "explode(slice(neighbours, 1, n_links)) id")
-    degrees = (
-        lookup_join(links, copied.drop("vector"), ["id"], "left", few_copied)
-        .groupBy("point")
-        .agg(F.expr("sum(coalesce(copies, 1)) degree"))
-    )
-    placed = lookup_join(vectors, copied.withColumnRenamed("id", "point"), ["vector"], "left", few_copied).selectExpr(
+    components = Components(graph.selectExpr("explode(contacts) source", "id target"))
+    degrees = _degrees(graph, points, components, threshold, settings)
+    copied = points.where("copies > 1").withColumnRenamed("id", "point")
+    placed = lookup_join(vectors, copied, ["vector"]).selectExpr(
         "id", "coalesce(point, id) point", "coalesce(copies, 1) copies"
     )
-    components = Components(links.where("point < id").selectExpr("point source", "id target"))
     return components.label(lookup_join(placed, degrees, ["point"]), "point").select(
         F.col("id").alias("vec_id"),
         F.expr("coalesce(degree, 0) + copies - 1 n_links"),
@@ -98,15 +100,17 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: DescentSettin
     """The graph of stored ``points``, which have a unique ``id`` and a usable ``vector``, and its audited recall.
 
     A row has a point's ``neighbours`` and their ``cosines``, nearest first; the first ``n_links`` reach the threshold.
+    Its ``contacts`` are a few smaller ids that links lead to, which between them connect whatever any found link does.
     """
     probes = points.orderBy(F.xxhash64("id")).limit(settings.audit_rows).toArrow()
-    true_links = _count_true_links(points, probes, threshold)
+    counted = _count_true_links(points, probes, threshold)
+    true_links = {probe: min(links, settings.longest_list) for probe, links in counted.items()}
     n_points = points.count()
     graph = None
     for step in range(settings.max_steps):
         members = _leaves(points, n_points, probes, threshold, settings, step)
         if graph is not None:
-            members = members.unionByName(neighbourhoods(graph, step))
+            members = members.unionByName(neighbourhoods(graph, step, settings))
         graph = refine(graph, members, points, threshold, settings)
 
         audited = F.when(F.col("id").isin(list(true_links)), F.struct("id", "n_links"))
@@ -121,29 +125,59 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: DescentSettin
     return graph, recall
 
 
-def neighbourhoods(graph: DataFrame, step: int) -> DataFrame:
+def neighbourhoods(graph: DataFrame, step: int, settings: DescentSettings) -> DataFrame:
     """The groups of a local join: a hub, its neighbours, and the reverse neighbours that chose it.
 
-    Each point chooses one hub among itself and its neighbours, by a hash that changes with the step. This samples the
-    joins, and a clique of near copies, whose members all choose alike, is joined once instead of once per member.
+    Each point chooses hubs among itself and its neighbours, by a hash that changes with the step. This samples the
+    joins, and a clique of near copies, whose members all choose alike, is not joined once for every member.
     """
     ranked = f"transform(array_append(neighbours, id), x -> struct(xxhash64(x, {step}), x hub))"
-    choices = graph.selectExpr(f"array_min({ranked}).hub hub", "id")
+    choices = graph.selectExpr(f"explode(slice(sort_array({ranked}), 1, {settings.hubs}).hub) hub", "id")
     hubs = graph.join(choices.selectExpr("hub id").distinct(), "id", "left_semi")
     listed = hubs.selectExpr("id hub", "explode(array_append(neighbours, id)) id")
-    return choices.unionByName(listed).distinct().selectExpr("xxhash64(hub) group", "id")
+    return choices.unionByName(listed).distinct().selectExpr(f"xxhash64(hub, {step}) group", "id")
 
 
 def refine(
     graph: DataFrame | None, members: DataFrame, points: DataFrame, threshold: float, settings: DescentSettings
 ) -> DataFrame:
     """The graph after the members of each group have met. ``improved`` marks the points that gained a link."""
-    tiles = in_tiles(materialize(members).withColumn("passive", F.lit(False)), settings.tile_rows)
-    rule = (threshold, settings.neighbours)
-    offers = map_groups(tiles.join(points, "id"), ["tile", "id"], _LISTS, partial(_join_tiles, *rule))
+    if graph is None:
+        points = points.withColumn("floor", F.lit(-2.0))
+    else:
+        # The least cosine that a list still has room for, so that hopeless offers are not even made.
+        floor = (
+            F.when(F.col("n_links") >= settings.longest_list, 2.0)
+            .when(F.size("cosines") >= settings.neighbours, F.least(F.array_min("cosines"), F.lit(threshold)))
+            .otherwise(-2.0)
+        )
+        points = points.join(graph.select("id", floor.alias("floor")), "id")
+    tiles = in_slices(materialize(members), settings.tile_rows).join(points, "id")
+    offers = map_groups(tiles, ["tile", "id"], _LISTS, partial(_join_tiles, threshold, settings))
     if graph is not None:
         offers = offers.unionByName(graph.drop("improved"))
-    return materialize(map_groups(offers, ["id"], f"{_LISTS}, improved boolean", partial(_merge_lists, *rule)))
+    merge = partial(_merge_lists, threshold, settings)
+    return materialize(map_groups(offers, ["id"], f"{_LISTS}, improved boolean", merge))
+
+
+def _degrees(
+    graph: DataFrame, points: DataFrame, components: Components, threshold: float, settings: DescentSettings
+) -> DataFrame:
+    """The ``degree`` of each linked ``point``: the copies of all the points that it is linked with."""
+    flagged = graph.where("n_links > 0").withColumn("crowded", F.col("n_links") >= settings.longest_list)
+    # Each point tells its listed neighbours of its copies. Links between uncrowded points are listed at both ends.
+    uncrowded = flagged.where("NOT crowded").join(points.select("id", "copies"), "id")
+    told = uncrowded.selectExpr("explode(slice(neighbours, 1, n_links)) id", "copies")
+    amounts = told.join(flagged.where("NOT crowded"), "id", "left_semi")
+    if not flagged.where("crowded").isEmpty():
+        labelled = components.label(flagged.select("id", "crowded"), "id")
+        crowds = labelled.where("crowded").select("component").distinct()
+        members = lookup_join(labelled, crowds, ["component"], "left_semi")
+        members = materialize(members.selectExpr("component group", "id", "NOT crowded passive"))
+        tiles = in_tiles(members, settings.tile_rows).join(points, "id")
+        counted = map_groups(tiles, ["tile", "id"], "id bigint, copies bigint", partial(_count_tiles, threshold))
+        amounts = amounts.unionByName(counted)
+    return amounts.groupBy(F.col("id").alias("point")).agg(F.sum("copies").alias("degree"))
 
 
 def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -206,52 +240,75 @@ def _leaves(
                     yield np.full(len(rows), tree), leaves, batch["id"].take(rows)
 
     sorted_points = map_partitions(points, "tree int, leaf bigint, id bigint", sort_into_leaves)
-    return sorted_points.selectExpr("xxhash64(tree, leaf) group", "id")
+    return sorted_points.selectExpr(f"xxhash64(tree, leaf, {step}) group", "id")
 
 
-def _join_tiles(threshold: float, neighbours: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """For each member of a tile, one row that offers it the nearest others and all that it is linked with."""
+def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tile and length of vector, the numbers of its rows and their directions."""
+    tiles = batch["tile"].to_numpy()
     for rows, units in _unit_vectors(batch["vector"]):
-        tiles, sides, ids = (column[rows] for column in numbers(batch, "tile", "side", "id"))
-        offers = []
-        for start, stop in pairwise(equal_runs(tiles).tolist()):
-            both, left, right = (start + np.flatnonzero(sides[start:stop] == side) for side in (BOTH, LEFT, RIGHT))
-            if len(both) > 1:
-                own = units[both]
-                cosines = own @ own.T
-                np.fill_diagonal(cosines, -np.inf)
-                offers.append(_best_offers(cosines, ids[both], ids[both], threshold, min(neighbours, len(both) - 1)))
-            if len(left) and len(right):
-                cosines = units[left] @ units[right].T
-                offers.append(_best_offers(cosines, ids[left], ids[right], threshold, min(neighbours, len(right))))
-                offers.append(_best_offers(cosines.T, ids[right], ids[left], threshold, min(neighbours, len(left))))
-        if offers:
-            takers, sizes, offered, cosines = map(np.concatenate, zip(*offers))
-            offsets = offsets_of(sizes)
-            yield takers, as_lists(offered, offsets), as_lists(cosines, offsets), np.zeros(len(takers), np.int32)
-
-
-def _best_offers(
-    cosines: np.ndarray, takers: np.ndarray, others: np.ndarray, threshold: float, count: int
-) -> tuple[np.ndarray, ...]:
-    least = np.minimum(np.partition(cosines, -count, axis=1)[:, -count], threshold)
-    rows, columns = np.nonzero(cosines >= least[:, None])
-    return takers, np.bincount(rows, minlength=len(takers)), others[columns], cosines[rows, columns]
-
-
-def _merge_lists(threshold: float, neighbours: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+        for start, stop in pairwise(equal_runs(tiles[rows]).tolist()):
+            yield rows[start:stop], units[start:stop]
+
+
+def _join_tiles(threshold: float, settings: DescentSettings, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """For each member of a tile, one row that offers it as many of the nearest others as its list could take."""
+    (all_ids, floors), offers = numbers(batch, "id", "floor"), []
+    for rows, units in _tiles(batch):
+        ids, cosines = all_ids[rows], units @ units.T
+        np.fill_diagonal(cosines, -np.inf)
+        linked = cosines >= threshold
+        room = np.clip(linked.sum(axis=1), settings.neighbours, settings.longest_list)
+        sizes = np.minimum(room, (cosines >= floors[rows, None]).sum(axis=1))
+        nearest = np.argsort(-cosines, axis=1)[np.arange(len(ids)) < sizes[:, None]]
+        contacts = ids[smallest_connected(np.array(np.nonzero(linked)), len(ids))]
+        offers.append((ids, sizes, ids[nearest], cosines[owners_of(offsets_of(sizes)), nearest], contacts))
+    ids, sizes, offered, cosines, contacts = map(np.concatenate, zip(*offers))
+    offsets, has_contact = offsets_of(sizes), contacts != ids
+    contact_lists = as_lists(contacts[has_contact], offsets_of(has_contact))
+    yield ids, as_lists(offered, offsets), as_lists(cosines, offsets), np.zeros(len(ids), np.int32), contact_lists
+
+
+def _merge_lists(threshold: float, settings: DescentSettings, batch: pa.RecordBatch) -> Iterator[Columns]:
     """Merge each point's list with its offers. The list is cut to size, or enlarged as far as it is all links."""
     ids, links_before = numbers(batch, "id", "n_links")
     points = equal_runs(ids)
     (others, offsets), (cosines, _) = flat_lists(batch["neighbours"]), flat_lists(batch["cosines"])
-    owners = owners_of(offsets[points])
-
-    order = np.lexsort((-cosines, others, owners))
-    distinct = order[equal_runs(owners[order], others[order])[:-1]]
-    ranked = distinct[np.lexsort((-cosines[distinct], owners[distinct]))]
-    lists = equal_runs(owners[ranked])
-    n_links = run_sums(cosines[ranked] >= threshold, lists)
-    sizes = np.maximum(np.minimum(np.diff(lists), neighbours), n_links)
-    kept, offsets = ranked[ranges(lists[:-1], sizes)], offsets_of(sizes)
-    improved = n_links > run_sums(links_before, points)
-    yield ids[points[:-1]], as_lists(others[kept], offsets), as_lists(cosines[kept], offsets), n_links, improved
+    distinct, lists = _distinct_per_run(others, offsets[points], -cosines)
+    ranked = distinct[np.lexsort((-cosines[distinct], owners_of(lists)))]
+    n_links = np.minimum(run_sums(cosines[ranked] >= threshold, lists), settings.longest_list)
+    sizes = np.maximum(np.minimum(np.diff(lists), settings.neighbours), n_links)
+    kept, kept_offsets = ranked[ranges(lists[:-1], sizes)], offsets_of(sizes)
+
+    contacts, offsets = flat_lists(batch["contacts"])
+    distinct_contacts, contact_offsets = _distinct_per_run(contacts, offsets[points])
+    yield (
+        ids[points[:-1]],
+        as_lists(others[kept], kept_offsets),
+        as_lists(cosines[kept], kept_offsets),
+        n_links,
+        as_lists(contacts[distinct_contacts], contact_offsets),
+        n_links > run_sums(links_before, points),
+    )
+
+
+def _distinct_per_run(values: np.ndarray, offsets: np.ndarray, *ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of each run's distinct values in ascending order, the best-ranked of equal ones; and offsets."""
+    owners = owners_of(offsets)
+    order = np.lexsort((*ranks, values, owners))
+    firsts = equal_runs(owners, values[order])[:-1]
+    return order[firsts], np.searchsorted(firsts, offsets)
+
+
+def _count_tiles(threshold: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """For each member of a tile, the copies that it is linked with there by links with a crowded end."""
+    ids, sides, passive, copies = numbers(batch, "id", "side", "passive", "copies")
+    totals = np.zeros(len(batch), np.int64)
+    for rows, units in _tiles(batch):
+        on_left, on_right = sides[rows] != RIGHT, sides[rows] != LEFT
+        left, right = rows[on_left], rows[on_right]
+        linked = (units[on_left] @ units[on_right].T >= threshold) & ~(passive[left, None] & passive[right])
+        linked &= (sides[left, None] != sides[right]) | (left[:, None] < right)
+        totals[left] += linked @ copies[right]
+        totals[right] += copies[left] @ linked
+    yield ids, totals

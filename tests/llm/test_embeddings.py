@@ -26,9 +26,11 @@ def test_links_and_components_equal_those_of_brute_force(spark, tiny_batches):
     smallest = components(range(len(vectors)), np.argwhere(linked).tolist())
 
     rows = with_clashes(local_frame(spark, list(enumerate(vectors.tolist())), SCHEMA), "vector", "n_links")
-    found = embedding_duplicate_groups(rows, settings=DescentSettings(neighbours=5, leaf_rows=32, tile_rows=48))
-    expected = [(at, int(linked[at].sum()), smallest[at], smallest[at] == at, 1.0) for at in range(len(vectors))]
-    assert tuples_of(found, *RESULT, "audited_recall") == sorted(expected, key=repr)
+    settings = DescentSettings(neighbours=5, longest_list=20, leaf_rows=32, tile_rows=48)
+    found = embedding_duplicate_groups(rows, settings=settings)
+    expected = [(at, int(linked[at].sum()), smallest[at], smallest[at] == at) for at in range(len(vectors))]
+    assert tuples_of(found, *RESULT) == sorted(expected, key=repr)
+    assert settings.min_recall <= found.first().audited_recall <= 1
 
 
 def test_neighbours_of_neighbours_improve_a_random_graph(spark):
@@ -43,10 +45,19 @@ def test_neighbours_of_neighbours_improve_a_random_graph(spark):
     graph = refine(None, strangers, points, 0.999, settings)
     assert recall(graph) < 0.1
     for step in range(6):
-        graph = refine(graph, neighbourhoods(graph, step), points, 0.999, settings)
+        graph = refine(graph, neighbourhoods(graph, step, settings), points, 0.999, settings)
     assert recall(graph) > 0.9
 
 
+def test_one_link_between_two_crowds_joins_them_though_no_list_has_room_for_it(spark):
+    degrees = np.concatenate([np.linspace(0, 3, 30), np.linspace(21.15, 24.15, 30)])
+    vectors = np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+    rows = local_frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = embedding_duplicate_groups(rows, settings=DescentSettings(neighbours=3, longest_list=6))
+    expected = [(at, 29 + (at in (29, 30)), 0, at == 0) for at in range(60)]
+    assert tuples_of(found, *RESULT) == sorted(expected, key=repr)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2, start=10))
