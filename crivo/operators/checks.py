@@ -234,8 +234,7 @@ def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFor
     def judged(some_checks: DataFrame) -> DataFrame:
         values = judge_by_tag(values_of(some_checks), formats, own_pattern=F.when(is_format, F.col("expected_format")))
         digest = F.when(~is_format, fingerprint(F.col("value")))
-        verdicts = values.withColumns({"miswritten": is_format & ~F.col("valid"), "digest": digest})
-        return computed_once(verdicts, "miswritten", "digest")
+        return values.withColumns({"miswritten": is_format & ~F.col("valid"), "digest": digest})
 
     # A value that occurs once loses its digest after the first aggregation, and so joins its check's counters.
     tally = materialize(
@@ -261,6 +260,7 @@ def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFor
     if fits_broadcast(leading):
         offenders = suspects.join(F.broadcast(leading), key, "left").where("miswritten OR occurrences > 1")
     else:
+        suspects = computed_once(suspects, "miswritten", "digest")
         sizes = leading.withColumnRenamed("occurrences", "count")
         repeats = salted_join(sieved(suspects, leading, key), leading, key, "inner", sizes)
         offenders = repeats.unionByName(suspects.where("miswritten"), allowMissingColumns=True)
