@@ -34,6 +34,7 @@ MAX_BUCKETS = 8192
 # A task remembers this many words. One whose buckets hold more encodes a word again after a long absence.
 _REMEMBERED_WORDS = 1_000_000
 _PRETOKENS_PER_BATCH = 1 << 18
+_COMPRESSION_LEVEL = 9
 # A byte that UTF-8 never uses.
 _BETWEEN_WORDS = b"\xff"
 
@@ -133,7 +134,7 @@ def _parcels(name: int, block: pa.RecordBatch, buckets: int) -> Iterator[Columns
     by_route = np.argsort(routes, kind="stable")
     for start, stop in pairwise(equal_runs(routes[by_route])):
         own = by_route[start:stop]
-        content = zstandard.compress(_BETWEEN_WORDS.join(words[own]))
+        content = zstandard.compress(_BETWEEN_WORDS.join(words[own]), _COMPRESSION_LEVEL)
         yield [name], [int(routes[own[0]])], [None], [_squeeze(np.diff(own, prepend=0))], [None], [content]
 
 
@@ -177,9 +178,17 @@ def _ids_by_slot(answers: list[dict]) -> pa.BinaryArray:
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    """Compress 32-bit numbers, with all their lowest bytes first, then all their second bytes, and so on."""
-    return zstandard.compress(values.astype(TOKEN_ID, copy=False).view(np.uint8).reshape(-1, 4).T.tobytes(), level=1)
+    """Compress 32-bit numbers, with all their lowest bytes first, then all their second bytes, and so on.
+
+    The lowest bytes are grouped by the second, so that those of the few commonest numbers lie together.
+    """
+    planes = values.astype(TOKEN_ID, copy=False).view(np.uint8).reshape(-1, 4).T.copy()
+    planes[0] = planes[0][np.argsort(planes[1], kind="stable")]
+    return zstandard.compress(planes.tobytes(), _COMPRESSION_LEVEL)
 
 
 def _unsqueeze(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.ravel().view(TOKEN_ID)
+    grouped = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    planes = grouped.copy()
+    planes[0][np.argsort(planes[1], kind="stable")] = grouped[0]
+    return planes.T.ravel().view(TOKEN_ID)
