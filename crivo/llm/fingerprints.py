@@ -7,6 +7,7 @@ there are. A cell that is left with a single digest gives it away, and taking th
 
 import base64
 from collections import Counter
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,15 @@ WIDTH = 8
 # How many digests a cell holds, their sum, and the sum of their checksums. All three wrap around.
 _CELL = np.dtype([("count", "i1"), ("digests", "<i8"), ("checksums", "<i4")])
 
+_COMPARISON_FIELDS = (
+    "old_fingerprint string",
+    "new_fingerprint string",
+    "removed_digests array<bigint>",
+    "added_digests array<bigint>",
+    "likeness double",
+    "peeled_width int",
+)
+
 
 class Difference(NamedTuple):
     """The digests of the paragraphs that only the old version has, and of those that only the new one has."""
@@ -65,11 +75,21 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
     A null text counts as empty, and two texts without paragraphs have likeness 1. Every row is handled by itself,
     without a shuffle; other columns pass through, unless they have the name of a result.
     """
-    schema = (
-        "old_fingerprint string, new_fingerprint string, removed_digests array<bigint>, added_digests array<bigint>, "
-        "likeness double, peeled_width int"
-    )
-    return with_computed(pairs, [old, new], schema, lambda: lambda olds, news: _compare(olds, news, width))
+    return compare_with_each(pairs, old, {"": new}, width)
+
+
+def compare_with_each(rows: DataFrame, old: str, versions: Mapping[str, str], width: int = WIDTH) -> DataFrame:
+    """``compare_versions`` of the column ``old`` with several others, in one pass that digests each text once.
+
+    ``versions`` maps a prefix for the names of the results to the column with that version's text.
+    """
+
+    def compare(old_texts: pa.Array, *new_texts: pa.Array) -> Columns:
+        shared = _Paragraphs(old_texts)
+        return [column for texts in new_texts for column in _compare(shared, _Paragraphs(texts), width)]
+
+    schema = ", ".join(prefix + field for prefix in versions for field in _COMPARISON_FIELDS)
+    return with_computed(rows, [old, *versions.values()], schema, lambda: compare)
 
 
 def subtract(old_fingerprint: str, new_fingerprint: str) -> Difference | None:
@@ -95,9 +115,8 @@ class _Paragraphs:
         return tables
 
 
-def _compare(old_texts: pa.Array, new_texts: pa.Array, width: int) -> Columns:
-    old, new = _Paragraphs(old_texts), _Paragraphs(new_texts)
-    pending, widths = np.arange(len(old_texts)), np.zeros(len(old_texts), np.int32)
+def _compare(old: _Paragraphs, new: _Paragraphs, width: int) -> Columns:
+    pending, widths = np.arange(len(old.counts)), np.zeros(len(old.counts), np.int32)
     fingerprints, found = [], []
     while len(pending):
         tables = old.tables(pending, width), new.tables(pending, width)

@@ -5,7 +5,14 @@ from random import Random
 
 import pytest
 
-from crivo.llm.fingerprints import WIDTH, compare_versions, paragraph_digests, subtract, with_fingerprint
+from crivo.llm.fingerprints import (
+    WIDTH,
+    compare_versions,
+    compare_with_each,
+    paragraph_digests,
+    subtract,
+    with_fingerprint,
+)
 from crivo.runtime.frames import local_frame
 from tests.helpers import rows_of, tuples_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -36,6 +43,18 @@ def test_differences_of_any_size_come_out_whole(spark):
         assert from_fingerprints == (difference if row["peeled_width"] == WIDTH else None)
 
 
+def test_one_pass_over_several_versions_equals_a_pass_for_each(spark):
+    texts = [None, "", "a\nb", "b\nc\nc", "\n".join(map(str, range(300)))]
+    triples = [(old, draft, final) for old in texts for draft in texts for final in texts]
+    versions = with_clashes(local_frame(spark, triples, "old string, draft string, final string"), "draft_likeness")
+    together = compare_with_each(versions, "old", {"draft_": "draft", "final_": "final"})
+    results = ["old_fingerprint", "new_fingerprint", "removed_digests", "added_digests", "likeness", "peeled_width"]
+    for version in ("draft", "final"):
+        found = rows_of(compare_versions(together, "old", version))
+        assert len(found) == len(triples)
+        assert all(row[name] == row[f"{version}_{name}"] for row in found for name in results)
+
+
 def test_stored_fingerprints_have_one_size_and_reveal_an_edit(spark):
     text = "\n".join(map(str, range(10_000)))
     docs = with_clashes(documents(spark, [text, text + "\nnew", None, ""]), "fingerprint")
