@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import islice, pairwise
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from crivo.llm.batches import Columns, map_partitions, numbers, shuffle_partitions, with_computed
 from crivo.operators.graphs import component_stars
-from crivo.runtime.frames import named
-from crivo.runtime.skew import fits_broadcast, lookup_join
+from crivo.runtime.frames import computed_once, named
+from crivo.runtime.skew import fits_broadcast, lookup_join, salted_join
 
 # A row's side in its tile. Rows of BOTH are compared among themselves, and LEFT rows with RIGHT ones.
 BOTH, LEFT, RIGHT = 0, 1, 2
@@ -30,11 +30,18 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], entries: DataFrame, how:
 
     The columns that the entries bring replace any of the same name.
     """
-    wrapped = rows.select(F.struct("*").alias("_row"), *(value.alias(name) for name, value in keys.items()))
-    joined = lookup_join(wrapped, entries, list(keys), how)
-    brought = [name for name in joined.columns if name not in wrapped.columns]
-    kept = rows.drop(*brought).columns
-    return joined.select(*(F.col("_row")[name].alias(name) for name in kept), *map(named, brought))
+    return _joined_by_keys(rows, keys, lambda wrapped: lookup_join(wrapped, entries, list(keys), how))
+
+
+def attach_by_shuffle(rows: DataFrame, keys: Mapping[str, Column], entries: DataFrame) -> DataFrame:
+    """A left ``attach`` of many entries. Within a query, all that have the same rows and keys share one shuffle."""
+
+    def join(wrapped: DataFrame) -> DataFrame:
+        joined = salted_join(wrapped, entries, list(keys))
+        # Spark reuses a shuffle only for the same rows and columns, so no later filter or projection may reach it.
+        return computed_once(joined, *joined.columns)
+
+    return _joined_by_keys(rows, keys, join)
 
 
 def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
@@ -134,6 +141,14 @@ def smallest_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
+def _joined_by_keys(rows: DataFrame, keys: Mapping[str, Column], join: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    wrapped = rows.select(F.struct("*").alias("_row"), *(value.alias(name) for name, value in keys.items()))
+    joined = join(wrapped)
+    brought = [name for name in joined.columns if name not in wrapped.columns]
+    kept = rows.drop(*brought).columns
+    return joined.select(*(F.col("_row")[name].alias(name) for name in kept), *map(named, brought))
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Replace links by stars that connect the same nodes."""
     while some := list(islice(batches, _BATCHES_PER_CONTRACTION)):

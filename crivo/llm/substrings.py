@@ -23,10 +23,10 @@ from xxhash import xxh3_128_digest
 
 from crivo.llm.arrays import as_lists, byte_strings, equal_runs, offsets_of, owners_of, ranges, run_sums, scrambled
 from crivo.llm.batches import Columns, blocks, map_groups, map_partitions, numbers, spread, with_computed
-from crivo.llm.grouping import attach
+from crivo.llm.grouping import attach, attach_by_shuffle
 from crivo.llm.words import gram_hashes, word_hashes
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import lookup_join, salted_join
+from crivo.runtime.skew import fits_broadcast, salted_join
 
 _SKETCH_ROWS, _CELLS_PER_ROW = 4, 16
 _BATCHES_PER_SKETCH = 100
@@ -51,23 +51,20 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, anchors_pe
     name of a result, and an empty table gives an empty result.
     """
     row_key = {"id": F.col("doc_id").cast("bigint"), "text_hash": F.hash("text")}
-    texts = spread(docs.select(*(value.alias(name) for name, value in row_key.items()), "text").dropna())
+    keyed_text = [*(value.alias(name) for name, value in row_key.items()), "text"]
+    texts = spread(docs.select(*keyed_text).dropna())
     runs = materialize(
         map_partitions(texts, f"{_ROW}, start int, stop int, anchor bigint", partial(_anchor_runs, window_words))
     )
-    suspects = _merged_spans(_estimated_repeated(runs, anchors_per_plate))
-
-    windows = map_partitions(
-        lookup_join(texts, suspects, list(row_key), "inner"),
-        f"high bigint, low bigint, {_ROW}, start int, extent int, repeated boolean",
-        partial(_digest_windows, window_words),
-    )
-    repeats = (
-        windows.withColumn("first_id", F.min("id").over(Window.partitionBy("high", "low")))
-        .where("repeated OR first_id < id")
-        .selectExpr("id", "text_hash", "start", f"start + extent + {window_words} stop")
-    )
-    marked = attach(spread(docs), row_key, _merged_spans(repeats).withColumnRenamed("spans", "removed_spans"), "left")
+    suspects = materialize(_merged_spans(_estimated_repeated(runs, anchors_per_plate)))
+
+    # The texts meet their spans twice. They stay in place if the spans are few, and otherwise move once for both.
+    if fits_broadcast(suspects):
+        suspected = texts.join(F.broadcast(suspects), list(row_key))
+        marked = attach(spread(docs), row_key, _removed_spans(suspected, window_words), "left")
+    else:
+        suspected = attach_by_shuffle(docs, row_key, suspects).select(*keyed_text, "spans").dropna()
+        marked = attach_by_shuffle(docs, row_key, _removed_spans(suspected, window_words))
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
     schema = "text string, n_words bigint, n_removed bigint"
     return with_computed(marked, ["text", "removed_spans"], schema, lambda: _cut_out)
@@ -132,6 +129,18 @@ def _add_plates(batch: pa.RecordBatch) -> Columns:
     return plates, once, twice, counts
 
 
+def _removed_spans(suspected: DataFrame, window_words: int) -> DataFrame:
+    """Group the windows that start within the texts' ``spans``, and merge those that a smaller id has too."""
+    schema = f"high bigint, low bigint, {_ROW}, start int, extent int, repeated boolean"
+    repeats = (
+        map_partitions(suspected, schema, partial(_digest_windows, window_words))
+        .withColumn("first_id", F.min("id").over(Window.partitionBy("high", "low")))
+        .where("repeated OR first_id < id")
+        .selectExpr("id", "text_hash", "start", f"start + extent + {window_words} stop")
+    )
+    return _merged_spans(repeats).withColumnRenamed("spans", "removed_spans")
+
+
 def _digest_windows(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The digests of the windows that start within each text's ``spans``, grouped as far as one block allows.
 

@@ -85,7 +85,7 @@ def test_repeated_passages_equal_those_of_all_windows(spark, tiny_batches, eithe
     assert_same_rows(queries.repeated_passages(spark, str(tmp_path)), by_sql(docs, queries.REPEATED_PASSAGES_SQL))
 
 
-def test_what_is_left_keeps_its_white_space_even_behind_a_full_sketch(spark):
+def test_what_is_left_keeps_its_white_space_even_behind_a_full_sketch(spark, either_route):
     long_text = " ".join(map(str, range(300_000)))
     rows = [
         (None, "a b c d", "a b c d"),
@@ -106,6 +106,16 @@ def test_what_is_left_keeps_its_white_space_even_behind_a_full_sketch(spark):
     assert cut["text_hash"] == cut["id"] == "extra"
 
 
+def test_texts_are_shuffled_once_when_their_spans_cannot_be_broadcast(spark, cramped, tmp_path):
+    text = prose(Random(5), 80)
+    docs = with_clashes(documents(spark, [text] * 21 + [None], [1, *[2] * 20, 3]), "spans", "removed_spans")
+    docs.write.parquet(path := str(tmp_path / "documents"))
+    cleaned = remove_repeated_passages(spark.read.parquet(path)).select("doc_id", "n_removed", "spans")
+    assert Counter(map(tuple, cleaned.collect())) == {(1, 0, "extra"): 1, (2, 80, "extra"): 20, (3, 0, "extra"): 1}
+    final_plan = cleaned._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange [_row#" in final_plan
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     assert remove_repeated_passages(documents(spark, [])).count() == 0
