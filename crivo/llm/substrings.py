@@ -32,8 +32,9 @@ _SKETCH_ROWS, _CELLS_PER_ROW = 4, 16
 _BATCHES_PER_SKETCH = 100
 _GROUPING_BLOCK_BYTES = 4 * 1024 * 1024
 
-# A row is known by its id and a hash of its text, since rows with the same id need not have the same text.
-_ROW = "id bigint, text_hash int"
+# Rows with the same id need not have the same text, so a row is also known by a hash of both. Unlike the id or the
+# text alone, that hash spreads evenly over tasks.
+_ROW = "id bigint, row_hash bigint"
 _SPANS = "array<struct<start: int, stop: int>>"
 _WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
@@ -50,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, anchors_pe
     row without an id neither loses words nor takes them from others. Other columns pass through, unless they have the
     name of a result, and an empty table gives an empty result.
     """
-    row_key = {"id": F.col("doc_id").cast("bigint"), "text_hash": F.hash("text")}
+    row_key = {"id": F.col("doc_id").cast("bigint"), "row_hash": F.xxhash64("doc_id", "text")}
     keyed_text = [*(value.alias(name) for name, value in row_key.items()), "text"]
     texts = spread(docs.select(*keyed_text).dropna())
     runs = materialize(
@@ -85,9 +86,9 @@ def _anchor_runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         owners = owners_of(offsets)
         runs = equal_runs(anchors, owners)
         owners = owners[runs[:-1]]
-        ids, text_hashes = (column[owners] for column in numbers(block, "id", "text_hash"))
+        ids, row_hashes = (column[owners] for column in numbers(block, "id", "row_hash"))
         starts, stops = runs[:-1] - offsets[owners], runs[1:] - offsets[owners]
-        yield ids, text_hashes, starts, stops, scrambled(anchors[runs[:-1]]).view(np.int64)
+        yield ids, row_hashes, starts, stops, scrambled(anchors[runs[:-1]]).view(np.int64)
 
 
 def _estimated_repeated(runs: DataFrame, anchors_per_plate: int) -> DataFrame:
@@ -95,7 +96,7 @@ def _estimated_repeated(runs: DataFrame, anchors_per_plate: int) -> DataFrame:
     plates = runs.count() // anchors_per_plate + 1
     rows = range(_SKETCH_ROWS)
     cells = " | ".join(f"shiftleft(1L, {row * _CELLS_PER_ROW} + int(anchor >> {4 * row} & 15))" for row in rows)
-    located = runs.selectExpr("id", "text_hash", "start", "stop", f"(anchor >>> 16) % {plates} plate", f"{cells} cells")
+    located = runs.selectExpr("id", "row_hash", "start", "stop", f"(anchor >>> 16) % {plates} plate", f"{cells} cells")
 
     schema = "plate bigint, once bigint, twice bigint, count bigint"
     updates = located.selectExpr("plate", "cells once", "0L twice", "1L count")
@@ -136,7 +137,7 @@ def _removed_spans(suspected: DataFrame, window_words: int) -> DataFrame:
         map_partitions(suspected, schema, partial(_digest_windows, window_words))
         .withColumn("first_id", F.min("id").over(Window.partitionBy("high", "low")))
         .where("repeated OR first_id < id")
-        .selectExpr("id", "text_hash", "start", f"start + extent + {window_words} stop")
+        .selectExpr("id", "row_hash", "start", f"start + extent + {window_words} stop")
     )
     return _merged_spans(repeats).withColumnRenamed("spans", "removed_spans")
 
@@ -158,7 +159,7 @@ def _digest_windows(window_words: int, batches: Iterator[pa.RecordBatch]) -> Ite
             digests.append(b"".join([xxh3_128_digest(joined[first:last]) for first, last in bounds]))
             positions.append(starts)
         starts, owners = np.concatenate(positions), owners_of(offsets_of([len(own) for own in positions]))
-        ids, text_hashes = (column[owners] for column in numbers(block, "id", "text_hash"))
+        ids, row_hashes = (column[owners] for column in numbers(block, "id", "row_hash"))
         packed = pa.py_buffer(b"".join(digests))
         high, low = np.frombuffer(packed, np.int64).reshape(-1, 2).T
 
@@ -171,25 +172,25 @@ def _digest_windows(window_words: int, batches: Iterator[pa.RecordBatch]) -> Ite
         at = runs[:-1]
         # A decided row no longer competes. Mixing its id into the digest keeps such rows from piling up in one task.
         dealt_by = np.where(repeated[at], scrambled((high[at] ^ ids[at]).view(np.uint64)).view(np.int64), high[at])
-        yield dealt_by, low[at], ids[at], text_hashes[at], starts[at], np.diff(runs) - 1, repeated[at]
+        yield dealt_by, low[at], ids[at], row_hashes[at], starts[at], np.diff(runs) - 1, repeated[at]
 
 
 def _merged_spans(pieces: DataFrame) -> DataFrame:
     """One row per text, with the ``spans`` that its pieces from ``start`` to ``stop`` cover together."""
 
     def merge(batch: pa.RecordBatch) -> Iterator[Columns]:
-        ids, text_hashes, starts, stops = numbers(batch, "id", "text_hash", "start", "stop")
-        order = np.lexsort((starts, text_hashes, ids))
-        ids, text_hashes, starts, stops = ids[order], text_hashes[order], starts[order], stops[order]
-        texts = equal_runs(ids, text_hashes)
+        ids, row_hashes, starts, stops = numbers(batch, "id", "row_hash", "start", "stop")
+        order = np.lexsort((starts, row_hashes, ids))
+        ids, row_hashes, starts, stops = ids[order], row_hashes[order], starts[order], stops[order]
+        texts = equal_runs(ids, row_hashes)
         # Moving each text to a stretch of its own lets one running maximum serve them all.
         shift = owners_of(texts) << 32
         reached = np.maximum.accumulate(stops + shift)
         firsts = np.flatnonzero(np.append(True, (starts + shift)[1:] > reached[:-1]))
         spans = pa.StructArray.from_arrays([starts[firsts], np.maximum.reduceat(stops, firsts)], ["start", "stop"])
-        yield ids[texts[:-1]], text_hashes[texts[:-1]], as_lists(spans, np.searchsorted(firsts, texts))
+        yield ids[texts[:-1]], row_hashes[texts[:-1]], as_lists(spans, np.searchsorted(firsts, texts))
 
-    return map_groups(pieces.select("id", "text_hash", "start", "stop"), ["id"], f"{_ROW}, spans {_SPANS}", merge)
+    return map_groups(pieces.select("id", "row_hash", "start", "stop"), ["row_hash"], f"{_ROW}, spans {_SPANS}", merge)
 
 
 def _cut_out(texts: pa.Array, removed_spans: pa.Array) -> Columns:

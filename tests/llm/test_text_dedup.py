@@ -99,11 +99,11 @@ def test_what_is_left_keeps_its_white_space_even_behind_a_full_sketch(spark, eit
         (6, f"before {long_text} after", "before after"),
     ]
     docs = documents(spark, [text for _, text, _ in rows], [doc_id for doc_id, _, _ in rows])
-    found = rows_of(remove_repeated_passages(with_clashes(docs, "n_words", "text_hash"), 3, anchors_per_plate=10**6))
+    found = rows_of(remove_repeated_passages(with_clashes(docs, "n_words", "row_hash"), 3, anchors_per_plate=10**6))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(row[::2] for row in rows)
     (cut,) = (row for row in found if row["text"] == " x\ny  z\n")
     assert (cut["n_words"], cut["n_removed"], cut["removed_spans"]) == (7, 4, [{"start": 2, "stop": 6}])
-    assert cut["text_hash"] == cut["id"] == "extra"
+    assert cut["row_hash"] == cut["id"] == "extra"
 
 
 def test_texts_are_shuffled_once_when_their_spans_cannot_be_broadcast(spark, cramped, tmp_path):
@@ -116,6 +116,14 @@ def test_texts_are_shuffled_once_when_their_spans_cannot_be_broadcast(spark, cra
     assert "ReusedExchange [_row#" in final_plan
 
 
+def test_texts_that_share_an_id_and_a_short_hash_keep_their_own_spans(spark):
+    candidates = spark.range(500_000).selectExpr("md5(string(id)) || ' b c' text")
+    twins = candidates.selectExpr("hash(text) short", "text").groupBy("short").agg({"text": "collect_list"})
+    copied, original = twins.toDF("short", "texts").where("size(texts) = 2").first()["texts"]
+    cleaned = remove_repeated_passages(documents(spark, [copied, copied, original], [1, 2, 2]), window_words=3)
+    assert tuples_of(cleaned, "doc_id", "text") == [(1, copied), (2, ""), (2, original)]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
     assert remove_repeated_passages(documents(spark, [])).count() == 0
