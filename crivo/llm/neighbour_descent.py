@@ -8,6 +8,7 @@ against brute force after each step.
 
 A list that is full of links is saturated, and is enlarged to take in further ones. A point that fills even the longest
 list is *crowded*. Its links are counted exactly, tile by tile against its component, but never written down as pairs.
+A group of any size is compared in full, except for crowded points that are already known to be connected.
 """
 
 import logging
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from crivo.llm.arrays import as_lists, equal_runs, flat_lists, offsets_of, owners_of, ranges, run_sums
 from crivo.llm.batches import Columns, map_groups, map_partitions, numbers
-from crivo.llm.grouping import LEFT, RIGHT, Components, in_slices, in_tiles, smallest_connected
+from crivo.llm.grouping import BOTH, LEFT, RIGHT, Components, in_slices, in_tiles, smallest_connected
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import lookup_join
 
@@ -41,7 +42,7 @@ class DescentSettings:
 
     A list holds ``neighbours`` points, and is enlarged for links up to the ``longest_list``. In each step a point
     meets the neighbourhoods of so many ``hubs``, and enough leaves of about ``leaf_rows`` points are drawn for a pair
-    at the threshold to share one with probability ``leaf_recall``. At most about ``tile_rows`` meet at a time.
+    at the threshold to share one with probability ``leaf_recall``. Large groups meet in tiles of ``tile_rows`` a side.
 
     The audit compares ``audit_rows`` points with all others. The search ends once a step finds new links for no more
     than the ``settled_share`` of the linked points and the audit reaches ``min_recall``, or else with a warning after
@@ -81,7 +82,7 @@ def embedding_duplicate_groups(
     points = materialize(vectors.dropna().groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     graph, recall = neighbour_graph(points.select("id", "vector"), threshold, settings)
 
-    components = Components(graph.selectExpr("explode(contacts) source", "id target"))
+    components = _components(graph)
     degrees = _degrees(graph, points, components, threshold, settings)
     copied = points.where("copies > 1").withColumnRenamed("id", "point")
     placed = lookup_join(vectors, copied, ["vector"]).selectExpr(
@@ -142,18 +143,55 @@ def refine(
     graph: DataFrame | None, members: DataFrame, points: DataFrame, threshold: float, settings: DescentSettings
 ) -> DataFrame:
     """The graph after the members of each group have met. ``improved`` marks the points that gained a link."""
+    members = materialize(members.withColumn("passive", F.lit(False)))
+    large = materialize(members.groupBy("group").count().where(F.col("count") > settings.tile_rows).select("group"))
+    if not large.isEmpty():
+        in_large = lookup_join(members, large, ["group"], "left_semi")
+        if graph is None:
+            # Slices reveal the crowds at linear cost, which spares the full comparison the pairs within them.
+            slices = in_slices(in_large, settings.tile_rows).withColumn("side", F.lit(BOTH))
+            graph = _meet(None, slices, points, threshold, settings)
+        members = _with_passive_crowds(members, in_large, graph, settings)
+    return _meet(graph, in_tiles(members, settings.tile_rows).drop("passive"), points, threshold, settings)
+
+
+def _components(graph: DataFrame) -> Components:
+    return Components(graph.selectExpr("explode(contacts) source", "id target"))
+
+
+def _with_passive_crowds(
+    members: DataFrame, in_large: DataFrame, graph: DataFrame, settings: DescentSettings
+) -> DataFrame:
+    """Make ``passive``, in each large group, the crowded points of the component that has most of them there.
+
+    A link between two of those would connect nothing new, and is counted by ``_degrees`` in any case.
+    """
+    crowded = graph.where(F.col("n_links") >= settings.longest_list).select("id")
+    if crowded.isEmpty():
+        return members
+    crowds = materialize(in_large.join(_components(graph).label(crowded, "id"), "id").drop("passive"))
+    sizes = crowds.groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("component"))
+    passive = lookup_join(crowds, largest, ["group", "component"], "left_semi")
+    marked = members.drop("passive").join(passive.selectExpr("group", "id", "true passive"), ["group", "id"], "left")
+    return materialize(marked.fillna({"passive": False}))
+
+
+def _meet(
+    graph: DataFrame | None, tiles: DataFrame, points: DataFrame, threshold: float, settings: DescentSettings
+) -> DataFrame:
+    """The graph after the sides of each tile have met."""
     if graph is None:
         points = points.withColumn("floor", F.lit(-2.0))
     else:
         # The least cosine that a list still has room for, so that hopeless offers are not even made.
         floor = (
-            F.when(F.col("n_links") >= settings.longest_list, 2.0)
+            F.when(F.col("n_links") >= settings.longest_list, F.array_min("cosines"))
             .when(F.size("cosines") >= settings.neighbours, F.least(F.array_min("cosines"), F.lit(threshold)))
             .otherwise(-2.0)
         )
-        points = points.join(graph.select("id", floor.alias("floor")), "id")
-    tiles = in_slices(materialize(members), settings.tile_rows).join(points, "id")
-    offers = map_groups(tiles, ["tile", "id"], _LISTS, partial(_join_tiles, threshold, settings))
+        points = points.join(graph.select("id", floor.alias("floor")), "id", "left").fillna({"floor": -2.0})
+    offers = map_groups(tiles.join(points, "id"), ["tile", "id"], _LISTS, partial(_join_tiles, threshold, settings))
     if graph is not None:
         offers = offers.unionByName(graph.drop("improved"))
     merge = partial(_merge_lists, threshold, settings)
@@ -253,10 +291,12 @@ def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _join_tiles(threshold: float, settings: DescentSettings, batch: pa.RecordBatch) -> Iterator[Columns]:
     """For each member of a tile, one row that offers it as many of the nearest others as its list could take."""
-    (all_ids, floors), offers = numbers(batch, "id", "floor"), []
+    (all_ids, sides, floors), offers = numbers(batch, "id", "side", "floor"), []
     for rows, units in _tiles(batch):
         ids, cosines = all_ids[rows], units @ units.T
         np.fill_diagonal(cosines, -np.inf)
+        if sides[rows[0]] != BOTH:
+            cosines[sides[rows, None] == sides[rows]] = -np.inf
         linked = cosines >= threshold
         room = np.clip(linked.sum(axis=1), settings.neighbours, settings.longest_list)
         sizes = np.minimum(room, (cosines >= floors[rows, None]).sum(axis=1))

@@ -8,6 +8,7 @@ from tests.helpers import rows_of, tuples_of
 from tests.llm.corpus import components, with_clashes
 
 SCHEMA = "vec_id bigint, embedding array<double>"
+POINTS = "id bigint, vector array<double>"
 RESULT = ("vec_id", "n_links", "component_id", "kept")
 
 
@@ -16,6 +17,10 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
     return units @ units.T - 3 * np.eye(len(units))
 
 
+def on_circle(degrees: np.ndarray) -> list[tuple[int, list[float]]]:
+    return list(enumerate(np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))]).tolist()))
+
+
 def test_links_and_components_equal_those_of_brute_force(spark, tiny_batches):
     chance = np.random.default_rng(1)
     lone = chance.normal(size=(400, 32))
@@ -58,6 +63,22 @@ def test_one_link_between_two_crowds_joins_them_though_no_list_has_room_for_it(s
     assert tuples_of(found, *RESULT) == sorted(expected, key=repr)
 
 
+def test_one_link_joins_two_crowds_that_are_many_times_a_tile(spark):
+    degrees = np.concatenate([np.linspace(0, 2, 119), [3, 21.15], np.linspace(22.15, 24.15, 119)])
+    settings = DescentSettings(neighbours=3, longest_list=4, tile_rows=12)
+    found = embedding_duplicate_groups(local_frame(spark, on_circle(degrees), SCHEMA), settings=settings)
+    expected = [(at, 119 + (at in (119, 120)), 0, at == 0) for at in range(240)]
+    assert tuples_of(found, *RESULT) == sorted(expected, key=repr)
+
+
+def test_a_full_list_still_takes_nearer_neighbours(spark):
+    points = local_frame(spark, on_circle(np.array([0, 10, 11, 1])), POINTS)
+    everyone, settings = points.selectExpr("0 group", "id"), DescentSettings(neighbours=2, longest_list=2)
+    graph = refine(None, points.selectExpr("id div 3 group", "id"), points, 0.95, settings)
+    assert graph.where("id = 0").first().neighbours == [1, 2]
+    assert refine(graph, everyone, points, 0.95, settings).where("id = 0").first().neighbours == [3, 1]
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2, start=10))
