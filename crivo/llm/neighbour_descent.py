@@ -4,7 +4,7 @@ Generic Similarity Measures", 2011).
 Every point keeps a list of its nearest known neighbours. In each step the neighbours and reverse neighbours of a point
 are introduced to one another, since a neighbour's neighbour is likely to be near too. Random-projection leaves start
 the graph off and add fresh introductions to each step, so that it does not get stuck in islands. Recall is audited
-against brute force after each step.
+against brute force before the search may end.
 
 A list that is full of links is saturated, and is enlarged to take in further ones. A point that fills even the longest
 list is *crowded*. Its links are counted exactly, tile by tile against its component, but never written down as pairs.
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +44,9 @@ class DescentSettings:
     meets the neighbourhoods of so many ``hubs``, and enough leaves of about ``leaf_rows`` points are drawn for a pair
     at the threshold to share one with probability ``leaf_recall``. Large groups meet in tiles of ``tile_rows`` a side.
 
-    The audit compares ``audit_rows`` points with all others. The search ends once a step finds new links for no more
-    than the ``settled_share`` of the linked points and the audit reaches ``min_recall``, or else with a warning after
-    ``max_steps``.
+    The audit compares ``audit_rows`` uncrowded points, and as many crowded ones, with all others. Its recall is the
+    lower of the two. The search ends once a step finds new links for no more than the ``settled_share`` of the linked,
+    uncrowded points and the audit reaches ``min_recall``, or else with a warning after ``max_steps``.
     """
 
     neighbours: int = 10
@@ -103,25 +103,22 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: DescentSettin
     A row has a point's ``neighbours`` and their ``cosines``, nearest first; the first ``n_links`` reach the threshold.
     Its ``contacts`` are a few smaller ids that links lead to, which between them connect whatever any found link does.
     """
-    probes = points.orderBy(F.xxhash64("id")).limit(settings.audit_rows).toArrow()
-    counted = _count_true_links(points, probes, threshold)
-    true_links = {probe: min(links, settings.longest_list) for probe, links in counted.items()}
-    n_points = points.count()
+    forest = _plan_forest(points, threshold, settings)
     graph = None
     for step in range(settings.max_steps):
-        members = _leaves(points, n_points, probes, threshold, settings, step)
+        members = _leaves(points, forest, step)
         if graph is not None:
             members = members.unionByName(neighbourhoods(graph, step, settings))
         graph = refine(graph, members, points, threshold, settings)
 
-        audited = F.when(F.col("id").isin(list(true_links)), F.struct("id", "n_links"))
-        linked, improved, found = graph.agg(
-            F.count_if(F.col("n_links") > 0), F.count_if("improved"), F.collect_list(audited)
-        ).first()
-        recall = sum(min(1, own / true_links[probe]) for probe, own in found) / len(true_links) if true_links else 1.0
-        if step > 0 and improved <= settings.settled_share * linked and recall >= settings.min_recall:
-            break
+        is_listed = F.col("n_links").between(1, settings.longest_list - 1)
+        linked, improved = graph.agg(F.count_if(is_listed), F.count_if("improved")).first()
+        if step > 0 and improved <= settings.settled_share * linked:
+            recall = _audit(graph, points, threshold, settings)
+            if recall >= settings.min_recall:
+                break
     else:
+        recall = _audit(graph, points, threshold, settings)
         _log.warning("The neighbour graph has not settled in %d steps; its recall is %.3f", settings.max_steps, recall)
     return graph, recall
 
@@ -233,52 +230,108 @@ def _unit_vectors(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _by_length(probes: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     if not len(probes):
         return {}
-    ids = probes["id"].to_numpy()
-    return {units.shape[1]: (ids[rows], units) for rows, units in _unit_vectors(probes["vector"].combine_chunks())}
+    return {units.shape[1]: (rows, units) for rows, units in _unit_vectors(probes["vector"].combine_chunks())}
 
 
-def _count_true_links(points: DataFrame, probes: pa.Table, threshold: float) -> dict[int, int]:
-    """By brute force, the number of links of each probe that has any."""
+def _draw_probes(points: DataFrame, settings: DescentSettings) -> pa.Table:
+    return points.orderBy(F.xxhash64("id")).limit(settings.audit_rows).toArrow()
+
+
+def _audit(graph: DataFrame, points: DataFrame, threshold: float, settings: DescentSettings) -> float:
+    """The mean share of a probe's true links that were found, among crowded or uncrowded probes, whichever is lower.
+
+    An uncrowded point has found the links in its list, and a crowded one all those within its component.
+    """
+    crowded = F.col("n_links") >= settings.longest_list
+    labelled = points.join(materialize(_components(graph).label(graph.select("id", "n_links"), "id")), "id")
+    probes = pa.concat_tables(_draw_probes(labelled.where(kind), settings) for kind in (crowded, ~crowded))
+    true_links, connected = _count_true_links(labelled, probes, threshold)
+    listed = probes["n_links"].to_numpy()
+    shares = np.where(listed >= settings.longest_list, connected, listed) / np.maximum(true_links, 1)
+    in_crowd = true_links >= settings.longest_list
+    kinds = in_crowd, ~in_crowd & (true_links > 0)
+    return min((float(np.minimum(shares[kind], 1).mean()) for kind in kinds if kind.any()), default=1.0)
+
+
+def _count_true_links(points: DataFrame, probes: pa.Table, threshold: float) -> np.ndarray:
+    """By brute force, two rows: the number of links of each probe, and of those within its ``component``."""
     shared = points.sparkSession.sparkContext.broadcast(_by_length(probes))
+    probe_ids, probe_components = (probes[name].to_numpy() for name in ("id", "component"))
 
     def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        size = _ROWS_PER_PRODUCT
+        size, totals = _ROWS_PER_PRODUCT, np.zeros((2, len(probe_ids)), np.int64)
         for part in (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
+            ids, components = numbers(part, "id", "component")
             for rows, units in _unit_vectors(part["vector"]):
                 if units.shape[1] in shared.value:
-                    probe_ids, probe_units = shared.value[units.shape[1]]
-                    linked = (probe_units @ units.T >= threshold) & (probe_ids[:, None] != part["id"].to_numpy()[rows])
-                    yield probe_ids, linked.sum(axis=1)
+                    own, probe_units = shared.value[units.shape[1]]
+                    linked = (probe_units @ units.T >= threshold) & (probe_ids[own, None] != ids[rows])
+                    connected = linked & (probe_components[own, None] == components[rows])
+                    totals[:, own] += linked.sum(axis=1), connected.sum(axis=1)
+        yield np.arange(len(probe_ids)), *totals
 
-    counts = map_partitions(points, "id bigint, links bigint", count_links)
-    return dict(counts.where("links > 0").groupBy("id").sum("links").collect())
+    counts = map_partitions(points, "probe int, links bigint, connected bigint", count_links).where("links > 0")
+    sums = np.zeros((2, len(probes)), np.int64)
+    for probe, *amounts in counts.groupBy("probe").sum("links", "connected").collect():
+        sums[:, probe] = amounts
+    return sums
 
 
-def _leaves(
-    points: DataFrame, n_points: int, probes: pa.Table, threshold: float, settings: DescentSettings, step: int
-) -> DataFrame:
-    """Groups of points that lie on the same sides of some random planes, in several independent trees.
+@dataclass(frozen=True)
+class _Trees:
+    """How vectors of one length are split: by ``count`` trees of ``depth`` planes that hold the ``axis``, if any."""
+
+    count: int
+    depth: int
+    axis: np.ndarray | None = None
+
+
+def _plan_forest(points: DataFrame, threshold: float, settings: DescentSettings) -> dict[int | None, _Trees]:
+    """The trees for each length of vector, and under ``None`` those for lengths that no probe has.
 
-    The planes are turned to hold the probes' mean direction, so that they halve even vectors that all point one way.
+    The planes are turned to hold the mean direction, so that they halve even vectors that all point one way. They then
+    see only what is left of a vector without that direction, in which a linked pair lies at a wider angle. Crowds have
+    no say in the mean, since planes through a crowd would scatter it and part it from what lies around it.
     """
-    depth = max(0, ceil(log2(max(n_points, 1) / settings.leaf_rows)))
-    same_leaf = (1 - acos(threshold) / pi) ** depth
-    trees = ceil(log(1 - settings.leaf_recall) / log(1 - same_leaf)) if depth else 1
-    means = {length: units.mean(axis=0) for length, (_, units) in _by_length(probes).items()}
+    depth = max(0, ceil(log2(max(points.count(), 1) / settings.leaf_rows)))
+
+    def sized(cosine: float, axis: np.ndarray | None) -> _Trees:
+        same_leaf = (1 - acos(cosine) / pi) ** depth
+        # With as many trees as a tree has leaves, it is no dearer to compare all points in one leaf.
+        if not depth or same_leaf * 2**depth <= -log(1 - settings.leaf_recall):
+            return _Trees(1, 0)
+        return _Trees(ceil(log(1 - settings.leaf_recall) / log1p(-same_leaf)), depth, axis)
+
+    apart = points.withColumn("component", F.col("id"))
+    probes = _draw_probes(apart, settings)
+    uncrowded = _count_true_links(apart, probes, threshold)[0] < settings.longest_list
+    forest = {None: sized(threshold, None)}
+    for length, (rows, units) in _by_length(probes).items():
+        total = units[uncrowded[rows]].sum(axis=0)
+        if norm := np.linalg.norm(total):
+            # The squared length that is left, for the probes nearest to the axis, whose pairs are split most often.
+            left = np.quantile(1 - (units @ total / norm) ** 2, np.clip(1 - settings.min_recall, 0, 1))
+            forest[length] = sized(1 - (1 - threshold) / max(left, (1 - threshold) / 2), total / norm)
+    return forest
+
+
+def _leaves(points: DataFrame, forest: dict[int | None, _Trees], step: int) -> DataFrame:
+    """Groups of points that lie on the same sides of some random planes, in several independent trees."""
 
     def sort_into_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for rows, units in _unit_vectors(batch["vector"]):
                 length = units.shape[1]
-                mean = means.get(length, np.zeros(length))
-                for tree in range(trees):
-                    normals = np.random.default_rng([step, tree, length]).standard_normal((length, depth))
-                    normals -= np.outer(mean, mean @ normals) / (mean @ mean or 1)
-                    leaves = (units @ normals > 0) @ (1 << np.arange(depth))
-                    yield np.full(len(rows), tree), leaves, batch["id"].take(rows)
-
-    sorted_points = map_partitions(points, "tree int, leaf bigint, id bigint", sort_into_leaves)
-    return sorted_points.selectExpr(f"xxhash64(tree, leaf, {step}) group", "id")
+                trees = forest.get(length, forest[None])
+                for tree in range(trees.count):
+                    normals = np.random.default_rng([step, tree, length]).standard_normal((length, trees.depth))
+                    if trees.axis is not None:
+                        normals -= np.outer(trees.axis, trees.axis @ normals)
+                    leaves = (units @ normals > 0) @ (1 << np.arange(trees.depth))
+                    yield np.full(len(rows), length), np.full(len(rows), tree), leaves, batch["id"].take(rows)
+
+    sorted_points = map_partitions(points, "length int, tree int, leaf bigint, id bigint", sort_into_leaves)
+    return sorted_points.selectExpr(f"xxhash64(length, tree, leaf, {step}) group", "id")
 
 
 def _tiles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,8 +1,15 @@
 """NN-descent against the full matrix of cosines."""
 
 import numpy as np
-
-from crivo.llm.neighbour_descent import DescentSettings, embedding_duplicate_groups, neighbourhoods, refine
+import pytest
+
+from crivo.llm.neighbour_descent import (
+    DescentSettings,
+    embedding_duplicate_groups,
+    neighbour_graph,
+    neighbourhoods,
+    refine,
+)
 from crivo.runtime.frames import local_frame
 from tests.helpers import rows_of, tuples_of
 from tests.llm.corpus import components, with_clashes
@@ -21,6 +28,14 @@ def on_circle(degrees: np.ndarray) -> list[tuple[int, list[float]]]:
     return list(enumerate(np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))]).tolist()))
 
 
+def borderline_pairs(count: int, common: float) -> np.ndarray:
+    """Pairs at a cosine of 0.951, with the ``common`` share of each squared length along the first axis."""
+    bases = np.linalg.qr(np.random.default_rng(3).normal(size=(count, 63, 2)))[0]
+    cosine = (0.951 - common) / (1 - common)
+    rest = np.vstack([bases[:, :, 0], bases @ [cosine, np.sqrt(1 - cosine**2)]])
+    return np.column_stack([np.full(2 * count, np.sqrt(common)), np.sqrt(1 - common) * rest])
+
+
 def test_links_and_components_equal_those_of_brute_force(spark, tiny_batches):
     chance = np.random.default_rng(1)
     lone = chance.normal(size=(400, 32))
@@ -79,6 +94,22 @@ def test_a_full_list_still_takes_nearer_neighbours(spark):
     assert refine(graph, everyone, points, 0.95, settings).where("id = 0").first().neighbours == [3, 1]
 
 
+def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
+    crowd = 1 + np.random.default_rng(4).normal(size=(400, 64)) * 0.01
+    points = local_frame(spark, list(enumerate(np.vstack([borderline_pairs(50, 0), crowd]).tolist())), POINTS)
+    hasty = DescentSettings(longest_list=10, leaf_rows=16, leaf_recall=0.3, audit_rows=100, max_steps=1)
+    graph, recall = neighbour_graph(points, 0.95, hasty)
+    found = graph.where("id < 100 AND n_links = 1").count() / 100
+    assert found < 0.9 and recall == pytest.approx(found, abs=0.02)
+
+
+def test_leaves_keep_their_recall_when_vectors_share_a_direction(spark):
+    points = local_frame(spark, list(enumerate(borderline_pairs(500, 0.85).tolist())), POINTS)
+    settings = DescentSettings(leaf_rows=16, max_steps=1)
+    graph, _ = neighbour_graph(points, 0.95, settings)
+    assert graph.where("n_links > 0").count() / 1000 > settings.leaf_recall - 0.05
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2, start=10))
