@@ -21,8 +21,6 @@ from crivo.llm.html_lines import HEADINGS, Element, Line, Page, parse_page
 
 # The host and the rest of a URL, without scheme, user, port and fragment.
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:]*)(?::\d*)?([^#]*)"
-# URLs that agree in so many characters are ordered by page id. This bounds the sort keys that are broadcast.
-_KEY_CHARACTERS = 300
 
 # The least shares of a page's own prose that make an element the article: one marked as such, the surroundings of the
 # headline, and the element with the most prose in its own paragraphs.
@@ -47,7 +45,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
-    address = F.make_valid_utf8(F.concat_ws(" ", host, path)).substr(1, _KEY_CHARACTERS)
+    address = F.make_valid_utf8(F.concat_ws(" ", host, path))
     keyed = pages.select(
         F.col("page_id").cast("bigint"), "url", "html", F.concat_ws(" ", address, "page_id").alias("key")
     )

@@ -91,6 +91,18 @@ def test_differencing_removes_a_template_that_no_markup_gives_away(spark, tiny_b
     assert tuples_of(found, "page_id", "text", "n_shared_lines") == sorted(expected, key=repr)
 
 
+def test_long_urls_are_paired_by_their_whole_paths(spark):
+    chance, rows, expected = Random(3), [], []
+    templates = [[f"<div>{prose(chance, 30)}</div>" for _ in range(2)] for _ in range(3)]
+    for page_id in range(12):
+        section, text = page_id % 3, prose(chance, 12)
+        top, bottom = templates[section]
+        rows.append((page_id, f"http://a.example/{'deep/' * 400}{section}/{page_id}", f"{top}<p>{text}</p>{bottom}"))
+        expected.append((page_id, text, 2))
+    found = extract_main_text(local_frame(spark, rows, SCHEMA))
+    assert tuples_of(found, "page_id", "text", "n_shared_lines") == sorted(expected, key=repr)
+
+
 def test_copies_shared_paragraphs_and_odd_rows(spark):
     def article(own: str) -> str:
         return f"<article><p>{own}</p><p>All rights reserved.</p><div class='x1'>Tell a friend</div></article>"
