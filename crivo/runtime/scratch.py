@@ -36,17 +36,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame, bulky: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, bulky: bool = False, **write_options: object) -> DataFrame:
     """Compute ``rows`` once and read them back from Parquet, with no lineage and with their true size known.
 
     ``bulky`` rows are stored in small groups, since a reader holds thousands of rows of a group in memory at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.options(**({"parquet.block.row.count.limit": 64} if bulky else {})).parquet(path)
+    rows.write.options(**(small_row_groups(64) if bulky else {}) | write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_row_groups(rows_per_group: int) -> dict[str, object]:
+    """Options for writing Parquet whose values are so large that writers and readers should hold only a few."""
+    return {"parquet.block.row.count.limit": rows_per_group}
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving the block, the scratch folders made inside it. DataFrames over them die with them."""
