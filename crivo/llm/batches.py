@@ -23,6 +23,11 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Spark does not split files into smaller pieces than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
+_STORED_BYTES_PER_TASK = 32 * 1024 * 1024
+
+# Spark's shuffles take no more partitions than this.
+MAX_TASKS = 1 << 24
+
 # What a kernel returns: one numpy array, Arrow array or list for each field of its schema.
 Columns = Sequence[object]
 
@@ -51,11 +56,16 @@ def map_partitions(
 
 
 def map_groups(
-    rows: DataFrame, order: Sequence[str], schema: str, kernel: Callable[[pa.RecordBatch], Iterable[Columns]]
+    rows: DataFrame,
+    order: Sequence[str],
+    schema: str,
+    kernel: Callable[[pa.RecordBatch], Iterable[Columns]],
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows that ``kernel`` makes from sorted batches of whole groups, keyed by the first column of ``order``.
 
-    Unlike ``applyInArrow``, a call covers many small groups. The caller sees to it that no group is unbounded.
+    Unlike ``applyInArrow``, a call covers many small groups. The caller sees to it that no group is unbounded, and
+    may say among how many ``tasks`` they are dealt.
     """
     key = order[0]
 
@@ -63,7 +73,8 @@ def map_groups(
         for batch in _whole_groups(batches, key):
             yield from kernel(batch)
 
-    return map_partitions(rows.repartition(key).sortWithinPartitions(*order), schema, run)
+    dealt = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
+    return map_partitions(dealt.sortWithinPartitions(*order), schema, run)
 
 
 def with_computed(
@@ -102,6 +113,12 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(min(cores, size // BLOCK_BYTES))
 
 
+def tasks_for(stored: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_TASK) -> int:
+    """How many tasks should share a stored table: enough to bound each, and to keep the cores busy if it is small."""
+    size, cores = stored_bytes(stored), stored.sparkSession.sparkContext.defaultParallelism
+    return min(max(size // bytes_per_task + 1, min(size // BLOCK_BYTES + 1, cores)), MAX_TASKS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

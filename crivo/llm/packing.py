@@ -6,32 +6,24 @@ et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006). That keeps gap
 windows are closed by an exact fit. Each task packs its own documents as they stream by, and nothing is shuffled.
 """
 
-import json
 from collections import deque
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from crivo.llm.arrays import as_binaries, byte_strings, even_cuts, flat_bytes, offsets_of, strings, strings_in_parts
 from crivo.llm.batches import Columns, blocks, map_partitions, spread
-from crivo.llm.pretokens import TOKEN_ID, sure_cuts
-from crivo.llm.words import explode
+from crivo.llm.encoders import ENCODER_BLOCK_BYTES, JsonEncoder
+from crivo.llm.pretokens import TOKEN_ID
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
-_BLOCK_BYTES = 6 * 1024 * 1024
-_REMEMBERED_WORDS = 500_000
 _WINDOWS_PER_BATCH = 256
-_WORDS_PER_CALL = 500
-_WORDS_PER_GATHER = 1 << 17
 
 
 def pack_sequences(
@@ -60,9 +52,9 @@ def pack_sequences(
     ending = np.array([end_id], TOKEN_ID).tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokenizer, packer = _BlockTokenizer(definition.value), SumOfSquaresPacker(sequence_tokens, min_piece)
+        tokenizer, packer = JsonEncoder(definition.value), SumOfSquaresPacker(sequence_tokens, min_piece)
         sequence_ids = count(TaskContext.get().partitionId() << 32)
-        for block in blocks(batches, _BLOCK_BYTES):
+        for block in blocks(batches, ENCODER_BLOCK_BYTES):
             for doc_id, ids in zip(block["doc_id"].to_pylist(), tokenizer.encode(block["text"])):
                 packer.add(Piece(doc_id, 0, len(ids) // TOKEN_ID.itemsize + 1, ids + ending))
                 if packer.n_open > max_open_windows:
@@ -181,54 +173,3 @@ def _piece_rows(windows: list[list[Piece]], sequence_ids: Iterator[int]) -> Colu
             rows.append((doc_id, start, piece.length, doc_tokens, sequence_id, offset, token_ids))
             offset += piece.length
     return list(zip(*rows))
-
-
-class _BlockTokenizer:
-    """Gives the ids that a tokenizer would. A plain byte-level BPE is shown only the words that are new to it."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        splitter = {"use_regex": True, **(settings["pre_tokenizer"] or {})}
-        self._by_word = (
-            {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
-            and settings["normalizer"] is None
-            and settings["model"]["type"] == "BPE"
-            and not any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-            and all(token["special"] for token in settings["added_tokens"])
-        )
-        vocabulary = self._tokenizer.get_vocab()
-        # A byte-level token is written with one character per byte.
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known_words = self._known_ids = pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        if not self._by_word:
-            for text in strings(texts):
-                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID).tobytes()
-            return
-        distinct, slots, offsets = explode(texts, sure_cuts())
-        ids_by_slot = self._ids_of(distinct)
-        for first, last in even_cuts(np.diff(offsets), _WORDS_PER_GATHER):
-            ids, word_offsets = flat_bytes(ids_by_slot.take(slots[offsets[first] : offsets[last]]))
-            yield from byte_strings(as_binaries(ids, word_offsets[offsets[first : last + 1] - offsets[first]]))
-
-    def _ids_of(self, words: pa.Array) -> pa.BinaryArray:
-        """The ids of distinct words. The first that a task meets, among which are the commonest, are remembered."""
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
-        if len(ids) <= _REMEMBERED_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(places)
-
-    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
-        calls, encode = strings_in_parts(words, _WORDS_PER_CALL), self._tokenizer.encode_batch_fast
-        answers = (encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids for some in calls)
-        ids = np.fromiter(chain.from_iterable(answers), TOKEN_ID)
-        return as_binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))

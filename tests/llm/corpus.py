@@ -3,9 +3,11 @@
 from collections.abc import Iterable
 from random import Random
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crivo.llm.pretokens import TOKEN_ID
 from crivo.runtime.frames import local_frame
 
 SYLLABLES = {
@@ -34,6 +36,17 @@ def prose(chance: Random, count: int, language: str = "en") -> str:
     return " ".join(words(chance, count, language))
 
 
+def tricky_texts() -> list[str | None]:
+    chance = Random(1)
+    parts = [*"aZ9 \n\t\r'.,-_é漢🙂\xa0\x85 \x1c", "'s", "'ll", "  ", "the", "À", "¡"]
+    noise = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
+    return [*ODD_TEXTS, *noise, "ab" * 10_000, " " * 5000, prose(chance, 20_000, "de"), *ODD_TEXTS]
+
+
+def unpacked(token_ids: bytes) -> tuple[int, ...]:
+    return tuple(np.frombuffer(token_ids, TOKEN_ID).tolist())
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None) -> DataFrame:
     rows = list(enumerate(texts) if ids is None else zip(ids, texts))
     return local_frame(spark, rows, "doc_id bigint, text string").coalesce(3)

@@ -17,23 +17,12 @@ from crivo.llm.queries import tokenizer_file
 from crivo.llm.token_counts import UnigramVocabulary, count_tokens, read_sentencepiece
 from crivo.runtime.frames import local_frame
 from tests.helpers import rows_of, tuples_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts, unpacked, with_clashes
 
 # Appended to a SentencePiece model, these bytes set its type to unigram: field 3 of its trainer's settings.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
 
 
-def tricky_texts() -> list[str | None]:
-    chance = Random(1)
-    parts = [*"aZ9 \n\t\r'.,-_é漢🙂\xa0\x85 \x1c", "'s", "'ll", "  ", "the", "À", "¡"]
-    noise = ["".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
-    return [*ODD_TEXTS, *noise, "ab" * 10_000, " " * 5000, prose(chance, 20_000, "de"), *ODD_TEXTS]
-
-
-def unpacked(token_ids: bytes) -> tuple[int, ...]:
-    return tuple(np.frombuffer(token_ids, TOKEN_ID).tolist())
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_bpe_gives_the_ids_of_tiktoken_and_decodes_them_again(spark, tiny_batches, name):
     ranks, texts = byte_bpe.read_ranks(tokenizer_file(name)), tricky_texts()
