@@ -1,6 +1,6 @@
 """Each corpus operator applied to a folder of Parquet tables, with digests in place of its bulky outputs.
 
-The SQL constants restate the deduplication queries for DuckDB, as plainly as possible and with no regard for scale.
+The SQL constants restate some of the queries for DuckDB, as plainly as possible and with no regard for scale.
 """
 
 import os
@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crivo.llm import byte_bpe
+from crivo.llm.collocations import best_collocations, mine_collocations
 from crivo.llm.language import identify_language, train_language_model
 from crivo.llm.main_text import extract_main_text
 from crivo.llm.near_duplicates import near_duplicate_groups
 from crivo.llm.neighbour_descent import embedding_duplicate_groups
 from crivo.llm.packing import pack_sequences
+from crivo.llm.pattern_packing import pack_by_patterns
 from crivo.llm.substrings import remove_repeated_passages
+from crivo.llm.token_alignment import align_tokenizers
 from crivo.llm.token_counts import count_tokens, read_sentencepiece
+from crivo.llm.token_links import link_counts, with_groups_digest, with_link_support
 from crivo.llm.toxicity import score_toxicity, train_toxicity_model
 from crivo.sources.warehouse import Warehouse
 
@@ -143,5 +147,63 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How every document's tokens under two vocabularies fall into groups, and how common their links are."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    alignments = align_tokenizers(Warehouse(spark, folder).table("documents"), *files)
+    described = with_groups_digest(with_link_support(alignments, link_counts(alignments)))
+    return described.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def pattern_packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies among as few sequences of 1,024 tokens as can be found. Only longer ones are cut."""
+    docs = Warehouse(spark, folder).table("documents")
+    return pack_by_patterns(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir)).drop("token_ids")
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases of two to five words that occur 100 times."""
+    return best_collocations(mine_collocations(Warehouse(spark, folder).table("documents")))
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )) AS piece
+    FROM documents
+), worded AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang
+), frequent AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM (
+        SELECT lang, unnest([array_to_string(words[at_:at_ + more], ' ') FOR at_ IN range(1, len(words) - more + 1)])
+            AS phrase
+        FROM worded, range(5) AS sizes(more)
+    )
+    GROUP BY lang, phrase HAVING count(*) >= 100
+), scored AS (
+    SELECT whole.lang, whole.phrase, whole.a, head.a AS l, tail.a AS r, n,
+        (1000::HUGEINT * whole.a * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM frequent) whole
+    JOIN frequent head ON head.lang = whole.lang AND head.words = whole.words[:cut]
+    JOIN frequent tail ON tail.lang = whole.lang AND tail.words = whole.words[cut + 1:]
+    JOIN totals ON totals.lang = whole.lang
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored
+WHERE NOT EXISTS (
+    FROM frequent longer
+    WHERE longer.lang = scored.lang AND longer.a = scored.a AND longer.phrase != scored.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
