@@ -9,7 +9,7 @@ Sightings travel in compressed parcels, one for each range of fingerprints. A co
 block can fill parcels for is split in several shuffles, each of which refines the ranges of the one before.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -76,7 +76,7 @@ def count_phrases(
     totals = materialize(by_lang.groupBy("lang").agg(F.sum("words").alias("total_words")))
     sightings = max_words * (totals.agg(F.sum("total_words")).first()[0] or 0)
 
-    pointers = _FingerprintShuffle(sightings, min_count, max_words, layout).frequent_pointers(stored)
+    pointers = _frequent_pointers(stored, _Sorter(sightings, min_count, max_words, layout))
     spelled = _follow_pointers(stored, pointers, max_words).withColumn("phrase", F.col("phrase").cast("string"))
     counted = spelled.groupBy("lang", "phrase", "n_words").agg(F.sum("occurrences").alias("occurrences"))
     return materialize(counted.where(F.col("occurrences") >= min_count)), totals
@@ -99,8 +99,22 @@ def _read_block(row: pa.RecordBatch) -> PhraseBlock:
     return PhraseBlock(langs, word_counts, zstandard.decompress(text))
 
 
-class _FingerprintShuffle:
-    """Finds the frequent fingerprints in ``2 ** group_bits`` groups of bounded size.
+def _frequent_pointers(stored: DataFrame, sorter: "_Sorter") -> DataFrame:
+    """Parcels for the blocks, with the sightings whose fingerprints occur often enough."""
+    tasks = min(max((1 << sorter.group_bits) // _GROUPS_PER_TASK, tasks_for(stored)), MAX_TASKS)
+    parcels, settled = map_partitions(stored, _PARCELS, sorter.sight), []
+    for range_bits in range(0, max(sorter.group_bits, 1), sorter.fan_out_bits):
+        addressed = parcels.selectExpr(f"shiftleft(range, {sorter.group_bits}) + lane AS group", "lane", "payload")
+        summed = map_groups(addressed, ["group"], _PARCELS, sorter.summing(range_bits + sorter.fan_out_bits), tasks)
+        with session_settings(stored.sparkSession, _RELEASE_SHUFFLES):
+            outcome = materialize(summed, **_PARCEL_STORAGE)
+        settled.append(outcome.where("block IS NOT NULL").select("block", "payload"))
+        parcels = outcome.where("block IS NULL")
+    return union_all(settled)
+
+
+class _Sorter:
+    """What tasks do to find the frequent fingerprints in ``2 ** group_bits`` groups of bounded size.
 
     A group is a range of fingerprints and a lane. Each shuffle trades lanes for narrower ranges, until one lane is
     left. A fingerprint that is frequent within a lane is settled there and goes on as a single sighting, so that a
@@ -108,32 +122,19 @@ class _FingerprintShuffle:
     """
 
     def __init__(self, sightings: int, min_count: int, max_words: int, layout: PhraseLayout):
-        self._min_count, self._max_words, self._fan_out_bits = min_count, max_words, layout.fan_out_bits
+        self._min_count, self._max_words, self.fan_out_bits = min_count, max_words, layout.fan_out_bits
         self._print_bits = layout.fingerprint_bits or min(sightings.bit_length() + _SPARE_BITS, 63)
-        self._group_bits = min((sightings // layout.sightings_per_group).bit_length(), self._print_bits)
-
-    def frequent_pointers(self, stored: DataFrame) -> DataFrame:
-        """Parcels for the blocks, with the sightings whose fingerprints occur often enough."""
-        tasks = min(max((1 << self._group_bits) // _GROUPS_PER_TASK, tasks_for(stored)), MAX_TASKS)
-        parcels, settled = map_partitions(stored, _PARCELS, self._sight), []
-        for range_bits in range(0, max(self._group_bits, 1), self._fan_out_bits):
-            addressed = parcels.selectExpr(f"shiftleft(range, {self._group_bits}) + lane AS group", "lane", "payload")
-            summed = map_groups(addressed, ["group"], _PARCELS, self._summing(range_bits + self._fan_out_bits), tasks)
-            with session_settings(stored.sparkSession, _RELEASE_SHUFFLES):
-                outcome = materialize(summed, **_PARCEL_STORAGE)
-            settled.append(outcome.where("block IS NOT NULL").select("block", "payload"))
-            parcels = outcome.where("block IS NULL")
-        return union_all(settled)
-
-    def _sight(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        self.group_bits = min((sightings // layout.sightings_per_group).bit_length(), self._print_bits)
+
+    def sight(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
             block_id, by_size = row["block"][0].as_py(), []
             phrases = _read_block(row).fingerprints(self._max_words, self._print_bits)
             for size, (prints, counts, firsts) in enumerate(phrases, start=1):
                 by_size.append((prints.view(np.int64), counts, block_id, firsts * self._max_words + size))
-            yield from self._parcels(by_size, self._fan_out_bits, lane=hash((block_id,)))
+            yield from self._parcels(by_size, self.fan_out_bits, lane=hash((block_id,)))
 
-    def _summing(self, range_bits: int):
+    def summing(self, range_bits: int) -> Callable[[pa.RecordBatch], Iterator[Columns]]:
         def sum_groups(batch: pa.RecordBatch) -> Iterator[Columns]:
             groups, lanes = numbers(batch, "group", "lane")
             for start, stop in pairwise(equal_runs(groups)):
@@ -143,17 +144,17 @@ class _FingerprintShuffle:
                 is_frequent = run_sums(sightings[_COUNT][order], runs) >= self._min_count
                 is_settled = is_frequent.repeat(np.diff(runs))
                 yield from _parcels_for_blocks(sightings[:, order[is_settled]])
-                if range_bits < self._group_bits:
+                if range_bits < self.group_bits:
                     vouchers = sightings[_PRINT][order[runs[:-1][is_frequent]]], self._min_count, 0, 0
                     onward = [vouchers, sightings[:, order[~is_settled]]]
-                    yield from self._parcels(onward, range_bits + self._fan_out_bits, int(lanes[start]))
+                    yield from self._parcels(onward, range_bits + self.fan_out_bits, int(lanes[start]))
 
         return sum_groups
 
     def _parcels(self, lots: list, range_bits: int, lane: int) -> Iterator[Columns]:
         """Parcels for ``2 ** range_bits`` ranges, from lots of sightings that are each in the order of fingerprints."""
-        range_bits = min(range_bits, self._group_bits)
-        lane %= 1 << (self._group_bits - range_bits)
+        range_bits = min(range_bits, self.group_bits)
+        lane %= 1 << (self.group_bits - range_bits)
         lots = [np.broadcast_arrays(*lot) for lot in lots]
         lowest = np.arange(1 << range_bits) << (self._print_bits - range_bits)
         borders = np.array([np.append(lot[_PRINT].searchsorted(lowest), len(lot[_PRINT])) for lot in lots])
