@@ -1,11 +1,12 @@
 """Running the work list of ``rule_candidates`` against table contents.
 
-One pass over the contents counts for all checks. Format checks shrink to two counters before the shuffle, and values
-under a duplication check cross it as fingerprints of at most 32 bytes. If a check finds fault, a second pass fetches
-its examples, of which each partition sends on no more than can be shown.
+Every cell is judged once. A format check shrinks to two counters and a heap of its first miswritten values before the
+shuffle. Values under a duplication check cross it as fingerprints of at most 32 bytes, and a short value is its own.
+Only a column with a long text among its most repeated values is read again, to spell that text out.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,15 @@ from pyspark.sql import functions as F
 from crivo.functions.choices import or_empty_list, translate
 from crivo.functions.formats import STANDARD_FORMATS, ValueFormat
 from crivo.functions.numbers import fixed_decimals, percent, score
-from crivo.functions.text import fingerprint, meaningful
+from crivo.functions.text import DIGEST_BYTES, fingerprint, meaningful
 from crivo.operators.candidates import FORMAT_METRIC, FROM_STATISTICS, REDUNDANCY_METRIC
 from crivo.operators.catalog import COLUMN_IDENTITY
 from crivo.operators.conformity import judge_by_tag
 from crivo.operators.redundancy import contenders, distinct_sketch
-from crivo.runtime.frames import computed_once, union_of_batches
+from crivo.runtime.frames import union_all, union_of_batches
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join, ordered_list, row_bytes, salted_join, sieved, top_rows
-from crivo.runtime.tuning import BROADCAST_BYTES
+from crivo.runtime.skew import MANY_BOUNDED_LISTS, fits_broadcast, lookup_join, row_bytes, salted_join, sieved, smallest
+from crivo.runtime.tuning import BROADCAST_BYTES, session_settings
 from crivo.sources.samples import CELL_KEY, SAMPLE_KEY, Sample, SampleSource
 
 UNIQUENESS_METRIC = "Uniqueness"
@@ -38,16 +39,30 @@ ISSUE_MESSAGES = {
     "UNSUPPORTED_METRIC": "No check computes this metric.",
 }
 
-# Gives the cells of some of the checks, each with its ``check_id`` and its evaluable ``value``.
-ValuesOf = Callable[[DataFrame], DataFrame]
-# Reduces the values of the checks to one row per check that includes ``evaluated_rows``.
-Measure = Callable[[DataFrame, ValuesOf], DataFrame]
-
 _CHECK_KIND = ("metric", "semantic_tag", "expected_format")
-_CHECK_KEY = (*CELL_KEY, *_CHECK_KIND)
+CHECK_KEY = (*CELL_KEY, *_CHECK_KIND)
 _LABELS = (*COLUMN_IDENTITY, "owner", "metric", "dimension", "semantic_tag", "priority", "calculation_method")
 
 
+@dataclass(frozen=True)
+class _Scan:
+    """A sample with its ``checks``, each of which has a ``check_id``. ``few_checks`` can be broadcast."""
+
+    sample: Sample
+    checks: DataFrame
+    few_checks: bool
+
+    def values(self, some_checks: DataFrame | None = None) -> DataFrame:
+        """The cells under all or some of the checks, each with its check and its evaluable ``value``."""
+        checks = self.checks if some_checks is None else some_checks
+        cells_under = _joined_cells if self.few_checks else _likely_cells
+        return cells_under(self.sample.cells_for(checks), checks).withColumn("value", meaningful("cell_text"))
+
+
+# Reduces the values of a scan to one row per ``check_id`` that includes ``evaluated_rows``.
+Measure = Callable[[_Scan], DataFrame]
+
+
 def run_checks(
     candidates: DataFrame, source: SampleSource, formats: Sequence[ValueFormat] = STANDARD_FORMATS, examples: int = 5
 ) -> DataFrame:
@@ -55,7 +70,28 @@ def run_checks(
 
     For a duplication check the invalid rows are the repeats, and the examples are the most repeated values.
     """
-    scanned = _measure(candidates, source, partial(_offences, formats=formats, limit=examples))
+    findings = find_offences(distinct_checks(candidates, source.scope()), source, formats, examples)
+    return check_results(candidates, source.scope(), findings)
+
+
+def distinct_checks(candidates: DataFrame, scope: Column) -> DataFrame:
+    """The ``CHECK_KEY`` of each scan that the candidates call for. Repeated candidates share one."""
+    return _keyed(candidates, scope).where("scanned").select(*CHECK_KEY).distinct()
+
+
+def find_offences(
+    checks: DataFrame, source: SampleSource, formats: Sequence[ValueFormat] = STANDARD_FORMATS, examples: int = 5
+) -> DataFrame:
+    """The findings of those ``distinct_checks`` whose tables have rows in ``source``.
+
+    They are ``fetched_rows`` and, unless the column is absent, ``evaluated_rows``, ``invalid_rows`` and ``examples``.
+    """
+    return _findings(checks, source, partial(_offences, formats=formats, limit=examples))
+
+
+def check_results(candidates: DataFrame, scope: Column, findings: DataFrame) -> DataFrame:
+    """The result of ``run_checks``, from findings that may have been made at different times."""
+    scanned = _with_findings(candidates, scope, findings)
     issue = (
         F.when(~_is_supported(), "UNSUPPORTED_METRIC")
         .when(_uses_statistics(), "")
@@ -79,8 +115,8 @@ def redundancy_from_statistics(candidates: DataFrame) -> DataFrame:
 def availability(candidates: DataFrame, source: SampleSource) -> DataFrame:
     """The candidates that need a scan, with ``fetched_rows``, ``evaluated_rows`` and their ``availability``."""
 
-    def count(checks: DataFrame, values_of: ValuesOf) -> DataFrame:
-        return values_of(checks).groupBy("check_id").agg(F.count("value").alias("evaluated_rows"))
+    def count(scan: _Scan) -> DataFrame:
+        return scan.values().groupBy("check_id").agg(F.count("value").alias("evaluated_rows"))
 
     return _measure(candidates.where(_needs_scan()), source, count)
 
@@ -88,8 +124,8 @@ def availability(candidates: DataFrame, source: SampleSource) -> DataFrame:
 def estimate_redundancy(candidates: DataFrame, source: SampleSource) -> DataFrame:
     """The available duplication checks with an ``approx_distinct`` count. Sketches are shuffled instead of values."""
 
-    def estimate(checks: DataFrame, values_of: ValuesOf) -> DataFrame:
-        values, evaluated = values_of(checks), F.count("value")
+    def estimate(scan: _Scan) -> DataFrame:
+        values, evaluated = scan.values(), F.count("value")
         distinct = F.least(F.hll_sketch_estimate(distinct_sketch(F.col("value"))), evaluated)
         return values.groupBy("check_id").agg(evaluated.alias("evaluated_rows"), distinct.alias("approx_distinct"))
 
@@ -166,19 +202,25 @@ def _declared_counts() -> dict[str, Column]:
     return {"evaluated_rows": values, "invalid_rows": F.try_subtract(values, F.least("num_distinct", values))}
 
 
+def _keyed(candidates: DataFrame, scope: Column) -> DataFrame:
+    names = {"scope": scope, "table_key": F.upper("table_name"), "column_key": F.upper("column_name")}
+    return candidates.withColumns({**names, "scanned": _needs_scan()})
+
+
 def _measure(candidates: DataFrame, source: SampleSource, measure: Measure) -> DataFrame:
-    """Attach to each candidate that needs a scan what ``measure`` finds in its column, and its ``availability``.
+    findings = _findings(distinct_checks(candidates, source.scope()), source, measure)
+    return _with_findings(candidates, source.scope(), findings)
 
-    Repeated candidates share one check, so they never multiply the cells.
-    """
-    keyed = candidates.withColumns(
-        {"scope": source.scope(), "table_key": F.upper("table_name"), "column_key": F.upper("column_name")}
-    ).withColumn("scanned", _needs_scan())
-    distinct_checks = keyed.where("scanned").select(*_CHECK_KEY).distinct()
-    checks = materialize(distinct_checks.withColumn("check_id", F.monotonically_increasing_id()))
-
-    findings = union_of_batches(_measure_sample(sample, measure) for sample in source.read(checks))
-    measured = lookup_join(keyed, findings.withColumn("scanned", F.lit(True)), [*_CHECK_KEY, "scanned"])
+
+def _findings(checks: DataFrame, source: SampleSource, measure: Measure) -> DataFrame:
+    numbered = materialize(checks.select(*CHECK_KEY, F.monotonically_increasing_id().alias("check_id")))
+    return union_of_batches(_measure_sample(sample, measure) for sample in source.read(numbered))
+
+
+def _with_findings(candidates: DataFrame, scope: Column, findings: DataFrame) -> DataFrame:
+    """Attach to each candidate that needs a scan what was found in its column, and its ``availability``."""
+    answers = findings.withColumn("scanned", F.lit(True))
+    measured = lookup_join(_keyed(candidates, scope), answers, [*CHECK_KEY, "scanned"])
     state = (
         F.when(F.isnull("fetched_rows"), "MISSING_SAMPLE")
         .when(F.isnull("evaluated_rows"), "MISSING_COLUMN")
@@ -192,17 +234,13 @@ def _measure(candidates: DataFrame, source: SampleSource, measure: Measure) -> D
 def _measure_sample(sample: Sample, measure: Measure) -> DataFrame:
     """One row for each check whose table has rows in the sample."""
     tables = sample.tables.where(F.col("fetched_rows") > 0)
-    if fits_broadcast(sample.checks):
-        checks, cells_under = sample.checks, _joined_cells
+    if few_checks := fits_broadcast(sample.checks):
+        checks = sample.checks
         present = tables.join(F.broadcast(checks), list(SAMPLE_KEY))
     else:
-        checks, cells_under = sample.checks.withColumn("check_id", _computed_check_id()), _likely_cells
+        checks = sample.checks.withColumn("check_id", _computed_check_id())
         present = salted_join(checks, tables, SAMPLE_KEY, "inner")
-
-    def values_of(some_checks: DataFrame) -> DataFrame:
-        return cells_under(sample.cells, some_checks).withColumn("value", meaningful("cell_text"))
-
-    return present.join(measure(checks, values_of), "check_id", "left").drop("check_id")
+    return present.join(measure(_Scan(sample, checks, few_checks)), "check_id", "left").drop("check_id")
 
 
 def _joined_cells(cells: DataFrame, checks: DataFrame) -> DataFrame:
@@ -219,58 +257,77 @@ def _likely_cells(cells: DataFrame, checks: DataFrame) -> DataFrame:
     offered = F.array(*(F.struct(*map(F.lit, kind)) for kind in kinds))
     typed = offered.cast("array<struct<" + ", ".join(f"{name} string" for name in _CHECK_KIND) + ">>")
     tried = sieved(cells, checks, CELL_KEY).select("*", F.inline(typed))
-    return sieved(tried, checks, _CHECK_KEY).withColumn("check_id", _computed_check_id())
+    return sieved(tried, checks, CHECK_KEY).withColumn("check_id", _computed_check_id())
 
 
 def _computed_check_id() -> Column:
     """A 128-bit hash of what makes a check."""
-    return F.struct(*(F.xxhash64(F.lit(half), *_CHECK_KEY).alias(half) for half in ("high", "low")))
+    return F.struct(*(F.xxhash64(F.lit(half), *CHECK_KEY).alias(half) for half in ("high", "low")))
 
 
-def _offences(checks: DataFrame, values_of: ValuesOf, formats: Sequence[ValueFormat], limit: int) -> DataFrame:
+def _offences(scan: _Scan, formats: Sequence[ValueFormat], limit: int) -> DataFrame:
     """Per check: its evaluable values, those that break the format or repeat another, and examples of the latter."""
     is_format = F.col("metric") == FORMAT_METRIC
 
-    def judged(some_checks: DataFrame) -> DataFrame:
-        values = judge_by_tag(values_of(some_checks), formats, own_pattern=F.when(is_format, F.col("expected_format")))
-        digest = F.when(~is_format, fingerprint(F.col("value")))
-        return values.withColumns({"miswritten": is_format & ~F.col("valid"), "digest": digest})
+    def judged(values: DataFrame) -> DataFrame:
+        return judge_by_tag(values, formats, own_pattern=F.when(is_format, F.col("expected_format")))
 
+    # Fingerprints are counted fastest apart from the heaps, which costs a columnar source no further scan of a table.
+    if scan.sample.columnar:
+        passes = [judged(scan.values(scan.checks.where(is_format))), scan.values(scan.checks.where(~is_format))]
+    else:
+        passes = [judged(scan.values())]
     # A value that occurs once loses its digest after the first aggregation, and so joins its check's counters.
-    tally = materialize(
-        judged(checks)
-        .groupBy("check_id", "digest")
-        .agg(F.count("value").alias("occurrences"), F.count_if("miswritten").alias("miswritten"))
-        .withColumn("offences", F.expr("if(digest IS NULL, miswritten, occurrences - 1)"))
-        .groupBy("check_id", F.expr("if(occurrences > 1, digest, NULL) digest"))
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("offences").alias("offences"))
-    )
-    counts = tally.groupBy("check_id").agg(
+    with session_settings(scan.checks.sparkSession, MANY_BOUNDED_LISTS):
+        tally = materialize(
+            union_all(_count_values(values, limit) for values in passes)
+            .withColumn("offences", F.expr("if(digest IS NULL, miswritten, occurrences - 1)"))
+            .groupBy("check_id", F.expr("if(occurrences > 1, digest, NULL) digest"), "examples")
+            .agg(F.sum("occurrences").alias("occurrences"), F.sum("offences").alias("offences"))
+        )
+    counts = tally.groupBy("check_id", "examples").agg(
         F.sum("occurrences").alias("evaluated_rows"), F.sum("offences").alias("invalid_rows")
     )
-    faulty = counts.where("invalid_rows > 0")
-    (faulty_bytes,) = faulty.agg(F.sum(row_bytes(faulty))).first()
-    if not (limit and faulty_bytes):
-        return counts.withColumn("examples", F.array().cast("array<string>"))
-
-    key = ["check_id", "digest"]
-    suspects = judged(checks.join(faulty, "check_id", "left_semi"))
-    few_faulty = faulty_bytes <= BROADCAST_BYTES.of(checks.sparkSession)
-    leading = materialize(contenders(tally.where("digest IS NOT NULL").drop("offences"), "check_id", limit, few_faulty))
-    if fits_broadcast(leading):
-        offenders = suspects.join(F.broadcast(leading), key, "left").where("miswritten OR occurrences > 1")
-    else:
-        suspects = computed_once(suspects, "miswritten", "digest")
-        sizes = leading.withColumnRenamed("occurrences", "count")
-        repeats = salted_join(sieved(suspects, leading, key), leading, key, "inner", sizes)
-        offenders = repeats.unionByName(suspects.where("miswritten"), allowMissingColumns=True)
-    return counts.join(_examples(offenders, limit), "check_id", "left")
-
-
-def _examples(offenders: DataFrame, limit: int) -> DataFrame:
-    """Per check, its first miswritten values or its most repeated ones. The former have no digest."""
-    narrow = offenders.select("check_id", "digest", "position", "occurrences", "value")
-    firsts = top_rows(narrow, ["check_id", "digest"], ["position", "value"], limit).where("digest IS NULL OR pos = 1")
-    order = ["turn", F.desc("occurrences"), "value"]
-    ranked = top_rows(firsts.withColumnRenamed("pos", "turn"), ["check_id"], order, limit)
-    return ranked.groupBy("check_id").agg(ordered_list(F.col("value"), "pos").alias("examples"))
+    repeated = tally.where("digest IS NOT NULL").select("check_id", "digest", "occurrences")
+    if not limit or repeated.isEmpty():
+        return counts
+    complete = counts.join(_most_repeated(scan, repeated, limit), "check_id", "left")
+    return complete.withColumn("examples", F.coalesce("most_repeated", "examples")).drop("most_repeated")
+
+
+def _count_values(values: DataFrame, limit: int) -> DataFrame:
+    """The ``occurrences`` per check and ``digest``. A format check has no digest, and gets the number of its
+    ``miswritten`` values, with the first of them as ``examples``. Those need the verdicts in ``valid``."""
+    is_format, has_verdicts = F.col("metric") == FORMAT_METRIC, "valid" in values.columns
+    offender = F.when(is_format & ~F.col("valid"), F.struct("position", "value")) if has_verdicts else F.lit(None)
+    narrow = values.select(
+        "check_id",
+        F.when(~is_format, fingerprint(F.col("value"))).alias("digest"),
+        F.isnotnull("value").alias("evaluable"),
+        offender.alias("offender"),
+    )
+    firsts = smallest(F.col("offender"), limit)["value"] if has_verdicts and limit else F.array().cast("array<string>")
+    return narrow.groupBy("check_id", "digest").agg(
+        F.count_if("evaluable").alias("occurrences"), F.count("offender").alias("miswritten"), firsts.alias("examples")
+    )
+
+
+def _most_repeated(scan: _Scan, repeated: DataFrame, limit: int) -> DataFrame:
+    """Per check, the texts of the ``repeated`` digests that occur most often, ties going by the text."""
+    leading = materialize(contenders(repeated, "check_id", limit, scan.few_checks))
+    is_long = F.octet_length("digest") == DIGEST_BYTES
+    texts = leading.where(~is_long).select("check_id", "occurrences", F.col("digest").cast("string").alias("value"))
+
+    wanted, key = leading.where(is_long), ["check_id", "digest"]
+    if wanted_bytes := wanted.agg(F.sum(row_bytes(wanted))).first()[0]:
+        values = scan.values(scan.checks.join(wanted.select("check_id").distinct(), "check_id", "left_semi"))
+        again = values.where(F.octet_length("value") >= DIGEST_BYTES).withColumn("digest", fingerprint(F.col("value")))
+        if wanted_bytes <= BROADCAST_BYTES.of(wanted.sparkSession):
+            fetched = again.join(F.broadcast(wanted), key)
+        else:
+            sizes = wanted.withColumnRenamed("occurrences", "count")
+            fetched = salted_join(sieved(again, wanted, key), wanted, key, "inner", sizes)
+        texts = texts.unionByName(fetched.select(*texts.columns).distinct())
+
+    by_frequency = F.struct(-F.col("occurrences"), "value")
+    return texts.groupBy("check_id").agg(smallest(by_frequency, limit)["value"].alias("most_repeated"))

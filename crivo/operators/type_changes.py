@@ -38,7 +38,8 @@ def type_change_blockers(
 
 
 def _blockers(sample: Sample, settings: RuleSettings) -> DataFrame:
-    values = lookup_join(sample.cells, sample.checks, CELL_KEY, "inner").withColumn("value", meaningful("cell_text"))
+    cells = lookup_join(sample.cells_for(sample.checks), sample.checks, CELL_KEY, "inner")
+    values = cells.withColumn("value", meaningful("cell_text"))
     judged = computed_once(values, "value").withColumn("blocks", ~_fits(F.col("value"), settings))
     return judged.where("value IS NOT NULL").groupBy(*_TEST_KEY).agg(
         F.count("*").alias("evaluated_rows"),

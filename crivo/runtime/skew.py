@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from crivo.runtime.frames import named, stored_bytes
 from crivo.runtime.scratch import materialize
@@ -16,6 +17,9 @@ MAX_SLICES = 10_000
 
 MERGE_LANES = 512
 
+# A task sorts its input once it holds 128 groups with lists. Bounded lists are small enough to keep many more.
+MANY_BOUNDED_LISTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 32_768}
+
 _BYTES_PER_FIELD = 16
 _SIEVE_WORDS = 1 << 19
 
@@ -147,6 +151,15 @@ def merge_lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("_lane")
 
 
+def smallest(value: Column, limit: int) -> Column:
+    """An aggregate: the ``limit`` smallest non-null values of a group in rising order, repeats included.
+
+    Each task keeps a heap of that size per group and the heaps are merged, so the list can share an aggregation with
+    counters. The heap is the one behind Spark's own recommenders, which has no name in ``functions`` yet.
+    """
+    return InternalFunction.collect_top_k(value, limit, True)
+
+
 def ordered_list(value: Column, order: Column | str) -> Column:
     """An aggregate: the non-null values of a group as a list, sorted by ``order``."""
     entry = F.when(value.isNotNull(), F.struct(order, value.alias("entry")))

@@ -22,6 +22,19 @@ FILE_PREFIXES = ("sample_", "samples_", "amostra_", "dados_", "data_")
 _SAMPLE_FILE = rf"(?i)(?:\A|/)([^/]*)/(?!metadados_){any_of(FILE_PREFIXES)}?([^/]*)\.csv\z"
 
 
+def with_sample_names(files: DataFrame) -> DataFrame:
+    """Add the ``schema_name`` and ``table_name`` that each ``file_path`` stands for, and its ``status`` so far:
+    IGNORED without them, SUPERSEDED by a greater path for the same table, or else ACCEPTED."""
+    folder, stem = (sanitize(F.upper(F.regexp_extract("file_path", _SAMPLE_FILE, group))) for group in (1, 2))
+    named = files.withColumns({"schema_name": F.lower(folder), "table_name": stem})
+    status = (
+        F.when(F.expr("schema_name = '' OR table_name = ''"), "IGNORED")
+        .when(F.col("superseded"), "SUPERSEDED")
+        .otherwise(ACCEPTED)
+    )
+    return with_superseded(named, ["schema_name", "table_name"]).withColumn("status", status).drop("superseded")
+
+
 class SampleFiles:
     """A sample source over a CSV tree.
 
@@ -30,17 +43,10 @@ class SampleFiles:
     """
 
     def __init__(self, tree: DataFrame):
-        folder, stem = (sanitize(F.upper(F.regexp_extract("file_path", _SAMPLE_FILE, group))) for group in (1, 2))
         self._tree = tree
-        named = tree.withColumns({"schema_name": F.lower(folder), "table_name": stem})
-        status = (
-            F.when(F.expr("schema_name = '' OR table_name = ''"), "IGNORED")
-            .when(F.col("superseded"), "SUPERSEDED")
-            .when(F.col("malformed"), "MALFORMED")
-            .otherwise(ACCEPTED)
-        )
+        status = F.when((F.col("status") == ACCEPTED) & F.col("malformed"), "MALFORMED").otherwise(F.col("status"))
         self.files = materialize(
-            with_superseded(named, ["schema_name", "table_name"])
+            with_sample_names(tree)
             .withColumn("status", status)
             .groupBy("file_path", "schema_name", "table_name", "status")
             .agg(F.sum(F.when(F.col("status") == ACCEPTED, record_count())).alias("records"))
@@ -62,8 +68,10 @@ class SampleFiles:
         return self._loaded().drop("file_path")
 
     def read(self, checks: DataFrame) -> Iterator[Sample]:
-        needed = self._loaded().join(checks.select(*SAMPLE_KEY).distinct(), list(SAMPLE_KEY))
-        yield Sample(checks, self.inventory(checks.sparkSession), self._cells(needed))
+        def cells_for(some_checks: DataFrame) -> DataFrame:
+            return self._cells(self._loaded().join(some_checks, list(SAMPLE_KEY), "left_semi"))
+
+        yield Sample(checks, self.inventory(checks.sparkSession), cells_for)
 
     def cells(self) -> DataFrame:
         """One row per record and distinct header name of every accepted file; ``position`` is the record's number."""

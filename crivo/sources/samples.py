@@ -4,7 +4,7 @@ Thousands of tables with different columns can thus be checked by a single plan.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
@@ -38,12 +38,15 @@ class Sample:
     """The contents of some tables. Table and column keys are names in upper case.
 
     ``checks`` is the part of the work list that these tables answer. ``tables`` has ``fetched_rows`` per
-    ``SAMPLE_KEY``. ``cells`` has ``CELL_KEY``, the unstripped ``cell_text``, and a ``position`` that orders examples.
+    ``SAMPLE_KEY``. ``cells_for`` gives at least the cells under some of the checks, each with its ``CELL_KEY``, the
+    unstripped ``cell_text``, and a ``position`` that orders examples. In a ``columnar`` sample, asking for fewer
+    columns reads less.
     """
 
     checks: DataFrame
     tables: DataFrame
-    cells: DataFrame
+    cells_for: Callable[[DataFrame], DataFrame]
+    columnar: bool = False
 
 
 @runtime_checkable
@@ -73,7 +76,7 @@ class FetchedRows:
         return self.keyed().groupBy(*SAMPLE_KEY).agg(F.count("*").alias("fetched_rows"))
 
     def read(self, checks: DataFrame) -> Iterator[Sample]:
-        yield Sample(checks, self.inventory(checks.sparkSession), self.cells())
+        yield Sample(checks, self.inventory(checks.sparkSession), lambda _: self.cells())
 
     def keyed(self) -> DataFrame:
         keys = {"scope": or_empty(name_key("owner")), "table_key": or_empty(name_key("table_name"))}
@@ -136,7 +139,7 @@ class StoredTables:
 
 
 def sample_of_tables(tables: Mapping[tuple[str, str], DataFrame], checks: DataFrame, read_once: bool = False) -> Sample:
-    """The cells of those columns of the tables, given by ``SAMPLE_KEY``, that ``checks`` asks for.
+    """The tables, given by ``SAMPLE_KEY``, as a sample. One that ``checks`` does not ask for is never touched.
 
     Rows are counted in a scan of their own, which columnar files answer from their footers. For sources where that
     is costly, ``read_once`` copies the needed columns first.
@@ -147,21 +150,31 @@ def sample_of_tables(tables: Mapping[tuple[str, str], DataFrame], checks: DataFr
         (*key, field.name.strip().upper()): field for key, table in tables.items() for field in table.schema[::-1]
     }
     own_checks = checks.join(F.broadcast(local_frame(spark, list(tables), _NAME_FIELDS)), list(SAMPLE_KEY), "left_semi")
-    stored = local_frame(spark, list(fields), f"{_NAME_FIELDS}, column_key string")
-    cells = defaultdict(list)
-    for scope, table, column in sorted(stored.join(own_checks, list(CELL_KEY), "left_semi").collect()):
-        cells[scope, table].append(F.struct(F.lit(column), as_text(fields[scope, table, column])))
-
+    asked = sorted(map(tuple, own_checks.select(*SAMPLE_KEY).distinct().collect()))
+    stored = F.broadcast(local_frame(spark, list(fields), f"{_NAME_FIELDS}, column_key string"))
     nothing = local_frame(spark, [], f"{_NAME_FIELDS}, position {_POSITION_TYPE}, cells {_CELLS_TYPE}")
-    scans = (
-        table.select(*map(F.lit, key), _position(table.schema[0]), F.array(*cells[key]).cast(_CELLS_TYPE))
-        for key, table in tables.items()
-    )
-    rows = union_all([nothing, *(scan.toDF(*nothing.columns) for scan in scans)])
-    if read_once:
-        rows = materialize(rows)
+
+    def wanted_by(some_checks: DataFrame) -> dict[tuple[str, str], list[Column]]:
+        cells, columns = defaultdict(list), some_checks.join(stored, list(CELL_KEY), "left_semi").select(*CELL_KEY)
+        for scope, table, column in sorted(set(columns.collect())):
+            cells[scope, table].append(F.struct(F.lit(column), as_text(fields[scope, table, column])))
+        return cells
+
+    def scan(cells: Mapping[tuple[str, str], list[Column]]) -> DataFrame:
+        scans = (
+            tables[key].select(*map(F.lit, key), _position(tables[key].schema[0]), F.array(*own).cast(_CELLS_TYPE))
+            for key, own in cells.items()
+        )
+        return union_all([nothing, *(one.toDF(*nothing.columns) for one in scans)])
+
+    def cells_for(some_checks: DataFrame) -> DataFrame:
+        holding = rows if read_once else scan(wanted_by(some_checks))
+        return holding.select(*SAMPLE_KEY, "position", F.inline_outer("cells"))
+
+    bare = {key: [] for key in asked}
+    rows = materialize(scan(bare | wanted_by(own_checks))) if read_once else scan(bare)
     counts = rows.groupBy(*SAMPLE_KEY).agg(F.count("*").alias("fetched_rows"))
-    return Sample(own_checks, counts, rows.select(*SAMPLE_KEY, "position", F.inline_outer("cells")))
+    return Sample(own_checks, counts, cells_for, columnar=not read_once)
 
 
 def _position(field: T.StructField) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crivo.operators.catalog import DICTIONARY_COLUMNS, normalize_export
 from crivo.runtime.frames import local_frame
+from crivo.runtime.tuning import session_settings
 from crivo.sources.samples import FETCHED_ROWS_SCHEMA, FetchedRows
 
 PLAIN_LINE = {"owner": "LOJA", "table_name": "CLIENTE", "column_name": "NOM_CLIENTE", "data_type": "VARCHAR2"}
@@ -35,6 +36,19 @@ def fetched_of(spark: SparkSession, rows: Iterable[Mapping]) -> FetchedRows:
     return FetchedRows(local_frame(spark, fetched, FETCHED_ROWS_SCHEMA))
 
 
+def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
+    for path, content in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
+def final_plan(frame: DataFrame) -> str:
+    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
+        frame.collect()
+        return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

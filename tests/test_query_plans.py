@@ -12,7 +12,7 @@ from crivo.queries import design, loading, samples, stored_tables, structure
 from crivo.runtime.scratch import materialize
 from crivo.runtime.tuning import session_settings
 from crivo.sources.samples import StoredTables
-from tests.helpers import catalog_of, tuples_of
+from tests.helpers import catalog_of, final_plan, tuples_of
 
 
 @pytest.fixture
@@ -20,12 +20,6 @@ def folder(data_dir):
     return str(data_dir / "sf0.001")
 
 
-def final_plan(frame) -> str:
-    with session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": 1000}):
-        frame.collect()
-        return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 def scanned_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -111,9 +105,23 @@ def test_content_checks_shuffle_neither_invalid_nor_unique_texts(spark, long_tex
     assert 0 < shuffled_bytes(spark) - before < 1_000_000
 
 
-def test_cells_are_read_once_for_counts_and_once_for_examples(spark, folder, stored_plans, either_route):
+def test_counts_and_examples_of_format_checks_come_from_one_scan(spark, folder, stored_plans, either_route):
     plans = [final_plan(samples.invalid_examples(spark, folder)), *stored_plans]
-    assert sum("cells" in columns for plan in plans for columns in scanned_columns(plan)) == 2
+    assert sum("cells" in columns for plan in plans for columns in scanned_columns(plan)) == 1
+
+
+def test_only_a_column_with_a_long_repeated_text_is_read_again(spark, stored_plans, either_route):
+    texts = {"num_cpf": "string(id)", "nom_curto": "string(id % 9)", "txt_longo": "repeat(string(id % 9), 40)"}
+    table = materialize(spark.range(100).selectExpr("id", *(f"{text} {name}" for name, text in texts.items())))
+    candidates = rule_candidates(annotate(catalog_of(spark, [{"column_name": name} for name in texts])))
+    results = run_checks(candidates, StoredTables({("loja", "cliente"): table}))
+    assert tuples_of(results, "column_name", "examples") == [
+        ("nom_curto", list("01234")),
+        ("num_cpf", list("01234")),
+        ("txt_longo", [digit * 40 for digit in "01234"]),
+    ]
+    scans = [columns for plan in stored_plans for columns in scanned_columns(plan)]
+    assert [sum(name in columns for columns in scans) for name in texts] == [1, 1, 2]
 
 
 def test_table_context_reads_the_export_twice(spark, folder, stored_plans):
