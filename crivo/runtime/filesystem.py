@@ -23,10 +23,32 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such folder: {path}")
 
 
-def absolute(spark: SparkSession, path: str) -> str:
-    """``path`` from the root of its file system, without scheme or host."""
+def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme and the authority of a path's file system, and the path from its root."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().getPath()
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """``path`` in full. A catalog would look for a relative one in its own warehouse."""
+    return "{}://{}{}".format(*qualified(spark, path))
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, bool, int, int]]:
+    """For each entry of a folder, or for a file itself: its name, whether it is a folder, its size, and the
+    millisecond at which it was last changed."""
+    system, location = _resolve(spark, path)
+    statuses = system.listStatusIterator(location)
+    while statuses.hasNext():
+        status = statuses.next()
+        yield status.getPath().getName(), status.isDirectory(), status.getLen(), status.getModificationTime()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -40,28 +62,6 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def hidden_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """The URI and size of each file that Spark's readers skip, as its path has a name starting with "." or "_".
-
-    The file system matches the patterns, so the other files' names never reach Python.
-    """
-    system, _ = _resolve(spark, folder)
-
-    def matches(pattern: str) -> list:
-        return system.globStatus(_resolve(spark, pattern)[1]) or []
-
-    level = literal_pattern(folder.rstrip("/"))
-    while len(matches(level)):
-        pending = list(matches(f"{level}/[._]*"))
-        while pending:
-            status = pending.pop()
-            if status.isDirectory():
-                pending += system.listStatus(status.getPath())
-            else:
-                yield status.getPath().toUri().toString(), status.getLen()
-        level += "/[!._]*"
-
-
 def has_subfolders(spark: SparkSession, folder: str) -> bool:
     system, location = _resolve(spark, folder)
     return system.exists(location) and any(child.isDirectory() for child in system.listStatus(location))

@@ -35,7 +35,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def union_of_batches(frames: Iterable[DataFrame]) -> DataFrame:
+def union_of_batches(frames: Iterable[DataFrame], **write_options: object) -> DataFrame:
     """The union of one or more results, of which several are computed one by one to keep each plan small."""
     remaining = iter(frames)
     first, second = next(remaining), next(remaining, None)
@@ -43,7 +43,7 @@ def union_of_batches(frames: Iterable[DataFrame]) -> DataFrame:
         return first
     path = new_folder(first.sparkSession, "batches")
     for batch in chain((first, second), remaining):
-        batch.write.mode("append").parquet(path)
+        batch.write.options(**write_options).mode("append").parquet(path)
     return first.sparkSession.read.schema(first.schema).parquet(path)
 
 

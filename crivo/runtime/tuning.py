@@ -28,16 +28,21 @@ ROWS_PER_SLICE = Threshold("spark.crivo.rowsPerSlice", 50_000)
 # The largest CSV file that one task parses whole.
 WHOLE_FILE_BYTES = Threshold("spark.crivo.wholeFileBytes", 4 * 1024 * 1024)
 
-# The lines of a larger CSV file that travel together. A prime, so that cuts do not keep falling at the same place
-# inside records that all span the same number of lines.
+# The lines of a larger CSV file that travel together, where it is read through Hadoop.
 LINES_PER_BLOCK = Threshold("spark.crivo.linesPerBlock", 1009)
 
 # The most tables that one query plan scans. Planning a union of thousands of scans is slow.
 TABLES_PER_PLAN = Threshold("spark.crivo.tablesPerPlan", 50)
 
+# The most files of a folder that one query plan reads through Hadoop, and so the most names on the driver at once.
+FILES_PER_PLAN = Threshold("spark.crivo.filesPerPlan", 5000)
+
 # The most targets of one graph that a search for reachable nodes follows at once. Each costs a node one bit of state.
 TARGETS_PER_SEARCH = Threshold("spark.crivo.targetsPerSearch", 16_384)
 
+# By default Spark lists each path that a reader is given in a task of its own, which costs far more than the listing.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _overrides_lock = Lock()
 # For each session and setting, its own value followed by those of the blocks that are overriding it.
 _overrides: dict[tuple[SparkSession, str], list[str | None]] = {}

@@ -7,7 +7,7 @@ Records end with LF or CRLF, and empty lines are skipped. A field that starts wi
 delimiters, line breaks and doubled quotes; anywhere else a quote is an ordinary character.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ from crivo.functions.text import or_empty
 # The possible delimiters. The earlier one wins a tie.
 DELIMITERS = (",", ";", "\t", "|")
 
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
 # cp1252 differs from latin1 only in these 32 bytes, and leaves five of them undefined.
 _CP1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") for code in range(0x80, 0xA0)}
 _UNDEFINED_IN_CP1252 = "".join(byte for byte, character in _CP1252.items() if not character)
@@ -50,11 +52,25 @@ def decode(content: Column, encoding: Column) -> Column:
     )
 
 
+def first_line(content: Column) -> Column:
+    """The bytes before the first line feed, or all if there is none."""
+    return F.substring_index(content.cast("string"), "\n", 1).cast("binary")
+
+
+def delimiter_counts(line: Column) -> list[Column]:
+    """How often each of the ``DELIMITERS`` occurs in some bytes."""
+    text = F.decode(line, "ISO-8859-1")
+    return [F.octet_length(line) - F.length(F.replace(text, F.lit(delimiter))) for delimiter in DELIMITERS]
+
+
+def commonest_delimiter(counts: Iterable[Column]) -> Column:
+    listed = F.array(*counts)
+    return F.element_at(F.lit(list(DELIMITERS)), F.array_position(listed, F.array_max(listed)).cast("int"))
+
+
 def delimiter_of(content: Column) -> Column:
     """The delimiter that occurs most often in the first line."""
-    first_line = F.decode(F.substring_index(content.cast("string"), "\n", 1).cast("binary"), "ISO-8859-1")
-    remaining = F.array(*[F.length(F.replace(first_line, F.lit(delimiter))) for delimiter in DELIMITERS])
-    return F.element_at(F.lit(list(DELIMITERS)), F.array_position(remaining, F.array_min(remaining)).cast("int"))
+    return commonest_delimiter(delimiter_counts(first_line(content)))
 
 
 def records(text: Column | str) -> Column:
@@ -90,12 +106,13 @@ def header_of(text: Column | str) -> Column:
 def is_well_formed(text: Column | str, width: Column | None = None) -> Column:
     """Whether every quoted field is closed and, given a ``width``, no record has more fields than that."""
     repeat = F.lit("*") if width is None else F.format_string("{0,%d}", F.greatest(width - 1, F.lit(0)))
+    record = F.concat(_for_delimiter(_closed_fields), repeat, F.lit(f"+{_END_OF_RECORD}"))
+    return F.rlike(text, F.concat(F.lit(r"\A(?:"), record, F.lit(r")*+\z")))
 
-    def fields(delimiter: str) -> str:
-        closed = f'(?:"{_QUOTED_TEXT}"|(?!")){_bare_text(delimiter)}'
-        return f"{closed}(?:[{delimiter}]{closed})"
 
-    return F.rlike(text, F.concat(F.lit(r"\A(?:"), _for_delimiter(fields), repeat, F.lit(rf"+{_END_OF_RECORD})*+\z")))
+def unfinished_record(text: Column) -> Column:
+    """What follows the last line feed that ends a record; the whole text if none does."""
+    return F.regexp_replace(text, _for_delimiter(lambda delimiter: rf"\A(?:{_closed_fields(delimiter)}*+\r?\n)++"), "")
 
 
 def _for_delimiter(pattern: Callable[[str], str]) -> Column:
@@ -106,6 +123,12 @@ def _bare_text(delimiter: str) -> str:
     return rf"(?:[^{delimiter}\r\n]++|\r(?!\n))*+"
 
 
+def _closed_fields(delimiter: str) -> str:
+    """A field whose quotes are closed, and a group for each further one that still needs its quantifier."""
+    closed = f'(?:"{_QUOTED_TEXT}"|(?!")){_bare_text(delimiter)}'
+    return f"{closed}(?:[{delimiter}]{closed})"
+
+
 def _field(delimiter: str) -> str:
     return f'(?:"{_QUOTED_TEXT}"?)?+{_bare_text(delimiter)}'
 

@@ -8,21 +8,19 @@ a single huge export with line breaks inside its fields is read by the whole clu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crivo.runtime import filesystem
-from crivo.runtime.frames import local_frame, union_all
-from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import lookup_join, ordered_list
-from crivo.runtime.tuning import LINES_PER_BLOCK, WHOLE_FILE_BYTES
+from crivo.runtime.skew import lookup_join
+from crivo.runtime.tuning import WHOLE_FILE_BYTES
 from crivo.sources import csv_syntax
-from crivo.sources.hidden_files import read_ranges
+from crivo.sources.csv_ranges import pieces_of_ranges
+from crivo.sources.folders import Folder
 
 _PIECE_COLUMNS = ("file_path", "encoding", "delimiter", "header", "malformed", "piece_no", "first_record", "text")
 
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-_SMALLEST_RANGE_BYTES = 64
+_RANGES_PER_WHOLE_FILE = 4
+_SMALLEST_RANGE_BYTES = 16
 
 
 def is_csv(path: Column | str = "file_path") -> Column:
@@ -30,56 +28,38 @@ def is_csv(path: Column | str = "file_path") -> Column:
 
 
 def tree_of_files(files: DataFrame) -> DataFrame:
-    """The tree of a table with ``file_path`` and ``file_bytes``. Files that are not CSV count as empty."""
-    size = F.octet_length("file_bytes").cast("bigint")
+    """The tree of a table with ``file_path`` and ``file_bytes``. Files that are not CSV count as empty.
+
+    The task that reads a large value only slices it into ranges of bytes. Other tasks decode and parse those.
+    """
+    size, step = F.octet_length("file_bytes").cast("bigint"), F.lit(_range_bytes(files.sparkSession))
     large = is_csv() & (size > _whole_file_bytes(files.sparkSession))
     if files.where(large).count() == 0:
         return _tree_of_whole_files(files)
-    ranges = files.where(large).select(
-        "file_path", size.alias("file_size"), F.lit(0).alias("file_block_start"), F.col("file_bytes").alias("content")
-    )
-    return _tree_of_whole_files(files.where(~large)).unionByName(_tree_of_lines(_lines_of(ranges)))
+    starts = files.where(large).withColumn("block", F.explode(F.sequence(F.lit(0), size - 1, step)))
+    ranges = starts.select("file_path", "block", F.substring("file_bytes", F.col("block") + 1, step).alias("content"))
+    return _tree_of_whole_files(files.where(~large)).unionByName(_tree_of_ranges(ranges))
 
 
-def tree_of_folder(spark: SparkSession, folder: str, only: str | None = None) -> DataFrame:
+def tree_of_folder(spark: SparkSession, path: str, only: str | None = None) -> DataFrame:
     """The tree below a folder, with paths relative to it; or ``only`` one file directly inside it.
 
     Unlike elsewhere in Spark, names that start with a dot or an underscore count like any other.
     """
-    filesystem.require_folder(spark, folder)
-    root_length = len(filesystem.absolute(spark, folder).rstrip("/"))
-    limit = _whole_file_bytes(spark)
-    readable, large = is_csv() & (F.col("file_size") > 0), F.col("file_size") > limit
-
-    def relative(uri: str) -> Column:
-        path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(root_length + 2))
-
-    def visible(files: DataFrame, uri: str) -> DataFrame:
-        return files.withColumn("file_path", relative(uri)).where(~F.col("file_path").rlike(r"(\A|/)[._]"))
-
-    def scan(file_format: str) -> DataFrame:
-        reader = spark.read.format(file_format).options(recursiveFileLookup=True, lineSep="\n")
-        found = reader.load(filesystem.literal_pattern(folder if only is None else f"{folder}/{only}"))
-        return visible(found.withColumn("file_size", F.col("_metadata.file_size")), "_metadata.file_path")
-
-    files = scan("binaryFile")
-    # A scan skips empty files, so those come from the listing.
-    unread = visible(_listing(files), "uri").select("file_path").subtract(files.where(readable).select("file_path"))
-    whole = [files.where(readable & ~large), unread.withColumn("content", F.lit(b""))]
-    lines = [] if files.where(readable & large).isEmpty() else [_scanned_lines(scan("text").where(readable & large))]
-
-    if only is None and (found := list(filesystem.hidden_files(spark, folder))):
-        hidden = local_frame(spark, found, "uri string, file_size bigint").withColumn("file_path", relative("uri"))
-        range_bytes = max(limit, _SMALLEST_RANGE_BYTES)
-        whole.append(hidden.where(~readable).withColumn("content", F.lit(b"")))
-        if not hidden.where(readable & ~large).isEmpty():
-            whole.append(materialize(read_ranges(hidden.where(readable & ~large), range_bytes), bulky=True))
-        if not hidden.where(readable & large).isEmpty():
-            lines.append(_lines_of(read_ranges(hidden.where(readable & large), range_bytes)))
-
-    tree = _tree_of_whole_files(union_all(part.selectExpr("file_path", "content file_bytes") for part in whole))
-    return tree.unionByName(_tree_of_lines(union_all(lines))) if lines else tree
+    folder = Folder(spark, path)
+    return tree_of_listing(folder, folder.listing() if only is None else folder.listing_of(only))
+
+
+def tree_of_listing(folder: Folder, files: DataFrame) -> DataFrame:
+    """The tree of some rows of a folder's listing. No other file is opened, nor any that is not CSV."""
+    readable = is_csv() & (F.col("file_size") > 0)
+    large = readable & (F.col("file_size") > _whole_file_bytes(folder.spark))
+    unread = files.where(~readable).select("file_path", F.lit(b"").alias("file_bytes"))
+    tree = _tree_of_whole_files(folder.read_whole(files.where(readable & ~large)).unionByName(unread))
+    if files.where(large).isEmpty():
+        return tree
+    ranges = folder.read_ranges(files.where(large), _range_bytes(folder.spark))
+    return tree.unionByName(_tree_of_ranges(ranges))
 
 
 def record_count() -> Column:
@@ -112,28 +92,12 @@ def with_superseded(tree: DataFrame, subject: Sequence[str]) -> DataFrame:
 
 
 def _whole_file_bytes(spark: SparkSession) -> int:
-    # A file that holds only a byte-order mark has no lines to be put together from.
-    return max(WHOLE_FILE_BYTES.of(spark), len(_BYTE_ORDER_MARK))
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """The ``uri`` of each file of a scan, taken from its index without a detour through Python."""
-    uris = Column(scan.sparkSession._jvm.functions.lit(scan._jdf.inputFiles()))
-    return scan.sparkSession.range(1, numPartitions=1).select(F.explode(uris).alias("uri"))
-
+    # A file that holds only a byte-order mark has no text to be cut into pieces.
+    return max(WHOLE_FILE_BYTES.of(spark), len(csv_syntax.BYTE_ORDER_MARK))
 
-def _scanned_lines(scan: DataFrame) -> DataFrame:
-    return scan.select("file_path", "file_size", "_metadata.file_block_start", "value")
 
-
-def _lines_of(ranges: DataFrame) -> DataFrame:
-    """The lines in each range's ``content``, as Spark's text reader would give them."""
-    # Read as latin1 any bytes are text, which can be split and then turned back into the same bytes.
-    text = F.decode("content", "ISO-8859-1")
-    unmarked = F.when(F.col("file_block_start") == 0, F.regexp_replace(text, r"\A\xEF\xBB\xBF", "")).otherwise(text)
-    lines = F.explode(F.split(F.regexp_replace(unmarked, r"\n\z", ""), "\n")).alias("line")
-    split = ranges.select("file_path", "file_size", "file_block_start", lines)
-    return split.withColumn("value", F.encode("line", "ISO-8859-1").cast("string")).drop("line")
+def _range_bytes(spark: SparkSession) -> int:
+    return max(WHOLE_FILE_BYTES.of(spark) // _RANGES_PER_WHOLE_FILE, _SMALLEST_RANGE_BYTES)
 
 
 def _tree_of_whole_files(files: DataFrame) -> DataFrame:
@@ -154,100 +118,9 @@ def _tree_of_whole_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _tree_of_lines(lines: DataFrame) -> DataFrame:
-    """The pieces of large files, from their lines as Spark's splittable text reader gives them."""
-    pieces = _whole_records(_decoded_blocks(lines))
-    headers = (
-        pieces.withColumn("header", csv_syntax.header_of("text"))
-        .groupBy("file_path")
-        .agg(F.min_by("header", F.struct(F.size("header") == 0, "piece_no")).alias("header"))
-    )
-    broken = F.col("unclosed") | ~csv_syntax.is_well_formed("text", F.size("header"))
-    inspected = lookup_join(pieces, headers, ["file_path"]).select(
-        "file_path", "piece_no", "header", broken.alias("broken"), F.size(csv_syntax.records("text")).alias("records")
-    )
-    whole_file = Window.partitionBy("file_path")
-    placed = inspected.withColumns(
-        {
-            "malformed": F.bool_or("broken").over(whole_file),
-            "first_record": F.sum("records").over(whole_file.orderBy("piece_no")) - F.col("records"),
-        }
-    )
-    return lookup_join(pieces, placed, ["file_path", "piece_no"]).select(*_PIECE_COLUMNS)
-
-
-def _exact_blocks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines whose ``content``, in the order of ``block``, is their file byte for byte.
-
-    Lines show neither whether a file began with a byte-order mark nor whether it ended with a line feed. The file's
-    size tells both: against lines that all end with one, the mark is three bytes more and its absence one fewer.
-    """
-    run = F.expr(f"line_id div {LINES_PER_BLOCK.of(lines.sparkSession)} run")
-    joined = F.concat(F.array_join(ordered_list(F.col("value"), "line_id"), "\n"), F.lit("\n"))
-    blocks = materialize(
-        lines.withColumn("line_id", F.monotonically_increasing_id())
-        .groupBy("file_path", "file_size", F.struct("file_block_start", run).alias("block"))
-        .agg(joined.cast("binary").alias("content")),
-        bulky=True,
-    )
-    surplus = F.max("file_size") - F.sum(F.octet_length("content"))
-    ends = blocks.groupBy("file_path").agg(
-        F.when(surplus > 0, F.min("block")).alias("marked_block"),
-        F.when(surplus.isin(-1, 2), F.max("block")).alias("unended_block"),
-    )
-    mark = F.when(F.col("block") == F.col("marked_block"), F.lit(_BYTE_ORDER_MARK)).otherwise(F.lit(b""))
-    rest = F.expr("substring(content, 1, octet_length(content) - int(block <=> unended_block))")
-    return lookup_join(blocks, ends, ["file_path"]).select("file_path", "block", F.concat(mark, rest).alias("content"))
-
-
-def _decoded_blocks(lines: DataFrame) -> DataFrame:
-    """Runs of consecutive lines as ``text``, ordered by ``block``, with the dialect that their whole file shows."""
-    blocks = _exact_blocks(lines)
-    content = F.col("content")
-    encoding = csv_syntax.encoding_name(F.every(csv_syntax.is_utf8(content)), F.every(csv_syntax.is_cp1252(content)))
-    dialects = blocks.groupBy("file_path").agg(
-        encoding.alias("encoding"),
-        F.min_by(csv_syntax.delimiter_of(content), "block").alias("delimiter"),
-        F.min("block").alias("first_block"),
-    )
-    known = lookup_join(blocks, dialects, ["file_path"])
-    text = F.when(F.col("block") == F.col("first_block"), _without_mark(F.col("text"))).otherwise(F.col("text"))
-    return known.withColumn("text", csv_syntax.decode(content, F.col("encoding"))).withColumn("text", text)
+def _tree_of_ranges(ranges: DataFrame) -> DataFrame:
+    return pieces_of_ranges(ranges, _range_bytes(ranges.sparkSession)).select(*_PIECE_COLUMNS)
 
 
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def _whole_records(blocks: DataFrame) -> DataFrame:
-    """Join each block that ends inside a quoted field to the next one.
-
-    Whether it does depends on how the block starts, so each is tried both ways. A block then either decides the
-    state on its own, flips it or keeps it, and running sums over these few flags settle the state at every cut.
-    """
-    tried = blocks.select(
-        "file_path",
-        "block",
-        (~csv_syntax.is_well_formed("text")).alias("opens"),
-        (~csv_syntax.is_well_formed(F.concat(F.lit('"'), "text"))).alias("stays_open"),
-        F.col("text").rlike(r"\A(?:\r?\n)*+\z").alias("blank"),
-    )
-    so_far = Window.partitionBy("file_path").orderBy("block")
-    last_decided = F.last(F.expr("if(opens = stays_open, int(opens) + flips, NULL)"), ignorenulls=True).over(so_far)
-    cuts = (
-        tried.withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(so_far))
-        .withColumn("ends_open", (F.coalesce(last_decided, F.lit(0)) + F.col("flips")) % 2 == 1)
-        .select(
-            "file_path",
-            "block",
-            F.count_if(~F.col("ends_open")).over(so_far.rowsBetween(Window.unboundedPreceding, -1)).alias("piece_no"),
-            F.max_by("ends_open", "block").over(Window.partitionBy("file_path")).alias("unclosed"),
-            "blank",
-        )
-        .withColumn("header_piece", F.expr("min(if(blank, NULL, piece_no))").over(Window.partitionBy("file_path")))
-    )
-    # A quote that never closes pulls the rest of its file into one piece. Such a file gives no records, only a header.
-    needed = cuts.where("NOT unclosed OR piece_no <= header_piece")
-    kept = lookup_join(blocks, needed, ["file_path", "block"], "inner")
-    pieces = kept.groupBy("file_path", "piece_no", "encoding", "delimiter", "unclosed")
-    return materialize(pieces.agg(F.array_join(ordered_list(F.col("text"), "block"), "").alias("text")), bulky=True)

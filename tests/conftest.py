@@ -44,6 +44,14 @@ def odd_folder(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def through_hadoop(spark, tmp_path_factory):
+    """Gives a temporary path an address on a file system that Hadoop knows and Arrow does not."""
+    base = tmp_path_factory.getbasetemp()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.site.link./data", base.as_uri())
+    return lambda path: f"viewfs://site/data/{Path(path).relative_to(base)}"
+
+
 @pytest.fixture
 def cramped(spark):
     """Thresholds so low that small test data takes every route meant for huge tables, hot keys and large files."""
@@ -53,6 +61,7 @@ def cramped(spark):
         tuning.WHOLE_FILE_BYTES.key: 0,
         tuning.LINES_PER_BLOCK.key: 2,
         tuning.TABLES_PER_PLAN.key: 2,
+        tuning.FILES_PER_PLAN.key: 200,
         tuning.TARGETS_PER_SEARCH.key: 64,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }

@@ -16,7 +16,7 @@ from crivo.sources.csv_trees import describe_files, tree_of_files, tree_of_folde
 from crivo.sources.dictionaries import DictionaryFiles, DictionaryFolder
 from crivo.sources.sample_files import SampleFiles
 from tests import plain_csv
-from tests.helpers import assert_same_rows, duck, sql_rows, tuples_of
+from tests.helpers import assert_same_rows, duck, sql_rows, tuples_of, write_tree
 
 CELL_COLUMNS = ("schema_name", "table_name", "record_no", "column_name", "cell_text")
 HEADER = ";".join(REQUIRED_COLUMNS).upper()
@@ -26,13 +26,6 @@ def stored_files(folder, table):
     return {row["file_path"]: row["file_bytes"] for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()}
 
 
-def write_tree(root, files):
-    for path, content in files.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-    return str(root)
-
-
 def random_files(count):
     """Short files thick with quotes, delimiters and line ends, under headers wide enough for many to be sound."""
     chance = Random(3)
@@ -125,8 +118,8 @@ def test_each_line_lists_the_extra_fields_of_its_own_file(spark):
     ]
 
 
-@pytest.mark.parametrize("origin", ["folder", "table"])
-def test_random_bytes_read_as_python_reads_them(spark, tmp_path, either_route, origin):
+@pytest.mark.parametrize("origin", ["folder", "hadoop", "table"])
+def test_random_bytes_read_as_python_reads_them(spark, tmp_path, through_hadoop, either_route, origin):
     files = {
         **random_files(300),
         "s/marked.csv": "A;B\n1;é\n2;ã".encode("utf-8-sig"),
@@ -135,9 +128,14 @@ def test_random_bytes_read_as_python_reads_them(spark, tmp_path, either_route, o
         "s/late_header.csv": b"\r\n" * 400 + b'A,B\n1,"2\n' + b"3,4\n" * 400,
         "_old/long_lines.csv": b"A\n" + b"".join(b"x" * size + b"\n" for size in range(55, 140)),
         "_old/.empty.csv": b"",
+        "s/quotes.csv": b"A\nx" + b'"' * 101 + b"\n" + b'"' * 100 + b"\n",
+        "s/late_delimiter.csv": b"A,B" + b" " * 90 + b";C;D\n1;2;3",
+        "s [1]/a+b%20*.csv": b"A\n1",
+        **{f"s/split{size}.csv": b"A\n" + b"x" * size + "🙂漢é".encode() * 9 for size in range(16)},
+        **{f"s/cut{size}.csv": b"A\n" + b"x" * size + "🙂".encode()[:3] for size in range(10, 16)},
     }
-    if origin == "folder":
-        tree = tree_of_folder(spark, write_tree(tmp_path, files))
+    if origin != "table":
+        tree = tree_of_folder(spark, {"folder": str, "hadoop": through_hadoop}[origin](write_tree(tmp_path, files)))
     else:
         tree = tree_of_files(local_frame(spark, list(files.items()), "file_path string, file_bytes binary"))
     assert_same_rows(describe_files(tree), plain_csv.dialects(files))
@@ -155,6 +153,18 @@ def test_a_large_file_is_cut_between_records_wherever_its_splits_fall(spark, tmp
     assert_same_rows(SampleFiles(tree).cells().toDF(*CELL_COLUMNS), plain_csv.sample_cells(files))
 
 
+def test_a_stored_value_of_200_megabytes_is_parsed_by_many_tasks_in_bounded_pieces(spark):
+    # Nearly every line feed lies inside quotes, so hardly any cut between lines would end a record.
+    record = '7,"' + "uma linha de observa\xe7\xe3o, sem aspas, das muitas que este campo tem em si\n" * 13 + '"\n'
+    count = 200_000_000 // len(record)
+    content = F.concat(F.lit(b"A,B\n"), F.repeat(F.lit(record.encode("latin1")).cast("string"), "id").cast("binary"))
+    files = spark.range(count, count + 1, numPartitions=1).select(F.lit("s/t.csv"), content)
+    tree = tree_of_files(files.toDF("file_path", "file_bytes")).withColumn("task", F.spark_partition_id())
+    tasks, longest = tree.agg(F.count_distinct("task"), F.max(F.length("text"))).first()
+    assert tasks > 1 and longest <= 1024 * 1024 + len(record)
+    assert tuples_of(describe_files(tree)) == [("s/t.csv", "cp1252", ",", ["A", "B"], False, count)]
+
+
 def test_a_very_long_field_is_read_whole(spark):
     text = 'a"b,\n' * 200_000
     content = ('T\n"' + text.replace('"', '""') + '"').encode()
