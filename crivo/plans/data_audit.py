@@ -46,10 +46,18 @@ def data_sections(
     catalog: DataFrame, samples: SampleSource, options: AuditOptions = DEFAULT_OPTIONS
 ) -> dict[str, DataFrame]:
     """The sections of a content report by name."""
+    candidates = planned_checks(catalog, samples, options)
+    return result_sections(candidates, run_checks(candidates, samples, options.formats))
+
+
+def planned_checks(catalog: DataFrame, samples: SampleSource | None, options: AuditOptions) -> DataFrame:
+    """The candidates of a catalog, as a stored table. ``StoredTables`` narrow them down to their own."""
     if isinstance(samples, StoredTables):
         catalog = samples.described_in(catalog)
-    candidates = materialize(rule_candidates(annotate(restore_dropped_columns(catalog), options.formats)))
-    results = run_checks(candidates, samples, options.formats)
+    return materialize(rule_candidates(annotate(restore_dropped_columns(catalog), options.formats)))
+
+
+def result_sections(candidates: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
     return {CANDIDATES: candidates, METRICS: data_metrics(results), ISSUES: data_issues(results)}
 
 

@@ -21,7 +21,8 @@ from crivo.plans.options import DEFAULT_OPTIONS, AuditOptions
 from crivo.runtime.frames import concurrently
 from crivo.runtime.scratch import materialize, scratch_scope
 from crivo.runtime.skew import lookup_join
-from crivo.sinks.reports import FAILED, SUCCESS, Report
+from crivo.sinks.reports import Report
+from crivo.sinks.stage_log import FAILED, SUCCESS
 from crivo.sinks.versioned import VersionedTable
 from crivo.sources.dictionaries import ACCEPTED, Dictionary, DictionarySource
 from crivo.sources.samples import SampleSource

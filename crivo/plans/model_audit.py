@@ -47,16 +47,22 @@ def run_model_audit(
     report = Report(spark, f"{output_folder}/{REPORT_FOLDER}", run_stamp, options.report_format, options.schema_folders)
     with report.recorded_run(), scratch_scope():
         loaded = dictionary.load(spark)
-        catalog = materialize(options.catalog(loaded))
-        report.write(model_sections(catalog, options, replies))
+        write_design_report(report, materialize(options.catalog(loaded)), output_folder, options, replies)
         note_rejected_files(report, "rejected_files", loaded.files)
-        if options.save_context:
-            context = context_report(spark, output_folder, report.run_stamp)
-            with context.recorded_run():
-                context.write(context_sections(catalog))
     return report
 
 
+def write_design_report(
+    report: Report, catalog: DataFrame, output_folder: str, options: AuditOptions, replies: Replies
+) -> None:
+    """Write the sections of a stored catalog and, if the options say so, its context."""
+    report.write(model_sections(catalog, options, replies))
+    if options.save_context:
+        context = context_report(report.spark, output_folder, report.run_stamp)
+        with context.recorded_run():
+            context.write(context_sections(catalog))
+
+
 def model_sections(
     catalog: DataFrame, options: AuditOptions = DEFAULT_OPTIONS, replies: Replies = None
 ) -> dict[str, DataFrame]:

@@ -21,11 +21,13 @@ from crivo.functions.data_types import stored_column
 from crivo.functions.names import sanitize
 from crivo.runtime import filesystem
 from crivo.runtime.frames import concurrently, local_frame
-from crivo.runtime.tuning import session_settings
+from crivo.runtime.tuning import LISTING_TASKS, session_settings
+from crivo.sinks.stage_log import FAILED, SUCCESS, StageLog
 
 logger = logging.getLogger(__name__)
 
-SUCCESS, FAILED = "SUCCESS", "FAILED"
+# The stage that writes a section.
+REPORT_WRITE = "report.write"
 
 FORMAT_OPTIONS = {
     "parquet": {},
@@ -42,9 +44,12 @@ FORMAT_OPTIONS = {
 
 # Writing costs by the file, not by the byte: a megabyte of indicators is thousands of files, too many for one task.
 _SPREAD_SMALL_SECTIONS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
-_LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NAMELESS_SCHEMA = "schema_name=__HIVE_DEFAULT_PARTITION__"
 _FULL_NAME = "full_schema_name"
+_RUN_FIELDS = (
+    "status string, reason string, started_at timestamp, finished_at timestamp, "
+    "sections array<struct<section string, row_count bigint, bytes_written bigint, duration_ms double>>"
+)
 # Most file systems allow 255 bytes.
 _LONGEST_FOLDER_NAME = 200
 
@@ -58,7 +63,8 @@ class Report:
     """One run's part of a report folder. Other runs are never touched.
 
     With ``schema_folders``, a schema whose name is too long for a folder gets a shortened one, and its rows keep the
-    whole name in ``full_schema_name``. Reading undoes that, and understands either layout.
+    whole name in ``full_schema_name``. Reading undoes that, and understands either layout. Each section that is
+    written is a stage in ``log``, which several reports may share.
     """
 
     def __init__(
@@ -68,6 +74,7 @@ class Report:
         run_stamp: str | None = None,
         file_format: str = "parquet",
         schema_folders: bool = True,
+        log: StageLog | None = None,
     ):
         if file_format not in FORMAT_OPTIONS:
             raise AuditInputError(f"Unknown report format {file_format!r}; choose from {', '.join(FORMAT_OPTIONS)}")
@@ -76,6 +83,8 @@ class Report:
         self.run_stamp = run_stamp or current_run_stamp()
         self.file_format = file_format
         self.schema_folders = schema_folders
+        self.log = log or StageLog(spark)
+        self._name = folder.rstrip("/").rpartition("/")[2]
         self._schemas: dict[str, StructType] = {}
 
     def path(self, section: str) -> str:
@@ -125,7 +134,10 @@ class Report:
 
     @contextmanager
     def recorded_run(self) -> Iterator[None]:
-        """Note in ``runs`` whether the enclosed work ends in SUCCESS or has FAILED, and why. Errors pass on."""
+        """Note in ``runs`` whether the enclosed work ends in SUCCESS or has FAILED, and why. Errors pass on.
+
+        The note lists the ``sections`` that the work has written, with their rows, bytes and durations.
+        """
         self.require_unused_stamp()
         started = datetime.now(timezone.utc)
         try:
@@ -137,15 +149,14 @@ class Report:
 
     def _record(self, started: datetime, status: str, reason: str | None) -> None:
         logger.info("Run %s of %s: %s", self.run_stamp, self.folder, status)
-        run = [(status, reason, started, datetime.now(timezone.utc))]
-        schema = "status string, reason string, started_at timestamp, finished_at timestamp"
-        self.write_notes("runs", local_frame(self.spark, run, schema))
+        own = (stage for stage in self.log.stages if stage.report == self._name)
+        sections = [(stage.section.lower(), stage.row_count, stage.bytes_written, stage.duration_ms) for stage in own]
+        run = status, reason, started, datetime.now(timezone.utc), sections
+        self.write_notes("runs", local_frame(self.spark, [run], _RUN_FIELDS))
 
     def _load(self, paths: list[str], root: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**FORMAT_OPTIONS[self.file_format], basePath=root)
-        # By default each schema's folder is listed by a task of its own, which costs far more than the listing.
-        listing_tasks = {_LISTING_PARALLELISM: self.spark.sparkContext.defaultParallelism}
-        with session_settings(self.spark, listing_tasks):
+        with session_settings(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
             if schema is None:
                 # Left to itself Spark would take a schema named 007 for the number 7.
                 found = reader.load(paths)
@@ -157,18 +168,20 @@ class Report:
         return rows.fillna({"schema_name": ""}) if "schema_name" in schema.names else rows
 
     def _write_section(self, name: str, rows: DataFrame, resume: bool) -> None:
-        # Rebalancing keeps a small schema in one file, and spreads a large one over as many tasks as it needs.
-        rows = rows.hint("rebalance", "schema_name")
-        if not self.schema_folders:
-            self._writer(self._storable(name, rows.sortWithinPartitions("schema_name"))).save(self.path(name))
-            return
-        rows = self._storable(name, _with_folder_names(rows))
-        writer = self._writer(rows).partitionBy("schema_name")
-        if resume:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(name))
-        if not filesystem.has_subfolders(self.spark, self.path(name)):
-            self._writer(rows.drop("schema_name").limit(0)).save(f"{self.path(name)}/{_NAMELESS_SCHEMA}")
+        with self.log.stage(REPORT_WRITE, self._name, name.upper()) as stage:
+            stage.column_count = len(rows.columns)
+            # Rebalancing keeps a small schema in one file, and spreads a large one over as many tasks as it needs.
+            rows = rows.hint("rebalance", "schema_name")
+            rows = _with_folder_names(rows) if self.schema_folders else rows.sortWithinPartitions("schema_name")
+            rows = self._storable(name, rows)
+            with stage.counting(rows) as counted:
+                writer = self._writer(counted)
+                if self.schema_folders and resume:
+                    writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                writer.save(self.path(name), partitionBy="schema_name" if self.schema_folders else None)
+            if self.schema_folders and not filesystem.has_subfolders(self.spark, self.path(name)):
+                self._writer(rows.drop("schema_name").limit(0)).save(f"{self.path(name)}/{_NAMELESS_SCHEMA}")
+            stage.bytes_written = filesystem.total_bytes(self.spark, self.path(name))
 
     def _storable(self, name: str, rows: DataFrame) -> DataFrame:
         """The rows as the format can hold them: CSV gets lists and structs as JSON text."""
