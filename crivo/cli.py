@@ -10,14 +10,18 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from crivo.errors import AuditInputError
+from crivo.plans.combined_audit import run_both_audits
 from crivo.plans.context_export import export_context
 from crivo.plans.data_audit import run_data_audit
 from crivo.plans.full_audit import FullAudit
+from crivo.plans.incremental_audit import run_incremental_audit
 from crivo.plans.job_file import JobFile
 from crivo.plans.model_audit import run_model_audit
+from crivo.plans.namespace_audit import NAMESPACES, run_namespace_audit
 from crivo.runtime.scratch import scratch_scope
 from crivo.runtime.session import build_session
-from crivo.sinks.reports import FAILED, current_run_stamp
+from crivo.sinks.reports import current_run_stamp
+from crivo.sinks.stage_log import FAILED
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +30,10 @@ EXIT_OK, EXIT_FAILED_SCHEMAS, EXIT_UNUSABLE_INPUT = 0, 1, 2
 JOBS = {
     "model-audit": "check names, keys, types and comments, score each schema and suggest fixes",
     "data-audit": "check the format and the duplication of table contents",
-    "full-audit": "run both audits; run it again with the same stamp to resume",
+    "incremental-audit": "repeat the data audit of a sample folder, reading only the files that have changed",
+    "combined-audit": "run both audits at once, and log the duration and the volume of each stage",
+    "namespace-audit": "run both audits on namespaces of Spark's catalog, using their stored statistics",
+    "full-audit": "run both audits in waves of schemas; run it again with the same stamp to resume",
     "export-context": "save the context of every table and column as JSON",
 }
 
@@ -58,12 +65,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(job: JobFile, request: argparse.Namespace) -> int:
-    spark, stamp = job.spark, request.run_stamp
-    dictionary, output, options = job.dictionary(), job.output(), job.options()
+    spark, stamp, output, options = job.spark, request.run_stamp, job.output(), job.options()
+    if request.job == "namespace-audit":
+        run = run_namespace_audit(spark, job.namespaces(), output, options, job.replies(), stamp)
+        return EXIT_OK if run.design.read(NAMESPACES).where(f"status = '{FAILED}'").isEmpty() else EXIT_FAILED_SCHEMAS
+    dictionary = job.dictionary()
     if request.job == "model-audit":
         run_model_audit(spark, dictionary, output, options, job.replies(), stamp)
     elif request.job == "data-audit":
         run_data_audit(spark, dictionary, job.samples(), output, options, stamp)
+    elif request.job == "incremental-audit":
+        run_incremental_audit(spark, dictionary, job.sample_file_set(), output, options, stamp)
+    elif request.job == "combined-audit":
+        run_both_audits(spark, dictionary, job.samples(), output, options, job.replies(), stamp)
     elif request.job == "export-context":
         export_context(spark, dictionary, output, options, stamp)
     else:

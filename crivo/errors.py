@@ -3,6 +3,13 @@
 from collections.abc import Sequence
 
 
+def reason_of(error: Exception) -> str:
+    """An error in one line. Where the JVM has raised it, that line is the one after Python's account of the call."""
+    lines = [line for line in str(error).splitlines() if line.strip()] or [""]
+    is_call = lines[0].startswith("An error occurred while calling") and len(lines) > 1
+    return lines[1].lstrip(": ") if is_call else f"{type(error).__name__}: {lines[0]}"
+
+
 class AuditInputError(ValueError):
     """The input or the settings of a job are unusable."""
 

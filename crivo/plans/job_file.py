@@ -26,10 +26,11 @@ from crivo.sources.dictionaries import (
     ProfiledTables,
     UnifiedExport,
 )
+from crivo.sources.file_sets import FileSet, FilesInFolder, FilesInTable
 from crivo.sources.sample_files import SampleFiles
 from crivo.sources.samples import FetchedRows, SampleSource, StoredTables
 
-_INPUTS = ("dictionary", "samples", "comments", "output")
+_INPUTS = ("dictionary", "samples", "namespaces", "comments", "output")
 
 
 class JobFile:
@@ -75,6 +76,16 @@ class JobFile:
             database=lambda entry: self._database(**entry),
         )
 
+    def sample_file_set(self) -> FileSet:
+        return self._one_of(
+            "samples",
+            folder=lambda path: FilesInFolder(self.spark, self._path(path)),
+            files=lambda table: FilesInTable(self._read(table)),
+        )
+
+    def namespaces(self) -> str | list[str]:
+        return self._required("namespaces")
+
     def replies(self) -> Replies:
         if "comments" not in self.entries:
             return None
