@@ -36,6 +36,15 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return columns.join(counts, "column_no", "left").fillna(0).drop("column_no")
 
 
+def fingerprint_counts(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The ``table_name`` and ``column_name`` of every column; and per column, each ``digest``'s ``occurrences``."""
+    columns, values = _stack(tables)
+    digest = fingerprint(F.col("value")).alias("digest")
+    counts = values.groupBy("column_no", digest).agg(F.count("value").alias("occurrences")).where("occurrences > 0")
+    named = F.broadcast(columns).join(counts, "column_no")
+    return columns.drop("column_no"), named.drop("column_no")
+
+
 def top_duplicates(tables: Mapping[str, DataFrame], limit: int = 5) -> DataFrame:
     """Each column's most repeated values, with the ``surplus_rows`` that all its repeats add up to.
 

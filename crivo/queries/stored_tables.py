@@ -13,6 +13,7 @@ from crivo.operators.duplicates import duplicate_groups
 from crivo.operators.profiling import profile
 from crivo.operators.row_checks import conformity_by
 from crivo.plans.quarantine import quarantine_rows
+from crivo.plans.redundancy_ledger import RedundancyLedger
 from crivo.queries import tax_office
 from crivo.queries.tax_office import FORMAT_CHECKS, INVOICE_CHECKS, INVOICE_KEY, INVOICES, TAXPAYER_KEY, TAXPAYERS
 from crivo.runtime.frames import union_all
@@ -108,6 +109,21 @@ def redundancy_scan(spark: SparkSession, folder: str) -> DataFrame:
     return score_counts(counts.withColumns(labels)).select(*_COLUMN, "metric", *_COUNTS, "status")
 
 
+def redundancy_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """How duplication in the descriptive invoice columns has grown with each quarter's deliveries, exactly.
+
+    Each quarter is merged into a ledger of fingerprint counts, in which the earlier ones are never shuffled again.
+    """
+    quarter = F.expr("concat_ws('-Q', year(dat_recepcao), quarter(dat_recepcao))")
+    invoices = Warehouse(spark, folder).table(INVOICES)
+    ledger = RedundancyLedger(spark, new_folder(spark, "ledger"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    quarters = sorted(name for (name,) in invoices.select(quarter).distinct().collect())
+    for name in quarters or ["no invoices"]:
+        ledger.add(name, {INVOICES: invoices.where(quarter == name).select(*tax_office.DESCRIPTIVE_COLUMNS[INVOICES])})
+    history = ledger.history().where(F.col("batch").isin(quarters))
+    return history.select(F.col("batch").alias("quarter"), "column_name", "added_rows", *_COUNTS)
+
+
 def top_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The five most repeated values of each descriptive column."""
     return redundancy.top_duplicates(_descriptive_columns(spark, folder))
