@@ -12,10 +12,11 @@ from crivo.operators.issues import issues_of
 from crivo.operators.rules import NO_PRIMARY_KEY
 from crivo.runtime.frames import local_frame, named, union_all
 from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join, salted_join
+from crivo.runtime.skew import fits_broadcast, lookup_join, salted_join, top_rows
 from crivo.sources.samples import CELL_KEY, SAMPLE_KEY, FetchedRows
 
 _NUMBER_CELL = "struct<column_no int, is_key boolean, value bigint>"
+_WITNESSES_PER_COLUMN = 16
 
 
 def possible_keys(catalog: DataFrame, fetched: FetchedRows) -> DataFrame:
@@ -150,24 +151,37 @@ def _column_names(catalog: DataFrame) -> DataFrame:
 def _unique_pairs(values: DataFrame, columns: DataFrame) -> DataFrame:
     """The pairs of ``columns`` on which no two rows agree.
 
-    A pair is tried only if each column has enough distinct values to tell apart the rows with the other's commonest.
+    Only the pairs that a few rows cannot refute are verified in full. Rows can agree only on values that repeat, so
+    even those pairs are formed only in the rows where both values do.
     """
-    column = ["line_no", "column_key"]
-    profiled = lookup_join(values, columns.select(*column, "variety", "commonest"), column, "inner")
-    cell = F.struct("column_key", "value", "variety", "commonest")
+    column, cell = ["line_no", "column_key"], ["line_no", "column_key", "value"]
+    cells = lookup_join(values, columns.select(*column, "variety", "commonest"), column, "inner")
+    repeats = cells.groupBy(*cell).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+    repeating = materialize(lookup_join(cells, repeats, cell, "inner"))
+    pairs = materialize(_unrefuted_pairs(repeating, cells))
+
+    firsts = repeating.selectExpr("line_no", "row", "column_key first_column", "value first_value")
+    seconds = repeating.selectExpr("line_no", "row", "column_key second_column", "value second_value")
+    formed = lookup_join(firsts, pairs, ["line_no", "first_column"], "inner", fits_broadcast(pairs))
+    complete = formed.join(seconds, ["line_no", "row", "second_column"])
+    collisions = complete.groupBy(*pairs.columns, "first_value", "second_value").count().where("count > 1")
+    return pairs.join(collisions.select(*pairs.columns).distinct(), pairs.columns, "left_anti")
+
+
+def _unrefuted_pairs(repeating: DataFrame, cells: DataFrame) -> DataFrame:
+    """The pairs of columns in which each tells apart some rows with the other's commonest values, and has enough
+    distinct values to tell apart all of those. The work does not depend on the number of rows."""
+    order = [F.desc("occurrences"), "value", "row"]
+    witnesses = top_rows(repeating, ["line_no", "column_key"], order, _WITNESSES_PER_COLUMN).drop("variety")
+    others = cells.selectExpr("line_no", "row", "column_key other", "value other_value", "variety")
     return (
-        profiled.groupBy("line_no", "row")
-        .agg(F.collect_list(cell).alias("cells"))
-        .withColumn("one", F.explode("cells"))
-        .withColumn("other", F.explode("cells"))
-        .where("one.column_key < other.column_key")
-        .where("one.commonest <= other.variety AND other.commonest <= one.variety")
-        .select("line_no", "one.column_key", "other.column_key", "one.value", "other.value")
-        .toDF("line_no", "first_column", "second_column", "first_value", "second_value")
-        .groupBy("line_no", "first_column", "second_column", "first_value", "second_value")
-        .count()
+        witnesses.join(others, ["line_no", "row"])
+        .where("column_key != other")
+        .groupBy("line_no", "column_key", "other", "value", "other_value")
+        .agg(F.expr("count(*) = 1 AND every(commonest <= variety) AS possible"))
+        .selectExpr("*", "least(column_key, other) first_column", "greatest(column_key, other) second_column")
         .groupBy("line_no", "first_column", "second_column")
-        .agg(F.max("count").alias("commonest"))
-        .where("commonest = 1")
-        .drop("commonest")
+        .agg(F.every("possible").alias("possible"))
+        .where("possible")
+        .drop("possible")
     )
