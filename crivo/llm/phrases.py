@@ -9,6 +9,7 @@ Sightings travel in compressed parcels, one for each range of fingerprints. A co
 block can fill parcels for is split in several shuffles, each of which refines the ranges of the one before.
 """
 
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crivo.llm.arrays import byte_strings, equal_runs, run_sums
+from crivo.llm.arrays import byte_strings, equal_runs, offsets_of, run_sums
 from crivo.llm.batches import MAX_TASKS, Columns, blocks, map_groups, map_partitions, numbers, spread, tasks_for
 from crivo.llm.phrase_blocks import PhraseBlock
 from crivo.runtime.frames import union_all
@@ -38,6 +39,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 # The rows of an array of sightings. A sighting that only vouches for its fingerprint has the pointer 0.
 _PRINT, _COUNT, _BLOCK, _POINTER = _FIELDS = range(4)
+# A parcel starts with its number of sightings, the width of each field in bytes, and the least value of each.
+_HEADER = "<I4B4q"
 
 # With eight fingerprints for each phrase in the corpus, at most an eighth of the frequent ones are shared.
 _SPARE_BITS = 3
@@ -193,19 +196,30 @@ def _follow_pointers(stored: DataFrame, pointers: DataFrame, max_words: int) ->
 
 
 def _pack(sightings: np.ndarray) -> bytes:
-    """Sightings in few bytes: the gaps between their fingerprints, and each byte of a field stored with its like."""
-    fields = np.array(sightings, "<i8", order="C")
-    fields[_PRINT, 1:] -= sightings[_PRINT, :-1]
-    return zstandard.compress(fields.view(np.uint8).reshape(len(_FIELDS), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+    """Sightings in few bytes: the gaps between the rising fingerprints, and the other fields above their least.
+
+    Only the bytes that a field needs are kept, each with its like, so that they compress well.
+    """
+    least = sightings.min(axis=1)
+    fields = sightings - least[:, None]
+    fields[_PRINT, 1:] = np.diff(sightings[_PRINT])
+    widths = [(most.bit_length() + 7) // 8 for most in fields.max(axis=1).tolist()]
+    planes = ((fields[field] >> 8 * byte).astype(np.uint8) for field in _FIELDS for byte in range(widths[field]))
+    return struct.pack(_HEADER, fields.shape[1], *widths, *least) + zstandard.compress(b"".join(planes), 1)
 
 
 def _unpack_all(payloads: pa.Array) -> np.ndarray:
     packed = byte_strings(payloads)
-    sizes = [zstandard.frame_content_size(payload) // (8 * len(_FIELDS)) for payload in packed]
-    sightings = np.empty((len(_FIELDS), sum(sizes)), "<i8")
-    as_bytes = sightings.view(np.uint8).reshape(len(_FIELDS), -1, 8)
-    for payload, (start, stop) in zip(packed, pairwise(np.cumsum([0, *sizes]))):
-        planes = np.frombuffer(zstandard.decompress(payload), np.uint8).reshape(len(_FIELDS), 8, -1)
-        as_bytes[:, start:stop] = planes.transpose(0, 2, 1)
-        np.cumsum(sightings[_PRINT, start:stop], out=sightings[_PRINT, start:stop])
+    offsets = offsets_of([struct.unpack_from(_HEADER, payload)[0] for payload in packed])
+    sightings = np.zeros((len(_FIELDS), offsets[-1]), np.int64)
+    for payload, (start, stop) in zip(packed, pairwise(offsets)):
+        count, *facts = struct.unpack_from(_HEADER, payload)
+        body = zstandard.decompress(payload[struct.calcsize(_HEADER) :])
+        planes = iter(np.frombuffer(body, np.uint8).reshape(-1, count))
+        for field, values, width, least in zip(_FIELDS, sightings[:, start:stop], facts, facts[len(_FIELDS) :]):
+            for byte in range(width):
+                values |= next(planes).astype(np.int64) << 8 * byte
+            if field == _PRINT:
+                np.cumsum(values, out=values)
+            values += least
     return sightings
