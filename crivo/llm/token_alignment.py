@@ -29,6 +29,8 @@ _PLACE = ("doc_id", "row_no", "part", "parts")
 _GROUPS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
 
 _STORAGE = {"compression": "zstd", "parquet.enable.dictionary": False, **small_row_groups(512)}
+# Fragments take about ten times the room of their stored ranges.
+_RANGE_BYTES_PER_TASK = 2 * 1024 * 1024
 _FIRST_SEARCH_BYTES = 64
 
 
@@ -72,7 +74,7 @@ def align_tokenizers(
     # Storing the ranges fixes the row numbers, which tell documents with the same id apart.
     numbered = texts.where(is_long).select("doc_id", F.monotonically_increasing_id(), context)
     ranges = materialize(map_partitions(numbered, _RANGES, _range_cutter(cuts, range_bytes)), **_STORAGE)
-    tasks, widest = tasks_for(ranges), ranges.agg(F.max("parts")).first()[0]
+    tasks, widest = tasks_for(ranges, _RANGE_BYTES_PER_TASK), ranges.agg(F.max("parts")).first()[0]
     unfinished = fragments_of(ranges.repartition(tasks, "row_no", "part"))
     while widest:
         level = materialize(_compose_neighbours(unfinished, fan_in, tasks), **_STORAGE | small_row_groups(16))
