@@ -20,7 +20,7 @@ from crivo.llm.pattern_packing import pack_by_patterns
 from crivo.llm.substrings import remove_repeated_passages
 from crivo.llm.token_alignment import align_tokenizers
 from crivo.llm.token_counts import count_tokens, read_sentencepiece
-from crivo.llm.token_links import link_counts, with_groups_digest, with_link_support
+from crivo.llm.token_links import link_counts, with_link_support
 from crivo.llm.toxicity import score_toxicity, train_toxicity_model
 from crivo.sources.warehouse import Warehouse
 
@@ -151,7 +151,7 @@ def tokenizer_alignment(spark: SparkSession, folder: str, tokenizer_dir: str | N
     """How every document's tokens under two vocabularies fall into groups, and how common their links are."""
     files = (tokenizer_file(name, tokenizer_dir) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     alignments = align_tokenizers(Warehouse(spark, folder).table("documents"), *files)
-    described = with_groups_digest(with_link_support(alignments, link_counts(alignments)))
+    described = with_link_support(alignments, link_counts(alignments), digests=True)
     return described.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crivo.llm.arrays import byte_strings, flat_bytes, offsets_of, ranges
 from crivo.llm.batches import Columns, blocks, map_partitions, with_computed
@@ -20,7 +21,7 @@ from crivo.runtime.skew import salted_join
 from crivo.runtime.tuning import BROADCAST_BYTES
 
 _GROUPS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_SUPPORT = ("n_links", "n_best", "count_sum")
+_SUPPORT = "n_links bigint, n_best bigint, count_sum bigint"
 
 # A pair of ids is one number, with the A id in its upper half.
 _ID_BITS = 32
@@ -43,29 +44,20 @@ def link_counts(alignments: DataFrame) -> DataFrame:
     return counts.join(highest, "a_id").selectExpr("a_id", "b_id", "documents", "documents = highest AS is_best")
 
 
-def with_link_support(alignments: DataFrame, counts: DataFrame) -> DataFrame:
+def with_link_support(alignments: DataFrame, counts: DataFrame, digests: bool = False) -> DataFrame:
     """Add each document's ``n_links``, the ``n_best`` of them that are best in ``counts``, and ``count_sum``, the sum
-    of their counts. A pair that ``counts`` lacks has the count 0. Columns of these three names are replaced.
+    of their counts. A pair that ``counts`` lacks has the count 0. With ``digests``, the same pass adds
+    ``groups_sha256``, the digest of the groups written as in ``a1,a2|b1;a3|b2,b3``, which is empty without tokens.
+    Columns of these names are replaced.
 
     Counts that are measured to be few are broadcast. Otherwise each bounded batch of documents fetches those it needs.
     """
     table = counts.select((F.shiftleft("a_id", _ID_BITS) + F.col("b_id")).alias("pair"), "documents", "is_best")
-    spark = alignments.sparkSession
+    spark, added = alignments.sparkSession, _SUPPORT + (", groups_sha256 string" if digests else "")
     if table.count() * _BYTES_PER_PAIR > BROADCAST_BYTES.of(spark):
-        return _support_by_shuffle(alignments.drop(*_SUPPORT), table)
+        return _support_by_shuffle(alignments, table, StructType.fromDDL(added), digests)
     known = spark.sparkContext.broadcast(_sorted_columns(table.toArrow()))
-    schema = ", ".join(f"{name} bigint" for name in _SUPPORT)
-    return with_computed(alignments, _GROUPS, schema, lambda: lambda *groups: _support(groups, *known.value))
-
-
-def with_groups_digest(alignments: DataFrame) -> DataFrame:
-    """Add ``groups_sha256``, the digest of the groups written as in ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    def make_kernel():
-        writer = _GroupWriter()
-        return lambda *groups: [[writer.digest(*document) for document in _documents(groups)]]
-
-    return with_computed(alignments, _GROUPS, "groups_sha256 string", make_kernel)
+    return with_computed(alignments, _GROUPS, added, lambda: _Supporter(*known.value, digests).describe)
 
 
 def links_of(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> list[np.ndarray]:
@@ -118,22 +110,31 @@ def _sorted_columns(table: pa.Table) -> list[np.ndarray]:
     return [np.append(ordered[name].to_numpy(), last) for name, last in unknown.items()]
 
 
-def _support(groups: tuple[pa.Array, ...], pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray) -> Columns:
-    rows = []
-    for document in _documents(groups):
+class _Supporter:
+    """Looks up the links of documents in the ``_sorted_columns`` of some counts."""
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, is_best: np.ndarray, digests: bool):
+        self._pairs, self._counts, self._is_best = pairs, counts, is_best
+        self._writer = _GroupWriter() if digests else None
+
+    def describe(self, *groups: pa.Array) -> Columns:
+        return list(zip(*map(self._describe_one, _documents(groups))))
+
+    def _describe_one(self, document: list[np.ndarray]) -> tuple:
         own, times = links_of(*document)
-        places = pairs.searchsorted(own)
-        places[pairs[places] != own] = -1
-        rows.append((times.sum(), times @ is_best[places], times @ counts[places]))
-    return list(np.array(rows, np.int64).reshape(-1, len(_SUPPORT)).T)
+        places = self._pairs.searchsorted(own)
+        places[self._pairs[places] != own] = -1
+        support = times.sum(), times @ self._is_best[places], times @ self._counts[places]
+        return (*support, self._writer.digest(*document)) if self._writer else support
 
 
-def _support_by_shuffle(alignments: DataFrame, table: DataFrame) -> DataFrame:
+def _support_by_shuffle(alignments: DataFrame, table: DataFrame, added: StructType, digests: bool) -> DataFrame:
     tokens = alignments.agg(F.sum(F.octet_length("a_ids") + F.octet_length("b_ids"))).first()[0] or 0
     lookups = tokens // (TOKEN_ID.itemsize * _TOKENS_PER_LOOKUP) + 1
     # Copies of one document must not all meet. Storing the batch numbers keeps them the same for both readings.
     batch_no = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(lookups)).alias("batch_no")
-    dealt = materialize(alignments.select(F.struct("*").alias("row"), batch_no), bulky=True, compression="zstd")
+    wrapped = alignments.drop(*added.names).select(F.struct("*").alias("row"), batch_no)
+    dealt = materialize(wrapped, bulky=True, compression="zstd")
     batches = dealt.repartition(lookups, "batch_no").groupBy("batch_no")
 
     def groups_in(documents: pa.Table) -> tuple[pa.Array, ...]:
@@ -144,13 +145,13 @@ def _support_by_shuffle(alignments: DataFrame, table: DataFrame) -> DataFrame:
         return pa.table({"asker": pa.repeat(documents["batch_no"][0], len(pairs)), "pair": pairs})
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        support = _support(groups_in(documents), *_sorted_columns(answers))
-        return pa.table([documents["row"], *support], ["row", *_SUPPORT])
+        support = _Supporter(*_sorted_columns(answers), digests).describe(*groups_in(documents))
+        return pa.table([documents["row"], *support], ["row", *added.names])
 
     questions = materialize(batches.applyInArrow(ask, "asker bigint, pair bigint"))
     answered = salted_join(questions, table, ["pair"], "inner").repartition(lookups, "asker").groupBy("asker")
-    schema = dealt.select("row", *(F.lit(None).cast("bigint").alias(name) for name in _SUPPORT)).schema
-    return batches.cogroup(answered).applyInArrow(score, schema).select("row.*", *_SUPPORT)
+    schema = StructType([dealt.schema["row"], *added])
+    return batches.cogroup(answered).applyInArrow(score, schema).select("row.*", *added.names)
 
 
 class _GroupWriter:

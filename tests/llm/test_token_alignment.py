@@ -19,7 +19,7 @@ from crivo.llm.fragments import TEXT_START, Fragment, compose, compose_all, frag
 from crivo.llm.pretokens import TOKEN_ID
 from crivo.llm.queries import tokenizer_alignment, tokenizer_file
 from crivo.llm.token_alignment import align_tokenizers
-from crivo.llm.token_links import link_counts, links_of, with_groups_digest, with_link_support
+from crivo.llm.token_links import link_counts, links_of, with_link_support
 from tests.helpers import assert_same_rows, rows_of, tuples_of
 from tests.llm.corpus import documents, prose, tricky_texts, unpacked, with_clashes
 
@@ -91,7 +91,7 @@ def test_a_tree_over_tiny_ranges_gives_what_whole_texts_do(spark, tiny_batches,
     ids = [None, None, *(number // 2 for number in range(len(texts) - 2))]
     docs = with_clashes(documents(spark, texts, ids), "part", "context", "a_ids")
     aligned = align_tokenizers(docs.union(docs), *vocabularies(), range_bytes=23, fan_in=6)
-    found = with_groups_digest(with_link_support(with_clashes(aligned, "n_links", "batch_no"), link_counts(aligned)))
+    found = with_link_support(with_clashes(aligned, "n_links", "batch_no"), link_counts(aligned), digests=True)
     assert_same_rows(found.select(*RESULT), plain_result(ids * 2, texts * 2))
 
 

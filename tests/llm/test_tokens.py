@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from random import Random
 
-import numpy as np
 import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
@@ -12,12 +11,12 @@ from tokenizers.models import Unigram
 
 from crivo.llm import byte_bpe
 from crivo.llm.packing import Piece, SumOfSquaresPacker, pack_sequences, padded_sequences
-from crivo.llm.pretokens import SPLIT_PATTERN, TOKEN_ID
+from crivo.llm.pretokens import SPLIT_PATTERN
 from crivo.llm.queries import tokenizer_file
 from crivo.llm.token_counts import UnigramVocabulary, count_tokens, read_sentencepiece
 from crivo.runtime.frames import local_frame
 from tests.helpers import rows_of, tuples_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts, unpacked, with_clashes
+from tests.llm.corpus import documents, tricky_texts, unpacked, with_clashes
 
 # Appended to a SentencePiece model, these bytes set its type to unigram: field 3 of its trainer's settings.
 AS_UNIGRAM = b"\x12\x02\x18\x01"
