@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crivo.llm.arrays import as_lists, equal_runs, flat_lists, owners_of, scrambled, strings
+from crivo.llm.arrays import as_lists, equal_runs, flat_lists, offsets_of, owners_of, ranges, scrambled, strings
 from crivo.llm.batches import Columns, blocks, map_partitions, numbers, spread, with_computed
 from crivo.llm.deobfuscation import CharacterModel, Decoder, deobfuscate, train_character_model
 from crivo.llm.words import GOLDEN, all_characters, code_points
@@ -27,8 +27,6 @@ from crivo.runtime.scratch import materialize
 THRESHOLD = 0.3
 
 STEM_LENGTHS = range(4, 9)
-# Words that agree in their length and in this many letters are one term.
-_TELLING_LETTERS = 16
 
 # The probabilities from which a term's own is chosen.
 _STRENGTHS = np.array([0.1, 0.2, 0.35, 0.5, 0.65, 0.8, 0.9, 0.95, 0.99, 0.999])
@@ -54,13 +52,13 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 4_096, min_gain: float = 6.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, min_gain: float = 6.0
 ) -> ToxicityModel:
     """Count the character model on all ``docs``, and fit the classifier to the restored texts that have ``labels``.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. The classifier sees at most ``max_examples`` labelled documents,
-    drawn by a hash of their ids, and weighs the ``max_terms`` terms that lean most towards toxic ones. It takes a term
-    if that raises the log-likelihood by ``min_gain``.
+    drawn by a hash of their ids. It takes a term if that raises the log-likelihood by ``min_gain``, and weighs every
+    term whose lean towards toxic texts is worth half as much on its own.
 
     Null labels and ids are ignored. Equal texts are one example, which is toxic if any of its labels says so. Without
     toxic examples the model has no terms and scores every text 0.
@@ -81,7 +79,7 @@ def train_toxicity_model(
     if not n_toxic:
         return ToxicityModel(characters, np.zeros(0, np.int64), np.zeros(0), np.zeros(_FEATURES), 0.0)
 
-    terms, clean_counts, uses = _leaning_terms(examples, n_toxic / (n_toxic + n_clean + 1), max_terms)
+    terms, clean_counts, uses = _leaning_terms(examples, n_toxic / (n_toxic + n_clean + 1), min_gain / 2)
     in_toxic = _collect_hits(examples.where("toxic"), terms)[0]
     strengths, leak = _fit_noisy_or(in_toxic, clean_counts, uses, n_clean, min_gain)
     terms, strengths = terms[strengths > 0], strengths[strengths > 0]
@@ -96,7 +94,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     ``predicted`` is 1 from ``threshold`` on, else 0, and ``n_restored`` counts the disguised spans. A null or empty
     text scores the model's leak. Every row is judged by itself, without a shuffle; other columns pass through, unless
-    they have the name of a result.
+    they have the name of a result. An empty table gives an empty result.
     """
     costs = docs.sparkSession.sparkContext.broadcast(model.characters.costs)
     terms, strengths, weights, leak = model.terms, model.strengths, model.weights, model.leak
@@ -130,17 +128,22 @@ def _terms(texts: list[str], is_letter: np.ndarray) -> tuple[np.ndarray, np.ndar
     edges = np.flatnonzero(np.diff(is_letter.take(points))) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     # With the longest words first, those that have a further letter are always a leading slice.
-    order = np.argsort(-np.minimum(lengths, _TELLING_LETTERS).astype(np.int8), kind="stable")
+    order = np.argsort(-np.minimum(lengths, STEM_LENGTHS.stop).astype(np.int8), kind="stable")
     word_offsets = np.searchsorted(starts, offsets)
     owners, starts, lengths = owners_of(word_offsets)[order], starts[order], lengths[order]
 
     hashes = np.zeros(len(starts), np.uint64)
     stems = []
-    for length in range(1, _TELLING_LETTERS + 1):
+    for length in range(1, STEM_LENGTHS.stop):
         count = np.count_nonzero(lengths >= length)
         hashes[:count] = (hashes[:count] + points.take(starts[:count] + length - 1)) * GOLDEN
         if length in STEM_LENGTHS:
             stems.append(hashes[:count].copy())
+    # Each letter beyond the longest stem adds a hash of itself and its place.
+    beyond = lengths[lengths >= STEM_LENGTHS.stop] - STEM_LENGTHS[-1]
+    places = ranges(np.full(len(beyond), STEM_LENGTHS[-1]), beyond)
+    letters = points.take(starts[: len(beyond)].repeat(beyond) + places) + places.astype(np.uint64) * GOLDEN
+    hashes[: len(beyond)] += np.add.reduceat(scrambled(letters), offsets_of(beyond)[:-1])
     kinds = [hashes + lengths.astype(np.uint64), *stems]
     owners = np.concatenate([owners[: len(kind)] for kind in kinds])
     return owners, scrambled(np.concatenate(kinds)).view(np.int64), np.diff(word_offsets)
@@ -187,7 +190,7 @@ class _TermFinder:
 
 
 def _collect_hits(examples: DataFrame, terms: np.ndarray) -> tuple[_Hits, np.ndarray]:
-    """The terms' hits in the examples, and the examples' labels. Both examples and terms are bounded in number."""
+    """The terms' hits in the examples, and the examples' labels. The examples are bounded in number."""
     schema = "terms array<int>, uses array<int>, n_words bigint"
     found = with_computed(examples, ["restored_text"], schema, lambda: _TermFinder(terms).as_lists)
     table = found.select("toxic", "terms", "uses", "n_words").toArrow()
@@ -218,15 +221,15 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield terms[order[firsts]], *np.add.reduceat(counts[:, order], firsts, axis=1, dtype=np.int32)
 
 
-def _leaning_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[np.ndarray]:
-    """The terms whose texts are toxic most significantly more often than others, with their clean texts and uses."""
+def _leaning_terms(examples: DataFrame, toxic_share: float, min_ratio: float) -> list[np.ndarray]:
+    """The terms whose texts are toxic significantly more often than others, with their clean texts and uses."""
     partial_counts = map_partitions(examples, "term bigint, toxic int, texts int, uses bigint", _count_terms)
     counts = partial_counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic", "texts", "uses")))
     toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
     share = toxic / (F.col("texts") + 0.5)
     likelihood_ratio = toxic * F.log(share / toxic_share) + clean * F.log((1 - share) / (1 - toxic_share))
-    leaning = counts.where((toxic > 1) & (share > toxic_share)).orderBy(likelihood_ratio.desc(), F.desc("uses"), "term")
-    chosen = leaning.limit(limit).select("term", clean.alias("clean"), "uses").toArrow().sort_by("term")
+    leaning = counts.where((toxic > 1) & (share > toxic_share) & (likelihood_ratio >= min_ratio))
+    chosen = leaning.select("term", clean.alias("clean"), "uses").toArrow().sort_by("term")
     return [column.to_numpy() for column in chosen.columns]
 
 
