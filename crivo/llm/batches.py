@@ -24,6 +24,7 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 _STORED_BYTES_PER_TASK = 32 * 1024 * 1024
+_TEXT_BYTES_PER_TASK = 64 * 1024 * 1024
 
 # Spark's shuffles take no more partitions than this.
 MAX_TASKS = 1 << 24
@@ -119,6 +120,12 @@ def tasks_for(stored: DataFrame, bytes_per_task: int = _STORED_BYTES_PER_TASK) -
     return min(max(size // bytes_per_task + 1, min(size // BLOCK_BYTES + 1, cores)), MAX_TASKS)
 
 
+def tasks_by_volume(rows: DataFrame, bulk: str) -> int:
+    """How many tasks should share ``rows``: the session's number, or more if the measured column ``bulk`` needs it."""
+    volume = rows.agg(F.sum(F.octet_length(bulk))).first()[0] or 0
+    return min(max(volume // _TEXT_BYTES_PER_TASK + 1, shuffle_partitions(rows.sparkSession)), MAX_TASKS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -6,13 +6,14 @@
 3. The ids are shuffled back and joined to their block's layout by slot, which puts them in the order of positions.
 
 A word thus crosses the shuffle once per block, however often it is used, and no word is a hot key. The words that a
-block sends to one bucket travel as one compressed *parcel*, and so does its layout.
+block sends to one bucket travel as one compressed *parcel*, and so does its layout. The buckets grow in number with
+the measured size of the corpus, which bounds the words that one task has to remember.
 """
 
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from functools import lru_cache, partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -25,14 +26,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from crivo.llm.arrays import as_binaries, byte_strings, equal_runs, even_cuts, flat_bytes, offsets_of
-from crivo.llm.batches import Columns, blocks, map_groups, map_partitions, shuffle_partitions, spread, with_computed
+from crivo.llm.batches import Columns, blocks, map_groups, map_partitions, spread, tasks_by_volume, with_computed
 from crivo.llm.pretokens import TOKEN_ID, WORD_BLOCK_BYTES, explode_pretokens
 
-# With more buckets, a block's parcels would be too small to compress.
-MAX_BUCKETS = 8192
-
-# A task remembers this many words. One whose buckets hold more encodes a word again after a long absence.
-_REMEMBERED_WORDS = 1_000_000
 _PRETOKENS_PER_BATCH = 1 << 18
 _COMPRESSION_LEVEL = 9
 # A byte that UTF-8 never uses.
@@ -59,11 +55,11 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
-    buckets = min(shuffle_partitions(docs.sparkSession), MAX_BUCKETS)
+    buckets = tasks_by_volume(docs, "text")
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    sent = map_partitions(texts, _PARCEL, partial(_explode_blocks, buckets)).repartition("route")
+    sent = map_partitions(texts, _PARCEL, partial(_explode_blocks, buckets)).repartition(buckets, "route")
     answered = map_partitions(sent, _PARCEL, lambda batches: _encode_words(shared_ranks.value, batches))
-    return map_groups(answered, ["block"], "doc_id bigint, n_tokens bigint, token_ids binary", _reassemble)
+    return map_groups(answered, ["block"], "doc_id bigint, n_tokens bigint, token_ids binary", _reassemble, buckets)
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -141,7 +137,7 @@ def _parcels(name: int, block: pa.RecordBatch, buckets: int) -> Iterator[Columns
 def _encode_words(ranks: Mapping[bytes, int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Answer each parcel of words with their ids, and pass the layouts on."""
 
-    @lru_cache(_REMEMBERED_WORDS)
+    @cache
     def ids_of(word: bytes) -> bytes:
         return np.array(merge_bytes(ranks, word), TOKEN_ID).tobytes()
 
