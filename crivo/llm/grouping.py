@@ -82,17 +82,18 @@ def in_tiles(members: DataFrame, rows_per_side: int) -> DataFrame:
     )
 
 
-def ordered_blocks(rows: DataFrame, key: str, cyclic: bool = False) -> DataFrame:
+def ordered_blocks(rows: DataFrame, key: str, cyclic: bool = False, count: int | None = None) -> DataFrame:
     """Cut the order of a short, non-null ``key`` into ranges, so that each row can meet its two neighbours.
 
     Every row gets its ``block``. The last row of a block is repeated in the next one with ``place`` -1, and the first
     in the previous one with ``place`` 1; a block's own rows have 0. If ``cyclic``, the first block follows the last.
     Sorting a block by place and key thus puts each own row between its neighbours, wherever the cuts fall. The cuts
-    come from two scans of the key alone, so that the rows themselves need a single shuffle.
+    come from two scans of the key alone, so that the rows themselves need a single shuffle. There are about
+    ``count`` cuts, by default a few for each of the session's shuffle partitions.
     """
     context = rows.sparkSession.sparkContext
     keys = rows.select(F.col(key).alias("key"))
-    count = min(MAX_BLOCKS, _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    count = min(MAX_BLOCKS, _BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession) if count is None else count)
     drawn = keys.sample(min(1.0, 2 * count / max(keys.count(), 1)), seed=0).orderBy(F.xxhash64("key")).limit(count)
     cuts = context.broadcast(sorted({row.key for row in drawn.collect()}))
 

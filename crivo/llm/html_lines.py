@@ -31,6 +31,12 @@ FURNITURE_WORDS = frozenset(
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+# Words by which sites name the article or what wraps it. Beside them, a mark of furniture is doubtful.
+CONTENT_WORDS = frozenset("article container content entry layout main page post story wrap wrapper".split())
+# Marks that are common in the titles of sections too, and words that show them to be marks all the same.
+TOPIC_WORDS = frozenset("alert consent copyright menu notice recommended related search share sharing social".split())
+WIDGET_WORDS = frozenset("area articles bar box buttons content form links list posts section stories".split())
 # Class names that start so describe a layout or a topic, not the element: "has-sidebar", "tag-social".
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,6 +54,7 @@ class Element:
     parent: "Element | None"
     slot: int
     is_furniture: bool = False
+    is_doubtful: bool = False
     is_article: bool = False
     is_main: bool = False
     is_named: bool = False
@@ -82,10 +89,19 @@ def parse_page(html: str) -> Page:
     return reader.page
 
 
-def _names_furniture(attributes: dict[str, str]) -> bool:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = _NAME_WORD.findall(_GENERATED_CLASS.sub("", _DESCRIPTIVE_CLASS.sub("", names)))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _name_words(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The words by which an element is named. The id of a heading or a section may just repeat its title."""
+
+    def words_of(name: str) -> set[str]:
+        if name not in attributes:
+            return set()
+        telling = _GENERATED_CLASS.sub("", _DESCRIPTIVE_CLASS.sub("", attributes[name]))
+        return set(map(str.lower, _NAME_WORD.findall(telling)))
+
+    in_id = set() if tag in HEADINGS else words_of("id")
+    if tag == "section" and in_id - FURNITURE_WORDS - WIDGET_WORDS:
+        in_id -= TOPIC_WORDS
+    return in_id | words_of("class") | words_of("role")
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -117,9 +133,9 @@ class _LineReader(HTMLParser):
             return
 
         _, block, unseen, is_prose = self._open[-1]
-        # A heading's id repeats its words, as in "related-work", and says nothing about its role.
-        attributes = {name: value or "" for name, value in attrs if name != "id" or tag not in HEADINGS}
-        named_furniture = bool(attributes) and tag != "a" and _names_furniture(attributes)
+        attributes = {name: value or "" for name, value in attrs}
+        words = _name_words(tag, attributes) if attributes else set()
+        named_furniture = tag != "a" and not FURNITURE_WORDS.isdisjoint(words)
         if tag in BLOCKS:
             classes = attributes.get("class", "")
             block = Element(
@@ -127,6 +143,7 @@ class _LineReader(HTMLParser):
                 block,
                 slot=crc32(f"{tag}.{classes}".encode(), block.slot),
                 is_furniture=tag in FURNITURE or (named_furniture and tag not in ("html", "body")),
+                is_doubtful=tag == "article" or (tag not in FURNITURE and not CONTENT_WORDS.isdisjoint(words)),
                 is_article=tag == "article" or attributes.get("itemprop") == "articleBody",
                 is_main=tag == "main" or attributes.get("role") == "main",
                 is_named=bool(classes) or tag == "div",
@@ -135,7 +152,8 @@ class _LineReader(HTMLParser):
         elif named_furniture or (tag == "a" and "href" in attributes):
             is_prose = False
         hidden = bool(attributes) and tag not in ("html", "body") and _is_hidden(attributes)
-        unseen = unseen or hidden or tag in UNSEEN
+        is_inline_advert = tag not in BLOCKS and not ADVERT_WORDS.isdisjoint(words)
+        unseen = unseen or hidden or is_inline_advert or tag in UNSEEN
         self._open.append((tag, block, unseen, is_prose))
         self._open_counts[tag] += 1
 

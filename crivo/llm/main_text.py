@@ -6,8 +6,9 @@ that change from page to page survive any differencing, so those are recognised
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import groupby, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from crivo.llm.alignment import common_subsequence
 from crivo.llm.arrays import strings
-from crivo.llm.batches import Columns, blocks, map_partitions
-from crivo.llm.grouping import ordered_blocks
+from crivo.llm.batches import Columns, blocks, map_partitions, shuffle_partitions
+from crivo.llm.grouping import MAX_BLOCKS, ordered_blocks
 from crivo.llm.html_lines import HEADINGS, Element, Line, Page, parse_page
 
 # The host and the rest of a URL, without scheme, user, port and fragment.
@@ -27,21 +28,28 @@ _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:
 _MARKED_SHARE, _HEADLINE_SHARE, _UNMARKED_SHARE = 0.1, 0.25, 0.3
 # So many characters of prose around the headline are an article, however much else the page holds.
 _ARTICLE_CHARACTERS = 600
+# A line that this many different articles all have, with none between them that lacks it, is part of none of them.
+_ARTICLES_FOR_A_NOTICE = 3
 
+_BLOCKS_PER_TASK = 8
+_PAGES_IN_MEMORY = 1024
+_RESULTS_PER_BATCH = 128
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, block_bytes: int = 2 * 1024 * 1024) -> DataFrame:
     """One row per row of ``pages``: its whole-number ``page_id``, ``url``, main ``text`` and ``n_shared_lines``.
 
     The text is the article in the whole ``html``, without menus, headers, footers, sidebars, notices, adverts, forms
     and comments. Character references are decoded, white space within a block becomes one space, and blocks are joined
-    by an empty line. A page is paired with the one before and the one after it in the order of its host's paths, ties
-    going by id; ``n_shared_lines`` counts its lines that align with either. A shared line stays only where it stands
-    among the article's own paragraphs, and a neighbour that is a copy of the same article deletes nothing.
-
-    The pages are shuffled once, in ranges of URLs, so a large host spreads over many tasks, and a task holds two
-    parsed pages at a time. Null HTML gives an empty text. A page without a URL, or alone on its host, is judged by its
-    markup only. Rows with a null or repeated id each get their result. Other columns are ignored, and an empty table
-    gives an empty result.
+    by an empty line. A page is paired with the nearest one before it and after it, in the order of its host's paths,
+    that is not a copy of the same article; ties go by id. ``n_shared_lines`` counts its lines that align with either.
+    A shared line stays only where it stands among the article's own paragraphs, and not even there if the host has
+    three or more articles in the range and all of them share it.
+
+    The pages are shuffled once, in ranges of URLs of about ``block_bytes``, so a large host spreads over many tasks.
+    The search past copies ends one page beyond the range. Null HTML gives an empty text. A page without a URL, or
+    without a partner on its host, is judged by its markup only. Rows with a null or repeated id each get their result.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
@@ -49,16 +57,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     keyed = pages.select(
         F.col("page_id").cast("bigint"), "url", "html", F.concat_ws(" ", address, "page_id").alias("key")
     )
-    in_order = ordered_blocks(keyed, "key").repartition("block").sortWithinPartitions("block", "place", "key")
+    cuts = min((pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0) // block_bytes, MAX_BLOCKS)
+    tasks = max(cuts // _BLOCKS_PER_TASK, min(2 * cuts + 1, shuffle_partitions(pages.sparkSession)))
+    dealt = ordered_blocks(keyed, "key", count=cuts).repartition(tasks, "block")
+    in_order = dealt.sortWithinPartitions("block", "place", "key")
     return map_partitions(in_order, "page_id bigint, url string, text string, n_shared_lines bigint", _difference)
 
 
-def main_text(page: Page, shared: Iterable[set[int]] = ()) -> str:
-    """The article of a page, given the numbers of the lines that it shares with each of its neighbours."""
+def main_text(page: Page, shared: Iterable[Iterable[int]] = (), notices: Container[str] = ()) -> str:
+    """The article of a page, given the numbers of the lines that it shares with each of its partners, and the texts
+    that all pages around it share."""
     shared = list(shared)
     sharers = Counter(page.lines[number] for numbers in shared for number in numbers)
     furniture = _furniture(page)
-    lines = [line for line in page.lines if line.element not in furniture]
+    visible = (line for line in page.lines if line.element not in furniture)
+    lines = [line for line in visible if line.text not in notices or line.element.tag in HEADINGS]
     own = [line for line in lines if line.prose and not sharers[line]]
     article, is_marked = _find_article(page, own)
 
@@ -75,7 +88,8 @@ def main_text(page: Page, shared: Iterable[set[int]] = ()) -> str:
         element = line.element
         among_prose = element.slot in prose_slots or (element.tag in HEADINGS and element.parent in prose_holders)
         if is_marked:
-            return among_prose or element.tag == "h1" or (line.prose > 0 and (element in plain or not sharers[line]))
+            signs = line.prose > 0, element in plain, not sharers[line]
+            return among_prose or element.tag == "h1" or sum(signs) >= 2
         if sharers[line]:
             return among_prose and sharers[line] < len(shared)
         return among_prose or line.prose > 0
@@ -89,42 +103,71 @@ class _Visit:
 
     page_id: int | None
     url: str | None
-    site: tuple[int, str]
+    site: object
     is_guest: bool
     page: Page
     shared: list[set[int]] = field(default_factory=list)
 
-    def result(self) -> tuple:
-        return self.page_id, self.url, main_text(self.page, self.shared), len(set().union(*self.shared))
-
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    last: list[_Visit] = []
+    def results() -> Iterator[tuple]:
+        for _, visits in groupby(_visits(batches), lambda visit: visit.site):
+            while site := list(islice(visits, _PAGES_IN_MEMORY)):
+                yield from _site_results(site)
+
+    remaining = results()
+    while some := list(islice(remaining, _RESULTS_PER_BATCH)):
+        yield list(zip(*some))
+
+
+def _visits(batches: Iterator[pa.RecordBatch]) -> Iterator[_Visit]:
     for block in blocks(batches):
-        done = []
         for row, html in zip(block.drop_columns("html").to_pylist(), strings(block["html"])):
             host = row["key"].partition(" ")[0]
-            visit = _Visit(row["page_id"], row["url"], (row["block"], host), row["place"] != 0, parse_page(html))
-            if host and last and last[0].site == visit.site:
-                _align(last[0], visit)
-            done += [earlier.result() for earlier in last if not earlier.is_guest]
-            last = [visit]
-        if done:
-            yield list(zip(*done))
-    yield from (list(zip(visit.result())) for visit in last if not visit.is_guest)
-
-
-def _align(first: _Visit, second: _Visit) -> None:
-    """Note on both pages which lines they share, unless they carry the same article."""
-    pages = first.page, second.page
-    pairs = common_subsequence(*([line.text for line in page.lines] for page in pages))
-    shared = [{pair[side] for pair in pairs} for side in (0, 1)]
-    shares = [_shared_prose(page, numbers) for page, numbers in zip(pages, shared)] if pairs else [0.0, 0.0]
-    titles = [(page.title, *(line.text for line in page.lines if line.element.tag == "h1")) for page in pages]
-    same_title = any(titles[0]) and titles[0] == titles[1]
-    if max(shares) < 1 and not (same_title and min(shares) > 0.5):
-        first.shared.append(shared[0])
-        second.shared.append(shared[1])
+            site = (row["block"], host) if host else object()
+            yield _Visit(row["page_id"], row["url"], site, row["place"] != 0, parse_page(html))
+
+
+def _site_results(site: list[_Visit]) -> Iterator[tuple]:
+    # A run holds the neighbouring copies of one article.
+    runs = [site[:1]]
+    for earlier, later in pairwise(site):
+        if not _is_same_article(earlier.page, later.page, _aligned(earlier, later)):
+            runs.append([])
+        runs[-1].append(later)
+    for before, after in pairwise(runs):
+        for visit in before:
+            visit.shared.append(set(_aligned(visit, after[0])))
+        for visit in after:
+            visit.shared.append(set(_aligned(before[-1], visit).values()))
+
+    shared_texts = ({visit.page.lines[at].text for at in numbers} for visit in site for numbers in visit.shared)
+    notices = set.intersection(*shared_texts) if len(runs) >= _ARTICLES_FOR_A_NOTICE else set()
+    for visit in site:
+        if not visit.is_guest:
+            text = main_text(visit.page, visit.shared, notices)
+            yield visit.page_id, visit.url, text, len(set().union(*visit.shared))
+
+
+def _aligned(one: _Visit, other: _Visit) -> dict[int, int]:
+    return dict(common_subsequence(*([line.text for line in visit.page.lines] for visit in (one, other))))
+
+
+def _is_same_article(one: Page, other: Page, pairs: dict[int, int]) -> bool:
+    """Whether two pages share their title and most of their prose, or one of them only continues the other."""
+    sides = (one, set(pairs)), (other, set(pairs.values()))
+    shares = [_shared_prose(*side) for side in sides] if pairs else [0.0]
+    if max(shares) < 1:
+        titles = [(page.title, *(line.text for line in page.lines if line.element.tag == "h1")) for page, _ in sides]
+        return min(shares) > 0.5 and any(titles[0]) and titles[0] == titles[1]
+    # A page that is all template has no headline, and the other's article stands inside it or in slots of its own.
+    page, numbers = sides[shares.index(min(shares))]
+    furniture = _furniture(page)
+    prose = {at: line.element for at, line in enumerate(page.lines) if line.prose and line.element not in furniture}
+    shared = prose.keys() & numbers
+    slots, last = {prose[at].slot for at in shared}, max(shared, default=-1)
+    continues = all(at > last and prose[at].slot in slots for at in prose.keys() - shared)
+    return continues or any(prose[at].tag == "h1" for at in shared)
 
 
 def _shared_prose(page: Page, numbers: set[int]) -> float:
@@ -148,18 +191,26 @@ def _totals(page: Page, amounts: Iterable[tuple[Element, int]]) -> Counter[Eleme
 def _furniture(page: Page) -> set[Element]:
     """The elements in or below one that is marked as furniture.
 
-    A mark is not believed on a wrapper of the whole content, such as a form around the page. Nor does the header of
-    an article take its headings with it. An article within a story, which is an article with a headline, is a comment.
+    A mark is not believed on a wrapper of the whole content, such as a form around the page, nor a doubtful one on
+    what holds the only article or most of the prose. Nor does the header of an article take its headings with it. An
+    article within a story, which is an article with a headline, is a comment.
     """
     prose = _totals(page, ((line.element, line.prose) for line in page.lines))
     mains = _totals(page, ((element, 1) for element in page.elements if element.is_main))
     headlines = _totals(page, ((element, 1) for element in page.elements if element.tag == "h1"))
-    all_prose = prose[page.elements[0]]
+    articles = _totals(page, ((element, 1) for element in page.elements if element.is_article))
+    all_prose, all_articles, marked = prose[page.elements[0]], articles[page.elements[0]], set()
+    for element in page.elements:
+        if element.is_furniture or element.parent in marked:
+            marked.add(element)
+    has_story = any(element not in marked and (element.is_article or element.tag == "h1") for element in page.elements)
 
     def is_wrapper(element: Element) -> bool:
         if element.tag in ("aside", "footer", "header", "nav"):
             return element in mains
         share = prose[element] / max(all_prose, 1)
+        if element.is_doubtful and not has_story and (share > 0.5 or articles[element] == all_articles == 1):
+            return True
         return element in mains or (element in headlines and share > 0.5) or (element.tag == "form" and share > 0.9)
 
     furniture, in_article, in_story, article_headers = set(), set(), set(), set()

@@ -68,6 +68,16 @@ def test_alignments_are_longest_common_subsequences():
             "<div class='k'><p>first paragraph<p>second paragraph</div><div class='q'><p>an unmarked sidebar</div>",
             "first paragraph\n\nsecond paragraph",
         ),
+        ("<article class='post comments-open'><h2>T</h2><p>text</p></article>", "T\n\ntext"),
+        ("<div class='content-sidebar-wrap'><article><h2>T</h2><p>text</p></article><aside>side", "T\n\ntext"),
+        ("<div class='content-sidebar-wrap'><h2>T</h2><p>the text</p></div>", "T\n\nthe text"),
+        ("<h1>T</h1><p>text</p><article class='comment'><p>a much longer remark</p></article>", "T\n\ntext"),
+        (
+            "<article><p>text</p><section id='related-work'>kept</section><section id='related-posts'>not</section>",
+            "text\n\nkept",
+        ),
+        ("<article><p>text</p><ul><li><a href='/a'>mostly a link</a>, too</ul>", "text\n\nmostly a link, too"),
+        ("<article><p>some text <span class='ad'>Buy!</span> goes on</p></article>", "some text goes on"),
         ("<div>" * 20_000 + "deep<![if x]></i></p> <a <", "deep"),
     ],
     ids=lambda value: value[:30],
@@ -87,10 +97,27 @@ def test_differencing_removes_a_template_that_no_markup_gives_away(spark, tiny_b
             rows.append((len(rows), url, f"{top}<p>{first}</p>{middle}<p>{second}</p>{bottom}"))
             expected.append((len(expected), f"{first}\n\n{second}", 3))
     chance.shuffle(rows)
-    found = extract_main_text(with_clashes(local_frame(spark, rows, SCHEMA), "text", "place"))
+    found = extract_main_text(with_clashes(local_frame(spark, rows, SCHEMA), "text", "place"), block_bytes=20_000)
     assert tuples_of(found, "page_id", "text", "n_shared_lines") == sorted(expected, key=repr)
 
 
+def test_bare_templates_copies_and_notices_are_settled_by_differencing(spark):
+    def framed(text: str) -> tuple[str, str]:
+        return f"<div>Home News About us</div><p>{text}</p><div>Printed in the Netherlands</div>", text
+
+    def with_notice(text: str) -> tuple[str, str]:
+        return f"<article><p>{text}</p><p>Subscribe to our newsletter today.</p></article>", text
+
+    sites = {
+        "bare": [framed(""), framed("the only story")],
+        "copies": [*[framed("told three times")] * 3, framed("another story"), *[framed("told twice")] * 2],
+        "notices": [with_notice(f"story {number}") for number in range(4)],
+    }
+    pages = [(f"http://{host}.example/{at}", *page) for host, own in sites.items() for at, page in enumerate(own)]
+    found = extract_main_text(local_frame(spark, [(1, url, html) for url, html, _ in pages], SCHEMA))
+    assert tuples_of(found, "url", "text") == [(url, text) for url, _, text in pages]
+
+
 def test_long_urls_are_paired_by_their_whole_paths(spark):
     chance, rows, expected = Random(3), [], []
     templates = [[f"<div>{prose(chance, 30)}</div>" for _ in range(2)] for _ in range(3)]
