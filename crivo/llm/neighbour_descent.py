@@ -3,8 +3,8 @@ Generic Similarity Measures", 2011).
 
 Every point keeps a list of its nearest known neighbours. In each step the neighbours and reverse neighbours of a point
 are introduced to one another, since a neighbour's neighbour is likely to be near too. Random-projection leaves start
-the graph off and add fresh introductions to each step, so that it does not get stuck in islands. Recall is audited
-against brute force before the search may end.
+the graph off. Once the descent has settled, recall is audited against brute force, and only a failed audit brings in
+fresh leaves, to lead the graph out of its islands.
 
 A list that is full of links is saturated, and is enlarged to take in further ones. A point that fills even the longest
 list is *crowded*. Its links are counted exactly, tile by tile against its component, but never written down as pairs.
@@ -41,23 +41,26 @@ class DescentSettings:
     """How hard the search tries.
 
     A list holds ``neighbours`` points, and is enlarged for links up to the ``longest_list``. In each step a point
-    meets the neighbourhoods of so many ``hubs``, and enough leaves of about ``leaf_rows`` points are drawn for a pair
-    at the threshold to share one with probability ``leaf_recall``. Large groups meet in tiles of ``tile_rows`` a side.
+    meets the neighbourhoods of so many ``hubs``. A seeding draws enough leaves of about ``leaf_rows`` points for a
+    typical pair at the threshold to share one with probability ``leaf_recall``. Large groups meet in tiles of
+    ``tile_rows`` a side.
 
     The audit compares ``audit_rows`` uncrowded points, and as many crowded ones, with all others. Its recall is the
     lower of the two. The search ends once a step finds new links for no more than the ``settled_share`` of the linked,
-    uncrowded points and the audit reaches ``min_recall``, or else with a warning after ``max_steps``.
+    uncrowded points and the audit reaches ``min_recall``. After ``patience`` steps it settles for
+    ``required_recall``, and a search that lacks even that after twice as many is an error.
     """
 
     neighbours: int = 10
     longest_list: int = 128
     hubs: int = 3
     leaf_rows: int = 256
-    leaf_recall: float = 0.9
+    leaf_recall: float = 0.98
     audit_rows: int = 1024
     min_recall: float = 0.99
     settled_share: float = 0.01
-    max_steps: int = 20
+    required_recall: float = 0.9
+    patience: int = 20
     tile_rows: int = 512
 
 
@@ -104,23 +107,23 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: DescentSettin
     Its ``contacts`` are a few smaller ids that links lead to, which between them connect whatever any found link does.
     """
     forest = _plan_forest(points, threshold, settings)
-    graph = None
-    for step in range(settings.max_steps):
-        members = _leaves(points, forest, step)
-        if graph is not None:
-            members = members.unionByName(neighbourhoods(graph, step, settings))
+    graph = refine(None, _leaves(points, forest, 0), points, threshold, settings)
+    needs_seeds = False
+    for step in range(1, 2 * settings.patience + 1):
+        members = neighbourhoods(graph, step, settings)
+        if needs_seeds:
+            members = members.unionByName(_leaves(points, forest, step))
         graph = refine(graph, members, points, threshold, settings)
 
         is_listed = F.col("n_links").between(1, settings.longest_list - 1)
         linked, improved = graph.agg(F.count_if(is_listed), F.count_if("improved")).first()
-        if step > 0 and improved <= settings.settled_share * linked:
+        _log.info("Step %d has found new links for %d points", step, improved)
+        needs_seeds = improved <= settings.settled_share * linked or step >= settings.patience
+        if needs_seeds:
             recall = _audit(graph, points, threshold, settings)
-            if recall >= settings.min_recall:
-                break
-    else:
-        recall = _audit(graph, points, threshold, settings)
-        _log.warning("The neighbour graph has not settled in %d steps; its recall is %.3f", settings.max_steps, recall)
-    return graph, recall
+            if recall >= max(settings.required_recall, settings.min_recall if step < settings.patience else 0):
+                return graph, recall
+    raise RuntimeError(f"The audited recall has stayed below {settings.required_recall}; raise the leaf_recall")
 
 
 def neighbourhoods(graph: DataFrame, step: int, settings: DescentSettings) -> DataFrame:
@@ -291,27 +294,25 @@ def _plan_forest(points: DataFrame, threshold: float, settings: DescentSettings)
 
     The planes are turned to hold the mean direction, so that they halve even vectors that all point one way. They then
     see only what is left of a vector without that direction, in which a linked pair lies at a wider angle. Crowds have
-    no say in the mean, since planes through a crowd would scatter it and part it from what lies around it.
+    no say in the mean, since planes through a crowd would scatter it and part it from what lies around it. Nor do the
+    few points nearest to the mean decide the number of trees: if their links are missed, the audit asks for more.
     """
     depth = max(0, ceil(log2(max(points.count(), 1) / settings.leaf_rows)))
 
     def sized(cosine: float, axis: np.ndarray | None) -> _Trees:
         same_leaf = (1 - acos(cosine) / pi) ** depth
-        # With as many trees as a tree has leaves, it is no dearer to compare all points in one leaf.
-        if not depth or same_leaf * 2**depth <= -log(1 - settings.leaf_recall):
-            return _Trees(1, 0)
-        return _Trees(ceil(log(1 - settings.leaf_recall) / log1p(-same_leaf)), depth, axis)
+        return _Trees(ceil(log(1 - settings.leaf_recall) / log1p(-same_leaf)) if depth else 1, depth, axis)
 
     apart = points.withColumn("component", F.col("id"))
     probes = _draw_probes(apart, settings)
     uncrowded = _count_true_links(apart, probes, threshold)[0] < settings.longest_list
     forest = {None: sized(threshold, None)}
     for length, (rows, units) in _by_length(probes).items():
-        total = units[uncrowded[rows]].sum(axis=0)
-        if norm := np.linalg.norm(total):
-            # The squared length that is left, for the probes nearest to the axis, whose pairs are split most often.
-            left = np.quantile(1 - (units @ total / norm) ** 2, np.clip(1 - settings.min_recall, 0, 1))
-            forest[length] = sized(1 - (1 - threshold) / max(left, (1 - threshold) / 2), total / norm)
+        loners = units[uncrowded[rows]]
+        if norm := np.linalg.norm(total := loners.sum(axis=0)):
+            # The squared length that is left of a typical vector. With much less than the least, they would be a crowd.
+            left = max(np.median(1 - (loners @ total / norm) ** 2), min(2 * (1 - threshold), 1))
+            forest[length] = sized(1 - (1 - threshold) / left, total / norm)
     return forest
 
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from crivo.llm import neighbour_descent
 from crivo.llm.neighbour_descent import (
     DescentSettings,
     embedding_duplicate_groups,
@@ -17,6 +18,7 @@ from tests.llm.corpus import components, with_clashes
 SCHEMA = "vec_id bigint, embedding array<double>"
 POINTS = "id bigint, vector array<double>"
 RESULT = ("vec_id", "n_links", "component_id", "kept")
+ONE_STEP = {"patience": 1, "required_recall": 0.0}
 
 
 def cosines(vectors: np.ndarray) -> np.ndarray:
@@ -97,7 +99,7 @@ def test_a_full_list_still_takes_nearer_neighbours(spark):
 def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
     crowd = 1 + np.random.default_rng(4).normal(size=(400, 64)) * 0.01
     points = local_frame(spark, list(enumerate(np.vstack([borderline_pairs(50, 0), crowd]).tolist())), POINTS)
-    hasty = DescentSettings(longest_list=10, leaf_rows=16, leaf_recall=0.3, audit_rows=100, max_steps=1)
+    hasty = DescentSettings(longest_list=10, leaf_rows=16, leaf_recall=0.3, audit_rows=100, **ONE_STEP)
     graph, recall = neighbour_graph(points, 0.95, hasty)
     found = graph.where("id < 100 AND n_links = 1").count() / 100
     assert found < 0.9 and recall == pytest.approx(found, abs=0.02)
@@ -105,11 +107,42 @@ def test_a_crowd_does_not_hide_missed_pairs_from_the_audit(spark):
 
 def test_leaves_keep_their_recall_when_vectors_share_a_direction(spark):
     points = local_frame(spark, list(enumerate(borderline_pairs(500, 0.85).tolist())), POINTS)
-    settings = DescentSettings(leaf_rows=16, max_steps=1)
+    settings = DescentSettings(leaf_rows=16, **ONE_STEP)
     graph, _ = neighbour_graph(points, 0.95, settings)
     assert graph.where("n_links > 0").count() / 1000 > settings.leaf_recall - 0.05
 
 
+def test_descent_finds_the_links_that_the_seeding_has_missed(spark, monkeypatch):
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(60, 64)).repeat(10, axis=0) + chance.normal(size=(600, 64)) * 0.17
+    points, shares = local_frame(spark, list(enumerate(vectors.tolist())), POINTS), []
+
+    def watched(*given):
+        graph = refine(*given)
+        shares.append(graph.groupBy().sum("n_links").first()[0] / (cosines(vectors) >= 0.95).sum())
+        monkeypatch.setattr(neighbour_descent, "_leaves", None)
+        return graph
+
+    monkeypatch.setattr(neighbour_descent, "refine", watched)
+    neighbour_graph(points, 0.95, DescentSettings(leaf_rows=16, leaf_recall=0.7, min_recall=0.95))
+    assert shares[0] < 0.92 and shares[-1] > 0.97
+
+
+def test_a_search_that_cannot_reach_the_required_recall_fails(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_descent, "_leaves", lambda points, *_: points.selectExpr("id div 2 group", "id"))
+    points = local_frame(spark, list(enumerate(borderline_pairs(10, 0).tolist())), POINTS)
+    with pytest.raises(RuntimeError, match="recall"):
+        neighbour_graph(points, 0.95, DescentSettings(patience=1))
+
+
+def test_points_near_the_mean_direction_do_not_make_all_pairs_meet(spark):
+    noise = np.random.default_rng(6).normal(size=(20_000, 32))
+    vectors = 1 + noise * np.where(np.arange(len(noise)) % 50, 1, 0.05)[:, None]
+    points = local_frame(spark, list(enumerate(vectors.tolist())), POINTS)
+    leaves = neighbour_descent._leaves(points, neighbour_descent._plan_forest(points, 0.95, DescentSettings()), 0)
+    assert leaves.groupBy("group").count().groupBy().max("count").first()[0] < len(vectors) / 10
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = list(enumerate(unusable * 2, start=10))
