@@ -75,7 +75,7 @@ class MinHashScheme:
 
     def sketch(self, texts: pa.Array) -> Columns:
         """Each text's set size, a digest of its set, its signature and its parity bitmap."""
-        sets = self._hashed_sets(texts)
+        sets = self.hashed_sets(texts)
         sizes = np.array([len(shingles) for shingles in sets])
         values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
         starts = offsets_of(sizes)[:-1][sizes > 0]
@@ -111,7 +111,8 @@ class MinHashScheme:
         words = text.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self.shingle_words, len(words))))))
 
-    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct 64-bit hashes of each text's shingles, in rising order."""
         lowered = [text.lower() for text in byte_strings(texts)]
         hashes, offsets = gram_hashes(*word_hashes(lowered), self.shingle_words)
         sets = []

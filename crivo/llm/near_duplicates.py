@@ -7,6 +7,8 @@
    near copies, however large, with one comparison per member.
 4. In every group, members of different components are compared tile by tile, and those within the radius are
    confirmed. A pair is skipped only if other links connect it or if it is proved to be below the threshold.
+   Boilerplate makes huge groups of unrelated documents. From those, members with too many shingles of their own to
+   reach the threshold with anyone are first taken out, which costs linear work.
 """
 
 from collections.abc import Iterator
@@ -39,8 +41,9 @@ def near_duplicate_groups(
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text's set holds its distinct shingles, or
-    all its words as one if it has too few. Every link is confirmed on the full sets. ``component_id`` is the smallest
-    whole-number ``doc_id`` that links lead to, and that document is ``kept``.
+    all its words as one if it has too few. Sets with the same 128-bit digest count as equal, and every other link is
+    confirmed on the full sets. ``component_id`` is the smallest whole-number ``doc_id`` that links lead to, and that
+    document is ``kept``.
 
     A null or blank text has an empty set and links with nothing. Nor does a row without an id, which is kept and has
     no component. Repeated rows each get their result. Different texts under one id share their links, except those
@@ -59,7 +62,8 @@ def near_duplicate_groups(
     links = _confirmed(_likeliest_pairs(members), texts, scheme).where("linked").select("source", "target")
     components = Components(links)
     for sparing in (True, False):
-        pairs = _confirmed(_close_pairs(members, components, sketches, scheme, tile_rows, sparing), texts, scheme)
+        undecided = _undecided(members, components, texts, scheme, tile_rows)
+        pairs = _confirmed(_close_pairs(undecided, components, sketches, scheme, tile_rows, sparing), texts, scheme)
         misleading = F.col("relied_on") & ~F.col("linked")
         n_links, n_misleading = pairs.agg(F.count_if("linked"), F.count_if(misleading)).first()
         if n_links:
@@ -143,14 +147,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> Dat
     return materialize(judged.drop("source_text", "target_text"))
 
 
-def _close_pairs(
-    members: DataFrame, known: Components, sketches: DataFrame, scheme: MinHashScheme, tile_rows: int, sparing: bool
+def _undecided(
+    members: DataFrame, known: Components, texts: DataFrame, scheme: MinHashScheme, tile_rows: int
 ) -> DataFrame:
-    """Pairs of one group that are within the radius and not known to be connected.
-
-    If ``sparing``, a tile takes most pairs that it proposes for links, and skips the pairs that those would connect.
-    It thus proposes only a few per row. Pairs taken so are marked ``relied_on``.
-    """
+    """The members that may have a new link within their group. Those of its largest component are ``passive``."""
     everyone = members.select("group", "id").unionByName(members.selectExpr("group", "group id").distinct())
     labelled = materialize(known.label(everyone, "id"))
     mixed_groups = (
@@ -159,11 +159,46 @@ def _close_pairs(
         .groupBy("group")
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
-        .drop("components")
     )
-    undecided = materialize(
-        lookup_join(labelled, mixed_groups, ["group"], "inner").selectExpr("group", "id", "component = largest passive")
+    flags = "component = largest passive", f"components > {tile_rows // 4} crowded"
+    mixed = materialize(lookup_join(labelled, mixed_groups, ["group"], "inner").selectExpr("group", "id", *flags))
+    if mixed.where("crowded").isEmpty():
+        return mixed.drop("crowded")
+    # The same boilerplate also makes many smaller groups, each led by a member of a crowded one.
+    in_crowds = mixed.where("crowded").selectExpr("id AS group", "true AS suspect").distinct()
+    marked = materialize(lookup_join(mixed.drop("crowded"), in_crowds, ["group"]))
+    loners = _loners(known.label(rows_with_ids(texts, marked.where("suspect")), "id"), scheme)
+    remaining = lookup_join(marked, loners.withColumn("suspect", F.lit(True)), ["id", "suspect"], "left_anti")
+    return materialize(remaining.drop("suspect"))
+
+
+def _loners(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Each ``id`` that shares too few of its shingles with all other components together to be linked with any."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in blocks(batches):
+            sets = scheme.hashed_sets(block["text"])
+            sizes = np.array([len(shingles) for shingles in sets])
+            described = (*numbers(block, "id", "component", "version"), sizes)
+            yield *(values.repeat(sizes) for values in described), np.concatenate(sets).view(np.int64)
+
+    schema = "id bigint, component bigint, version bigint, size bigint, shingle bigint"
+    shingles = materialize(map_partitions(texts.withColumn("version", F.xxhash64("text")), schema, explode))
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared")).where("shared")
+    counted = lookup_join(shingles, holders, ["shingle"]).groupBy("id", "version", "size").agg(
+        F.expr(f"100 * count(shared) < {scheme.percent} * size AS is_loner")
     )
+    return counted.groupBy("id").agg(F.every("is_loner").alias("is_loner")).where("is_loner").select("id")
+
+
+def _close_pairs(
+    undecided: DataFrame, known: Components, sketches: DataFrame, scheme: MinHashScheme, tile_rows: int, sparing: bool
+) -> DataFrame:
+    """Pairs of one group that are within the radius and not known to be connected.
+
+    If ``sparing``, a tile takes most pairs that it proposes for links, and skips the pairs that those would connect.
+    It thus proposes only a few per row. Pairs taken so are marked ``relied_on``.
+    """
     described = known.label(rows_with_ids(sketches.drop("set_digest"), undecided), "id")
     proposed = map_groups(
         in_tiles(undecided, tile_rows).join(described, "id"),

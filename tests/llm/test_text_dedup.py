@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crivo.llm import queries
+from crivo.llm import near_duplicates, queries
+from crivo.llm.grouping import in_tiles
 from crivo.llm.minhash import MinHashScheme, least_unshared
 from crivo.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from crivo.llm.substrings import remove_repeated_passages
@@ -71,6 +72,17 @@ def test_near_duplicates_equal_those_of_all_pairs(spark, tiny_batches):
     assert_same_rows(near_duplicate_groups(docs, tile_rows=16), by_sql(docs, queries.NEAR_DUPLICATES_SQL))
 
 
+def test_a_shared_template_costs_no_comparisons_and_hides_no_link(spark, monkeypatch):
+    chance, dealt = Random(7), []
+    template, long_text = prose(chance, 130), prose(chance, 200_000)
+    texts = [f"{template} {prose(chance, 70)}" for _ in range(2000)]
+    texts += [*(f"{template} {prose(chance, 21)}" for _ in range(3)), texts[5] + " more", long_text, long_text + " x"]
+    monkeypatch.setattr(near_duplicates, "in_tiles", lambda *given: dealt.append(in_tiles(*given)) or dealt[-1])
+    found = near_duplicate_groups(documents(spark, texts)).where("NOT kept")
+    assert tuples_of(found, "doc_id", "component_id") == [(2001, 2000), (2002, 2000), (2003, 5), (2005, 2004)]
+    assert sum(tiles.count() for tiles in dealt) < len(texts) / 4
+
+
 def test_near_duplicates_among_repeated_rows_and_rows_without_an_id(spark):
     text = prose(Random(4), 100)
     docs = documents(spark, [text, text, text, text + " more", text + " more", None, None], [None, 1, 1, 2, 2, 3, 4])
