@@ -71,13 +71,26 @@ def map_groups(
     key = order[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in _whole_groups(batches, key):
+        for batch in whole_groups(batches, key):
             yield from kernel(batch)
 
     dealt = rows.repartition(key) if tasks is None else rows.repartition(tasks, key)
     return map_partitions(dealt.sortWithinPartitions(*order), schema, run)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows in batches that split no group of a whole-number ``key``."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_group = int(equal_runs(batch[key].to_numpy())[-2])
+        if last_group or (waiting and waiting[-1][key][0] != batch[key][0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
+            waiting = []
+        waiting.append(batch.slice(last_group))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[Column | str],
@@ -151,15 +164,3 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         for column, kind in zip(columns, schema.types, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    waiting: list[pa.RecordBatch] = []
-    for batch in filter(len, batches):
-        last_group = int(equal_runs(batch[key].to_numpy())[-2])
-        if last_group or (waiting and waiting[-1][key][0] != batch[key][0]):
-            yield pa.concat_batches([*waiting, batch.slice(0, last_group)])
-            waiting = []
-        waiting.append(batch.slice(last_group))
-    if waiting:
-        yield pa.concat_batches(waiting)

@@ -12,7 +12,7 @@ block can fill parcels for is split in several shuffles, each of which refines t
 import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crivo.llm.arrays import byte_strings, equal_runs, offsets_of, run_sums
-from crivo.llm.batches import MAX_TASKS, Columns, blocks, map_groups, map_partitions, numbers, spread, tasks_for
+from crivo.llm.batches import (
+    MAX_TASKS,
+    Columns,
+    blocks,
+    map_groups,
+    map_partitions,
+    numbers,
+    spread,
+    tasks_for,
+    whole_groups,
+)
 from crivo.llm.phrase_blocks import PhraseBlock
 from crivo.runtime.frames import union_all
 from crivo.runtime.scratch import materialize, small_row_groups
@@ -31,6 +41,7 @@ UNDETERMINED = "und"
 
 # A parcel is addressed to a range of fingerprints and a lane, or else to the block whose pointers it holds.
 _PARCELS = "range bigint, lane bigint, block bigint, payload binary"
+_PHRASE_KEY = ["lang", "phrase", "n_words"]
 _PHRASES = "lang string, phrase binary, n_words int, occurrences bigint"
 _BLOCK_STORAGE = {"compression": "none", "parquet.enable.dictionary": False, **small_row_groups(1)}
 _PARCEL_STORAGE = _BLOCK_STORAGE | small_row_groups(256)
@@ -45,6 +56,8 @@ _HEADER = "<I4B4q"
 # With eight fingerprints for each phrase in the corpus, at most an eighth of the frequent ones are shared.
 _SPARE_BITS = 3
 _GROUPS_PER_TASK = 8
+_BLOCKS_PER_SUM = 4
+_PHRASES_IN_MEMORY = 500_000
 
 
 @dataclass(frozen=True)
@@ -81,7 +94,7 @@ def count_phrases(
 
     pointers = _frequent_pointers(stored, _Sorter(sightings, min_count, max_words, layout))
     spelled = _follow_pointers(stored, pointers, max_words).withColumn("phrase", F.col("phrase").cast("string"))
-    counted = spelled.groupBy("lang", "phrase", "n_words").agg(F.sum("occurrences").alias("occurrences"))
+    counted = spelled.groupBy(*_PHRASE_KEY).agg(F.sum("occurrences").alias("occurrences"))
     return materialize(counted.where(F.col("occurrences") >= min_count)), totals
 
 
@@ -181,18 +194,31 @@ def _parcels_for_blocks(sightings: np.ndarray) -> Iterator[Columns]:
 
 
 def _follow_pointers(stored: DataFrame, pointers: DataFrame, max_words: int) -> DataFrame:
-    """The phrase under each pointer, with the count that came with it."""
-
-    def follow(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for start, stop in pairwise(equal_runs(*numbers(batch, "block"))):
-            if stop - start > 1:
-                sightings = _unpack_all(batch["payload"][start + 1 : stop])
-                firsts, extra_words = np.divmod(sightings[_POINTER] - 1, max_words)
-                block = _read_block(batch.slice(start, 1))
-                yield *block.phrases(firsts, extra_words + 1), extra_words + 1, sightings[_COUNT]
-
-    together = stored.unionByName(pointers, allowMissingColumns=True).withColumn("is_parcel", F.isnull("text"))
-    return map_groups(together, ["block", "is_parcel"], _PHRASES, follow, tasks_for(stored))
+    """The phrases under the pointers, with the counts that came with them summed over many blocks at a time."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in whole_groups(batches, "block"):
+            for start, stop in pairwise(equal_runs(*numbers(batch, "block"))):
+                if stop - start > 1:
+                    sightings = _unpack_all(batch["payload"][start + 1 : stop])
+                    firsts, extra_words = np.divmod(sightings[_POINTER] - 1, max_words)
+                    spelled = _read_block(batch.slice(start, 1)).phrases(firsts, extra_words + 1)
+                    yield pa.table([*spelled, extra_words + 1, sightings[_COUNT]], [*_PHRASE_KEY, "occurrences"])
+
+    together = stored.unionByName(pointers, allowMissingColumns=True).repartition(tasks_for(stored), "block")
+    in_order = together.sortWithinPartitions("block", F.isnull("text"))
+    return map_partitions(in_order, _PHRASES, lambda batches: _summed(follow(batches)))
+
+
+def _summed(tables: Iterator[pa.Table]) -> Iterator[Columns]:
+    """Sums by phrase, which are passed on whenever they have become too many to hold."""
+    totals = []
+    while some := list(islice(tables, _BLOCKS_PER_SUM)):
+        grouped = pa.concat_tables(totals + some).group_by(_PHRASE_KEY, use_threads=False)
+        totals = [grouped.aggregate([("occurrences", "sum")]).rename_columns({"occurrences_sum": "occurrences"})]
+        if len(totals[0]) > _PHRASES_IN_MEMORY:
+            yield from (batch.columns for batch in totals.pop().to_batches())
+    yield from (batch.columns for total in totals for batch in total.to_batches())
 
 
 def _pack(sightings: np.ndarray) -> bytes:
