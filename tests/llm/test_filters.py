@@ -137,3 +137,11 @@ def test_held_out_toxicity(spark, data_dir):
     joined = found.join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id")
     hits, flagged, toxic = joined.agg(F.expr("sum(predicted * toxic)"), F.sum("predicted"), F.sum("toxic")).first()
     assert hits >= 0.9 * flagged and hits >= 0.85 * toxic
+
+
+def test_the_last_letter_of_a_long_word_can_decide_a_toxicity_score(spark):
+    # Both words are made up for the test, and agree in their length and in all letters but the last.
+    chance, clean, rude = Random(8), "donaudampfschiffskapitana", "donaudampfschiffskapitano"
+    docs = documents(spark, (f"{prose(chance, 20)} {clean if number % 5 else rude}" for number in range(300)))
+    model = train_toxicity_model(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) toxic"))
+    assert tuples_of(score_toxicity(documents(spark, [clean, rude]), model), "doc_id", "predicted") == [(0, 0), (1, 1)]
