@@ -160,7 +160,8 @@ def _undecided(
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    flags = "component = largest passive", f"components > {tile_rows // 4} crowded"
+    # Up to the size of a tile, comparing all members costs less than exploding their shingles.
+    flags = "component = largest passive", f"components > {tile_rows} crowded"
     mixed = materialize(lookup_join(labelled, mixed_groups, ["group"], "inner").selectExpr("group", "id", *flags))
     if mixed.where("crowded").isEmpty():
         return mixed.drop("crowded")
