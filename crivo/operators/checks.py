@@ -20,7 +20,7 @@ from crivo.operators.candidates import FORMAT_METRIC, FROM_STATISTICS, REDUNDANC
 from crivo.operators.catalog import COLUMN_IDENTITY
 from crivo.operators.conformity import judge_by_tag
 from crivo.operators.redundancy import contenders, distinct_sketch
-from crivo.runtime.frames import union_all, union_of_batches
+from crivo.runtime.frames import computed_once, union_all, union_of_batches
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import MANY_BOUNDED_LISTS, fits_broadcast, lookup_join, row_bytes, salted_join, sieved, smallest
 from crivo.runtime.tuning import BROADCAST_BYTES, session_settings
@@ -321,7 +321,8 @@ def _most_repeated(scan: _Scan, repeated: DataFrame, limit: int) -> DataFrame:
     wanted, key = leading.where(is_long), ["check_id", "digest"]
     if wanted_bytes := wanted.agg(F.sum(row_bytes(wanted))).first()[0]:
         values = scan.values(scan.checks.join(wanted.select("check_id").distinct(), "check_id", "left_semi"))
-        again = values.where(F.octet_length("value") >= DIGEST_BYTES).withColumn("digest", fingerprint(F.col("value")))
+        long_values = computed_once(values, "value").where(F.octet_length("value") >= DIGEST_BYTES)
+        again = computed_once(long_values.withColumn("digest", fingerprint(F.col("value"))), "digest")
         if wanted_bytes <= BROADCAST_BYTES.of(wanted.sparkSession):
             fetched = again.join(F.broadcast(wanted), key)
         else:
