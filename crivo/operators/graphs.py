@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crivo.runtime.frames import union_all, union_of_batches
-from crivo.runtime.scratch import materialize
+from crivo.runtime.scratch import Relay, materialize
 from crivo.runtime.skew import fits_broadcast, lookup_join, row_bytes, salted_join
 from crivo.runtime.tuning import BROADCAST_BYTES, TARGETS_PER_SEARCH
 
@@ -33,16 +33,16 @@ def component_stars(edges: DataFrame, within: Sequence[str] = ()) -> tuple[DataF
     This is the alternating large-star, small-star algorithm of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014): it never adds to the number of edges and halves chains in each pass.
     """
-    links = materialize(
-        edges.where("source != target")
-        .select(*within, F.greatest("source", "target").alias("node"), F.least("source", "target").alias("component"))
-        .distinct()
-    )
+    ends = F.greatest("source", "target").alias("node"), F.least("source", "target").alias("component")
+    passes = Relay()
+    with passes.step():
+        links = materialize(edges.where("source != target").select(*within, *ends).distinct())
     while True:
         unsettled, small = _progress(links, within)
         if not unsettled:
             return links, small
-        links = materialize(_small_star(_large_star(links, within, small), within, small).distinct())
+        with passes.step():
+            links = materialize(_small_star(_large_star(links, within, small), within, small).distinct())
 
 
 def _progress(links: DataFrame, within: Sequence[str]) -> tuple[bool, bool]:

@@ -63,3 +63,31 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+class Relay:
+    """The steps of an iterative job, each of which reads only what the one before it has stored.
+
+    However many steps there are, the shared folder holds the scratch tables of two at most.
+    """
+
+    def __init__(self) -> None:
+        self._handed_over: list[NewFolder] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Remove the previous step's scratch folders once this block has succeeded, so it must store its results.
+
+        Its own folders stay until the next step succeeds or an enclosing ``scratch_scope`` ends.
+        """
+        made: list[NewFolder] = []
+        token = _made_in_scope.set(made)
+        try:
+            yield
+        finally:
+            _made_in_scope.reset(token)
+            if (enclosing := _made_in_scope.get()) is not None:
+                enclosing.extend(made)
+        for folder in self._handed_over:
+            folder.remove()
+        self._handed_over = made

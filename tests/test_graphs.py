@@ -1,10 +1,12 @@
 """Graph algorithms against a plain search from every node."""
 
 from collections import defaultdict
+from pathlib import Path
 from random import Random
 
-from crivo.operators.graphs import connected_components, reachability
+from crivo.operators.graphs import component_stars, connected_components, reachability
 from crivo.runtime.frames import local_frame
+from crivo.runtime.scratch import shared_folder
 from tests.helpers import tuples_of
 
 SCHEMA = "graph string, source int, target int"
@@ -57,3 +59,11 @@ def test_reachability(spark, either_route):
 def test_no_edges_give_no_rows(spark):
     edges = local_frame(spark, [], SCHEMA)
     assert connected_components(edges).count() == reachability(edges).count() == 0
+
+
+def test_the_passes_over_a_long_chain_leave_one_scratch_table(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("crivo-*"))
+    stars, _ = component_stars(spark.range(40).selectExpr("id AS source", "id + 1 AS target"))
+    assert len(set(shared.glob("crivo-*")) - before) == 1
+    assert sorted(tuples_of(stars)) == [(node, 0) for node in range(1, 41)]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crivo.errors import AuditInputError
-from crivo.runtime.scratch import materialize, scratch_scope, shared_folder
+from crivo.runtime.scratch import Relay, materialize, scratch_scope, shared_folder
 from crivo.runtime.skew import lookup_join, number_rows, salted_join, sieved, top_rows
 from crivo.runtime.tuning import session_settings
 from tests.helpers import assert_same_rows, tuples_of
@@ -53,6 +53,22 @@ def test_a_scope_removes_only_its_own_scratch_tables(spark):
     assert set(shared.iterdir()) == before and outer.count() == 3
 
 
+def test_a_relay_keeps_the_last_good_step_until_its_scope_ends(spark):
+    shared, relay = Path(shared_folder(spark)), Relay()
+    rows = given = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        for _ in range(3):
+            with relay.step():
+                rows = materialize(materialize(rows).selectExpr("id + 1 AS id"))
+            assert len(set(shared.iterdir()) - before) == 2
+        with pytest.raises(InterruptedError), relay.step():
+            materialize(rows)
+            raise InterruptedError
+        assert tuples_of(rows) == [(3,), (4,), (5,)]
+    assert set(shared.iterdir()) == before and given.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(AuditInputError, match="spark.checkpoint.dir"):
