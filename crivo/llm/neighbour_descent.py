@@ -2,9 +2,10 @@
 Generic Similarity Measures", 2011).
 
 Every point keeps a list of its nearest known neighbours. In each step the neighbours and reverse neighbours of a point
-are introduced to one another, since a neighbour's neighbour is likely to be near too. Random-projection leaves start
-the graph off. Once the descent has settled, recall is audited against brute force, and only a failed audit brings in
-fresh leaves, to lead the graph out of its islands.
+are introduced to one another, since a neighbour's neighbour is likely to be near too. Where no list has changed, they
+are not introduced again, so the steps shrink as the graph settles. Random-projection leaves start the graph off. Once
+the descent has settled, recall is audited against brute force, and only a failed audit brings in fresh leaves, to lead
+the graph out of its islands.
 
 A list that is full of links is saturated, and is enlarged to take in further ones. A point that fills even the longest
 list is *crowded*. Its links are counted exactly, tile by tile against its component, but never written down as pairs.
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from crivo.llm.arrays import as_lists, equal_runs, flat_lists, offsets_of, owners_of, ranges, run_sums
 from crivo.llm.batches import Columns, map_groups, map_partitions, numbers
 from crivo.llm.grouping import BOTH, LEFT, RIGHT, Components, in_slices, in_tiles, smallest_connected
-from crivo.runtime.scratch import materialize
-from crivo.runtime.skew import lookup_join
+from crivo.runtime.scratch import Relay, materialize, scratch_scope
+from crivo.runtime.skew import lookup_join, salted_join
 
 _LISTS = "id bigint, neighbours array<bigint>, cosines array<double>, n_links int, contacts array<bigint>"
 _USABLE = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -107,20 +108,23 @@ def neighbour_graph(points: DataFrame, threshold: float, settings: DescentSettin
     Its ``contacts`` are a few smaller ids that links lead to, which between them connect whatever any found link does.
     """
     forest = _plan_forest(points, threshold, settings)
-    graph = refine(None, _leaves(points, forest, 0), points, threshold, settings)
-    needs_seeds = False
+    steps, needs_seeds = Relay(), False
+    with steps.step():
+        graph = refine(None, _leaves(points, forest, 0), points, threshold, settings)
     for step in range(1, 2 * settings.patience + 1):
         members = neighbourhoods(graph, step, settings)
         if needs_seeds:
             members = members.unionByName(_leaves(points, forest, step))
-        graph = refine(graph, members, points, threshold, settings)
+        with steps.step():
+            graph = refine(graph, members, points, threshold, settings)
 
         is_listed = F.col("n_links").between(1, settings.longest_list - 1)
         linked, improved = graph.agg(F.count_if(is_listed), F.count_if("improved")).first()
         _log.info("Step %d has found new links for %d points", step, improved)
         needs_seeds = improved <= settings.settled_share * linked or step >= settings.patience
         if needs_seeds:
-            recall = _audit(graph, points, threshold, settings)
+            with scratch_scope():
+                recall = _audit(graph, points, threshold, settings)
             if recall >= max(settings.required_recall, settings.min_recall if step < settings.patience else 0):
                 return graph, recall
     raise RuntimeError(f"The audited recall has stayed below {settings.required_recall}; raise the leaf_recall")
@@ -130,10 +134,14 @@ def neighbourhoods(graph: DataFrame, step: int, settings: DescentSettings) -> Da
     """The groups of a local join: a hub, its neighbours, and the reverse neighbours that chose it.
 
     Each point chooses hubs among itself and its neighbours, by a hash that changes with the step. This samples the
-    joins, and a clique of near copies, whose members all choose alike, is not joined once for every member.
+    joins, and a clique of near copies, whose members all choose alike, is not joined once for every member. A choice
+    lapses unless the list of the point or that of its hub has ``changed``.
     """
     ranked = f"transform(array_append(neighbours, id), x -> struct(xxhash64(x, {step}), x hub))"
-    choices = graph.selectExpr(f"explode(slice(sort_array({ranked}), 1, {settings.hubs}).hub) hub", "id")
+    chosen = graph.selectExpr(f"explode(slice(sort_array({ranked}), 1, {settings.hubs}).hub) hub", "id", "changed")
+    changed_hubs = graph.where("changed").selectExpr("id hub")
+    invited = salted_join(chosen.where("NOT changed"), changed_hubs, ["hub"], "left_semi")
+    choices = chosen.where("changed").unionByName(invited).drop("changed")
     hubs = graph.join(choices.selectExpr("hub id").distinct(), "id", "left_semi")
     listed = hubs.selectExpr("id hub", "explode(array_append(neighbours, id)) id")
     return choices.unionByName(listed).distinct().selectExpr(f"xxhash64(hub, {step}) group", "id")
@@ -142,7 +150,10 @@ def neighbourhoods(graph: DataFrame, step: int, settings: DescentSettings) -> Da
 def refine(
     graph: DataFrame | None, members: DataFrame, points: DataFrame, threshold: float, settings: DescentSettings
 ) -> DataFrame:
-    """The graph after the members of each group have met. ``improved`` marks the points that gained a link."""
+    """The graph after the members of each group have met.
+
+    ``changed`` marks the points whose list has a new member, and ``improved`` those that gained a link.
+    """
     members = materialize(members.withColumn("passive", F.lit(False)))
     large = materialize(members.groupBy("group").count().where(F.col("count") > settings.tile_rows).select("group"))
     if not large.isEmpty():
@@ -192,10 +203,13 @@ def _meet(
         )
         points = points.join(graph.select("id", floor.alias("floor")), "id", "left").fillna({"floor": -2.0})
     offers = map_groups(tiles.join(points, "id"), ["tile", "id"], _LISTS, partial(_join_tiles, threshold, settings))
+    digest = F.xxhash64(F.sort_array("neighbours"))
+    offers = offers.withColumn("digest_before", F.lit(0).cast("bigint"))
     if graph is not None:
-        offers = offers.unionByName(graph.drop("improved"))
-    merge = partial(_merge_lists, threshold, settings)
-    return materialize(map_groups(offers, ["id"], f"{_LISTS}, improved boolean", merge))
+        offers = offers.unionByName(graph.drop("improved", "changed").withColumn("digest_before", digest))
+    schema = f"{_LISTS}, improved boolean, digest_before bigint"
+    merged = map_groups(offers, ["id"], schema, partial(_merge_lists, threshold, settings))
+    return materialize(merged.withColumn("changed", digest != F.col("digest_before")).drop("digest_before"))
 
 
 def _degrees(
@@ -365,7 +379,7 @@ def _join_tiles(threshold: float, settings: DescentSettings, batch: pa.RecordBat
 
 def _merge_lists(threshold: float, settings: DescentSettings, batch: pa.RecordBatch) -> Iterator[Columns]:
     """Merge each point's list with its offers. The list is cut to size, or enlarged as far as it is all links."""
-    ids, links_before = numbers(batch, "id", "n_links")
+    ids, links_before, digests_before = numbers(batch, "id", "n_links", "digest_before")
     points = equal_runs(ids)
     (others, offsets), (cosines, _) = flat_lists(batch["neighbours"]), flat_lists(batch["cosines"])
     distinct, lists = _distinct_per_run(others, offsets[points], -cosines)
@@ -383,6 +397,7 @@ def _merge_lists(threshold: float, settings: DescentSettings, batch: pa.RecordBa
         n_links,
         as_lists(contacts[distinct_contacts], contact_offsets),
         n_links > run_sums(links_before, points),
+        np.bitwise_or.reduceat(digests_before, points[:-1]),
     )
 
 

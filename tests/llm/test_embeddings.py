@@ -71,6 +71,21 @@ def test_neighbours_of_neighbours_improve_a_random_graph(spark):
     assert recall(graph) > 0.9
 
 
+def test_only_neighbourhoods_with_a_changed_list_are_joined_again(spark):
+    points = local_frame(spark, on_circle(np.append(np.arange(0, 360, 3) + np.arange(120) / 500, 1)), POINTS)
+    everyone, settings = points.selectExpr("0 group", "id"), DescentSettings(neighbours=4)
+    first = refine(None, everyone.where("id < 120"), points, 0.9999, settings)
+    assert neighbourhoods(first, 1, settings).select("id").distinct().count() == 120
+
+    with_newcomer = refine(first, everyone, points, 0.9999, settings)
+    lists = {row["id"]: set(row["neighbours"]) for row in rows_of(first)}
+    assert all(row["changed"] == (set(row["neighbours"]) != lists.get(row["id"])) for row in rows_of(with_newcomer))
+    joined = {point for (point,) in tuples_of(neighbourhoods(with_newcomer, 2, settings), "id")}
+    assert {0, 1, 120} <= joined and len(joined) < 20
+
+    assert neighbourhoods(refine(with_newcomer, everyone, points, 0.9999, settings), 3, settings).isEmpty()
+
+
 def test_one_link_between_two_crowds_joins_them_though_no_list_has_room_for_it(spark):
     degrees = np.concatenate([np.linspace(0, 3, 30), np.linspace(21.15, 24.15, 30)])
     vectors = np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
