@@ -56,7 +56,8 @@ def with_fingerprint(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """``docs`` with the ``fingerprint`` of each whole ``text``: its table in Base64, of the same size for every text.
 
     Texts with the same paragraphs, in any order, have the same fingerprint, and a null text counts as empty. Every
-    row is handled by itself; other columns pass through, unless they have the name of the result.
+    row is handled by itself; other columns pass through, unless they have the name of the result. An empty table gives
+    an empty result.
     """
 
     def fingerprint(texts: pa.Array) -> Columns:
@@ -73,7 +74,8 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = WIDTH) -
     fingerprints is tried again with tables of twice the width until it comes out whole, at ``peeled_width``.
 
     A null text counts as empty, and two texts without paragraphs have likeness 1. Every row is handled by itself,
-    without a shuffle; other columns pass through, unless they have the name of a result.
+    without a shuffle; other columns pass through, unless they have the name of a result. An empty table gives an empty
+    result.
     """
     return compare_with_each(pairs, old, {"": new}, width)
 

@@ -67,7 +67,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Random characters compete with the languages, so a text in a script that the model never saw scores near 0. Ties
     go to the first language in sorted order. A text that is null or has no letter is ``und`` with score 0, as is any
     text under a model without languages. Every row is judged by itself, without a shuffle; other columns pass
-    through, unless they have the name of a result.
+    through, unless they have the name of a result. An empty table gives an empty result.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors = model.languages, model.log_priors

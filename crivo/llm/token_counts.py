@@ -56,7 +56,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 
     As in the tokenizers, of two equally good ways to reach a position the one with the longer last piece wins, and
     without byte fallback a run of unknown characters is one token. A null or empty text has none. Every row is counted
-    by itself, without a shuffle; other columns pass through, unless they have the name of the result.
+    by itself, without a shuffle; other columns pass through, unless they have the name of the result. An empty table
+    gives an empty result.
     """
     if not any(vocabulary.scores):
         raise ValueError("The vocabulary has no pieces")

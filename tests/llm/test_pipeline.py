@@ -20,10 +20,10 @@ LABELS = "doc_id bigint, toxic int"
 def test_each_stage_catches_its_own_and_leaves_the_rest_alone(spark, tmp_path):
     chance = Random(1)
     clean = {number: prose(chance, 120, "de" if number % 2 else "en") for number in range(100)}
-    clean[None] = prose(chance, 120)
+    clean |= {None: prose(chance, 120), 190: prose(chance, 100_000)}
     toxic = {number: f"{prose(chance, 60)} idiot {prose(chance, 20)}" for number in range(100, 180, 2)}
     letterless = {200: None, 201: "", 202: "12 34 !!"}
-    copies = {300: clean[0], 302: clean[2] + " ther"}
+    copies = {300: clean[0], 302: clean[2] + " ther", 304: f"{prose(chance, 500)} {clean[190]}"}
     own, passage = prose(chance, 100), " ".join(clean[4].split()[:60])
     texts = clean | toxic | letterless | copies | {400: f"{own}\n{passage}", 402: passage}
     rows = [
