@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter by language and toxicity, deduplicate twice, then pack.
 
 Every stage takes the session, the documents that the previous stage kept, and the folder of the input tables. All but
-the last return the columns of the documents.
+the last return the columns of the documents, whatever these are called. Texts of any length are handled whole, and
+no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,31 +14,46 @@ from crivo.llm.packing import pack_sequences
 from crivo.llm.queries import tokenizer_file, with_checksums
 from crivo.llm.substrings import remove_repeated_passages
 from crivo.llm.toxicity import drop_toxic, train_toxicity_model
-from crivo.runtime.scratch import materialize
+from crivo.runtime.scratch import Relay, materialize
 from crivo.sources.warehouse import Warehouse
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or are not likely to be in any one language that ``lang`` teaches.
 
-    If no document has a language, there is nothing to judge by, and all of them stay.
+    A null or empty text goes. A null ``lang`` teaches nothing, but its text is judged like any other, and a tie between
+    languages goes to the first in sorted order. Repeated rows stay or go together, with all their columns. If no
+    document has a language, as in an empty table, there is nothing to judge by, and all of them stay.
     """
     model = train_language_model(docs)
     return keep_identified(docs, model) if model.languages else docs
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose restored text is toxic, as learned from the folder's table ``labels``."""
+    """Drop the documents whose restored text is toxic, as learned from the folder's table ``labels``.
+
+    A score exactly at the threshold is toxic. A null or empty text scores like any without a learned term, and a row
+    without an id is judged but teaches nothing. Repeated rows stay or go together, with all their columns. Without
+    toxic labels all documents stay, and an empty table stays empty.
+    """
     return drop_toxic(docs, train_toxicity_model(docs, Warehouse(spark, sf_dir).table("labels")))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Null and blank texts duplicate nothing and stay, as do rows without an id. Rows with the same id stay or go
+    together, with all their columns, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has and update ``n_chars``. A document that loses every word goes."""
+    """Cut out passages that an earlier document has and update ``n_chars``. A document that loses every word goes.
+
+    Null and blank texts stay as they are, and so do rows without an id. Rows with the same id take nothing from one
+    another. All other columns pass through, even under the name of a result, and an empty table stays empty.
+    """
     others = F.struct(docs.drop("text")["*"]).alias("others")
     cleaned = remove_repeated_passages(docs.select(others, "doc_id", "text"))
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
@@ -49,7 +65,11 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2,048 tokens: one row per piece, with its ids."""
+    """Tokenize the documents and pack them into sequences of 2,048 tokens: one row per piece, with its ids.
+
+    A null or empty text is just its end token, and a long one is cut into as many pieces as it takes. Every row is
+    packed, whether its id is null or repeated. Other columns are ignored, and an empty table gives no pieces.
+    """
     return with_checksums(pack_sequences(docs, tokenizer_file("byte_bpe_50k.json")))
 
 
@@ -63,8 +83,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's table ``documents``, storing each one's result in the shared folder."""
-    rows = Warehouse(spark, sf_dir).table("documents")
+    """Apply the stages to the folder's table ``documents``, storing each one's result in the shared folder.
+
+    What a stage has stored is removed once the next one is done, so no more than two versions of the corpus are kept.
+    """
+    rows, stages = Warehouse(spark, sf_dir).table("documents"), Relay()
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        with stages.step():
+            rows = materialize(stage(spark, rows, sf_dir))
     return rows
