@@ -4,7 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 RECOMMENDED_SETTINGS = {
+    # An executor holds several copies of each batch outside its heap. This is just below a power of two, since Arrow's
+    # buffers grow by doubling.
+    ARROW_BATCH_BYTES: "16000000",
     # Split up any stage that would be too large for the JVM to compile, as one with dozens of checks can be.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording where in Python each expression was built takes longer than building the rules.
