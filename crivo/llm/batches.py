@@ -12,14 +12,11 @@ from pyspark.sql.types import StructType
 
 from crivo.llm.arrays import equal_runs, even_cuts
 from crivo.runtime.frames import stored_bytes
+from crivo.runtime.session import ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS
 
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 BLOCK_BYTES = 512 * 1024
 
-# Just below a power of two, since Arrow's buffers grow by doubling.
-_BATCH_BYTES = 16_000_000
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 # Spark does not split files into smaller pieces than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -149,13 +146,13 @@ def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """Lower the size of Arrow batches, unless the session has chosen one.
+    """Lower the size of Arrow batches, unless the session has chosen one, as those of ``build_session`` have.
 
     An executor holds several copies of each batch outside its heap, which at Spark's default adds up to hundreds of
     megabytes for long texts. Results are computed after the operator returns, so the setting has to stay.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, RECOMMENDED_SETTINGS[ARROW_BATCH_BYTES])
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
