@@ -8,7 +8,8 @@
 4. In every group, members of different components are compared tile by tile, and those within the radius are
    confirmed. A pair is skipped only if other links connect it or if it is proved to be below the threshold.
    Boilerplate makes huge groups of unrelated documents. From those, members with too many shingles of their own to
-   reach the threshold with anyone are first taken out, which costs linear work.
+   reach the threshold with anyone are first taken out, which costs linear work. Members with over half that many are
+   *aloof*: two of them cannot reach the threshold together, so they need not meet one another.
 """
 
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from crivo.llm.arrays import byte_strings, equal_runs, flat_bytes
 from crivo.llm.batches import Columns, blocks, map_groups, map_partitions, numbers, spread, with_computed
 from crivo.llm.grouping import BOTH, Components, attach, in_tiles, rows_with_ids
 from crivo.llm.minhash import SKETCH_SCHEMA, SYMBOL, MinHashScheme, least_unshared
-from crivo.runtime.scratch import materialize
+from crivo.runtime.scratch import Relay, materialize
 from crivo.runtime.skew import lookup_join, salted_join
 
 # With fewer shared keys a link is unlikely, so the pair waits for the cheap tests of the tiles.
@@ -140,17 +141,23 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> Dat
     pairs = materialize(pairs)
     if pairs.isEmpty():
         return pairs.withColumn("linked", F.lit(False))
-    needed = materialize(rows_with_ids(texts, pairs.select(F.explode(F.array("source", "target")).alias("id"))))
+    steps = Relay()
+    with steps.step():
+        needed = materialize(rows_with_ids(texts, pairs.select(F.explode(F.array("source", "target")).alias("id"))))
     with_source = salted_join(pairs, needed.selectExpr("id source", "text source_text"), ["source"], "inner")
     with_both = with_source.join(needed.selectExpr("id target", "text target_text"), "target")
     judged = with_computed(with_both, ["source_text", "target_text"], "linked boolean", lambda: scheme.confirm)
-    return materialize(judged.drop("source_text", "target_text"))
+    with steps.step():
+        return materialize(judged.drop("source_text", "target_text"))
 
 
 def _undecided(
     members: DataFrame, known: Components, texts: DataFrame, scheme: MinHashScheme, tile_rows: int
 ) -> DataFrame:
-    """The members that may have a new link within their group. Those of its largest component are ``passive``."""
+    """The members that may have a new link within their group.
+
+    Those of its largest component are ``passive``, or else its aloof ones, if they are more.
+    """
     everyone = members.select("group", "id").unionByName(members.selectExpr("group", "group id").distinct())
     labelled = materialize(known.label(everyone, "id"))
     mixed_groups = (
@@ -168,13 +175,26 @@ def _undecided(
     # The same boilerplate also makes many smaller groups, each led by a member of a crowded one.
     in_crowds = mixed.where("crowded").selectExpr("id AS group", "true AS suspect").distinct()
     marked = materialize(lookup_join(mixed.drop("crowded"), in_crowds, ["group"]))
-    loners = _loners(known.label(rows_with_ids(texts, marked.where("suspect")), "id"), scheme)
-    remaining = lookup_join(marked, loners.withColumn("suspect", F.lit(True)), ["id", "suspect"], "left_anti")
-    return materialize(remaining.drop("suspect"))
-
-
-def _loners(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Each ``id`` that shares too few of its shingles with all other components together to be linked with any."""
+    steps = Relay()
+    with steps.step():
+        aloof = _aloof(known.label(rows_with_ids(texts, marked.where("suspect")), "id"), scheme)
+        judged = lookup_join(marked, aloof.withColumn("suspect", F.lit(True)), ["id", "suspect"])
+        remaining = materialize(judged.fillna({"is_loner": False, "is_aloof": False}).where("NOT is_loner"))
+    with steps.step():
+        groups = remaining.groupBy("group").agg(
+            F.every("is_aloof").alias("all_aloof"), F.expr("count_if(is_aloof) > count_if(passive) AS mostly_aloof")
+        )
+        hopeful = lookup_join(remaining, groups.where("NOT all_aloof"), ["group"], "inner")
+        return materialize(hopeful.selectExpr("group", "id", "if(mostly_aloof, is_aloof, passive) AS passive"))
+
+
+def _aloof(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Each ``id`` that ``is_aloof``, and whether it even ``is_loner``, which no other component can be linked with.
+
+    A text's *own* shingles are those that no other component has. At a threshold t, a link needs t / (1 - t) shared
+    shingles for each own one at either end. A loner lacks that many for its end alone. An aloof text lacks twice as
+    many, so of two such texts the one with fewer own shingles rules their link out.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks(batches):
@@ -186,10 +206,11 @@ def _loners(texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     schema = "id bigint, component bigint, version bigint, size bigint, shingle bigint"
     shingles = materialize(map_partitions(texts.withColumn("version", F.xxhash64("text")), schema, explode))
     holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared")).where("shared")
-    counted = lookup_join(shingles, holders, ["shingle"]).groupBy("id", "version", "size").agg(
-        F.expr(f"100 * count(shared) < {scheme.percent} * size AS is_loner")
-    )
-    return counted.groupBy("id").agg(F.every("is_loner").alias("is_loner")).where("is_loner").select("id")
+    offered, needed = (100 - scheme.percent) * F.count("shared"), scheme.percent * (F.col("size") - F.count("shared"))
+    flags = {"is_loner": offered < needed, "is_aloof": offered < 2 * needed}
+    versions = lookup_join(shingles, holders, ["shingle"]).groupBy("id", "version", "size")
+    counted = versions.agg(*(flag.alias(name) for name, flag in flags.items()))
+    return counted.groupBy("id").agg(*(F.every(name).alias(name) for name in flags)).where("is_aloof")
 
 
 def _close_pairs(
