@@ -17,7 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -27,10 +27,13 @@ from crivo.llm.grouping import attach, attach_by_shuffle
 from crivo.llm.words import gram_hashes, word_hashes
 from crivo.runtime.scratch import materialize
 from crivo.runtime.skew import fits_broadcast, salted_join
+from crivo.runtime.tuning import ROWS_PER_SLICE
 
 _SKETCH_ROWS, _CELLS_PER_ROW = 4, 16
 _BATCHES_PER_SKETCH = 100
 _GROUPING_BLOCK_BYTES = 4 * 1024 * 1024
+# About so many runs of windows with one anchor make up a block of ordinary text.
+_RUNS_PER_BLOCK = 32_768
 
 # Rows with the same id need not have the same text, so a row is also known by a hash of both. Unlike the id or the
 # text alone, that hash spreads evenly over tasks.
@@ -57,15 +60,17 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, anchors_pe
     runs = materialize(
         map_partitions(texts, f"{_ROW}, start int, stop int, anchor bigint", partial(_anchor_runs, window_words))
     )
-    suspects = materialize(_merged_spans(_estimated_repeated(runs, anchors_per_plate)))
+    n_runs = runs.count()
+    suspects = materialize(_merged_spans(_estimated_repeated(runs, plates=n_runs // anchors_per_plate + 1)))
+    lanes = n_runs // (_RUNS_PER_BLOCK * ROWS_PER_SLICE.of(docs.sparkSession)) + 1
 
     # The texts meet their spans twice. They stay in place if the spans are few, and otherwise move once for both.
     if fits_broadcast(suspects):
         suspected = texts.join(F.broadcast(suspects), list(row_key))
-        marked = attach(spread(docs), row_key, _removed_spans(suspected, window_words), "left")
+        marked = attach(spread(docs), row_key, _removed_spans(suspected, window_words, lanes), "left")
     else:
         suspected = attach_by_shuffle(docs, row_key, suspects).select(*keyed_text, "spans").dropna()
-        marked = attach_by_shuffle(docs, row_key, _removed_spans(suspected, window_words))
+        marked = attach_by_shuffle(docs, row_key, _removed_spans(suspected, window_words, lanes))
     marked = marked.withColumn("removed_spans", F.coalesce("removed_spans", F.array().cast(_SPANS)))
     schema = "text string, n_words bigint, n_removed bigint"
     return with_computed(marked, ["text", "removed_spans"], schema, lambda: _cut_out)
@@ -91,9 +96,8 @@ def _anchor_runs(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield ids, row_hashes, starts, stops, scrambled(anchors[runs[:-1]]).view(np.int64)
 
 
-def _estimated_repeated(runs: DataFrame, anchors_per_plate: int) -> DataFrame:
+def _estimated_repeated(runs: DataFrame, plates: int) -> DataFrame:
     """The runs whose counters stand at two in every row of the merged sketch."""
-    plates = runs.count() // anchors_per_plate + 1
     rows = range(_SKETCH_ROWS)
     cells = " | ".join(f"shiftleft(1L, {row * _CELLS_PER_ROW} + int(anchor >> {4 * row} & 15))" for row in rows)
     located = runs.selectExpr("id", "row_hash", "start", "stop", f"(anchor >>> 16) % {plates} plate", f"{cells} cells")
@@ -130,18 +134,27 @@ def _add_plates(batch: pa.RecordBatch) -> Columns:
     return plates, once, twice, counts
 
 
-def _removed_spans(suspected: DataFrame, window_words: int) -> DataFrame:
-    """Group the windows that start within the texts' ``spans``, and merge those that a smaller id has too."""
+def _removed_spans(suspected: DataFrame, window_words: int, lanes: int) -> DataFrame:
+    """Group the windows that start within the texts' ``spans``, and merge those that a smaller id has too.
+
+    A window that is everywhere has a row for each block. In a corpus of very many blocks, those rows first compete in
+    several ``lanes``, and only the winners of the lanes meet in one task.
+    """
     schema = f"high bigint, low bigint, {_ROW}, start int, extent int, repeated boolean"
-    repeats = (
-        map_partitions(suspected, schema, partial(_digest_windows, window_words))
-        .withColumn("first_id", F.min("id").over(Window.partitionBy("high", "low")))
-        .where("repeated OR first_id < id")
-        .selectExpr("id", "row_hash", "start", f"start + extent + {window_words} stop")
-    )
+    windows = map_partitions(suspected, schema, partial(_digest_windows, window_words))
+    if lanes > 1:
+        windows = _competed(windows, F.pmod(F.xxhash64("id"), F.lit(lanes)))
+    repeats = _competed(windows).where("repeated").withColumn("stop", F.col("start") + F.col("extent") + window_words)
     return _merged_spans(repeats).withColumnRenamed("spans", "removed_spans")
 
 
+def _competed(windows: DataFrame, *lane: Column) -> DataFrame:
+    """Mark as ``repeated`` the windows that a smaller id has too, and scatter their digests, which are now spent."""
+    beaten = F.min("id").over(Window.partitionBy("high", "low", *lane)) < F.col("id")
+    outcome = {"repeated": F.expr("repeated OR beaten"), "high": F.expr("if(beaten, xxhash64(high, id), high)")}
+    return windows.withColumn("beaten", beaten).withColumns(outcome).drop("beaten")
+
+
 def _digest_windows(window_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """The digests of the windows that start within each text's ``spans``, grouped as far as one block allows.
 

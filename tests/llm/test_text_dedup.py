@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from crivo.llm import near_duplicates, queries
+from crivo.llm import near_duplicates, queries, substrings
 from crivo.llm.grouping import in_tiles
 from crivo.llm.minhash import MinHashScheme, least_unshared
 from crivo.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -83,6 +83,21 @@ def test_a_shared_template_costs_no_comparisons_and_hides_no_link(spark, monkeyp
     assert sum(tiles.count() for tiles in dealt) < len(texts) / 4
 
 
+def test_documents_that_are_mostly_template_do_not_meet_one_another_and_lose_no_link(spark, monkeypatch):
+    chance, dealt = Random(8), []
+    template = prose(chance, 164)
+    # The shortest two of these reach the threshold with the last text alone, and the rest with none.
+    sizes = [*chance.choices(range(44, 51), k=400), 30, 31, 16]
+    texts = [" ".join([template, *(f"w{at}x{word}" for word in range(size))]) for at, size in enumerate(sizes)]
+    monkeypatch.setattr(near_duplicates, "in_tiles", lambda *given: dealt.append(given[0]) or in_tiles(*given))
+    docs = documents(spark, texts)
+    found = near_duplicate_groups(docs, tile_rows=16)
+    assert_same_rows(found, by_sql(docs, queries.NEAR_DUPLICATES_SQL))
+    assert tuples_of(found.where("NOT kept"), "doc_id", "component_id") == [(401, 400), (402, 400)]
+    largest = dealt[0].groupBy("group").count().orderBy("count", ascending=False).first()
+    assert largest["count"] > 300 and dealt[0].where(f"group = {largest.group} AND NOT passive").count() <= 3
+
+
 def test_near_duplicates_among_repeated_rows_and_rows_without_an_id(spark):
     text = prose(Random(4), 100)
     docs = documents(spark, [text, text, text, text + " more", text + " more", None, None], [None, 1, 1, 2, 2, 3, 4])
@@ -97,6 +112,15 @@ def test_repeated_passages_equal_those_of_all_windows(spark, tiny_batches, eithe
     assert_same_rows(queries.repeated_passages(spark, str(tmp_path)), by_sql(docs, queries.REPEATED_PASSAGES_SQL))
 
 
+def test_windows_that_compete_in_lanes_first_give_the_same_result(spark, tiny_batches, cramped, monkeypatch, tmp_path):
+    monkeypatch.setattr(substrings, "_RUNS_PER_BLOCK", 100)
+    docs = documents(spark, planted_texts())
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 2
+    assert_same_rows(found, by_sql(docs, queries.REPEATED_PASSAGES_SQL))
+
+
 def test_what_is_left_keeps_its_white_space_even_behind_a_full_sketch(spark, either_route):
     long_text = " ".join(map(str, range(300_000)))
     rows = [
