@@ -2,12 +2,16 @@
 
 The findings of every check are recorded under the path and the version of the file that they came from. A run reads
 only the files that lack the findings of a check that is now due. So it makes no difference why they are lacking: the
-file may be new or rewritten, or have stopped being superseded, or a dictionary or an exclusion may have changed.
+file may be new, rewritten or no longer superseded, or a dictionary, an exclusion or a format may have changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crivo.functions.choices import translate
+from crivo.functions.formats import ValueFormat
 from crivo.operators.checks import CHECK_KEY, check_results, distinct_checks, find_offences
 from crivo.plans.data_audit import METRICS, REPORT_FOLDER, planned_checks, result_sections
 from crivo.plans.model_audit import note_rejected_files
@@ -28,7 +32,7 @@ STATE_FOLDER = "incremental_state"
 SAMPLE_FILES = "sample_files"
 
 _FILE_KEY = ["file_path", "file_version"]
-_FINDING_KEY = [*CHECK_KEY, *_FILE_KEY]
+_FINDING_KEY = [*CHECK_KEY, "validator", *_FILE_KEY]
 _FINDING_FIELDS = (
     "".join(f"{name} string, " for name in _FINDING_KEY)
     + "file_status string, fetched_rows bigint, evaluated_rows bigint, invalid_rows bigint, examples array<string>"
@@ -61,7 +65,7 @@ def run_incremental_audit(
                 lambda: planned_checks(options.catalog(loaded), None, options),
             ],
         )
-        checks = distinct_checks(candidates, F.col("schema_name"))
+        checks = distinct_checks(candidates, F.col("schema_name")).withColumn("validator", _validator(options.formats))
         due = materialize(checks.join(_counting(files), list(SAMPLE_KEY)))
 
         recorded = record.read() if record.exists() else local_frame(spark, [], _FINDING_FIELDS)
@@ -71,7 +75,7 @@ def run_incremental_audit(
             still_valid = still_valid.unionByName(_fresh_findings(lacking, files, samples, options))
         record.replace(still_valid)
 
-        findings = record.read().join(due, _FINDING_KEY, "left_semi").drop(*_FILE_KEY, "file_status")
+        findings = record.read().join(due, _FINDING_KEY, "left_semi").drop(*_FILE_KEY, "validator", "file_status")
         sections = result_sections(candidates, check_results(candidates, F.col("schema_name"), findings))
         previous = manifest.read() if manifest.exists() else files.limit(0)
         report.write(sections | {METRICS: _with_sample_states(sections[METRICS], files, previous)})
@@ -84,6 +88,12 @@ def run_incremental_audit(
     return report
 
 
+def _validator(formats: Sequence[ValueFormat]) -> Column:
+    """A digest of the check digit rules that judge a ``semantic_tag``, or ''. A check's pattern does not show them."""
+    rules = {spec.tag: repr(spec.document) for spec in reversed(formats) if spec.document}
+    return F.coalesce(F.md5(translate("semantic_tag", rules)), F.lit("")) if rules else F.lit("")
+
+
 def _counting(files: DataFrame) -> DataFrame:
     """The one file that counts for each ``SAMPLE_KEY``. Its name decides that, whatever it holds."""
     return files.where(F.col("status") == ACCEPTED).selectExpr("schema_name scope", "table_name table_key", *_FILE_KEY)

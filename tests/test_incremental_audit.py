@@ -1,9 +1,11 @@
 """Keeping a content audit current, against full runs. The files are made up for the tests, the damaged ones too."""
 
 import os
+from dataclasses import replace
 
 import pytest
 
+from crivo.functions.formats import CPF
 from crivo.operators.catalog import REQUIRED_COLUMNS
 from crivo.plans.data_audit import CANDIDATES, ISSUES, METRICS, run_data_audit
 from crivo.plans.incremental_audit import SAMPLE_FILES, run_incremental_audit
@@ -62,6 +64,19 @@ def test_a_rerun_reads_only_what_it_must_and_equals_a_full_run(spark, tmp_path):
             assert_same_rows(report.read(section).drop("file_path", "sample_state"), full.read(section))
 
 
+def test_a_change_of_validator_repeats_the_checks_that_it_judges_and_no_others(spark, tmp_path):
+    files = [("loja/pessoa.csv", b"NUM_CPF\n52998224725\n52998224700"), ("loja/cidade.csv", b"NOM_X\na")]
+    samples = FilesInTable(local_frame(spark, files, FILE_FIELDS))
+    dictionary = dictionary_of(spark, "pessoa.NUM_CPF", "cidade.NOM_X")
+    strict, lenient = (
+        run_incremental_audit(spark, dictionary, samples, str(tmp_path), AuditOptions(formats=(spec,)), stamp)
+        for stamp, spec in (("1", CPF), ("2", replace(CPF, document=None)))
+    )
+    assert files_read(lenient) == ["loja/pessoa.csv"]
+    for report, invalid_rows in ((strict, 1), (lenient, 0)):
+        assert tuples_of(report.read(METRICS).where("column_name = 'NUM_CPF'"), "invalid_rows")[-1] == (invalid_rows,)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_incremental_audit(spark, dictionary_of(spark), FilesInFolder(spark, f"{tmp_path}/absent"), str(tmp_path))
