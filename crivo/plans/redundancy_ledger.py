@@ -1,4 +1,4 @@
-"""Exact duplication figures for tables that grow, at the cost of shuffling only their new rows."""
+"""Exact duplication figures for tables that grow and are purged, at the cost of shuffling only the rows that change."""
 
 from collections.abc import Mapping
 
@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from crivo.functions.numbers import score
 from crivo.operators.redundancy import fingerprint_counts
-from crivo.sinks.bucketed import BucketedSegments
+from crivo.sinks.bucketed import BucketedSegments, segments_to_merge
 from crivo.sinks.versioned import VersionedTable
 
 _COLUMN = ["table_name", "column_name"]
 _VALUE = [*_COLUMN, "digest"]
 _COUNT_FIELDS = "table_name string, column_name string, digest binary, occurrences bigint"
 
+# Tables by name, as ``duplicate_counts`` takes them.
+Tables = Mapping[str, DataFrame]
+
 
 class RedundancyLedger:
-    """How often each value of some columns has occurred, kept below ``path``. There must be one writer at a time.
+    """How often each value of some columns occurs, kept below ``path``. There must be one writer at a time.
 
-    Every batch of rows adds a segment of fingerprint counts. All segments are bucketed alike, so a batch finds its
-    new values by a join in which nothing moves. When there are more than ``max_segments`` they are merged, again bucket
-    by bucket. A batch counts once the journal lists it, so one that was cut short can be added again.
+    Every batch adds a segment of fingerprint counts, which are negative for withdrawn rows. All segments are bucketed
+    alike, so a batch finds the earlier counts of its values by a join in which nothing moves. When there are more than
+    ``max_segments`` the small ones are merged, again bucket by bucket. A batch counts once the journal lists it, so
+    one that was cut short can be added again.
 
     The number of ``buckets`` is fixed by the first batch. Allow one for each ten million distinct values to come.
     """
@@ -29,34 +33,37 @@ class RedundancyLedger:
         self._spark, self._path, self._buckets, self._max_segments = spark, path, buckets, max_segments
         self._journal = VersionedTable(spark, f"{path}/journal")
 
-    def add(self, batch: str, tables: Mapping[str, DataFrame]) -> bool:
-        """Merge in the new rows of some tables, taken as by ``duplicate_counts``. A known ``batch`` changes nothing.
+    def add(self, batch: str, tables: Tables, withdrawn: Tables | None = None) -> bool:
+        """Merge in the new rows of some ``tables``, and take out the ``withdrawn`` ones. One of the two may be empty.
 
-        Returns whether the batch was new.
+        An updated row is withdrawn as it was and added as it is. Withdrawing a value more often than it has been added
+        is an error, which leaves the figures as they were. Returns whether the ``batch`` was new; a known one changes
+        nothing.
         """
+        if not tables and not withdrawn:
+            raise ValueError("A batch needs a table to add or to withdraw")
         batches, segments, store = self._state()
         if batch in batches:
             return False
-        columns, counts = fingerprint_counts(tables)
-        segment = store.write(counts.repartition(store.buckets, *_VALUE))
+        columns, counts = _signed_counts(tables, withdrawn)
+        segment = store.write(_summed(counts.repartition(store.buckets, *_VALUE)))
 
         own = store.read([segment])
-        unseen = own.join(store.read(segments), _VALUE, "left_anti") if segments else own
         entries = (
-            columns.join(own.groupBy(*_COLUMN).agg(F.sum("occurrences").alias("added_rows")), _COLUMN, "left")
-            .join(unseen.groupBy(*_COLUMN).agg(F.count("*").alias("added_values")), _COLUMN, "left")
+            columns.join(_effects(own, store.read(segments) if segments else own.limit(0)), _COLUMN, "left")
             .fillna(0)
             .withColumns({"batch": F.lit(batch), "batch_no": F.lit(len(batches) + 1)})
             .withColumns({"segment": F.lit(segment), "buckets": F.lit(store.buckets)})
         )
         journal = self._journal.read().unionByName(entries) if batches else entries
         if len(segments) >= self._max_segments:
-            journal = journal.withColumn("segment", F.lit(store.write(_summed(store.read([*segments, segment])))))
+            small = segments_to_merge({name: store.size(name) for name in [*segments, segment]})
+            journal = journal.replace(small, store.write(_summed(store.read(small))), "segment")
         self._journal.replace(journal)
         return True
 
     def history(self) -> DataFrame:
-        """Per column and ``batch``: the ``added_rows``, and the duplication figures of all batches up to that one."""
+        """Per column and ``batch``: the ``added_rows`` less those withdrawn, and the duplication figures after it."""
         so_far = Window.partitionBy(*_COLUMN).orderBy("batch_no")
         totals = {"evaluated_rows": F.sum("added_rows").over(so_far), "valid_rows": F.sum("added_values").over(so_far)}
         entries = self._journal.read().withColumns(totals).select(*_COLUMN, "batch_no", "batch", "added_rows", *totals)
@@ -68,10 +75,18 @@ class RedundancyLedger:
         return _scored(self._journal.read().groupBy(*_COLUMN).agg(*totals))
 
     def counts(self) -> DataFrame:
-        """The ``occurrences`` of every ``digest`` of every column in all batches, of which there must be one."""
+        """The ``occurrences`` of every ``digest`` that a column holds after all batches, of which there must be one."""
         _, segments, store = self._state()
         return _summed(store.read(segments))
 
+    def obsolete_folders(self) -> list[str]:
+        """Old journals, and the segments that were merged or never counted. Ask while no batch is being added.
+
+        Removing them is left to the site's retention policy.
+        """
+        _, segments, store = self._state()
+        return [*self._journal.obsolete_folders(), *store.folders_except(segments)]
+
     def _state(self) -> tuple[set[str], list[str], BucketedSegments]:
         """The names of the batches so far and of the segments that hold them, and the store of those."""
         known = []
@@ -82,8 +97,34 @@ class RedundancyLedger:
         return {row.batch for row in known}, sorted({row.segment for row in known}), store
 
 
+def _signed_counts(added: Tables, withdrawn: Tables | None) -> tuple[DataFrame, DataFrame]:
+    """The ``fingerprint_counts`` of both, those of the withdrawn rows negated."""
+    if not withdrawn:
+        return fingerprint_counts(added)
+    columns, counts = fingerprint_counts(withdrawn)
+    counts = counts.withColumn("occurrences", -F.col("occurrences"))
+    if not added:
+        return columns, counts
+    added_columns, added_counts = fingerprint_counts(added)
+    return columns.unionByName(added_columns).distinct(), counts.unionByName(added_counts)
+
+
+def _effects(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per column, by how much the ``changes`` raise the number of its rows and of its distinct values."""
+    held = (
+        changes.withColumnRenamed("occurrences", "change")
+        .join(stored, _VALUE, "left")
+        .groupBy(*_VALUE, "change")
+        .agg(F.coalesce(F.sum("occurrences"), F.lit(0)).alias("before"))
+    )
+    before, after = F.col("before"), F.col("before") + F.col("change")
+    overdrawn = F.raise_error(F.format_string("A value of %s.%s is withdrawn more often than it was added", *_COLUMN))
+    gained = F.when(after < 0, overdrawn).otherwise((after > 0).cast("int") - (before > 0).cast("int"))
+    return held.groupBy(*_COLUMN).agg(F.sum("change").alias("added_rows"), F.sum(gained).alias("added_values"))
+
+
 def _summed(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*_VALUE).agg(F.sum("occurrences").alias("occurrences"))
+    return counts.groupBy(*_VALUE).agg(F.sum("occurrences").alias("occurrences")).where("occurrences != 0")
 
 
 def _scored(totals: DataFrame) -> DataFrame:

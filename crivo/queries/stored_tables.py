@@ -124,6 +124,30 @@ def redundancy_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return history.select(F.col("batch").alias("quarter"), "column_name", "added_rows", *_COUNTS)
 
 
+def rolling_redundancy(spark: SparkSession, folder: str, months_kept: int = 3) -> DataFrame:
+    """For each month with deliveries, the exact duplication in the descriptive columns of the last months' invoices.
+
+    Unlike a running total, it shows when the duplication recedes. The ledger takes each month's invoices in once, and
+    out again once they are older than ``months_kept``, so the work does not grow with the length of the window.
+    """
+    invoices, received = Warehouse(spark, folder).table(INVOICES), F.col("dat_recepcao")
+    ledger = RedundancyLedger(spark, new_folder(spark, "ledger"), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def delivered(start: Column, stop: Column) -> dict[str, DataFrame]:
+        period = invoices.where((received >= start) & (received < stop))
+        return {INVOICES: period.select(*tax_office.DESCRIPTIVE_COLUMNS[INVOICES])}
+
+    first_days = sorted(day for (day,) in invoices.select(F.trunc(received, "month")).distinct().collect() if day)
+    months, kept_since = {day.isoformat()[:7]: F.lit(day) for day in first_days}, None
+    for month, start in (months or {"no invoices": F.current_date()}).items():
+        window_start = F.add_months(start, 1 - months_kept)
+        expired = None if kept_since is None else delivered(kept_since, window_start)
+        ledger.add(month, delivered(start, F.add_months(start, 1)), expired)
+        kept_since = window_start
+    history = ledger.history().where(F.col("batch").isin(list(months)))
+    return history.select(F.col("batch").alias("month"), "column_name", *_COUNTS)
+
+
 def top_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The five most repeated values of each descriptive column."""
     return redundancy.top_duplicates(_descriptive_columns(spark, folder))

@@ -5,13 +5,17 @@ in which it is written or opened. Nothing stays in the catalog, so the folders s
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crivo.runtime.filesystem import NewFolder, uri
+from crivo.runtime.filesystem import NewFolder, child_names, uri
+from crivo.runtime.frames import stored_bytes
+
+# A segment joins a merge of smaller ones if they have this share of its size between them.
+_WORTH_MERGING = 0.5
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,12 @@ class BucketedSegments:
             )
             return self.spark.table(name)
 
+    def size(self, segment: str) -> int:
+        return stored_bytes(self.read([segment]))
+
+    def folders_except(self, segments: Collection[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in child_names(self.spark, self.path) if name not in segments]
+
     @contextmanager
     def _passing_name(self) -> Iterator[str]:
         name = f"crivo_{uuid.uuid4().hex}"
@@ -49,3 +59,14 @@ class BucketedSegments:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def segments_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """The two smallest segments, and each larger one for as long as it does not dwarf those before it.
+
+    A large segment thus waits until the small ones have grown, instead of being rewritten at every merge.
+    """
+    names, taken = sorted(sizes, key=sizes.get), 2
+    while taken < len(names) and sum(map(sizes.get, names[:taken])) >= _WORTH_MERGING * sizes[names[taken]]:
+        taken += 1
+    return names[:taken]

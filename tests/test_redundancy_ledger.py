@@ -1,6 +1,7 @@
 """Merging batches into stored fingerprint counts, against a count of everything at once."""
 
 import re
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from crivo.operators.redundancy import duplicate_counts, fingerprint_counts
 from crivo.plans.redundancy_ledger import RedundancyLedger
 from crivo.runtime.frames import local_frame, union_all
+from crivo.sinks.bucketed import segments_to_merge
 from crivo.sinks.versioned import VersionedTable
 from tests.helpers import assert_same_rows, final_plan
 
@@ -48,7 +50,56 @@ def test_stored_counts_are_never_shuffled(spark, tmp_path, monkeypatch, cramped)
 
     monkeypatch.setattr(VersionedTable, "replace", watched)
     for seed in range(3):
-        ledger.add(str(seed), {"t": batch_of(spark, seed)})
-    assert "LeftAnti" in plans[-1] and plans[-1].count("Bucketed: true") == 2
+        ledger.add(str(seed), {"t": batch_of(spark, seed)}, {"t": batch_of(spark, 0)} if seed == 2 else None)
+    assert re.search(r"SortMergeJoin .*digest", plans[-1]) and plans[-1].count("Bucketed: true") == 2
     assert not re.search(r"Exchange .*digest", plans[-1])
     assert "Exchange" not in final_plan(ledger.counts())
+
+
+def test_withdrawn_rows_leave_exactly_and_may_come_back(spark, tmp_path):
+    ledger = RedundancyLedger(spark, str(tmp_path), buckets=2, max_segments=3)
+    first, second = ({"t": batch_of(spark, seed)} for seed in range(2))
+    nothing = {"t": first["t"].limit(0)}
+    steps = [(first, None, first), (second, first, second), ({}, second, nothing), (first, {}, first)]
+    for number, (added, withdrawn, left) in enumerate(steps):
+        ledger.add(str(number), added, withdrawn)
+        assert_same_rows(ledger.current().drop("valid_rows", "score"), duplicate_counts(left))
+
+    with pytest.raises(Exception, match=r"A value of t\.no\w+ is withdrawn more often"):
+        ledger.add("too many", {}, second)
+    with pytest.raises(ValueError, match="needs a table"):
+        ledger.add("nothing", {})
+    assert_same_rows(ledger.counts(), fingerprint_counts(first)[1])
+
+
+def test_small_batches_leave_a_large_segment_alone_even_when_they_withdraw_from_it(spark, tmp_path):
+    def notes(start: int, stop: int):
+        return {"t": spark.range(start, stop).selectExpr("md5(string(id)) AS nota")}
+
+    def segments_in_use() -> set[str]:
+        return {Path(file).parent.name for file in ledger.counts().inputFiles()}
+
+    ledger = RedundancyLedger(spark, str(tmp_path), buckets=2, max_segments=2)
+    ledger.add("large", notes(0, 5000))
+    large = segments_in_use()
+    ledger.add("purge", {}, notes(0, 10))
+    ledger.add("small", notes(4995, 5005))
+    live = segments_in_use()
+    assert large < live and len(live) == 2
+    assert ledger.current().select("evaluated_rows", "valid_rows").first() == (5000, 4995)
+    assert ledger.counts().selectExpr("sum(occurrences)", "count(*)").first() == (5000, 4995)
+
+    obsolete = {Path(folder).name for folder in ledger.obsolete_folders()}
+    merged = {folder.name for folder in (tmp_path / "counts").iterdir()} - live
+    assert len(merged) == 2 and obsolete == merged | {"table_version=1", "table_version=2"}
+
+
+def test_a_thousand_batches_are_each_rewritten_only_a_few_times():
+    sizes, rewritten = {}, 0
+    for batch in range(1000):
+        sizes[f"batch {batch}"] = 1
+        if len(sizes) > 8:
+            sizes[f"merge {batch}"] = sum(map(sizes.pop, segments_to_merge(sizes)))
+            rewritten += sizes[f"merge {batch}"]
+    # Merging all segments each time would rewrite a batch 62 times on average.
+    assert sum(sizes.values()) == 1000 and rewritten < 10 * 1000
