@@ -4,10 +4,12 @@ import re
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from crivo.operators.redundancy import duplicate_counts, fingerprint_counts
 from crivo.plans.redundancy_ledger import RedundancyLedger
+from crivo.queries.stored_tables import rolling_redundancy
 from crivo.runtime.frames import local_frame, union_all
 from crivo.sinks.bucketed import segments_to_merge
 from crivo.sinks.versioned import VersionedTable
@@ -94,6 +96,12 @@ def test_small_batches_leave_a_large_segment_alone_even_when_they_withdraw_from_
     assert len(merged) == 2 and obsolete == merged | {"table_version=1", "table_version=2"}
 
 
+def test_no_invoices_give_no_months(spark, data_dir, tmp_path):
+    name = "nota_fiscal.parquet"
+    pq.write_table(pq.read_schema(data_dir / "sf0.001" / name).empty_table(), tmp_path / name)
+    assert rolling_redundancy(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_thousand_batches_are_each_rewritten_only_a_few_times():
     sizes, rewritten = {}, 0
     for batch in range(1000):
