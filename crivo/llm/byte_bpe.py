@@ -57,7 +57,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     shared_ranks = docs.sparkSession.sparkContext.broadcast(dict(ranks))
     buckets = tasks_by_volume(docs, "text")
     texts = spread(docs.select(F.col("doc_id").cast("bigint"), "text"))
-    sent = map_partitions(texts, _PARCEL, partial(_explode_blocks, buckets)).repartition(buckets, "route")
+    sent = _sent_to_buckets(texts, buckets)
     answered = map_partitions(sent, _PARCEL, lambda batches: _encode_words(shared_ranks.value, batches))
     return map_groups(answered, ["block"], "doc_id bigint, n_tokens bigint, token_ids binary", _reassemble, buckets)
 
@@ -109,6 +109,12 @@ def merge_bytes(ranks: Mapping[bytes, int], word: bytes) -> list[int]:
     return [ranks[word[start : stops[start]]] for start in range(size) if stops[start]]
 
 
+def _sent_to_buckets(texts: DataFrame, buckets: int) -> DataFrame:
+    """The parcels of the texts, in a partition per bucket. Hashing the routes would leave a third of those empty."""
+    parcels = map_partitions(texts, _PARCEL, partial(_explode_blocks, buckets))
+    return parcels.repartitionById(buckets, F.pmod("route", F.lit(buckets)).cast("int"))
+
+
 def _explode_blocks(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for serial, block in enumerate(blocks(batches, WORD_BLOCK_BYTES)):
         # The name covers the content, so parcels from two attempts that saw different rows can never be mixed up.

@@ -37,6 +37,12 @@ def test_bpe_gives_the_ids_of_tiktoken_and_decodes_them_again(spark, tiny_batche
     assert all(row["n_tokens"] == len(unpacked(row["token_ids"])) for row in found)
 
 
+def test_every_bucket_of_words_has_a_task_of_its_own(spark):
+    parcels = byte_bpe._sent_to_buckets(documents(spark, [" ".join(map(str, range(1000)))]), 16)
+    places = tuples_of(parcels.selectExpr("doc_ids IS NULL", "route", "spark_partition_id()"))
+    assert sorted((route, task) for has_words, route, task in places if has_words) == [(at, at) for at in range(16)]
+
+
 def test_bpe_of_nothing_and_of_unknown_ids(spark):
     ranks = {bytes([byte]): byte for byte in range(256)}
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0
