@@ -1,6 +1,7 @@
 """Graph algorithms on DataFrames of edges. They run until they are done, however long the chains are."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crivo.runtime.frames import union_all, union_of_batches
 from crivo.runtime.scratch import Relay, materialize
-from crivo.runtime.skew import fits_broadcast, lookup_join, row_bytes, salted_join
+from crivo.runtime.skew import lookup_join, measured_bytes, row_bytes, salted_join, shuffle_join
 from crivo.runtime.tuning import BROADCAST_BYTES, TARGETS_PER_SEARCH
 
 _WORD_BITS = 64
@@ -88,7 +89,7 @@ def reachability(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
             nodes.withColumns({"source": F.col("node"), "stays": F.lit(True)})
         )
     )
-    small = fits_broadcast(steps)
+    routes = _Routes(steps, within)
 
     # Sorting puts the nodes of one graph into the same few words.
     in_order = links.select(*within, F.col("target").alias("node")).distinct().orderBy(*within, "node")
@@ -98,7 +99,7 @@ def reachability(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     (most_targets,) = targets.groupBy(*within).count().agg(F.max("count")).first()
     batches = (most_targets or 0) // max(TARGETS_PER_SEARCH.of(edges.sparkSession), _WORD_BITS) + 1
     counters = union_of_batches(
-        _search(targets.where(F.col("word") % batches == batch), steps, within, small) for batch in range(batches)
+        _search(targets.where(F.col("word") % batches == batch), routes, within) for batch in range(batches)
     )
     return counters.groupBy(*within, "node").agg(
         *(F.sum(name).alias(name) for name in ("reaches", "reached_by")),
@@ -106,14 +107,40 @@ def reachability(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _search(targets: DataFrame, steps: DataFrame, within: Sequence[str], small: bool) -> DataFrame:
+class _Routes:
+    """Joins a search's state to the steps that leave its nodes.
+
+    Every pass that broadcasts the steps sends them through the driver again, so all passes share one allowance.
+    """
+
+    def __init__(self, steps: DataFrame, within: Sequence[str]):
+        self._steps, self._within, self._keys = steps, within, [*within, "node"]
+        self._size, self._allowance = measured_bytes(steps), BROADCAST_BYTES.of(steps.sparkSession)
+
+    @cached_property
+    def _degrees(self) -> DataFrame:
+        return materialize(self._steps.groupBy(*self._keys).count())
+
+    def for_pass(self, start: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """The join for each level of the pass from ``start``. Graphs that have no state there are not shuffled."""
+        steps = self._steps
+        if self._size <= self._allowance:
+            self._allowance -= self._size
+            return lambda state: state.join(F.broadcast(steps), self._keys)
+        if self._within:
+            steps = materialize(salted_join(steps, start.select(*self._within).distinct(), self._within, "left_semi"))
+        return lambda state: salted_join(steps, state, self._keys, "inner", self._degrees)
+
+
+def _search(targets: DataFrame, routes: _Routes, within: Sequence[str]) -> DataFrame:
     """Each node's counters with respect to these targets alone."""
     own_bit = "shiftleft(1L, bit)"
     state = targets.selectExpr(*within, "node", "word", f"{own_bit} own", f"{own_bit} frontier", "0L heard", "0 depth")
     settled = []
     for first_level in count(1, _STEPS_PER_PASS):
+        with_steps = routes.for_pass(state)
         for level in range(first_level, first_level + _STEPS_PER_PASS):
-            state = _spread(state, steps, within, level, small)
+            state = _spread(with_steps(state), within, level)
         state = materialize(state)
         moving = state.where("frontier != 0").select("word").distinct()
         moving_bytes = moving.count() * _WORD_BITS
@@ -124,10 +151,9 @@ def _search(targets: DataFrame, steps: DataFrame, within: Sequence[str], small:
         state = lookup_join(state, moving, ["word"], "left_semi", few)
 
 
-def _spread(state: DataFrame, steps: DataFrame, within: Sequence[str], level: int, small: bool) -> DataFrame:
+def _spread(taken: DataFrame, within: Sequence[str], level: int) -> DataFrame:
     """One level of the search: each node hears of the targets that its successors first reached a level earlier."""
     keys = [*within, "node"]
-    taken = state.join(F.broadcast(steps), keys) if small else salted_join(steps, state, keys, "inner")
     merged = (
         taken.where("stays OR frontier != 0")
         .groupBy(*within, F.col("source").alias("node"), "word")
@@ -152,12 +178,11 @@ def _count_reach(state: DataFrame, targets: DataFrame, within: Sequence[str]) ->
         F.expr("bool_or(heard & own != 0) in_cycle"),
     )
     per_bit = F.expr("array(" + ", ".join(f"sum(getbit(others, {bit}))" for bit in range(_WORD_BITS)) + ")")
-    incoming = (
+    by_bit = (
         state.select("word", others.alias("others"))
         .groupBy("word")
         .agg(per_bit.alias("per_bit"))
         .select("word", F.posexplode_outer("per_bit").alias("bit", "reached_by"))
-        .join(targets, ["word", "bit"])
-        .drop("word", "bit")
     )
-    return outgoing.join(incoming, [*within, "node"], "left").fillna(0, ["reached_by"])
+    incoming = shuffle_join(by_bit, targets, ["word", "bit"], "inner").drop("word", "bit")
+    return shuffle_join(outgoing, incoming, [*within, "node"]).fillna(0, ["reached_by"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crivo.operators.graphs import connected_components, reachability
+from crivo.runtime.skew import shuffle_join
 
 _NODE = ["schema_name", "node"]
 
@@ -25,7 +26,7 @@ def table_clusters(referenced: DataFrame) -> DataFrame:
 def dependency_reach(referenced: DataFrame) -> DataFrame:
     """How many tables each table depends on, and how many depend on it: the impact of changing it."""
     reach = reachability(_edges(referenced), within=["schema_name"])
-    return _tables(referenced).join(reach, _NODE, "left").fillna(0).fillna(False).select(
+    return shuffle_join(_tables(referenced), reach, _NODE).fillna(0).fillna(False).select(
         "schema_name",
         F.col("node").alias("table_name"),
         F.col("reaches").alias("depends_on"),

@@ -1,13 +1,16 @@
 """Graph algorithms against a plain search from every node."""
 
+import re
 from collections import defaultdict
 from pathlib import Path
 from random import Random
 
+from crivo.operators import graphs
 from crivo.operators.graphs import component_stars, connected_components, reachability
 from crivo.runtime.frames import local_frame
-from crivo.runtime.scratch import shared_folder
-from tests.helpers import tuples_of
+from crivo.runtime.scratch import materialize, shared_folder
+from crivo.runtime.tuning import BROADCAST_BYTES, session_settings
+from tests.helpers import final_plan, tuples_of
 
 SCHEMA = "graph string, source int, target int"
 
@@ -67,3 +70,19 @@ def test_the_passes_over_a_long_chain_leave_one_scratch_table(spark):
     stars, _ = component_stars(spark.range(40).selectExpr("id AS source", "id + 1 AS target"))
     assert len(set(shared.glob("crivo-*")) - before) == 1
     assert sorted(tuples_of(stars)) == [(node, 0) for node in range(1, 41)]
+
+
+def test_a_deep_search_broadcasts_its_graph_only_as_often_as_the_limit_covers(spark, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(graphs, "materialize", recording)
+    chain = local_frame(spark, [("chain", n, n + 1) for n in range(6)], SCHEMA)
+    # Enough for the 13 steps of this graph once, but not twice.
+    with session_settings(spark, {BROADCAST_BYTES.key: 2000}):
+        found = tuples_of(reachability(chain, within=["graph"]), "node", "reaches", "reached_by", "depth")
+    assert found == [(n, 6 - n, n, 6 - n) for n in range(7)]
+    assert sum(bool(re.search(r"BroadcastHashJoin \[[^]]*node#", plan)) for plan in plans) == 1

@@ -9,7 +9,7 @@ from crivo.errors import AuditInputError
 from crivo.runtime.scratch import Relay, materialize, scratch_scope, shared_folder
 from crivo.runtime.skew import lookup_join, number_rows, salted_join, sieved, top_rows
 from crivo.runtime.tuning import session_settings
-from tests.helpers import assert_same_rows, tuples_of
+from tests.helpers import assert_same_rows, final_plan, tuples_of
 
 
 @pytest.fixture
@@ -31,6 +31,11 @@ def test_a_salted_join_spreads_the_copies_of_a_hot_key(spark, skewed, cramped):
     assert sum(tasks.values()) > 2000 and max(tasks.values()) < 700
 
 
+def test_a_salted_join_shuffles_entries_that_compress_well(spark, skewed):
+    entries = materialize(spark.range(301).selectExpr("id AS key", "repeat('x', 1000) AS payload"))
+    assert "SortMergeJoin" in final_plan(salted_join(skewed, entries, ["key"]))
+
+
 def test_rows_are_numbered_across_blocks(spark, cramped):
     serials = [-7, -2, 0, 1, 2, 3, 40, 2**62]
     rows = spark.range(2).select(F.col("id").alias("key"), F.explode(F.lit(serials[::-1])).alias("serial"))
