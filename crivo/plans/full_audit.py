@@ -50,7 +50,8 @@ class _StageFailed(Exception):
 class FullAudit:
     """A run of the design audit and the content audit, identified by its output folder and run stamp.
 
-    Its reports always have a folder per schema, since that is what lets one schema be written again by itself.
+    Its reports have a folder per schema or, where there are too many schemas, per wave. So unfinished work can be
+    written again without touching a file of a finished schema.
     """
 
     def __init__(
@@ -66,8 +67,9 @@ class FullAudit:
         data_audit.require_sample_source(samples)
         self.spark, self.dictionary, self.samples = spark, dictionary, samples
         self.options, self.replies = options, replies
+        schema_folders = options.schema_folders or None
         self.model_report, self.data_report = (
-            Report(spark, f"{output_folder}/{audit.REPORT_FOLDER}", run_stamp, options.report_format)
+            Report(spark, f"{output_folder}/{audit.REPORT_FOLDER}", run_stamp, options.report_format, schema_folders)
             for audit in (model_audit, data_audit)
         )
         self.ledger = VersionedTable(spark, f"{output_folder}/schema_status/{run_stamp}", key=["schema_name"])
@@ -82,13 +84,16 @@ class FullAudit:
         with scratch_scope():
             loaded = self.dictionary.load(self.spark)
             self._open(loaded)
-            unfinished = self.ledger.read().where(f"status != '{SUCCESS}' AND stage IS DISTINCT FROM 'load'")
+            statuses = self.ledger.read()
+            unfinished = statuses.where(f"status != '{SUCCESS}' AND stage IS DISTINCT FROM 'load'")
             occupied = unfinished.select(_wave_number(waves)).distinct().collect()
             due = [_Wave(number, waves) for (number,) in sorted(occupied)][:stop_after]
             if due:
                 schemas = unfinished.select("schema_name").where(reduce(or_, (wave.holds for wave in due)))
-                catalog = materialize(lookup_join(self.options.catalog(loaded), schemas, ["schema_name"], "left_semi"))
-                self._work_through(due, schemas, catalog)
+                lines = lookup_join(loaded.lines, schemas, ["schema_name"], "left_semi")
+                for report in (self.model_report, self.data_report):
+                    report.lay_out_for(statuses)
+                self._work_through(due, schemas, materialize(self.options.catalog(loaded._replace(lines=lines))))
             self.summary.replace(self.ledger.read())
         return self.summary.read()
 
@@ -131,10 +136,13 @@ class FullAudit:
         return None
 
     def _audit(self, schemas: DataFrame, catalog: DataFrame) -> None:
+        # Only a success raises this number, so each attempt takes the place of an unfinished one before it.
+        batch = self.ledger.read().where(F.col("status") == SUCCESS).count()
+
         def stage(name: str, report: Report, build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
             try:
                 sections = build()
-                report.write(sections, resume=True)
+                report.write(sections, batch)
             except Exception as error:
                 raise _StageFailed(name, f"{type(error).__name__}: {error}".splitlines()[0]) from error
             return sections
