@@ -1,9 +1,13 @@
 """Reports on more schemas than should have a folder each. The dictionaries are made up for the tests."""
 
+import json
+from zlib import crc32
+
 import pytest
 
-from crivo.plans import data_audit, model_audit
+from crivo.plans import context_export, data_audit, model_audit
 from crivo.plans.full_audit import FullAudit
+from crivo.plans.options import AuditOptions
 from crivo.sinks.reports import MAX_SCHEMA_FOLDERS, SCHEMA_GROUPS, Report
 from crivo.sources.dictionaries import UnifiedExport
 from tests.helpers import assert_same_rows, export_of, fetched_of, final_plan, tuples_of
@@ -32,6 +36,18 @@ def test_many_schemas_share_folders_and_read_back_unchanged(spark, tmp_path, fil
     assert tuples_of(report.read_all_runs("notes").groupBy("run_stamp").count()) == [("few", 1), ("many", len(NAMES))]
 
 
+def test_the_context_of_one_among_many_schemas_is_found_by_its_name(spark, dictionary, tmp_path):
+    model_audit.run_model_audit(spark, dictionary, str(tmp_path), AuditOptions(save_context=True), run_stamp="s")
+    for section in (context_export.TABLES, context_export.COLUMNS):
+        run = tmp_path / context_export.REPORT_FOLDER / section / "run_stamp=s"
+        assert len(list(run.rglob("part-*"))) <= SCHEMA_GROUPS
+        (saved,) = run.glob(f"schema_name_group={crc32(b's7') % SCHEMA_GROUPS}/*.json")
+        schemas = [json.loads(line)["schema_name"] for line in saved.read_text(encoding="utf-8").splitlines()]
+        assert "s7" in schemas and schemas == sorted(schemas)
+    summary = context_export.summarize_export(context_export.context_report(spark, str(tmp_path), "s"))
+    assert set(tuples_of(summary, "schema_name", "table_entries", "column_entries")) == {(name, 1, 1) for name in NAMES}
+
+
 def test_an_audit_of_many_schemas_resumes_after_a_stop_inside_a_wave(
     spark, dictionary, tmp_path, through_hadoop, monkeypatch
 ):
