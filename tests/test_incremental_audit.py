@@ -14,7 +14,7 @@ from crivo.runtime.frames import local_frame
 from crivo.sources.dictionaries import DictionaryFiles
 from crivo.sources.file_sets import FilesInFolder, FilesInTable
 from crivo.sources.sample_files import SampleFiles
-from tests.helpers import assert_same_rows, tuples_of, write_tree
+from tests.helpers import assert_same_rows, final_plan, tuples_of, write_tree
 
 FILE_FIELDS = "file_path string, file_bytes binary"
 
@@ -77,6 +77,13 @@ def test_a_change_of_validator_repeats_the_checks_that_it_judges_and_no_others(s
         assert tuples_of(report.read(METRICS).where("column_name = 'NUM_CPF'"), "invalid_rows")[-1] == (invalid_rows,)
 
 
+def test_reading_a_catalog_does_not_parse_its_files_again(spark):
+    loaded = dictionary_of(spark, "pessoa.NUM_CPF", "vw_pessoa.NUM_CPF").load(spark)
+    catalog = AuditOptions(exclusions=["VW_"]).catalog(loaded)
+    assert tuples_of(catalog, "table_name") == [("pessoa",)]
+    assert "regexp_extract_all" not in final_plan(catalog)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_incremental_audit(spark, dictionary_of(spark), FilesInFolder(spark, f"{tmp_path}/absent"), str(tmp_path))
