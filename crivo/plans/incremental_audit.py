@@ -3,6 +3,8 @@
 The findings of every check are recorded under the path and the version of the file that they came from. A run reads
 only the files that lack the findings of a check that is now due. So it makes no difference why they are lacking: the
 file may be new, rewritten or no longer superseded, or a dictionary, an exclusion or a format may have changed.
+
+Dictionary files are parsed only when their contents have changed. The checks are planned anew in every run.
 """
 
 from collections.abc import Sequence
@@ -10,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crivo import __version__
 from crivo.functions.choices import translate
 from crivo.functions.formats import ValueFormat
+from crivo.operators.catalog import EXTRAS
 from crivo.operators.checks import CHECK_KEY, check_results, distinct_checks, find_offences
 from crivo.plans.data_audit import METRICS, REPORT_FOLDER, planned_checks, result_sections
 from crivo.plans.model_audit import note_rejected_files
@@ -21,7 +25,7 @@ from crivo.runtime.scratch import materialize, scratch_scope
 from crivo.runtime.skew import lookup_join
 from crivo.sinks.reports import Report
 from crivo.sinks.versioned import VersionedTable
-from crivo.sources.dictionaries import ACCEPTED, DictionarySource
+from crivo.sources.dictionaries import ACCEPTED, Dictionary, DictionaryFiles, DictionaryFolder, DictionarySource
 from crivo.sources.file_sets import FileSet
 from crivo.sources.sample_files import SampleFiles, with_sample_names
 from crivo.sources.samples import SAMPLE_KEY
@@ -57,12 +61,12 @@ def run_incremental_audit(
     record = VersionedTable(spark, f"{output_folder}/{STATE_FOLDER}/findings")
     manifest = VersionedTable(spark, f"{output_folder}/{STATE_FOLDER}/files")
     with report.recorded_run(), scratch_scope():
-        loaded = dictionary.load(spark)
+        loaded = _parsed_dictionary(spark, dictionary, f"{output_folder}/{STATE_FOLDER}/dictionaries")
         files, candidates = concurrently(
             spark,
             [
                 lambda: materialize(with_sample_names(samples.versions())),
-                lambda: planned_checks(options.catalog(loaded), None, options),
+                lambda: planned_checks(options.catalog(Dictionary(loaded.lines)), None, options),
             ],
         )
         checks = distinct_checks(candidates, F.col("schema_name")).withColumn("validator", _validator(options.formats))
@@ -74,20 +78,40 @@ def run_incremental_audit(
         if not lacking.isEmpty():
             still_valid = still_valid.unionByName(_fresh_findings(lacking, files, samples, options))
         record.replace(still_valid)
+        known = record.read()
+
+        def write_sections() -> None:
+            findings = known.join(due, _FINDING_KEY, "left_semi").drop(*_FILE_KEY, "validator", "file_status")
+            sections = result_sections(candidates, check_results(candidates, F.col("schema_name"), findings))
+            previous = manifest.read() if manifest.exists() else files.limit(0)
+            report.write(sections | {METRICS: _with_sample_states(sections[METRICS], files, previous)})
 
-        findings = record.read().join(due, _FINDING_KEY, "left_semi").drop(*_FILE_KEY, "validator", "file_status")
-        sections = result_sections(candidates, check_results(candidates, F.col("schema_name"), findings))
-        previous = manifest.read() if manifest.exists() else files.limit(0)
-        report.write(sections | {METRICS: _with_sample_states(sections[METRICS], files, previous)})
+        def write_notes() -> None:
+            statuses = materialize(_file_statuses(files, known, lacking))
+            report.write_notes(SAMPLE_FILES, statuses)
+            note_rejected_files(report, "rejected_sample_files", statuses)
+            note_rejected_files(report, "rejected_files", loaded.files)
 
-        statuses = materialize(_file_statuses(files, record.read(), lacking))
-        report.write_notes(SAMPLE_FILES, statuses)
-        note_rejected_files(report, "rejected_sample_files", statuses)
-        note_rejected_files(report, "rejected_files", loaded.files)
+        concurrently(spark, [write_sections, write_notes])
         manifest.replace(files)
     return report
 
 
+def _parsed_dictionary(spark: SparkSession, source: DictionarySource, folder: str) -> Dictionary:
+    """The dictionary. What files say is kept in ``folder`` under their digest, for later runs to find."""
+    if not isinstance(source, (DictionaryFiles, DictionaryFolder)):
+        return source.load(spark)
+    home = f"{folder}/{__version__}-{source.digest(spark)}"
+    lines, files = (VersionedTable(spark, f"{home}/{part}") for part in Dictionary._fields)
+    if not lines.exists():
+        loaded = source.load(spark)
+        # The lines come last, since they mark the record as complete.
+        if loaded.files is not None:
+            files.replace(loaded.files)
+        lines.replace(loaded.lines.drop(EXTRAS))
+    return Dictionary(lines.read(), files.read() if files.exists() else None)
+
+
 def _validator(formats: Sequence[ValueFormat]) -> Column:
     """A digest of the check digit rules that judge a ``semantic_tag``, or ''. A check's pattern does not show them."""
     rules = {spec.tag: repr(spec.document) for spec in reversed(formats) if spec.document}

@@ -11,7 +11,7 @@ from crivo.plans.data_audit import CANDIDATES, ISSUES, METRICS, run_data_audit
 from crivo.plans.incremental_audit import SAMPLE_FILES, run_incremental_audit
 from crivo.plans.options import AuditOptions
 from crivo.runtime.frames import local_frame
-from crivo.sources.dictionaries import DictionaryFiles
+from crivo.sources.dictionaries import DictionaryFiles, DictionaryFolder
 from crivo.sources.file_sets import FilesInFolder, FilesInTable
 from crivo.sources.sample_files import SampleFiles
 from tests.helpers import assert_same_rows, final_plan, tuples_of, write_tree
@@ -84,6 +84,24 @@ def test_reading_a_catalog_does_not_parse_its_files_again(spark):
     assert "regexp_extract_all" not in final_plan(catalog)
 
 
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_dictionary_files_are_parsed_again_only_after_a_change(spark, tmp_path, monkeypatch, in_folder):
+    samples = FilesInTable(local_frame(spark, [], FILE_FIELDS))
+
+    def checked_columns(stamp: str, column: str) -> list[tuple]:
+        dictionary = dictionary_of(spark, f"pessoa.{column}")
+        if in_folder:
+            dictionary = DictionaryFolder(write_tree(tmp_path / "in", dict(dictionary.files.collect())))
+        report = run_incremental_audit(spark, dictionary, samples, str(tmp_path), run_stamp=stamp)
+        return tuples_of(report.read(METRICS), "column_name")
+
+    assert checked_columns("1", "NUM_CPF") == [("NUM_CPF",)]
+    with monkeypatch.context() as patch:
+        patch.delattr(DictionaryFolder if in_folder else DictionaryFiles, "load")
+        assert checked_columns("2", "NUM_CPF") == [("NUM_CPF",)]
+    assert checked_columns("3", "NUM_CEP") == [("NUM_CEP",)]
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         run_incremental_audit(spark, dictionary_of(spark), FilesInFolder(spark, f"{tmp_path}/absent"), str(tmp_path))
