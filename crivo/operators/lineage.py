@@ -15,7 +15,7 @@ _NODE = ["schema_name", "node"]
 def table_clusters(referenced: DataFrame) -> DataFrame:
     """Each table's subject area: all tables linked to it by any chain of references, named after the first."""
     components = connected_components(_edges(referenced), within=["schema_name"])
-    return _tables(referenced).join(components, _NODE, "left").select(
+    return shuffle_join(_tables(referenced), components, _NODE).select(
         "schema_name",
         F.col("node").alias("table_name"),
         F.coalesce("component", "node").alias("cluster_name"),
